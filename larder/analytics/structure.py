@@ -1,0 +1,139 @@
+"""Small numeric models of the key nutrients: clusters, a two-dimensional map and energy factors.
+
+All passes over the foods are Spark aggregations. Only their results, a few dozen numbers, are fetched.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+from larder.analytics.similarity import AXES, nutrient_points
+from larder.functions.sql import array_of, case, literal, named
+from larder.nutrition.labels import KEY_NUTRIENTS
+from larder.workspace import materialize_measured
+
+# Clusters are settled once another step would lower the sum of squares by less than this share.
+SETTLED_GAIN = 0.005
+MACRONUTRIENTS = {"protein_factor": "protein_g", "fat_factor": "fat_g", "carbohydrate_factor": "carbohydrate_g"}
+MIN_FOODS_TO_FIT = 10
+# Below this eigenvalue of their normalized products, nutrients count as linearly dependent.
+_DEPENDENT = 1e-12
+
+
+def nutrient_clusters(key_nutrient_matrix: DataFrame, k: int = 12) -> DataFrame:
+    """(fdc_id, cluster_no, center, distance) from k-means, with ``k`` non-empty, settled clusters.
+
+    There are fewer only if there are fewer distinct points. Numbers follow each cluster's lowest id.
+    """
+    foods = nutrient_points(key_nutrient_matrix)
+    distinct = foods.groupBy(*AXES).agg(*named(weight="double(count(*))", fdc_id="min(fdc_id)"))
+    points, totals = materialize_measured(distinct, "points", n_points="count(*)")
+    if totals["n_points"] <= k:
+        centers = [list(row) for row in points.orderBy("fdc_id").select(*AXES).head(k)]
+    else:
+        vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
+        model = KMeans(k=k, weightCol="weight", seed=0, maxIter=10, tol=0.1).fit(vectors)
+        centers = _settle(points, [center.tolist() for center in model.clusterCenters()], k)
+    return _assign(foods, centers).selectExpr(
+        "fdc_id",
+        "cluster_no",
+        f"element_at(CAST(array({', '.join(array_of(c, 'double') for c in centers)}) AS array<array<double>>), cluster_no) AS center",
+        "sqrt(squared) AS distance",
+    )
+
+
+def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
+    squares = (" + ".join(f"pow({axis} - {literal(x)}, 2)" for axis, x in zip(AXES, center)) for center in centers)
+    measured = points.selectExpr("*", f"CAST(array({', '.join(squares)}) AS array<double>) AS squares")
+    return measured.select(
+        "*", *named(squared="array_min(squares)", cluster_no="int(array_position(squares, array_min(squares)))")
+    )
+
+
+def _settle(points: DataFrame, centers: list[list[float]], k: int) -> list[list[float]]:
+    """Take Lloyd steps until they stop paying, refilling empty clusters with the farthest point."""
+    mean = ", ".join(f"sum(weight * {axis}) / sum(weight)" for axis in AXES)
+    while True:
+        assigned = _assign(points, centers)
+        summary = named(mean=f"array({mean})", size="sum(weight)", cost="sum(weight * squared)", first_id="min(fdc_id)")
+        clusters = sorted(assigned.groupBy("cluster_no").agg(*summary).collect(), key=lambda row: row.first_id)
+        centers = [centers[row.cluster_no - 1] for row in clusters]
+        gain = sum(row.size * np.sum(np.subtract(row.mean, center) ** 2) for row, center in zip(clusters, centers))
+        cost = sum(row.cost for row in clusters)
+        if len(clusters) < k and cost > 0:
+            centers.append(list(assigned.orderBy("squared", ascending=False).select(*AXES).first()))
+        elif gain > SETTLED_GAIN * cost and centers != [row.mean for row in clusters]:
+            centers = [row.mean for row in clusters]
+        else:
+            return centers
+
+
+def nutrient_map(key_nutrient_matrix: DataFrame) -> DataFrame:
+    """(fdc_id, pc1, pc2, explained_share): principal components of the standardized log nutrients."""
+    complete = key_nutrient_matrix.where(" AND ".join(f"{name} >= 0" for name in KEY_NUTRIENTS))
+    logs = complete.select("fdc_id", *named(**{name: f"log1p({name})" for name in KEY_NUTRIENTS}))
+    moments = logs.agg(
+        *named(
+            means=f"array({', '.join(f'coalesce(avg({name}), 0)' for name in KEY_NUTRIENTS)})",
+            varies=f"array({', '.join(f'min({name}) < max({name})' for name in KEY_NUTRIENTS)})",
+            covariances=_pairwise("coalesce(covar_pop({}, {}), 0)", KEY_NUTRIENTS),
+        )
+    ).first()
+    covariance = _symmetric(moments.covariances, len(KEY_NUTRIENTS))
+    scale = np.array([v**-0.5 if varies and v > 0 else 0.0 for varies, v in zip(moments.varies, covariance.diagonal())])
+    variances, vectors = np.linalg.eigh(covariance * np.outer(scale, scale))
+
+    def projection(vector: np.ndarray) -> str:
+        weights = vector * np.sign(vector[np.abs(vector).argmax()]) * scale
+        terms = zip(KEY_NUTRIENTS, moments.means, weights)
+        return " + ".join(f"({name} - {literal(mean)}) * {literal(weight)}" for name, mean, weight in terms)
+
+    share = literal(variances[-2:].sum() / variances.sum()) if scale.any() else "double(NULL)"
+    return logs.select("fdc_id", *named(pc1=projection(vectors[:, -1]), pc2=projection(vectors[:, -2]), explained_share=share))
+
+
+def fit_energy_factors(key_nutrient_matrix: DataFrame) -> DataFrame:
+    """Per food type, the least-squares kcal per gram of protein, fat and carbohydrate, and the rmse.
+
+    The factors are null where the foods do not determine them.
+    """
+    grams = list(MACRONUTRIENTS.values())
+    plausible = [f"{name} BETWEEN 0 AND 100" for name in grams]
+    foods = key_nutrient_matrix.where(" AND ".join([*plausible, "energy_kcal BETWEEN 0 AND 900"]))
+    sums = named(
+        products=_pairwise("sum({} * {})", grams),
+        targets=f"array({', '.join(f'sum({name} * energy_kcal)' for name in grams)})",
+    )
+    solved = {
+        f"data_type_norm = {literal(row.data_type_norm)}": array_of(_solve(row.products, row.targets), "double")
+        for row in foods.groupBy("data_type_norm").agg(*sums).collect()
+    }
+    fitted = foods.selectExpr("*", f"{case(solved, 'CAST(NULL AS array<double>)')} AS factors").select(
+        "*", *named(**{name: f"factors[{i}]" for i, name in enumerate(MACRONUTRIENTS)})
+    )
+    predicted = " + ".join(f"{factor} * {name}" for factor, name in MACRONUTRIENTS.items())
+    fits = fitted.groupBy("data_type_norm", *MACRONUTRIENTS).agg(
+        *named(n_foods="count(*)", rmse=f"sqrt(avg(pow({predicted} - energy_kcal, 2)))")
+    )
+    return fits.where(f"n_foods >= {MIN_FOODS_TO_FIT}").select("data_type_norm", "n_foods", *MACRONUTRIENTS, "rmse")
+
+
+def _solve(products: list[float], targets: list[float]) -> list[float | None]:
+    gram = _symmetric(products, len(targets))
+    norms = np.sqrt(gram.diagonal())
+    if not norms.all() or np.linalg.eigvalsh(gram / np.outer(norms, norms))[0] < _DEPENDENT:
+        return [None] * len(targets)
+    return np.linalg.solve(gram, targets).tolist()
+
+
+def _pairwise(aggregate: str, names) -> str:
+    return f"array({', '.join(aggregate.format(a, b) for a, b in combinations_with_replacement(names, 2))})"
+
+
+def _symmetric(upper: list[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper
+    return matrix + np.triu(matrix, 1).T
