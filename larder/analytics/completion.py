@@ -12,7 +12,7 @@ from larder.functions.sql import array_of, literal, named
 from larder.functions.tokens import tokens
 from larder.nutrition.labels import collect_labels
 from larder.operators.joins import skew_join
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import spread, use_all_cores
 from larder.workspace import materialize, materialize_measured
 
 # Hashing keeps the classifier's size fixed, however large the vocabulary grows.
@@ -25,10 +25,13 @@ SHARPNESS = 4
 
 
 def predict_categories(profiles: DataFrame, held_out: str) -> DataFrame:
-    """Naive Bayes on descriptions and ingredients, for ``unlabelled`` and ``held_out`` profiles."""
+    """A category for the ``unlabelled`` and ``held_out`` profiles, from descriptions and ingredients.
+
+    It uses complement naive Bayes, which unlike the plain kind does not favour large categories.
+    """
     role = f"CASE WHEN food_category IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'held_out' ELSE 'training' END"
     ingredients = f"transform({tokens('ingredients')}, word -> 'has:' || word)"
-    worded = spread(profiles, "fdc_id").selectExpr("*", f"{tokens('description')} AS words")
+    worded = use_all_cores(profiles, "fdc_id").selectExpr("*", f"{tokens('description')} AS words")
     foods, totals = materialize_measured(
         worded.select("fdc_id", "food_category", *named(row_role=role, clues=_clues("words", ingredients))),
         "category-clues",
@@ -38,7 +41,7 @@ def predict_categories(profiles: DataFrame, held_out: str) -> DataFrame:
     training, wanted = hashed.where("row_role = 'training'"), hashed.where("row_role <> 'training'")
     if totals["n_training"]:
         labels = StringIndexer(inputCol="food_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-        model = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="").fit(labels.transform(training))
+        model = NaiveBayes(modelType="complement", smoothing=0.1).fit(labels.transform(training))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
         predicted = naming.transform(model.transform(wanted))
     else:

@@ -1,6 +1,6 @@
 """Reading numbers from text and writing them for people."""
 
-from larder.functions.sql import case
+from larder.functions.sql import case, let
 
 _PLAIN_INTEGER = r"r'\A-?[0-9]{1,18}\z'"
 _NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
@@ -42,15 +42,17 @@ def parse_integer(text: str, integer_type: str) -> str:
 
 def plain_decimal(number: str) -> str:
     """The shortest decimal that reads back as this positive number, without an exponent."""
-    attempts = [f"format_string('%.{places}e', {number})" for places in (14, 15, 16)]
-    scientific = case({f"double({text}) = {number}": text for text in attempts[:-1]}, attempts[-1])
-    digits = f"trim(TRAILING '0' FROM replace(substring_index({scientific}, 'e', 1), '.'))"
-    point = f"(int(substring_index({scientific}, 'e', -1)) + 1)"
+    short, longer, full = (f"format_string('%.{places}e', {number})" for places in (14, 15, 16))
+    # Java rounds twice on its way to 16 digits, so those are tried rounded down as well.
+    attempts = (short, longer, f"overlay({full} PLACING '' FROM 18 FOR 1)")
+    scientific = case({f"double({text}) = {number}": text for text in attempts}, full)
+    digits = "trim(TRAILING '0' FROM replace(substring_index(scientific, 'e', 1), '.'))"
+    point = "(int(substring_index(scientific, 'e', -1)) + 1)"
     padded = f"concat(repeat('0', 1 - {point}), {digits}, repeat('0', {point} - length({digits})))"
     # Between these limits a cast already gives the shortest form without an exponent.
     written = case(
         {f"{number} >= 1e-3 AND {number} < 1e7": f"trim(TRAILING '0' FROM string({number}))"},
-        f"overlay({padded} PLACING '.' FROM greatest({point}, 1) + 1 FOR 0)",
+        let("scientific", scientific, f"overlay({padded} PLACING '.' FROM greatest({point}, 1) + 1 FOR 0)"),
     )
     return f"trim(TRAILING '.' FROM {written})"
 

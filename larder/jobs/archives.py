@@ -13,6 +13,7 @@ from larder.sources import files
 from larder.sources.archive import Archive
 from larder.sources.dump import file_name
 from larder.sources.tables import parquet_sink
+from larder.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,11 @@ def unify_archive(archive: Archive, out_dir: str) -> DataFrame:
     """
     long = build_long(archive.loadable_dumps()).selectExpr("dump_name", "row_seq AS record_seq", *LONG_TABLE)
     path = files.child(out_dir, "long")
-    _per_dump(long).parquet(path)
-    _per_dump(run_logs(archive)).json(files.child(out_dir, "run_log"))
+    concurrently(
+        long.sparkSession,
+        lambda: _per_dump(long).parquet(path),
+        lambda: _per_dump(run_logs(archive)).json(files.child(out_dir, "run_log")),
+    )
     return long.sparkSession.read.schema(long.schema).parquet(path, recursiveFileLookup=True)
 
 

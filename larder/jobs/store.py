@@ -1,6 +1,7 @@
 """Stage 2: the build's CSV files become a Parquet store with profiles, found through its manifest."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from larder.schema import LONG_TABLE
 from larder.sources import files, manifest
 from larder.sources.csv_files import CsvTable
 from larder.sources.tables import parquet_scan, parquet_sink
+from larder.workspace import concurrently
 
 LONG, WIDE_G, WIDE_ML, PROFILES = DATASETS = ("long", "wide_g", "wide_ml", "search_index")
 _MANIFEST_SCHEMA = """
@@ -92,8 +94,12 @@ def prepare_store(spark: SparkSession, build_dir: str, store_dir: str) -> Store:
     matrices = {name: Matrix.read_csv(spark, outputs[name]["path"]) for name in (WIDE_G, WIDE_ML) if outputs[name]}
 
     writer = StoreWriter(spark, store_dir)
-    stored = {name: writer.add_matrix(name, matrix) for name, matrix in matrices.items()}
-    writer.add_table(PROFILES, build_profiles(writer.add_table(LONG, long), stored[WIDE_G]).rows)
+    stored_long, wide_g, *_ = concurrently(
+        spark,
+        partial(writer.add_table, LONG, long),
+        *(partial(writer.add_matrix, name, matrix) for name, matrix in matrices.items()),
+    )
+    writer.add_table(PROFILES, build_profiles(stored_long, wide_g).rows)
     return writer.publish(build["run_id"])
 
 

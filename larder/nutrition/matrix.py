@@ -1,9 +1,10 @@
 """Food-by-nutrient matrices, whose columns are the labels found in the data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.numbers import finite
 from larder.functions.sql import array_of, literal, named, quoted
@@ -53,17 +54,21 @@ class Matrix:
         files.write_json(self.rows.sparkSession, files.child(path, _LABEL_FILE), self.columns)
         return n_rows
 
-    def column(self, label: str | None) -> str:
-        """The SQL for a label's values; null if the matrix lacks the label."""
-        return quoted(self.columns[label]) if label in self.columns else "double(NULL)"
+    def pick(self, labels: Mapping[str, str | None]) -> DataFrame:
+        """The key columns, then under each given name the values of its label; null if there is none."""
+        values = (F.col(quoted(self.columns[label])) if label in self.columns else F.expr("double(NULL)") for label in labels.values())
+        return self.rows.select(*MATRIX_KEYS, *values).toDF(*MATRIX_KEYS, *labels)
 
     def cells(self) -> DataFrame:
         """One row per filled cell, with its label and its ``column_no`` among the value columns."""
-        values = f"CAST(array({', '.join(map(self.column, self.columns))}) AS array<double>)"
-        spread = self.rows.selectExpr(*MATRIX_KEYS, f"posexplode({values}) AS (place, value)")
-        return spread.where("value IS NOT NULL").selectExpr(
-            *MATRIX_KEYS, f"{array_of(self.columns, 'string')}[place] AS nutrient_col", "place + 1 AS column_no", "value"
+        numbered = [f"value_{i}" for i in range(len(self.columns))]
+        # Packed into one column first, because Spark does not compile steps with over 100 inputs.
+        packed = self.rows.toDF(*MATRIX_KEYS, *numbered).selectExpr(
+            *MATRIX_KEYS, f"CAST(array({', '.join(numbered)}) AS array<double>) AS row_values"
         )
+        spread = packed.selectExpr(*MATRIX_KEYS, "posexplode_outer(row_values) AS (place, value)")
+        label = f"{array_of(self.columns, 'string')}[place] AS nutrient_col"
+        return spread.where("value IS NOT NULL").selectExpr(*MATRIX_KEYS, label, "place + 1 AS column_no", "value")
 
     def filled_labels(self) -> list[str]:
         """The labels under which some row has a value."""
@@ -72,7 +77,7 @@ class Matrix:
     def key_nutrients(self) -> DataFrame:
         """Each food's finite energy, protein, fat, carbohydrate and sodium, under fixed names."""
         labels = {"energy_kcal": CANONICAL_ENERGY, **KEY_NUTRIENT_LABELS}
-        return self.rows.select("fdc_id", *named(**{name: finite(self.column(label)) for name, label in labels.items()}))
+        return self.pick(labels).select("fdc_id", *named(**{name: finite(name) for name in labels}))
 
 
 def matrix_rows(dump: Dump, basis: str | None = None) -> DataFrame:
@@ -98,7 +103,7 @@ def canonical_energy(matrix: Matrix) -> Matrix:
     label = choose(matrix.columns, ENERGY_RULES)
     if label is None:
         return matrix
-    rows = matrix.rows.selectExpr("*", f"{matrix.column(label)} AS {CANONICAL_ENERGY}")
+    rows = matrix.rows.withColumn(CANONICAL_ENERGY, F.col(quoted(matrix.columns[label])))
     return Matrix(rows, {**matrix.columns, CANONICAL_ENERGY: CANONICAL_ENERGY})
 
 

@@ -12,7 +12,7 @@ from larder.functions.sql import case, literal, named, quoted
 from larder.nutrition.foods import FOOD_ATTRIBUTES, SCALING_COLUMNS, join_foods
 from larder.operators.columns import derive
 from larder.operators.joins import skew_join
-from larder.operators.partitioning import use_all_cores
+from larder.operators.partitioning import split_scan
 from larder.schema import BASIS_COLUMNS, LONG_TABLE, PER_100G, PER_100ML, PER_SERVING
 from larder.sources.dump import RECORD_ORDER, Dump
 
@@ -112,7 +112,7 @@ def label_measurements(rows: DataFrame, dump: Dump) -> DataFrame:
 
 def build_long(dump: Dump, columns: Sequence[str] = ("row_seq", *LONG_TABLE)) -> DataFrame:
     """The long table, or some of its columns. For a raw dump it ends with the record order columns."""
-    dump = dump.with_tables(food_nutrient=use_all_cores(dump["food_nutrient"], f"row_seq div {_RUN_OF_ROWS}"))
+    dump = dump.with_tables(food_nutrient=split_scan(dump["food_nutrient"], f"row_seq div {_RUN_OF_ROWS}"))
     rows = standardize(dump, *(name for name in (*FOOD_ATTRIBUTES, *_SERVING_COLUMNS) if name in columns))
     rows = label_measurements(rows, dump) if set(columns) & set(PROVENANCE_COLUMNS) else join_nutrient(rows, dump)
     order = [name for name in dump.record_order(*RECORD_ORDER) if name in rows.columns]

@@ -66,8 +66,8 @@ def has_volume_basis() -> str:
 
 def join_key_metrics(foods: DataFrame, wide_g: Matrix) -> DataFrame:
     """Add protein_g and energy_kcal from the per-100 g matrix; null if it has no such column."""
-    protein, energy = wide_g.column(choose(wide_g.columns, PROTEIN_RULES)), wide_g.column(CANONICAL_ENERGY)
-    return foods.join(wide_g.rows.select("fdc_id", *named(protein_g=protein, energy_kcal=energy)), "fdc_id", "left")
+    metrics = {"protein_g": choose(wide_g.columns, PROTEIN_RULES), "energy_kcal": CANONICAL_ENERGY}
+    return foods.join(wide_g.pick(metrics).select("fdc_id", *metrics), "fdc_id", "left")
 
 
 def build_profiles(long: DataFrame, wide_g: Matrix) -> Profiles:

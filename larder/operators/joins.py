@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from larder.functions.sql import one_of
 from larder.operators.partitioning import stored_bytes
 
-HOT_KEY_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 1000
 MAX_SALTS = 1024
 
 
@@ -31,21 +31,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """An inner, left, semi or anti join in which any key may hold a large share of ``rows``.
 
-    A small ``lookup`` is broadcast. Otherwise the rows of each hot key are dealt out over many
-    salts by the SQL expression ``spread_by``, and the key's lookup rows are copied to every salt.
-    Which keys count as hot affects only the balance of the tasks, never the result.
+    A small ``lookup`` is broadcast. Otherwise a sample finds the keys that would fill over a quarter
+    of a partition. Their rows are dealt out over many salts by the SQL expression ``spread_by``, and
+    their lookup rows are copied to every salt. The sample affects the balance, never the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    key_hash = f"xxhash64({', '.join(on)})"
-    is_hot = one_of(key_hash, _hot_values(rows, key_hash))
-    salts = min(MAX_SALTS, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(MAX_SALTS, 8 * partitions)
+    # Equal values hash alike only if their types are equal too.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})"
+    is_hot = one_of(key_hash, _frequent_values(rows, key_hash, min(MAX_HOT_KEYS, 4 * partitions)))
     dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, expression: str) -> list[int]:
-    """At most ``1 / HOT_KEY_SHARE`` values, among them all that exceed that share of a sample."""
+def _frequent_values(rows: DataFrame, expression: str, n: int) -> list[int]:
+    """At most ``n`` values, among them all that make up more than one ``n``-th of a sample."""
     sample = rows.selectExpr(f"{expression} AS key").sample(HOT_KEY_SAMPLE, seed=0)
-    return sorted(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    return sorted(sample.freqItems(["key"], 1 / n).first()[0])

@@ -18,21 +18,33 @@ def stored_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` into small tasks, at least one per core.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by a SQL expression into small tasks, at least one per core.
 
     Adaptive execution sizes partitions by their bytes, which starves a step that turns each row
-    into many. Later grouping by ``keys`` needs no further shuffle.
+    into many. If ``key`` is a column, later grouping by it needs no further shuffle.
     """
     size = stored_bytes(df)
     if size >= _UNKNOWN_SIZE:
-        return df.repartition(*keys)
-    return df.repartition(max(_cores(df), size // BYTES_PER_TASK), *keys)
+        return df.repartition(F.expr(key))
+    return df.repartition(max(_cores(df), size // BYTES_PER_TASK), F.expr(key))
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Deal out a table by a SQL expression if it is too small to give every core a split."""
-    return df.repartition(_cores(df), F.expr(key)) if stored_bytes(df) < _cores(df) * _SMALLEST_SPLIT else df
+    """Deal out a table by a SQL expression if it comes from too little data to occupy every core.
+
+    A large table is left as it is. The key is hashed first, or Spark would take this shuffle for a
+    repeat of an aggregation's and merge its partitions again.
+    """
+    if stored_bytes(df) >= _cores(df) * BYTES_PER_TASK:
+        return df
+    return df.repartition(_cores(df), F.expr(f"xxhash64({key})"))
+
+
+def split_scan(table: DataFrame, key: str) -> DataFrame:
+    """``use_all_cores`` for a plain scan, which is busy enough already if it has a file per core."""
+    is_small = stored_bytes(table) < _cores(table) * _SMALLEST_SPLIT
+    return use_all_cores(table, key) if is_small and len(table.inputFiles()) < _cores(table) else table
 
 
 def _cores(df: DataFrame) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql import named
 from larder.functions.text import nonblank
+from larder.operators.joins import broadcast_if_small, fits_broadcast
 from larder.workspace import materialize
 
 type Order = Sequence[str | Column]
@@ -56,5 +57,6 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
             "sum(n_rows) OVER (PARTITION BY _group) AS group_size",
         )
     )
-    placed = rows.join(slices, ["_group", "_slice"])
+    # Once written, the counts of a few large groups are known to be small, and the rows need not move.
+    placed = rows.join(broadcast_if_small(slices if fits_broadcast(rows) else materialize(slices, "slices")), ["_group", "_slice"])
     return placed.selectExpr(*df.columns, "_place + _shift AS position", "group_size")

@@ -4,3 +4,20 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store somet
 folder under ``spark.checkpoint.dir``; call the jobs themselves to choose the folder. The ``sql``
 folder states in plain SQL what most of them must return.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.plans import archives, lookups, models, quality, reports, search, standardization, updates
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (standardization, archives, search, lookups, reports, quality, updates, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.explorer import Explorer
-from larder.jobs.store import LONG, PROFILES, WIDE_G, StoreWriter
+from larder.jobs.store import LONG, StoreWriter
 from larder.nutrition import items
-from larder.nutrition.matrix import matrix_rows, pivot_per_100g
 from larder.nutrition.measurements import build_long
-from larder.nutrition.profiles import profile_attributes
-from larder.schema import DISPLAY_FIELDS, PER_100G
+from larder.plans.stores import stored_explorer
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table
 from larder.workspace import scratch_folder
@@ -23,11 +21,7 @@ def item_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_key_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix and profiles and fetch the key nutrients and display fields of each opened food."""
-    dump = Dump.from_parquet(spark, data_dir)
-    writer = StoreWriter(spark, scratch_folder(spark, "store"))
-    writer.add_matrix(WIDE_G, pivot_per_100g(matrix_rows(dump, PER_100G)))
-    writer.add_table(PROFILES, profile_attributes(dump, *DISPLAY_FIELDS))
-    return Explorer(spark, writer.publish().folder).lookup_many(_opened(spark, data_dir))
+    return stored_explorer(spark, data_dir, matrix=True).lookup_many(_opened(spark, data_dir))
 
 
 def item_headers(spark: SparkSession, data_dir: str) -> DataFrame:

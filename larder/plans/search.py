@@ -3,35 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics.rankings import browse
-from larder.explorer import Explorer
 from larder.functions.sql import named
 from larder.jobs import search_index
-from larder.jobs.store import PROFILES, WIDE_G, StoreWriter
-from larder.nutrition.matrix import matrix_rows, pivot_per_100g
 from larder.nutrition.profiles import food_profiles, profile_attributes, profile_texts
-from larder.schema import PER_100G, SEARCH_FIELDS
+from larder.plans.stores import stored_explorer
+from larder.schema import SEARCH_FIELDS
 from larder.search import field_weights, index, matching, paging, reports, suggestions
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table, small_table
-from larder.workspace import scratch_folder
 
 SAMPLE_SEARCHES = ("chicken soup", "whey isolate", "tomato", "straw")
 DOCUMENT_SEARCHES = ("that thin", "lying", "RACIÓN", "einer der", "entre elle", "the")
 
 
-def stored_explorer(spark: SparkSession, data_dir: str, with_nutrients: bool = False) -> Explorer:
-    """Store the profiles' text and its index, and the matrix too if cards are wanted."""
-    dump = Dump.from_parquet(spark, data_dir)
-    store_dir, index_dir = scratch_folder(spark, "store"), scratch_folder(spark, "index")
-    writer = StoreWriter(spark, store_dir)
-    writer.add_table(PROFILES, profile_texts(dump))
-    if with_nutrients:
-        writer.add_matrix(WIDE_G, pivot_per_100g(matrix_rows(dump, PER_100G)))
-    writer.publish()
-    search_index.build_search_index(spark, store_dir, index_dir)
-    return Explorer(spark, store_dir, index_dir)
-
-
 def tokenize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the profiles' six searchable fields, with its position."""
     return index.tokenize_corpus(profile_texts(Dump.from_parquet(spark, data_dir)), "fdc_id", SEARCH_FIELDS)
@@ -44,7 +28,7 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full-text index of the profiles and return its postings."""
-    return stored_explorer(spark, data_dir).index.postings
+    return stored_explorer(spark, data_dir, index=True).index.postings
 
 
 def search_scores(spark: SparkSession, data_dir: str, texts=SAMPLE_SEARCHES) -> DataFrame:
@@ -56,12 +40,12 @@ def search_scores(spark: SparkSession, data_dir: str, texts=SAMPLE_SEARCHES) ->
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked page of 30 foods for every logged text and page number."""
-    return stored_explorer(spark, data_dir).pages(_requests(spark, data_dir))
+    return stored_explorer(spark, data_dir, index=True).pages(_requests(spark, data_dir))
 
 
 def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested page as cards, with a caption and key nutrients."""
-    return stored_explorer(spark, data_dir, with_nutrients=True).cards(_requests(spark, data_dir))
+    return stored_explorer(spark, data_dir, matrix=True, index=True).cards(_requests(spark, data_dir))
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:

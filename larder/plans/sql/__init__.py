@@ -11,9 +11,9 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 
-def definitions(*more_folders: Path) -> dict[str, str]:
+def definitions(*more_folders: str) -> dict[str, str]:
     """The text of every SQL file here and in ``more_folders``, by name."""
-    folders = (Path(__file__).parent, *more_folders)
+    folders = map(Path, (*__path__, *more_folders))
     return {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in sorted(folder.glob("*.sql"))}
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.store import PROFILES, StoreWriter, csv_to_parquet
 from larder.nutrition import cells, counters, foods, matrix, measurements, profiles
 from larder.nutrition.matrix import Matrix
-from larder.schema import LONG_TABLE, PER_100G, PER_100ML
+from larder.schema import PER_100G, PER_100ML
 from larder.sources.csv_files import csv_sink
 from larder.sources.dump import Dump
 from larder.workspace import scratch_folder
@@ -73,9 +73,7 @@ def run_log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements per raw and per normalized food type."""
-    dump = Dump.from_parquet(spark, data_dir)
-    per_food = foods.join_foods(counters.rows_per_food(dump), dump, "data_type", "data_type_norm")
-    return counters.type_counts(per_food, "n_rows")
+    return counters.type_counts(Dump.from_parquet(spark, data_dir))
 
 
 def convert_long_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

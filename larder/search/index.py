@@ -13,10 +13,10 @@ from larder.functions.sql import literal, named
 from larder.functions.stemming import stem
 from larder.functions.tokens import tokens
 from larder.operators.joins import skew_join
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import spread, use_all_cores
 from larder.sources import files, manifest
 from larder.sources.keyed_table import KeyedTable
-from larder.workspace import materialize, materialize_measured
+from larder.workspace import concurrently, materialize, materialize_measured
 
 _TABLES = ("postings", "documents", "terms")
 _TOTALS = {"n_documents": "count(*)", "n_tokens": "coalesce(sum(doc_length), 0)"}
@@ -26,7 +26,7 @@ _TOTALS = {"n_documents": "count(*)", "n_tokens": "coalesce(sum(doc_length), 0)"
 class TextIndex:
     """The tables and totals that searches read.
 
-    postings:  term, id, field, tf, positions, doc_length
+    postings:  term, id, field, tf, positions, doc_length; one row per occurrence until saved
     documents: id, the fields kept for display, doc_length
     terms:     term; after an update it may also hold terms that no document has any more
     """
@@ -52,7 +52,7 @@ def tokenize_corpus(corpus: DataFrame, id_column: str, fields: Sequence[str]) ->
 
 def stem_vocabulary(vocabulary: DataFrame) -> DataFrame:
     """Add the stem ``term`` to a table of distinct tokens, so that each word is stemmed only once."""
-    return spread(vocabulary, "token").selectExpr("*", f"{stem('token')} AS term")
+    return use_all_cores(vocabulary, "token").selectExpr("*", f"{stem('token')} AS term")
 
 
 def token_counts(occurrences: DataFrame, id_column: str) -> DataFrame:
@@ -74,11 +74,8 @@ def build_text_index(corpus: DataFrame, id_column: str, fields: Sequence[str], s
     vocabulary = materialize(stem_vocabulary(distinct_tokens), "vocabulary")
     # Documents are shuffled whole, before they are exploded, so grouping their tokens is local.
     occurrences = _occurrences(spread(analyzed, id_column), [id_column, "doc_length"], fields)
-    postings = (
-        skew_join(occurrences, vocabulary, ["token"], "inner", spread_by=id_column)
-        .groupBy(id_column, "doc_length", "field", "term")
-        .agg(*named(tf="count(*)", positions="sort_array(collect_list(pos))"))
-        .select("term", id_column, "field", "tf", "positions", "doc_length")
+    postings = skew_join(occurrences, vocabulary, ["token"], "inner", spread_by=id_column).selectExpr(
+        "term", id_column, "field", "1L AS tf", "array(pos) AS positions", "doc_length"
     )
     terms = vocabulary.select("term").distinct()
     return TextIndex(id_column, tuple(fields), postings, analyzed.drop(*arrays), terms, **totals)
@@ -89,9 +86,12 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
     spark, id_column = index.postings.sparkSession, index.id_column
     _require_unique_ids(index)
     manifest.withdraw(spark, folder)
-    KeyedTable.create(index.postings, files.child(folder, "postings"), [id_column], sort_by=["term"])
-    KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column], sort_by=[id_column])
-    KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"], sort_by=["term"])
+    concurrently(
+        spark,
+        lambda: KeyedTable.create(_merged_postings(index), files.child(folder, "postings"), [id_column], ["term"]),
+        lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column], [id_column]),
+        lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"], ["term"]),
+    )
     _publish(index, folder, input_id)
 
 
@@ -115,13 +115,23 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
     shown = [name for name in documents.read().columns if name not in (id_column, "doc_length")]
     fresh = build_text_index(corpus, id_column, stored["fields"], shown)
     _require_unique_ids(fresh)
-    terms.replace(fresh.terms)
-    postings.replace(fresh.postings, clear=changed_ids)
-    documents.replace(fresh.documents, clear=changed_ids)
+    concurrently(
+        spark,
+        lambda: postings.replace(_merged_postings(fresh), clear=changed_ids),
+        lambda: documents.replace(fresh.documents, clear=changed_ids),
+        lambda: terms.replace(fresh.terms),
+    )
     totals = documents.read().agg(*named(**_TOTALS)).first()
     _publish(replace(fresh, **totals.asDict()), folder, None)
 
 
+def _merged_postings(index: TextIndex) -> DataFrame:
+    """One row per term, document and field."""
+    groups = index.postings.groupBy(index.id_column, "doc_length", "field", "term")
+    merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(positions[0]))"))
+    return merged.selectExpr(*index.postings.columns)
+
+
 def _publish(index: TextIndex, folder: str, input_id: str | None) -> None:
     facts = ("id_column", "fields", "n_documents", "n_tokens", "mean_length")
     manifest.publish(index.postings.sparkSession, folder, input_id, **{name: getattr(index, name) for name in facts})
@@ -138,7 +148,8 @@ def _tokens_of(field: str) -> str:
 
 
 def _with_tokens(corpus: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-    return spread(corpus, id_column).selectExpr("*", *(f"{tokens(field)} AS {_tokens_of(field)}" for field in fields))
+    arrays = (f"{tokens(field)} AS {_tokens_of(field)}" for field in fields)
+    return use_all_cores(corpus, id_column).selectExpr("*", *arrays)
 
 
 def _occurrences(analyzed: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def analyze_searches(requests: DataFrame) -> DataFrame:
 
     ``search`` is equal for texts that differ only in case, accents, punctuation or inflection.
     """
-    texts = spread(requests.select("query_text").where("query_text IS NOT NULL").distinct(), "query_text")
+    texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
     analyzed = texts.selectExpr("query_text", f"{bm25.slots('query_text')} AS slots")
     return materialize(analyzed.selectExpr("*", "array_join(slots, ' ') AS search"), "searches")
 
@@ -141,8 +141,8 @@ def match_scoped(
 def per_text(results: DataFrame, searches: DataFrame) -> DataFrame:
     """Repeat each search's rows for every ``query_text`` that stands for it."""
     others = [name for name in results.columns if name != "search"]
-    texts = searches.select("search", "query_text")
-    return skew_join(results, texts, ["search"], "inner", spread_by=", ".join(others)).select("query_text", *others)
+    # As the last step of a plan, this join is split by adaptive execution if one search dominates.
+    return results.join(broadcast_if_small(searches.select("search", "query_text")), "search").select("query_text", *others)
 
 
 def _slot_terms(index: TextIndex, distinct_slots: DataFrame) -> DataFrame:

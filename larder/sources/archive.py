@@ -15,8 +15,8 @@ from larder.functions.csv_records import header_names, raw_fields, unquote
 from larder.functions.numbers import parse_number
 from larder.functions.sql import array_of, case, literal, named, one_of
 from larder.operators.columns import coerce_types
-from larder.operators.joins import broadcast_if_small, skew_join
-from larder.operators.partitioning import use_all_cores
+from larder.operators.joins import broadcast_if_small, fits_broadcast, skew_join
+from larder.operators.partitioning import split_scan
 from larder.schema import DUMP_TABLES, REQUIRED_TABLES, Columns
 from larder.sources.dump import HEADER_NAMES, RECORD_ORDER, Dump, file_name
 from larder.sources.tables import read_table
@@ -81,7 +81,7 @@ class Archive:
 
     def records(self, table: str) -> DataFrame:
         """The accepted ``dump_record`` rows of a table's files, typed, with record_seq and dump_name."""
-        return _typed(_accepted(self._bound(self._layouts(table))), table)
+        return _typed(_accepted(self._bound(self._layouts(table), table)), table)
 
     def checked_records(self) -> DataFrame:
         """Every record of a known file, with its raw ``fields`` and the ``reason`` if it is faulty."""
@@ -110,13 +110,13 @@ class Archive:
         """All dumps that have their required files, as one ``Dump`` scoped by dump_name."""
         usable = self.dump_file.join(broadcast_if_small(self.dumps().where("loadable")), "dump_name", "semi")
         archive = replace(self, dump_file=materialize(usable, "dump-files"))
-        return Dump(archive._table, scope=("dump_name",), raw=True)
+        return Dump(archive._table, scope=("dump_name",), raw=True).staged(usable.sparkSession)
 
     def _table(self, table: str) -> DataFrame:
         if table == "food_nutrient":
             return self.records(table).withColumnRenamed("record_seq", "row_seq")
         layouts = self._layouts(table)
-        large = self._bound(layouts)
+        large = self._bound(layouts, table)
         held = layouts.selectExpr("*", "posexplode(lookup_records) AS (i, record_text)")
         held = held.selectExpr("*", f"{literal(_FIRST_LOOKUP_SEQ)} + i AS record_seq").select(*large.columns)
         rows = _typed(_accepted(large.unionByName(held)), table)
@@ -126,10 +126,18 @@ class Archive:
     def _layouts(self, table: str) -> DataFrame:
         return _with_positions(self.headers.where(f"file_name = {literal(file_name(table))}"), _file_columns(table))
 
-    def _bound(self, layouts: DataFrame) -> DataFrame:
-        records = use_all_cores(self.dump_record, "record_seq")
+    def _bound(self, layouts: DataFrame, table: str | None = None) -> DataFrame:
+        records = self.dump_record
+        if table and self._file_ids is not None:
+            # As constants, the ids reach the scan, which then skips the other files' row groups.
+            records = records.where(one_of("file_id", (i for i, name in self._file_ids if name == file_name(table))))
+        records = split_scan(records, "record_seq")
         return skew_join(records, layouts.drop("lookup_records"), ["file_id"], "inner", spread_by="record_seq")
 
+    @cached_property
+    def _file_ids(self) -> list[tuple[int, str]] | None:
+        return self.dump_file.select("file_id", "file_name").collect() if fits_broadcast(self.dump_file) else None
+
 
 def _file_columns(table: str) -> Columns:
     return {name: kind for name, kind in DUMP_TABLES[table].items() if name != "row_seq"}

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from larder.schema import DUMP_TABLES, REQUIRED_TABLES
 from larder.sources import files
 from larder.sources.csv_files import CsvTable
 from larder.sources.tables import empty_table, read_table, table_path
+from larder.workspace import concurrently, materialize
 
 # Raw files can repeat a key, which multiplies a measurement. These columns hold the place of each
 # record in its file and order the copies, most significant first.
@@ -77,6 +79,15 @@ class Dump:
         """This dump with some tables replaced."""
         return replace(self, load=lambda table: tables[table] if table in tables else self[table])
 
+    def staged(self, spark: SparkSession) -> "Dump":
+        """This dump with its tables written out, so that text is parsed once however often they are read."""
+
+        def stage(table: str) -> DataFrame:
+            return materialize(self[table], table)
+
+        tables = concurrently(spark, *(partial(stage, table) for table in DUMP_TABLES))
+        return self.with_tables(**dict(zip(DUMP_TABLES, tables)))
+
     def only_foods(self, ids: DataFrame) -> "Dump":
         """This dump cut down to the foods in ``ids``, before anything is joined to them."""
 

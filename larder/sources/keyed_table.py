@@ -69,7 +69,7 @@ class KeyedTable:
         rows = self._scan([base])
         if patches:
             patched = self._scan(patches).select(*self.keys)
-            kept = skew_join(rows, patched, self.keys, "anti", spread_by=", ".join(map(quoted, rows.columns[:4])))
+            kept = skew_join(rows, patched, self.keys, "anti", spread_by="*")
             rows = kept.unionByName(self._newest(patches).where("NOT _removed"))
         return rows.select(*map(quoted, self._schema().names))
 

@@ -8,7 +8,9 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from larder.functions.sql import named
@@ -38,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table, which cuts its lineage and gives it a known size."""
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -52,3 +54,13 @@ def measured[T](df: DataFrame, write: Callable[[DataFrame], T], **aggregates: st
 def materialize_measured(df: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict]:
     """``materialize``, also returning SQL ``aggregates`` over the table."""
     return measured(df, lambda rows: materialize(rows, purpose), **aggregates)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as simultaneous Spark jobs, so small ones fill the gaps of large ones.
+
+    Returns their results in order. If one fails, the others still end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

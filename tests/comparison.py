@@ -1,11 +1,16 @@
-"""Comparing a Spark result with a DuckDB statement, whatever the order of the rows."""
+"""Helpers to look at Spark results and compare them with DuckDB's, whatever the order of the rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.plans import sql
+from larder.sources.tables import small_table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,9 +27,26 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def expected(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's SQL statements."""
+    return run_sql(data_dir, sql.statement(name))
+
+
+def evaluate(spark: SparkSession, expression: str, values: list) -> list:
+    """A SQL expression of the column ``x``, for each of the values."""
+    return [row[0] for row in small_table(spark, x=values).selectExpr(expression).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_same_rows(result: DataFrame | pa.Table, target: DataFrame | pa.Table) -> None:
     """Equal column names and types, and equal rows as often, with doubles equal to nine digits."""
-    tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (result, expected)]
+    tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (result, target)]
     with duckdb.connect() as connection:
         relations = [connection.from_arrow(table) for table in tables]
         schemas = [list(zip(relation.columns, map(str, relation.types))) for relation in relations]
