@@ -101,8 +101,9 @@ def unconvertible_servings(dump: Dump) -> DataFrame:
         },
         "'bad_size'",
     )
-    measured = foods.select("fdc_id", *named(reason=reason, unit_text=unit_text)).join(rows_per_food(dump), "fdc_id", "left")
-    return measured.groupBy("reason", "unit_text").agg(*named(n_foods="count(*)", n_measurements="coalesce(sum(n_rows), 0)"))
+    explained = foods.select("fdc_id", *named(reason=reason, unit_text=unit_text))
+    totals = named(n_foods="count(*)", n_measurements="coalesce(sum(n_rows), 0)")
+    return explained.join(rows_per_food(dump), "fdc_id", "left").groupBy("reason", "unit_text").agg(*totals)
 
 
 def nutrient_coverage(dump: Dump) -> DataFrame:

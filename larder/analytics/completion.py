@@ -55,53 +55,51 @@ def impute_nutrients(cells: DataFrame, profiles: DataFrame, held_out: str) -> Da
     A food's clues are its category and the words and word pairs of its description. Each clue
     predicts the mean log value of the foods that share it, and is trusted by how little they vary.
     """
-    entry = f"struct(nutrient_col, struct(value, {held_out} AS hidden))"
-    per_food = cells.groupBy("fdc_id").agg(*named(cells=f"map_from_entries(collect_list({entry}))"))
-    general = "array('all:', 'category:' || coalesce(food_category, ''))"
-    worded = per_food.join(profiles, "fdc_id", "left").selectExpr("*", f"{tokens('description')} AS words")
-    foods, totals = materialize_measured(
-        worded.select("fdc_id", "cells", *named(clues=_clues("words", general))), "nutrient-clues", n_foods="count(*)"
-    )
-    visible = "IF(cell.hidden, NULL, log1p(cell.value))"
-    common = collect_labels(
-        foods.selectExpr("explode(cells) AS (label, cell)")
-        .groupBy("label")
-        .agg(*named(n_foods="count(*)", variance=f"coalesce(var_pop({visible}), 0) + 1e-6"))
-        .where(f"n_foods >= {literal(COMMON_SHARE * totals['n_foods'])}")
-    )
-    labels, variances = array_of((row.label for row in common), "string"), array_of((row.variance for row in common), "double")
+    foods, n_foods = _foods_with_clues(cells, profiles, held_out)
+    variances = _common_labels(foods, n_foods)
+    labels = array_of(variances, "string")
     grid = spread(foods, "fdc_id").selectExpr(
         "fdc_id", "clues", f"posexplode(transform({labels}, label -> cells[label])) AS (label_no, cell)"
     )
-    model = (
-        grid.where("NOT cell.hidden")
-        .selectExpr("explode(clues) AS clue", "label_no", "log1p(cell.value) AS level")
-        .groupBy("clue", "label_no")
-        .agg(*named(n="count(*)", mean="avg(level)", variance="var_pop(level)"))
-        .selectExpr(
-            "clue",
-            "label_no",
-            "mean",
-            f"pow((n - 1 + {PRIOR_FOODS}) / (n * variance / {variances}[label_no] + {PRIOR_FOODS}), {SHARPNESS}) AS trust",
-        )
-    )
+    model = materialize(_clue_model(grid.where("NOT cell.hidden"), list(variances.values())), "clue-model")
     gaps = grid.where("cell IS NULL OR cell.hidden").selectExpr(
         "fdc_id", "label_no", "cell.value AS actual_value", "explode(clues) AS clue"
     )
-    return (
-        skew_join(gaps, materialize(model, "clue-model"), ["clue", "label_no"], "left", spread_by="fdc_id")
+    estimates = (
+        skew_join(gaps, model, ["clue", "label_no"], "left", spread_by="fdc_id")
         .groupBy("fdc_id", "label_no", "actual_value")
-        .agg(*named(level="coalesce(sum(trust * mean) / sum(trust), 0)"))
-        .select(
-            "fdc_id",
-            *named(
-                nutrient_col=f"{labels}[label_no]",
-                row_role="IF(actual_value IS NULL, 'missing', 'held_out')",
-                actual_value="actual_value",
-                estimate="expm1(level)",
-            ),
-        )
+        .agg(*named(estimate="expm1(coalesce(sum(trust * mean) / sum(trust), 0))"))
     )
+    described = named(nutrient_col=f"{labels}[label_no]", row_role="IF(actual_value IS NULL, 'missing', 'held_out')")
+    return estimates.select("fdc_id", *described, "actual_value", "estimate")
+
+
+def _foods_with_clues(cells: DataFrame, profiles: DataFrame, held_out: str) -> tuple[DataFrame, int]:
+    """One row per food with a cell, holding its ``clues`` and its ``cells`` by label; and their number."""
+    entry = f"struct(nutrient_col, struct(value, {held_out} AS hidden))"
+    by_label = named(cells=f"map_from_entries(collect_list({entry}))")
+    per_food = cells.repartition("fdc_id").groupBy("fdc_id").agg(*by_label)
+    worded = per_food.join(profiles, "fdc_id", "left").selectExpr("*", f"{tokens('description')} AS words")
+    clues = _clues("words", "array('all:', 'category:' || coalesce(food_category, ''))")
+    foods, totals = materialize_measured(worded.select("fdc_id", "cells", *named(clues=clues)), "clues", n="count(*)")
+    return foods, totals["n"]
+
+
+def _common_labels(foods: DataFrame, n_foods: int) -> dict[str, float]:
+    """The labels that many foods have, with the variance of their visible log values, kept above 0."""
+    variance = "coalesce(var_pop(log1p(cell.value)) FILTER (WHERE NOT cell.hidden), 0) + 1e-6"
+    labels = foods.selectExpr("explode(cells) AS (label, cell)").groupBy("label")
+    common = labels.agg(*named(n="count(*)", variance=variance)).where(f"n >= {literal(COMMON_SHARE * n_foods)}")
+    return dict(collect_labels(common.select("label", "variance")))
+
+
+def _clue_model(known: DataFrame, variances: list[float]) -> DataFrame:
+    """Per clue and label, the ``mean`` log value and the ``trust`` in it."""
+    levels = known.selectExpr("explode(clues) AS clue", "label_no", "log1p(cell.value) AS level")
+    moments = levels.groupBy("clue", "label_no").agg(*named(n="count(*)", mean="avg(level)", variance="var_pop(level)"))
+    relative_variance = f"variance / {array_of(variances, 'double')}[label_no]"
+    precision = f"(n - 1 + {PRIOR_FOODS}) / (n * {relative_variance} + {PRIOR_FOODS})"
+    return moments.selectExpr("clue", "label_no", "mean", f"pow({precision}, {SHARPNESS}) AS trust")
 
 
 def _clues(words: str, further: str) -> str:

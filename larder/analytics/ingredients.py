@@ -1,12 +1,12 @@
 """Ingredient lists: their entries, and the combinations that many products share."""
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import case, named
 from larder.functions.text import squeezed
+from larder.operators.itemsets import frequent_itemsets
 from larder.operators.partitioning import spread
-from larder.workspace import materialize, materialize_measured
+from larder.workspace import materialize_measured
 
 _AFTER_DELIMITER = r"r'(?<=[,;:.\n()\[\]])'"
 _BRACKET_STEP = case({"delimiter IN ('(', '[')": "1", "delimiter IN (')', ']')": "-1"}, "0")
@@ -35,22 +35,16 @@ def frequent_ingredient_sets(branded_food: DataFrame, min_percent: int = 1, max_
     """The sets of ingredients in at least two lists and ``min_percent`` of all, with support and lift."""
     ingredients = _pieces(branded_food).groupBy("fdc_id").agg(*named(basket="collect_set(ingredient)"))
     baskets, totals = materialize_measured(ingredients.where("size(basket) > 0"), "baskets", n="count(*)")
-    n_baskets = max(totals["n"], 1)
-    needed = max(2, -(-n_baskets * min_percent // 100))
-    miner = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / n_baskets), maxPatternLength=max_size)
-    patterns = miner.findFrequentSequentialPatterns(baskets.selectExpr("array(basket) AS sequence"))
-    sets = materialize(
-        patterns.where(f"freq >= {needed}").select(*named(members="sort_array(sequence[0])", n_foods="freq")), "sets"
-    )
-    singles = sets.where("size(members) = 1").selectExpr("members[0] AS member", f"n_foods / {n_baskets} AS share")
-    shares = sets.selectExpr("*", "explode(members) AS member").join(singles, "member").groupBy("members", "n_foods")
-    return shares.agg(*named(shares="sort_array(collect_list(share))")).select(
+    n_lists = totals["n"]
+    needed = max(2, -(-n_lists * min_percent // 100))
+    expected = f"aggregate(member_counts, 1D, (product, n) -> product * (n / {n_lists}))"
+    return frequent_itemsets(baskets, "fdc_id", needed, max_size).select(
         *named(
             ingredient_set="array_join(members, ', ')",
             set_size="size(members)",
-            n_foods="n_foods",
-            support=f"n_foods / {n_baskets}",
-            lift=f"n_foods / {n_baskets} / aggregate(shares, 1D, (product, share) -> product * share)",
+            n_foods="n_baskets",
+            support=f"n_baskets / {n_lists}",
+            lift=f"n_baskets / {n_lists} / {expected}",
         )
     )
 
@@ -58,6 +52,7 @@ def frequent_ingredient_sets(branded_food: DataFrame, min_percent: int = 1, max_
 def _pieces(branded_food: DataFrame) -> DataFrame:
     """The text cut after each delimiter. ``ingredient`` is null for headings and empty pieces."""
     lists = spread(branded_food.select("fdc_id", "ingredients").where("ingredients IS NOT NULL"), "fdc_id")
-    pieces = lists.selectExpr("fdc_id", f"posexplode(split(ingredients || ',', {_AFTER_DELIMITER})) AS (piece_no, piece)")
+    cut = f"split(ingredients || ',', {_AFTER_DELIMITER})"
+    pieces = lists.selectExpr("fdc_id", f"posexplode({cut}) AS (piece_no, piece)")
     text = squeezed("IF(endswith(piece, ':'), '', left(piece, length(piece) - 1))")
     return pieces.select("fdc_id", "piece_no", *named(delimiter="right(piece, 1)", ingredient=f"nullif({text}, '')"))

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 
 from larder.functions.numbers import is_finite
+from larder.functions.servings import BRANDED
 from larder.functions.sql import case, literal, named
 from larder.nutrition.cells import label_columns
+from larder.nutrition.foods import food_dimension
 from larder.nutrition.labels import ENERGY_RULES, KILOJOULE_RULE, by_preference
+from larder.nutrition.matrix import key_nutrient_matrix
 from larder.nutrition.measurements import join_nutrient, standardize
+from larder.operators.joins import skew_join
+from larder.operators.quantiles import order_statistics
 from larder.schema import PER_100G
 from larder.sources.dump import Dump
+from larder.workspace import materialize
 
 KILOJOULES_PER_KCAL = 4.184
 # The most that 100 g of food can hold, by unit: its own mass, or the energy of pure fat.
@@ -32,12 +38,12 @@ def implausible_amounts(dump: Dump) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def energy_balance(key_nutrient_matrix: DataFrame, lowest: float = 0.8, highest: float = 1.2) -> DataFrame:
-    """The foods whose stated energy is out of proportion to their protein, fat and carbohydrate."""
+def energy_balance(foods: DataFrame, lowest: float = 0.8, highest: float = 1.2) -> DataFrame:
+    """The rows of a key nutrient matrix whose energy is out of proportion to their other nutrients."""
     computed = " + ".join(f"{factor} * {nutrient}" for nutrient, factor in KCAL_PER_GRAM.items())
     verdict = case({f"ratio < {literal(lowest)}": "'understated'", f"ratio > {literal(highest)}": "'overstated'"})
     return (
-        key_nutrient_matrix.selectExpr("*", f"{computed} AS computed_kcal")
+        foods.selectExpr("*", f"{computed} AS computed_kcal")
         .where("computed_kcal > 0")
         .selectExpr("*", "try_divide(energy_kcal, computed_kcal) AS ratio")
         .selectExpr("*", f"{verdict} AS verdict")
@@ -45,6 +51,54 @@ def energy_balance(key_nutrient_matrix: DataFrame, lowest: float = 0.8, highest:
     )
 
 
+def double_scaled_foods(dump: Dump, most_grams: float = 105.0) -> DataFrame:
+    """Branded foods whose amounts look as if they were per 100 g before they were scaled.
+
+    Their protein, fat and carbohydrate add up to more than ``most_grams`` per 100 g, a limit that
+    leaves room for rounding on labels, although the amounts as reported would fit into 100 g.
+    """
+    foods = key_nutrient_matrix(dump, "description", "data_type_norm")
+    served = foods.join(food_dimension(dump, "serving_size_g"), "fdc_id").where(f"data_type_norm = {literal(BRANDED)}")
+    total = f"({' + '.join(KCAL_PER_GRAM)})"
+    totals = named(scaled_total_g=total, reported_total_g=f"{total} * serving_size_g / 100")
+    return served.select("fdc_id", "description", "serving_size_g", *totals).where(
+        f"scaled_total_g > {literal(most_grams)} AND reported_total_g <= 100"
+    )
+
+
+def laboratory_conflicts(dump: Dump) -> DataFrame:
+    """The measurements that contradict their own sample statistics, with the first ``reason`` that fits."""
+    reason = case(
+        {
+            "min > max": "'min_above_max'",
+            "amount < min OR amount > max": "'amount_out_of_range'",
+            "median < min OR median > max": "'median_out_of_range'",
+            "amount > 0 AND amount < loq": "'below_quantification'",
+        }
+    )
+    shown = ("row_seq", "fdc_id", "nutrient_id", "amount", "min", "max", "median", "loq")
+    return dump["food_nutrient"].selectExpr(*shown, f"{reason} AS reason").where("reason IS NOT NULL")
+
+
+def daily_value_conflicts(dump: Dump, factor: float = 2.0) -> DataFrame:
+    """The amounts that are off by more than ``factor`` from the percent of the daily value beside them.
+
+    A nutrient's daily value is not in the data, so it is taken as the median of what its rows imply.
+    Labels round to whole percents, so a difference of one point is always accepted.
+    """
+    shown = ("row_seq", "fdc_id", "nutrient_id", "amount", "percent_daily_value")
+    stated = dump["food_nutrient"].where("amount > 0 AND percent_daily_value > 0").select(*shown)
+    stated = materialize(stated.selectExpr("*", "amount * 100 / percent_daily_value AS value"), "daily-values")
+    implied = stated.where(is_finite("value"))
+    medians = order_statistics(implied, ["nutrient_id"], "row_seq", daily_value="(n + 1) div 2")
+    daily_values = materialize(medians.select("nutrient_id", "daily_value"), "medians")
+    compared = skew_join(stated, daily_values, ["nutrient_id"], "inner", spread_by="row_seq").selectExpr(
+        *shown, "daily_value", "try_divide(amount * 100, daily_value) AS expected_percent"
+    )
+    both = "percent_daily_value, expected_percent"
+    return compared.where(f"greatest({both}) > {literal(factor)} * least({both}) + 1")
+
+
 def energy_gaps(dump: Dump) -> DataFrame:
     """The matrix's foods without canonical energy, each with its own best stand-in in kcal."""
     rules = (*ENERGY_RULES, KILOJOULE_RULE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from larder.functions.numbers import is_finite
-from larder.functions.sql import literal, named
+from larder.functions.sql import case, literal, named
 from larder.functions.text import barcode, comparable, nonblank
 from larder.nutrition.cells import sparse_rows
 from larder.operators.components import connected_components
@@ -12,6 +12,8 @@ from larder.operators.ranking import with_position
 from larder.sources.dump import Dump
 from larder.workspace import materialize
 
+GTIN_DIGITS = 14
+
 
 def labelled_foods(food: DataFrame, branded_food: DataFrame) -> DataFrame:
     """The foods that have a product label, with their normalized ``barcode``, which may be null."""
@@ -19,6 +21,23 @@ def labelled_foods(food: DataFrame, branded_food: DataFrame) -> DataFrame:
     return labels.join(food.select("fdc_id", "description", "publication_date"), "fdc_id")
 
 
+def barcode_audit(branded_food: DataFrame) -> DataFrame:
+    """Per brand owner, how many of its labels have no barcode, junk, a wrong check digit or a valid one."""
+    padded = f"lpad(barcode, {GTIN_DIGITS}, '0')"
+    weighted = " + ".join(f"{1 if i % 2 else 3} * int(substr({padded}, {i + 1}, 1))" for i in range(GTIN_DIGITS))
+    states = {
+        "missing": f"{nonblank('gtin_upc')} IS NULL",
+        "malformed": f"barcode IS NULL OR length(barcode) > {GTIN_DIGITS}",
+        "bad_check_digit": f"({weighted}) % 10 <> 0",
+        "valid": "true",
+    }
+    state = case({condition: literal(name) for name, condition in states.items()})
+    labels = branded_food.selectExpr("*", f"{barcode('gtin_upc')} AS barcode")
+    judged = labels.select(*named(owner_key=comparable(nonblank("brand_owner")), state=state))
+    counts = {f"n_{name}": f"count_if(state = {literal(name)})" for name in states}
+    return judged.groupBy("owner_key").agg(*named(n_labels="count(*)", **counts))
+
+
 def current_products(products: DataFrame) -> DataFrame:
     """The newest version of each barcode among ``labelled_foods``. An undated version counts as oldest."""
     history = products.where("barcode IS NOT NULL").groupBy("barcode")

@@ -2,7 +2,6 @@
 
 from larder.functions.sql import case, let
 
-_PLAIN_INTEGER = r"r'\A-?[0-9]{1,18}\z'"
 _NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
 _LIMB = 10**18
 
@@ -28,24 +27,25 @@ def parse_integer(text: str, integer_type: str) -> str:
     It goes through a decimal, because a double would change ids above 2**53. A 64-bit integer has
     at most 19 significant digits, so text with more is refused before the decimal can round it.
     """
-    digits = f"length(btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0'))"
-    exact = f"try_cast({text} AS decimal(38, 19))"
-    return case(
+    digits = "length(btrim(regexp_replace(numeral, '[eE].*|[^0-9]', ''), '0'))"
+    exact = "try_cast(numeral AS decimal(38, 19))"
+    unusual = case(
         {
-            f"{text} IS NULL OR {text} RLIKE {_PLAIN_INTEGER}": f"try_cast({text} AS {integer_type})",
-            f"{text} NOT RLIKE {_NUMBER} OR {digits} > 19": "NULL",
+            f"numeral NOT RLIKE {_NUMBER} OR {digits} > 19": "NULL",
             f"{digits} = 0": "0",
             f"{exact} <> 0 AND {exact} % 1 = 0": f"try_cast({exact} AS {integer_type})",
         }
     )
+    plain = f"try_cast({text} AS {integer_type})"
+    return f"IF(string({plain}) <=> {text}, {plain}, {let('numeral', text, unusual)})"
 
 
 def plain_decimal(number: str) -> str:
     """The shortest decimal that reads back as this positive number, without an exponent."""
-    short, longer, full = (f"format_string('%.{places}e', {number})" for places in (14, 15, 16))
-    # Java rounds twice on its way to 16 digits, so those are tried rounded down as well.
-    attempts = (short, longer, f"overlay({full} PLACING '' FROM 18 FOR 1)")
-    scientific = case({f"double({text}) = {number}": text for text in attempts}, full)
+    # Java rounds a double twice on its way to text, so a whole number is formatted as an exact decimal.
+    sources = (f"CAST(try_cast({number} AS bigint) AS decimal(19, 0))", number)
+    attempts = [f"format_string('%.{places}e', {source})" for source in sources for places in (14, 15, 16)]
+    scientific = case({f"try_cast({text} AS double) = {number}": text for text in attempts})
     digits = "trim(TRAILING '0' FROM replace(substring_index(scientific, 'e', 1), '.'))"
     point = "(int(substring_index(scientific, 'e', -1)) + 1)"
     padded = f"concat(repeat('0', 1 - {point}), {digits}, repeat('0', {point} - length({digits})))"

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 _ESCAPES = {code: f"\\u{code:04x}" for code in (*range(32), *b"\\'$")}
 
 
-def literal(value: str | int | float | None) -> str:
+def literal(value: str | int | float | list | None) -> str:
     """A constant, escaped so that any text from data or users stays a constant."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
         return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, list):
+        return f"array({', '.join(map(literal, value))})"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     return f"{int(value)}L"
@@ -22,7 +24,7 @@ def literal(value: str | int | float | None) -> str:
 
 def array_of(values: Iterable, element_type: str) -> str:
     """A constant array, typed even when it is empty."""
-    return f"CAST(array({', '.join(map(literal, values))}) AS array<{element_type}>)"
+    return f"CAST({literal(list(values))} AS array<{element_type}>)"
 
 
 def one_of(expression: str, values: Iterable) -> str:

@@ -89,11 +89,8 @@ def release_diff(archive: Archive) -> DataFrame:
 def _release_order(archive: Archive) -> DataFrame:
     releases = archive.dump_file.where(f"file_name = {literal(file_name('food_nutrient'))}")
     in_order = "OVER (PARTITION BY file_name ORDER BY dump_name)"
-    return (
-        releases.select("file_name", "dump_name")
-        .distinct()
-        .select("dump_name", *named(previous_dump=f"lag(dump_name) {in_order}", next_dump=f"lead(dump_name) {in_order}"))
-    )
+    around = named(previous_dump=f"lag(dump_name) {in_order}", next_dump=f"lead(dump_name) {in_order}")
+    return releases.select("file_name", "dump_name").distinct().select("dump_name", *around)
 
 
 def _per_dump(rows: DataFrame):

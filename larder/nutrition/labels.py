@@ -9,7 +9,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, Row
 
-type LabelRule = Callable[[str], bool]
+LabelRule = Callable[[str], bool]
 
 CANONICAL_ENERGY = "Energy_kcal_canonical"
 MATRIX_KEYS = ("fdc_id", "description", "data_type_norm")

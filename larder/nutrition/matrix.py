@@ -56,7 +56,8 @@ class Matrix:
 
     def pick(self, labels: Mapping[str, str | None]) -> DataFrame:
         """The key columns, then under each given name the values of its label; null if there is none."""
-        values = (F.col(quoted(self.columns[label])) if label in self.columns else F.expr("double(NULL)") for label in labels.values())
+        missing = F.expr("double(NULL)")
+        values = (quoted(self.columns[label]) if label in self.columns else missing for label in labels.values())
         return self.rows.select(*MATRIX_KEYS, *values).toDF(*MATRIX_KEYS, *labels)
 
     def cells(self) -> DataFrame:
@@ -92,10 +93,12 @@ def labels_in(rows: DataFrame) -> list[str]:
 
 
 def pivot(rows: DataFrame, labels: Iterable[str]) -> Matrix:
-    """Spread sparse rows over one column per label. Only sparse rows are ever shuffled."""
+    """Spread sparse rows over one column for each of ``labels``, which must include all of theirs."""
     columns = column_names(labels)
-    values = (f"cells[{literal(label)}]" for label in columns)
-    return Matrix(rows.selectExpr(*MATRIX_KEYS, *values).toDF(*MATRIX_KEYS, *columns.values()), columns)
+    place = f"array_position({array_of(columns, 'string')}, label)"
+    numbered = rows.selectExpr(*MATRIX_KEYS, f"transform_keys(cells, (label, value) -> {place}) AS cells")
+    values = (f"cells[{number}]" for number in range(1, len(columns) + 1))
+    return Matrix(numbered.selectExpr(*MATRIX_KEYS, *values).toDF(*MATRIX_KEYS, *columns.values()), columns)
 
 
 def canonical_energy(matrix: Matrix) -> Matrix:

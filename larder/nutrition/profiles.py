@@ -5,6 +5,7 @@
 once; there a food's rows may disagree, and the first value that is not blank counts.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,15 @@ from larder.schema import DISPLAY_FIELDS, PER_100G, PER_100ML, PROFILE_ATTRIBUTE
 from larder.sources.dump import Dump
 from larder.workspace import materialize
 
+METRIC_RULES = {"protein_g": PROTEIN_RULES, "energy_kcal": ENERGY_RULES}
 _SEARCH_TEXT = f"{search_text(*DISPLAY_FIELDS)} AS search_text"
 
 
 class Profiles(NamedTuple):
-    """The profile rows and the labels that their protein and energy were taken from."""
+    """The profile rows and, for protein_g and energy_kcal, the label that each was taken from."""
 
     rows: DataFrame
-    protein_label: str | None
-    energy_label: str | None
+    labels: dict[str, str | None]
 
 
 def without_blanks(foods: DataFrame, *columns: str) -> DataFrame:
@@ -50,13 +51,11 @@ def profile_texts(dump: Dump) -> DataFrame:
     return profile_attributes(dump, "data_type_norm", *DISPLAY_FIELDS, "ingredients").selectExpr("*", _SEARCH_TEXT)
 
 
-def food_profiles(dump: Dump, protein_rules=PROTEIN_RULES, energy_rules=ENERGY_RULES) -> Profiles:
+def food_profiles(dump: Dump) -> Profiles:
     """The profiles of a dump with unique keys."""
-    found = label_columns(dump, (*protein_rules, *energy_rules), *PROFILE_ATTRIBUTES)
-    rows = without_blanks(found.foods, *PROFILE_ATTRIBUTES).select(
-        "*", *named(protein_g=found.chosen(protein_rules), energy_kcal=found.chosen(energy_rules))
-    )
-    return Profiles(_finished(rows), choose(found.columns, protein_rules), choose(found.columns, energy_rules))
+    found = label_columns(dump, (*PROTEIN_RULES, *ENERGY_RULES), *PROFILE_ATTRIBUTES)
+    metrics = {name: found.chosen(rules) for name, rules in METRIC_RULES.items()}
+    return _finished(derive(without_blanks(found.foods, *PROFILE_ATTRIBUTES), **metrics), found.columns)
 
 
 def has_volume_basis() -> str:
@@ -78,13 +77,12 @@ def build_profiles(long: DataFrame, wide_g: Matrix) -> Profiles:
         .groupBy("fdc_id", *PROFILE_ATTRIBUTES)
         .agg(*named(row_seq="min(row_seq)", has_100ml=has_volume_basis()))
     )
-    rows = join_key_metrics(_first_attributes(variants, ["fdc_id"], "row_seq"), wide_g)
-    return Profiles(_finished(rows), choose(wide_g.columns, PROTEIN_RULES), choose(wide_g.columns, ENERGY_RULES))
+    return _finished(join_key_metrics(_first_attributes(variants, ["fdc_id"], "row_seq"), wide_g), wide_g.columns)
 
 
 def scoped_profiles(dump: Dump) -> DataFrame:
     """The profiles of several raw dumps, with each dump's own ``protein_col`` and ``energy_label``."""
-    key = dump.key("fdc_id")
+    dump, key = dump.without_copies(), dump.key("fdc_id")
     measured = dump["food_nutrient"].where("fdc_id IS NOT NULL").groupBy(*key).agg(*named(n_amounts="count(amount)"))
     variants = join_foods(measured, dump, *PROFILE_ATTRIBUTES, *SCALING_COLUMNS).selectExpr(
         "*", f"n_amounts > 0 AND {FOOD_BASIS} <=> {literal(PER_100ML)} AS has_100ml"
@@ -122,5 +120,6 @@ def _first_attributes(variants: DataFrame, key: list[str], order: str) -> DataFr
     return variants.groupBy(*key).agg(*firsts, *named(has_100ml="bool_or(has_100ml)"))
 
 
-def _finished(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*PROFILE_COLUMNS[:-1], _SEARCH_TEXT)
+def _finished(rows: DataFrame, labels: Collection[str]) -> Profiles:
+    chosen = {name: choose(labels, rules) for name, rules in METRIC_RULES.items()}
+    return Profiles(rows.selectExpr(*PROFILE_COLUMNS[:-1], _SEARCH_TEXT), chosen)

@@ -6,12 +6,14 @@ how far its neighbours can be, and is then shuffled only to the regions within t
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from larder.functions.numbers import is_finite
 from larder.functions.sql import named
 from larder.operators.joins import skew_join
 from larder.operators.partitioning import spread
@@ -24,7 +26,8 @@ ship_with_tasks(__name__)
 POINTS_PER_REGION = 200_000
 # These two bound the sample. With more points than they provide for, regions grow instead.
 MAX_REGIONS, SAMPLE_PER_REGION = 2**15, 64
-_POINTS_PER_CELL = 256
+# Inside a task, distances are computed for this many askers and points at a time.
+_ASKERS_PER_STEP, _POINTS_PER_CELL = 2048, 256
 
 
 def nearest_neighbors(points: DataFrame, id_column: str, axes: list[str], k: int) -> DataFrame:
@@ -32,50 +35,134 @@ def nearest_neighbors(points: DataFrame, id_column: str, axes: list[str], k: int
     # Of many equal points, only the lowest k + 1 ids can be anyone's neighbour.
     lowest_ids = top_k(points.selectExpr(f"{id_column} AS id", *axes), axes, ["id"], k + 1)
     candidates, totals = materialize_measured(lowest_ids, "points", n_points="count(*)")
-    nearest = _search_regions(candidates, axes, _regions(candidates.select(*axes), totals["n_points"]), k + 1)
+    search = _RegionSearch(_regions(candidates.select(*axes), totals["n_points"]), axes, k + 1)
+    listed = skew_join(points, _nearest_candidates(candidates, search), axes, "inner", spread_by=id_column)
     others = f"slice(filter(nearest, other -> other.ids <> {id_column}), 1, {k})"
-    listed = skew_join(points, nearest, axes, "inner", spread_by=id_column)
     return listed.selectExpr(id_column, f"posexplode({others}) AS (place, other)").selectExpr(
         id_column, "place + 1 AS position", "other.ids AS neighbor_id", "other.distances AS distance"
     )
 
 
-def _regions(points: DataFrame, n_points: int):
+def _regions(points: DataFrame, n_points: int) -> "_Space":
     cores = points.sparkSession.sparkContext.defaultParallelism
-    n_regions = min(max(cores, n_points // POINTS_PER_REGION), MAX_REGIONS)
+    n_regions = min(max(4 * cores, n_points // POINTS_PER_REGION), MAX_REGIONS)
     sample = points.sample(min(1.0, n_regions * SAMPLE_PER_REGION / max(n_points, 1)), seed=0).toArrow()
-    return _split_space(_coordinates(sample, points.columns), SAMPLE_PER_REGION, count())
-
-
-def _search_regions(candidates: DataFrame, axes: list[str], regions, k: int) -> DataFrame:
-    """Per distinct point, ``nearest``: its ``k`` nearest candidates in order, itself among them."""
-    found_schema = f"{', '.join(f'{axis} double' for axis in axes)}, distances array<double>, ids array<bigint>"
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _Space.around(_coordinates(sample, points.columns), SAMPLE_PER_REGION)
+
+
+def _nearest_candidates(candidates: DataFrame, search: "_RegionSearch") -> DataFrame:
+    """Per distinct point, ``nearest``: its nearest candidates in order, itself among them."""
+    found_schema = f"{candidates.select(*search.axes).schema.toDDL()}, distances array<double>, ids array<bigint>"
+    located = candidates.mapInArrow(search.locate, f"{candidates.schema.toDDL()}, region bigint")
+    residents = spread(materialize(located, "regions"), "region").groupBy("region")
+    # Spark counts a method's "self" as an argument for the group's key, so it is given plain functions.
+    at_home = residents.applyInArrow(lambda held: search.at_home(held), f"{found_schema}, further array<bigint>")
+    at_home = materialize(at_home, "nearby")
+    visitors = at_home.selectExpr(*search.axes, "explode(further) AS region").groupBy("region")
+    away = visitors.cogroup(residents).applyInArrow(lambda guests, held: search.among(guests, held), found_schema)
+    found = at_home.drop("further").union(away)
+    real = f"filter(arrays_zip(distances, ids), other -> {is_finite('other.distances')})"
+    best = f"slice(sort_array(flatten(collect_list({real}))), 1, {search.k})"
+    return materialize(found.groupBy(*search.axes).agg(*named(nearest=best)), "nearest")
+
+
+@dataclass(frozen=True)
+class _Space:
+    """A k-d tree: either the number of a cell, or (axis, cut, low side, high side)."""
+
+    root: int | tuple
+
+    @classmethod
+    def around(cls, points: np.ndarray, capacity: int) -> "_Space":
+        """Halve the points along their widest axis until each cell holds at most ``capacity``."""
+        numbers = count()
+
+        def split(part: np.ndarray) -> int | tuple:
+            if len(part) <= capacity or not (extent := np.ptp(part, axis=0)).any():
+                return next(numbers)
+            axis = int(extent.argmax())
+            values = part[:, axis]
+            cut = float(min(np.median(values), values[values < values.max()].max()))
+            return axis, cut, split(part[values <= cut]), split(part[values > cut])
+
+        return cls(split(points))
+
+    def cells(self, points: np.ndarray, radius: np.ndarray | float = 0.0) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the rows of the points that lie in it or may be within ``radius`` of it."""
+        radius, pending = np.broadcast_to(radius, len(points)), [(self.root, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            if len(rows) and isinstance(node, int):
+                yield node, rows
+            elif len(rows):
+                axis, cut, low, high = node
+                beyond = points[rows, axis] - cut
+                pending += [(low, rows[beyond <= radius[rows]]), (high, rows[beyond > -radius[rows]])]
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        homes = np.zeros(len(points), dtype=np.int64)
+        for cell, rows in self.cells(points):
+            homes[rows] = cell
+        return homes
+
+
+@dataclass(frozen=True)
+class _RegionSearch:
+    """The steps that run inside tasks."""
+
+    regions: _Space
+    axes: list[str]
+    k: int
+
+    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each point's region."""
         for batch in batches:
-            yield batch.append_column("region", pa.array(_home_cells(regions, _coordinates(batch, axes))))
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        distances, ids = _nearest(_coordinates(visitors, axes), _coordinates(residents, axes), residents["id"].to_numpy(), k)
-        return visitors.select(axes).append_column("distances", _lists(distances)).append_column("ids", _lists(ids))
-
-    def search_at_home(residents: pa.Table) -> pa.Table:
-        found = search(residents.filter(residents["position"].to_numpy() == 1), residents)
-        radius = found["distances"].combine_chunks().flatten().to_numpy()[k - 1 :: k]
-        home, further = residents["region"][0].as_py(), [[] for _ in range(len(found))]
-        for region, rows in _cells_within(regions, _coordinates(found, axes), radius):
-            for row in rows if region != home else ():
+            yield batch.append_column("region", pa.array(self.regions.home(_coordinates(batch, self.axes))))
+
+    def at_home(self, residents: pa.Table) -> pa.Table:
+        """Search a region for its own distinct points, and list the ``further`` regions that each must visit."""
+        found = self.among(residents.filter(residents["position"].to_numpy() == 1), residents)
+        radius = found["distances"].combine_chunks().flatten().to_numpy()[self.k - 1 :: self.k]
+        reached = dict(self.regions.cells(_coordinates(found, self.axes), radius))
+        del reached[residents["region"][0].as_py()]
+        further = [[] for _ in range(len(found))]
+        for region, rows in reached.items():
+            for row in rows:
                 further[row].append(region)
         return found.append_column("further", pa.array(further, pa.list_(pa.int64())))
 
-    located = materialize(candidates.mapInArrow(locate, f"{candidates.schema.toDDL()}, region bigint"), "regions")
-    residents = spread(located, "region").groupBy("region")
-    at_home = materialize(residents.applyInArrow(search_at_home, f"{found_schema}, further array<bigint>"), "nearby")
-    visitors = at_home.selectExpr(*axes, "explode(further) AS region").groupBy("region")
-    found = at_home.drop("further").union(visitors.cogroup(residents).applyInArrow(search, found_schema))
-    real = "filter(arrays_zip(distances, ids), other -> other.distances < double('Infinity'))"
-    nearest = found.groupBy(*axes).agg(*named(nearest=f"slice(sort_array(flatten(collect_list({real}))), 1, {k})"))
-    return materialize(nearest, "nearest")
+    def among(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """Each visitor's ``k`` nearest residents, by the same two steps over small cells.
+
+        If there are too few residents, the missing ones are infinitely far.
+        """
+        askers, points = _coordinates(visitors, self.axes), _coordinates(residents, self.axes)
+        point_ids, space = residents["id"].to_numpy(), _Space.around(points, _POINTS_PER_CELL)
+        members, homes = dict(space.cells(points)), space.home(askers)
+        distances, ids = np.full((len(askers), self.k), np.inf), np.zeros((len(askers), self.k), dtype=np.int64)
+
+        def visit(cell: int, rows: np.ndarray) -> None:
+            held = members.get(cell, [])
+            for step in np.array_split(rows, len(rows) // _ASKERS_PER_STEP + 1):
+                gaps = np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(askers[step].T, points[held].T)))
+                options = np.hstack([ids[step], np.broadcast_to(point_ids[held], gaps.shape)])
+                distances[step], ids[step] = _smallest(np.hstack([distances[step], gaps]), options, self.k)
+
+        for cell, rows in space.cells(askers):
+            visit(cell, rows)
+        for cell, rows in space.cells(askers, distances[:, -1]):
+            visit(cell, rows[homes[rows] != cell])
+        found = visitors.select(self.axes).append_column("distances", _lists(distances))
+        return found.append_column("ids", _lists(ids))
+
+
+def _smallest(distances: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``k`` smallest distances and their ids, in order, with ties going to the lower id."""
+    row, column = np.nonzero(distances <= np.partition(distances, k - 1, axis=1)[:, k - 1 : k])
+    order = np.lexsort((ids[row, column], distances[row, column], row))
+    kept = order[np.searchsorted(row, np.arange(len(distances)))[:, None] + np.arange(k)]
+    return distances[row[kept], column[kept]], ids[row[kept], column[kept]]
 
 
 def _coordinates(table: pa.Table | pa.RecordBatch, axes: list[str]) -> np.ndarray:
@@ -84,61 +171,3 @@ def _coordinates(table: pa.Table | pa.RecordBatch, axes: list[str]) -> np.ndarra
 
 def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
-
-
-def _split_space(points: np.ndarray, capacity: int, numbers: Iterator[int]):
-    """Halve along the widest axis, giving nested (axis, cut, low side, high side) down to cell numbers."""
-    if len(points) <= capacity or not (extent := np.ptp(points, axis=0)).any():
-        return next(numbers)
-    axis = int(extent.argmax())
-    values = points[:, axis]
-    cut = float(min(np.median(values), values[values < values.max()].max()))
-    return axis, cut, *(_split_space(points[side], capacity, numbers) for side in (values <= cut, values > cut))
-
-
-def _cells_within(space, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the points that it may be within ``radius`` of. At radius 0 that is their own cell."""
-    pending = [(space, np.arange(len(points)))]
-    while pending:
-        part, rows = pending.pop()
-        if not len(rows):
-            continue
-        if isinstance(part, int):
-            yield part, rows
-            continue
-        axis, cut, low, high = part
-        beyond = points[rows, axis] - cut
-        pending += [(low, rows[beyond <= radius[rows]]), (high, rows[beyond > -radius[rows]])]
-
-
-def _home_cells(space, points: np.ndarray) -> np.ndarray:
-    cells = np.zeros(len(points), dtype=np.int64)
-    for cell, rows in _cells_within(space, points, np.zeros(len(points))):
-        cells[rows] = cell
-    return cells
-
-
-def _nearest(askers: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same two steps inside one task, over small cells. Missing neighbours are infinitely far."""
-    space = _split_space(points, _POINTS_PER_CELL, count())
-    members = dict(_cells_within(space, points, np.zeros(len(points))))
-    best, best_ids = np.full((len(askers), k), np.inf), np.zeros((len(askers), k), dtype=np.int64)
-
-    def visit(cell: int, rows: np.ndarray) -> None:
-        if cell not in members:
-            return
-        for chunk in np.array_split(rows, len(rows) // 2048 + 1):
-            gaps = np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(askers[chunk].T, points[members[cell]].T)))
-            distances = np.hstack([best[chunk], gaps])
-            names = np.hstack([best_ids[chunk], np.broadcast_to(ids[members[cell]], gaps.shape)])
-            row, column = np.nonzero(distances <= np.partition(distances, k - 1, axis=1)[:, k - 1 : k])
-            order = np.lexsort((names[row, column], distances[row, column], row))
-            kept = order[np.searchsorted(row, np.arange(len(chunk)))[:, None] + np.arange(k)]
-            best[chunk], best_ids[chunk] = distances[row[kept], column[kept]], names[row[kept], column[kept]]
-
-    home = _home_cells(space, askers)
-    for cell, rows in _cells_within(space, askers, np.zeros(len(askers))):
-        visit(cell, rows)
-    for cell, rows in _cells_within(space, askers, best[:, -1]):
-        visit(cell, rows[home[rows] != cell])
-    return best, best_ids

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # A step that explodes its input gets far less of it per task than a plain scan does.
 BYTES_PER_TASK = 16 * 2**20
+MAX_TASKS = 2**18
 _SMALLEST_SPLIT = 4 * 2**20
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -18,16 +19,21 @@ def stored_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def task_count(df: DataFrame) -> int:
+    """Into how many small tasks the data behind ``df`` falls; at least one per core."""
+    size = stored_bytes(df)
+    if size >= _UNKNOWN_SIZE:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_cores(df), min(size // BYTES_PER_TASK, MAX_TASKS))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition by a SQL expression into small tasks, at least one per core.
 
     Adaptive execution sizes partitions by their bytes, which starves a step that turns each row
     into many. If ``key`` is a column, later grouping by it needs no further shuffle.
     """
-    size = stored_bytes(df)
-    if size >= _UNKNOWN_SIZE:
-        return df.repartition(F.expr(key))
-    return df.repartition(max(_cores(df), size // BYTES_PER_TASK), F.expr(key))
+    return df.repartition(task_count(df), F.expr(key))
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:

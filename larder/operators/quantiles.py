@@ -1,23 +1,65 @@
-"""Exact quantiles as aggregates over rows that ``with_position`` has ordered by value.
+"""Exact quantiles for groups of any size, without sorting the table.
 
-Spark's ``percentile`` gathers all of a group's values in one task. These pick single rows by their
-position instead, so they need constant memory for a group of any size.
+Spark's ``percentile`` gathers all of a group's values in one task. Here a histogram, which is
+aggregated before its shuffle, finds the narrow bucket that holds each wanted place. Only those
+buckets are put in order, and even they may span many tasks.
 """
 
+from collections.abc import Sequence
 
-def value_at(value: str, place: str) -> str:
-    """The value at a place, counted from 1. ``place`` may refer to ``group_size``."""
-    return f"max(IF(position = {place}, {value}, NULL))"
+from pyspark.sql import DataFrame
 
+from larder.functions.sql import named
+from larder.operators.joins import skew_join
+from larder.operators.ranking import with_position
+from larder.workspace import materialize
 
-def quantile(value: str, share: float) -> str:
-    """The quantile at ``share``, interpolated linearly between the two values around it."""
-    place = f"({share}D * (group_size - 1))"
-    below, above = value_at(value, f"floor({place}) + 1"), value_at(value, f"ceil({place}) + 1")
-    weight = f"max({place} % 1)"
-    return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+# Never decreases as the value grows, and is about 3 % of the value wide. The logarithm of any
+# double lies within ±750, so the offset keeps negative and positive values apart.
+_BUCKET = "IF(value = 0, 0, int(sign(value)) * int(32 * (ln(abs(value)) + 750)))"
 
 
-def median(value: str) -> str:
-    """The middle value, or the mean of the two middle values."""
-    return quantile(value, 0.5)
+def order_statistics(values: DataFrame, keys: Sequence[str], row_id: str, **places: str) -> DataFrame:
+    """Per group of a finite column ``value``: n, min, max, mean, and the value at each of ``places``.
+
+    A place counts from 1 and is a SQL expression of ``n``. ``row_id`` tells a group's rows apart.
+    ``values`` is read more than once, so it should be cheap to read.
+    """
+    rows = values.selectExpr(f"struct({', '.join(keys)}) AS keys", f"{_BUCKET} AS bucket", "value", row_id)
+    whole, so_far = "OVER (PARTITION BY keys)", "OVER (PARTITION BY keys ORDER BY bucket)"
+    buckets = materialize(
+        rows.groupBy("keys", "bucket")
+        .agg(*named(size="count(*)", lowest="min(value)", highest="max(value)", total="sum(value)"))
+        .select(
+            "*",
+            *named(
+                before=f"sum(size) {so_far} - size",
+                n=f"sum(size) {whole}",
+                min=f"min(lowest) {whole}",
+                max=f"max(highest) {whole}",
+                mean=f"sum(total) {whole} / sum(size) {whole}",
+            ),
+        )
+        .where(" OR ".join(f"{place} - before BETWEEN 1 AND size" for place in places.values())),
+        "buckets",
+    )
+    mixed = buckets.where("lowest < highest").select("keys", "bucket", "before", "n")
+    inside = materialize(skew_join(rows, mixed, ["keys", "bucket"], "inner", spread_by=row_id), "bucket-values")
+    single = with_position(inside, ["bucket", "keys"], ["value", row_id]).selectExpr(
+        "keys", "n", "before + position - 1 AS before", "1L AS size", "value"
+    )
+    runs = buckets.selectExpr("*", "IF(lowest = highest, lowest, NULL) AS value").unionByName(single, True)
+    picks = {name: f"max(IF({place} - before BETWEEN 1 AND size, value, NULL))" for name, place in places.items()}
+    totals = {name: f"max({name})" for name in ("n", "min", "max", "mean")}
+    return runs.groupBy("keys").agg(*named(**totals, **picks)).select("keys.*", *totals, *places)
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], row_id: str, **shares: float) -> DataFrame:
+    """Like ``order_statistics``, for quantiles that are interpolated between the two nearest values."""
+    places, quantiles = {}, {}
+    for name, share in shares.items():
+        place, low, high = f"({share}D * (n - 1))", f"{name}_low", f"{name}_high"
+        places |= {low: f"floor({place}) + 1", high: f"ceil({place}) + 1"}
+        quantiles[name] = f"IF({low} = {high}, {low}, {low} * (1 - {place} % 1) + {high} * ({place} % 1))"
+    statistics = order_statistics(values, keys, row_id, **places)
+    return statistics.select(*keys, "n", "min", "max", "mean", *named(**quantiles))

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from larder.functions.sql import named
 from larder.functions.text import nonblank
 from larder.operators.joins import broadcast_if_small, fits_broadcast
+from larder.operators.partitioning import task_count
 from larder.workspace import materialize
 
-type Order = Sequence[str | Column]
+Order = Sequence[str | Column]
 
 # Up to this rank Spark cuts each group before the shuffle (windowGroupLimitThreshold).
 MAX_TOP_K = 1000
+# Every task can send k rows of a group. Beyond this many in all, they are merged in two steps.
+MAX_MERGED_ROWS = 1_000_000
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1."""
     if k > MAX_TOP_K:
         return with_position(df, keys, order).where(f"position <= {k}").drop("group_size")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("position", place).where(f"position <= {k}")
+
+    def cut(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("position", place).where(f"position <= {k}")
+
+    if (mergers := k * task_count(df) // MAX_MERGED_ROWS + 1) > 1:
+        df = cut(df.selectExpr("*", f"spark_partition_id() % {mergers} AS _merger"), *keys, "_merger")
+    return cut(df.drop("_merger", "position"), *keys)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -58,5 +67,6 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
         )
     )
     # Once written, the counts of a few large groups are known to be small, and the rows need not move.
-    placed = rows.join(broadcast_if_small(slices if fits_broadcast(rows) else materialize(slices, "slices")), ["_group", "_slice"])
+    counts = slices if fits_broadcast(rows) else materialize(slices, "slices")
+    placed = rows.join(broadcast_if_small(counts), ["_group", "_slice"])
     return placed.selectExpr(*df.columns, "_place + _shift AS position", "group_size")

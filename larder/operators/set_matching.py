@@ -31,7 +31,7 @@ def best_matches(sets: DataFrame, listed_words: int = LISTED_WORDS) -> DataFrame
         _with_shared_words(sets), "word-sets", n_long=f"count_if(size(shared) > {listed_words})"
     )
     seekers = reduced.where("NOT is_target").drop("is_target")
-    targets = reduced.where("is_target").selectExpr("id AS match_id", "n_words AS match_n_words", "shared AS match_shared")
+    targets = reduced.where("is_target").selectExpr(*(f"{name} AS match_{name}" for name in seekers.columns))
     best = _verified(_through_subsets(seekers, targets, listed_words), seekers, targets)
     if not totals["n_long"]:
         return best
@@ -53,17 +53,20 @@ def _with_shared_words(sets: DataFrame) -> DataFrame:
 
 
 def _subsets(sets: DataFrame, words: str, listed_words: int) -> DataFrame:
-    masks = sets.selectExpr("*", f"explode(sequence(1, shiftleft(1, least(size({words}), {listed_words})) - 1)) AS mask")
+    """One row per non-empty subset of a set's first words, with its hash and its ``size``."""
+    last_mask = f"shiftleft(1, least(size({words}), {listed_words})) - 1"
+    masks = sets.selectExpr("*", f"explode(sequence(1, {last_mask})) AS mask")
     chosen = ", ".join(f"IF(getbit(mask, {i}) = 1, get({words}, {i}), NULL)" for i in range(listed_words))
-    return masks.selectExpr("*", f"xxhash64({chosen}) AS subset").drop(words)
+    return masks.selectExpr("*", f"xxhash64({chosen}) AS subset", "bit_count(mask) AS size").drop(words, "mask")
 
 
 def _through_subsets(seekers: DataFrame, targets: DataFrame, listed_words: int) -> DataFrame:
-    holders = _subsets(spread(targets, "match_id"), "match_shared", listed_words).drop("mask")
+    holders = _subsets(spread(targets, "match_id"), "match_shared", listed_words).drop("size")
     smallest = materialize(keep_first(holders, ["subset"], ["match_n_words", "match_id"]), "smallest-holders")
-    offers = skew_join(_subsets(spread(seekers, "id"), "shared", listed_words), smallest, ["subset"], "inner", spread_by="id")
-    bounds = offers.selectExpr("id", "match_id", "bit_count(mask) / (n_words + match_n_words - bit_count(mask)) AS bound")
-    return keep_first(bounds, ["id"], [F.desc("bound"), "match_id"]).drop("bound")
+    wanted = _subsets(spread(seekers, "id"), "shared", listed_words)
+    offers = skew_join(wanted, smallest, ["subset"], "inner", spread_by="id")
+    bounds = offers.selectExpr("id", "match_id", "size / (n_words + match_n_words - size) AS at_least")
+    return keep_first(bounds, ["id"], [F.desc("at_least"), "match_id"]).drop("at_least")
 
 
 def _through_rare_words(best: DataFrame, seekers: DataFrame, targets: DataFrame, listed_words: int) -> DataFrame:
@@ -72,21 +75,27 @@ def _through_rare_words(best: DataFrame, seekers: DataFrame, targets: DataFrame,
     If a pair first meets at some word, it shares at most the words from there on. Targets are
     classed by that number and their size, and a seeker meets only the classes that could win.
     """
-    probes = seekers.join(best.drop("match_id"), "id", "left").selectExpr(
-        "id", "n_words", "size(shared) AS n_shared", "coalesce(similarity, 0) AS to_beat", "posexplode(shared) AS (i, word)"
+    probes = (
+        seekers.join(best.drop("match_id"), "id", "left")
+        .selectExpr("*", "size(shared) AS n_shared", "posexplode(shared) AS (place, word)")
+        .selectExpr("id", "word", "n_words", "n_shared", "place", "coalesce(similarity, 0) AS to_beat")
     )
-    entries = targets.selectExpr("*", "posexplode(match_shared) AS (j, word)").selectExpr(
-        "match_id", "word", "match_n_words", "size(match_shared) - j AS n_left", f"size(match_shared) > {listed_words} AS is_long"
+    entries = targets.selectExpr("*", "posexplode(match_shared) AS (place, word)").select(
+        "match_id",
+        "word",
+        "match_n_words",
+        *named(n_left="size(match_shared) - place", is_long=f"size(match_shared) > {listed_words}"),
     )
-    target_class = ["word", "match_n_words", "n_left", "is_long"]
-    most = "least(n_shared - i, n_left)"
-    promising = skew_join(probes, entries.select(*target_class).distinct(), ["word"], "inner", spread_by="id").where(
+    entries = materialize(entries, "target-words")
+    classes = entries.drop("match_id").distinct()
+    most = "least(n_shared - place, n_left)"
+    promising = skew_join(probes, classes, ["word"], "inner", spread_by="id").where(
         f"(is_long OR n_shared > {listed_words}) AND {most} / (n_words + match_n_words - {most}) > to_beat"
     )
-    pairs = skew_join(promising, materialize(entries, "target-words"), target_class, "inner", spread_by="id")
-    return pairs.select("id", "match_id").distinct()
+    return skew_join(promising, entries, classes.columns, "inner", spread_by="id").select("id", "match_id").distinct()
 
 
 def _verified(pairs: DataFrame, seekers: DataFrame, targets: DataFrame) -> DataFrame:
-    both = skew_join(pairs.join(seekers, "id"), targets, ["match_id"], "inner", spread_by="id")
+    both = materialize(pairs, "pairs").join(seekers, "id")
+    both = skew_join(both, targets, ["match_id"], "inner", spread_by="id")
     return both.selectExpr("id", "match_id", f"{_SIMILARITY} AS similarity").where("similarity > 0")

@@ -13,6 +13,11 @@ def dump_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive.from_parquet(spark, data_dir).inventory()
 
 
+def dump_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full and how numeric each column of each large file is, which shows where releases drift apart."""
+    return Archive.from_parquet(spark, data_dir).column_profile()
+
+
 def read_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements of all dumps in one typed table, whatever each file's layout."""
     return Archive.from_parquet(spark, data_dir).records("food_nutrient")

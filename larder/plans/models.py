@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.analytics import completion, similarity, structure
+from larder.analytics import clusters, completion, linear_models, similarity
 from larder.nutrition.cells import finite_cells
 from larder.nutrition.foods import food_dimension
 from larder.nutrition.matrix import key_nutrient_matrix
@@ -23,17 +23,17 @@ def match_branded_to_generic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foods in twelve nutritional types."""
-    return structure.nutrient_clusters(key_nutrient_matrix(Dump.from_parquet(spark, data_dir)))
+    return clusters.nutrient_clusters(key_nutrient_matrix(Dump.from_parquet(spark, data_dir)))
 
 
 def nutrient_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foods on a plane spanned by the two principal components of their key nutrients."""
-    return structure.nutrient_map(key_nutrient_matrix(Dump.from_parquet(spark, data_dir)))
+    return linear_models.nutrient_map(key_nutrient_matrix(Dump.from_parquet(spark, data_dir)))
 
 
 def fit_energy_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per food type, the kcal that the data gives a gram of protein, fat and carbohydrate."""
-    return structure.fit_energy_factors(key_nutrient_matrix(Dump.from_parquet(spark, data_dir), "data_type_norm"))
+    return linear_models.fit_energy_factors(key_nutrient_matrix(Dump.from_parquet(spark, data_dir), "data_type_norm"))
 
 
 def predict_food_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.analytics import audits, distributions, plausibility
+from larder.analytics import audits, distributions, plausibility, products
 from larder.nutrition.matrix import key_nutrient_matrix
 from larder.sources.dump import Dump
 
@@ -57,3 +57,23 @@ def energy_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that lie far outside what is usual for their nutrient in their category."""
     return distributions.category_outliers(Dump.from_parquet(spark, data_dir))
+
+
+def double_scaled_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branded foods whose amounts were probably per 100 g already, and are now too high."""
+    return plausibility.double_scaled_foods(Dump.from_parquet(spark, data_dir))
+
+
+def laboratory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements that contradict their own minimum, maximum, median or limit of quantification."""
+    return plausibility.laboratory_conflicts(Dump.from_parquet(spark, data_dir))
+
+
+def daily_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that do not fit the percent of the daily value that is stated with them."""
+    return plausibility.daily_value_conflicts(Dump.from_parquet(spark, data_dir))
+
+
+def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each brand owner's barcodes can be relied on to link the versions of a product."""
+    return products.barcode_audit(Dump.from_parquet(spark, data_dir)["branded_food"])

@@ -1,5 +1,7 @@
 """Rankings, distributions and product reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import distributions, ingredients, products, rankings, similarity
@@ -10,10 +12,13 @@ from larder.sources.dump import Dump
 from larder.sources.tables import read_table
 
 
-def browse_foods(spark: SparkSession, data_dir: str, types=("Branded", "Foundation"), min_protein=20.0) -> DataFrame:
+def browse_foods(
+    spark: SparkSession, data_dir: str, types: Sequence[str] = ("Branded", "Foundation"), min_protein: float = 20.0
+) -> DataFrame:
     """The foods of the given types with at least ``min_protein`` grams of protein per 100 g."""
     found = rankings.browse(food_profiles(Dump.from_parquet(spark, data_dir)).rows, types, min_protein)
-    return found.select("fdc_id", "description", "data_type_norm", "food_category", "brand_owner", "protein_g", "energy_kcal")
+    shown = ("description", "data_type_norm", "food_category", "brand_owner", "protein_g", "energy_kcal")
+    return found.select("fdc_id", *shown)
 
 
 def top_protein_foods(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:

@@ -1,5 +1,7 @@
 """Indexing the food profiles, and answering and analysing the logged searches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics.rankings import browse
@@ -31,13 +33,18 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_explorer(spark, data_dir, index=True).index.postings
 
 
-def search_scores(spark: SparkSession, data_dir: str, texts=SAMPLE_SEARCHES) -> DataFrame:
+def search_scores(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAMPLE_SEARCHES) -> DataFrame:
     """Every food that matches one of the texts, with its BM25 rank."""
     searches = matching.analyze_searches(small_table(spark, query_text=texts))
     scored = matching.bm25_rank(matching.prepare_documents(_index(spark, data_dir), searches))
     return matching.per_text(scored.drop("doc_length"), searches)
 
 
+def search_one_text(spark: SparkSession, data_dir: str, text: str = SAMPLE_SEARCHES[0], page_no: int = 1) -> DataFrame:
+    """One page of cards for one text, by the interactive path that reads only that text's postings."""
+    return stored_explorer(spark, data_dir, matrix=True, index=True).cards_for(text, page_no)
+
+
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked page of 30 foods for every logged text and page number."""
     return stored_explorer(spark, data_dir, index=True).pages(_requests(spark, data_dir))
@@ -75,7 +82,9 @@ def search_field_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.per_text(matches.drop("n_occurrences"), searches)
 
 
-def search_with_filters(spark: SparkSession, data_dir: str, types=("Branded", "Foundation"), min_protein=10.0) -> DataFrame:
+def search_with_filters(
+    spark: SparkSession, data_dir: str, types: Sequence[str] = ("Branded", "Foundation"), min_protein: float = 10.0
+) -> DataFrame:
     """For every logged text, its 30 best foods among those of the given types with enough protein."""
     profiles = food_profiles(Dump.from_parquet(spark, data_dir)).rows
     allowed = browse(profiles, types, min_protein).select("fdc_id", "description", "data_type_norm", "protein_g")
@@ -107,6 +116,11 @@ def opened_result_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.opened_positions(_index(spark, data_dir), _requests(spark, data_dir), "selected_fdc_id")
 
 
+def search_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users typed next when a search led nowhere, as candidates for synonyms and corrections."""
+    return reports.rewrites(_requests(spark, data_dir), "selected_fdc_id")
+
+
 def learn_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights for the six fields learned from opened foods, and their loss on a held-out fifth."""
     return field_weights.learn_field_weights(
@@ -114,7 +128,7 @@ def learn_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_documents(spark: SparkSession, data_dir: str, texts=DOCUMENT_SEARCHES) -> DataFrame:
+def search_documents(spark: SparkSession, data_dir: str, texts: Sequence[str] = DOCUMENT_SEARCHES) -> DataFrame:
     """The same index and ranking on the ``documents`` table: the 50 best for each text."""
     documents = index.build_text_index(read_table(spark, data_dir, "documents"), "doc_id", ["text"])
     hits = paging.top_matches(documents, small_table(spark, query_text=texts))

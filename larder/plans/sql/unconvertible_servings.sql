@@ -1,7 +1,8 @@
 -- uses: food_dimension, serving_sizes
 WITH stuck AS (
     SELECT f.fdc_id,
-           coalesce(lower(regexp_replace(serving_size_unit, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '') AS unit_text,
+           coalesce(lower(regexp_replace(serving_size_unit, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '')
+               AS unit_text,
            CASE WHEN b.fdc_id IS NULL THEN 'no_label_row' WHEN unit_text = '' THEN 'missing_unit'
                 WHEN unit_class = 'other' THEN 'unknown_unit' ELSE 'bad_size' END AS reason
     FROM food_dimension f

@@ -11,7 +11,7 @@ from larder.schema import PER_100G
 from larder.search.index import open_index, save_index
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table
-from larder.workspace import scratch_folder
+from larder.workspace import concurrently, scratch_folder
 
 MERGED_MEASUREMENT_COLUMNS = ("row_seq", "fdc_id", "nutrient_id", "amount", "last_change_id")
 
@@ -28,24 +28,36 @@ def merge_measurement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored per-100 g matrix after it has been updated for both feeds."""
-    dump = Dump.from_parquet(spark, data_dir)
-    table = refresh.store_matrix(pivot_per_100g(matrix_rows(dump, PER_100G)), scratch_folder(spark, "wide_g"))
-    refresh.refresh_matrix(table, _corrected(spark, data_dir, dump))
+    dump, folder = Dump.from_parquet(spark, data_dir), scratch_folder(spark, "wide_g")
+    table, corrected = concurrently(
+        spark,
+        lambda: refresh.store_matrix(pivot_per_100g(matrix_rows(dump, PER_100G)), folder),
+        lambda: _corrected(spark, data_dir, dump),
+    )
+    refresh.refresh_matrix(table, corrected)
     return refresh.stored_matrix(table).cells()
 
 
 def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles that both feeds add, change or remove."""
-    dump = Dump.from_parquet(spark, data_dir)
-    table = refresh.store_profiles(food_profiles(dump), scratch_folder(spark, "profiles"))
-    return refresh.refresh_profiles(table, _corrected(spark, data_dir, dump))
+    dump, folder = Dump.from_parquet(spark, data_dir), scratch_folder(spark, "profiles")
+    table, corrected = concurrently(
+        spark,
+        lambda: refresh.store_profiles(food_profiles(dump), folder),
+        lambda: _corrected(spark, data_dir, dump),
+    )
+    return refresh.refresh_profiles(table, corrected)
 
 
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings after the index has been updated for ``food_change``."""
     dump, folder = Dump.from_parquet(spark, data_dir), scratch_folder(spark, "index")
-    save_index(index_profiles(profile_texts(dump)), folder)
-    refresh.refresh_search_index(folder, refresh.Corrected.of(dump, read_table(spark, data_dir, "food_change")))
+    _, corrected = concurrently(
+        spark,
+        lambda: save_index(index_profiles(profile_texts(dump)), folder),
+        lambda: refresh.Corrected.of(dump, read_table(spark, data_dir, "food_change")),
+    )
+    refresh.refresh_search_index(folder, corrected)
     return open_index(spark, folder).postings
 
 
@@ -56,4 +68,5 @@ def _merged(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> DataFr
 
 
 def _corrected(spark: SparkSession, data_dir: str, dump: Dump) -> refresh.Corrected:
-    return refresh.Corrected.of(dump, *(read_table(spark, data_dir, feed) for feed in ("food_change", "food_nutrient_change")))
+    feeds = (read_table(spark, data_dir, name) for name in ("food_change", "food_nutrient_change"))
+    return refresh.Corrected.of(dump, *feeds)

@@ -1,6 +1,6 @@
 """Names and types of the tables that Larder reads and publishes."""
 
-type Columns = dict[str, str]
+Columns = dict[str, str]
 
 
 def columns(definition: str) -> Columns:

@@ -71,7 +71,8 @@ def _match_patterns(index: TextIndex, requests: DataFrame, opened_column: str, h
     )
     per_field = ", ".join(f"sum(IF(field = {literal(field)}, tf, 0))" for field in index.fields)
     matches = prepare(index, searches, ["doc_length"], f"array({per_field})").matches()
-    pattern = f"zip_with(slots, reach, (slot, n) -> struct({bm25.idf('n', index.n_documents)} AS idf, found[slot] AS tf))"
+    idf = bm25.idf("n", index.n_documents)
+    pattern = f"zip_with(slots, reach, (slot, n) -> struct({idf} AS idf, found[slot] AS tf))"
     return materialize(
         matches.selectExpr(*key, "doc_length", f"{pattern} AS pattern")
         .join(clicks, key, "left")
@@ -82,42 +83,48 @@ def _match_patterns(index: TextIndex, requests: DataFrame, opened_column: str, h
     )
 
 
-def _evaluate(patterns: DataFrame, index: TextIndex, log_weights: np.ndarray) -> Row:
-    """Losses, gradient and Fisher information at these weights, in one pass."""
-    weights, fields = [literal(weight) for weight in np.exp(log_weights)], range(len(log_weights))
-    pairs = list(combinations_with_replacement(fields, 2))
-    tf = f"({' + '.join(f'{weights[f]} * slot.tf[{f}]' for f in fields)})"
-    half = f"({bm25.saturation('doc_length', index.mean_length)})"
+def _scored(patterns: DataFrame, index: TextIndex, log_weights: np.ndarray) -> DataFrame:
+    """Add each pattern's ``score``, and as ``slope_<f>`` its derivative by the log weight of field f."""
+    parts = [f"{literal(weight)} * slot.tf[{f}]" for f, weight in enumerate(np.exp(log_weights))]
+    tf, half = f"({' + '.join(parts)})", f"({bm25.saturation('doc_length', index.mean_length)})"
 
     def over_slots(value: str) -> str:
         return f"aggregate(pattern, 0D, (total, slot) -> total + {value})"
 
     # Taking the idf off each slot is the same for all matches of a search, and keeps exp in range.
     score = over_slots(f"{bm25.slot_score('slot.idf', tf, 'doc_length', index.mean_length)} - slot.idf")
-    slope = f"slot.idf * {literal(bm25.K1 + 1)} * {half} / pow({tf} + {half}, 2)"
-    scored = patterns.select(
-        "*",
-        *named(score=f"least(greatest({score}, -500), 500)"),
-        *named(**{f"g{f}": over_slots(f"{slope} * {weights[f]} * slot.tf[{f}]") for f in fields}),
-    ).selectExpr("*", "n_matches * exp(score) AS mass")
+    by_tf = f"slot.idf * {literal(bm25.K1 + 1)} * {half} / pow({tf} + {half}, 2)"
+    slopes = {f"slope_{f}": over_slots(f"{by_tf} * {part}") for f, part in enumerate(parts)}
+    return patterns.select("*", *named(score=f"least(greatest({score}, -500), 500)", **slopes))
+
+
+def _evaluate(patterns: DataFrame, index: TextIndex, log_weights: np.ndarray) -> Row:
+    """Losses, gradient and the upper triangle of the Fisher information at these weights, in one pass."""
+    slopes, mass = [f"slope_{f}" for f in range(len(log_weights))], "n_matches * exp(score)"
 
     def expected(value: str) -> str:
-        return f"(sum(mass * {value}) / sum(mass))"
+        return f"(sum({mass} * {value}) / sum({mass}))"
+
+    def loss(clicks: str) -> str:
+        return f"sum({clicks}) * ln(sum({mass})) - sum({clicks} * score)"
 
+    gradient = {f"by_{slope}": f"sum(n_training * {slope}) - sum(n_training) * {expected(slope)}" for slope in slopes}
+    information = {
+        f"{a}_{b}": f"sum(n_training) * ({expected(f'{a} * {b}')} - {expected(a)} * {expected(b)})"
+        for a, b in combinations_with_replacement(slopes, 2)
+    }
     per_search = {
         "n_training": "sum(n_training)",
         "n_held_out": "sum(n_held_out)",
-        **{f"{part}_loss": f"sum(n_{part}) * ln(sum(mass)) - sum(n_{part} * score)" for part in ("training", "held_out")},
-        **{f"d{f}": f"sum(n_training * g{f}) - sum(n_training) * {expected(f'g{f}')}" for f in fields},
-        **{
-            f"i{a}_{b}": f"sum(n_training) * ({expected(f'g{a} * g{b}')} - {expected(f'g{a}')} * {expected(f'g{b}')})"
-            for a, b in pairs
-        },
+        "training_loss": loss("n_training"),
+        "held_out_loss": loss("n_held_out"),
+        **gradient,
+        **information,
     }
-    totals = scored.groupBy("search").agg(*named(**per_search))
-    totals = totals.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in per_search))
-    gradient, information = ", ".join(f"d{f}" for f in fields), ", ".join(f"i{a}_{b}" for a, b in pairs)
-    return totals.selectExpr("*", f"array({gradient}) AS gradient", f"array({information}) AS information").first()
+    searches = _scored(patterns, index, log_weights).groupBy("search").agg(*named(**per_search))
+    totals = searches.select(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_search}))
+    arrays = named(gradient=f"array({', '.join(gradient)})", information=f"array({', '.join(information)})")
+    return totals.select("*", *arrays).first()
 
 
 def _objective(fit: Row, log_weights: np.ndarray) -> float:

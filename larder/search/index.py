@@ -98,7 +98,7 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
 def open_index(spark: SparkSession, folder: str) -> TextIndex:
     """A stored index. Raises ``FileNotFoundError`` unless its build has finished."""
     stored = manifest.read_manifest(spark, folder)
-    tables = {name: KeyedTable(spark, files.child(folder, name)).read() for name in _TABLES}
+    tables = {name: KeyedTable.open(spark, files.child(folder, name)).read() for name in _TABLES}
     totals = {name: stored[name] for name in _TOTALS}
     return TextIndex(stored["id_column"], tuple(stored["fields"]), **tables, **totals)
 
@@ -111,7 +111,7 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
     spark = corpus.sparkSession
     stored = manifest.read_manifest(spark, folder)
     id_column = stored["id_column"]
-    postings, documents, terms = (KeyedTable(spark, files.child(folder, name)) for name in _TABLES)
+    postings, documents, terms = (KeyedTable.open(spark, files.child(folder, name)) for name in _TABLES)
     shown = [name for name in documents.read().columns if name not in (id_column, "doc_length")]
     fresh = build_text_index(corpus, id_column, stored["fields"], shown)
     _require_unique_ids(fresh)

@@ -37,11 +37,11 @@ def analyze_searches(requests: DataFrame) -> DataFrame:
 
 
 def terms_starting_with(terms: DataFrame, stems: DataFrame) -> DataFrame:
-    """Every pair of a ``term`` and a ``stem`` that it starts with, found by an equi-join."""
-    heads = f"explode(transform(sequence(1, least(length(term), {_LOOKUP_LENGTH})), n -> left(term, n))) AS head"
-    wanted = stems.selectExpr("stem", f"left(stem, {_LOOKUP_LENGTH}) AS head")
-    pairs = skew_join(terms.selectExpr("term", heads), wanted, ["head"], "inner", spread_by="term")
-    return pairs.where("startswith(term, stem)").select("term", "stem")
+    """Each row of ``stems`` with every ``term`` that starts with its ``stem``, found by an equi-join."""
+    lengths = terms.selectExpr("term", f"explode(sequence(1, least(length(term), {_LOOKUP_LENGTH}))) AS n")
+    heads = lengths.selectExpr("term", "left(term, n) AS head")
+    wanted = stems.selectExpr("*", f"left(stem, {_LOOKUP_LENGTH}) AS head")
+    return skew_join(heads, wanted, ["head"], "inner", spread_by="term").where("startswith(term, stem)").drop("head")
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,10 @@ class Matcher:
     """Searches prepared against an index.
 
     units:    a document or one field of it, and ``found``, a map from matched slots to evidence
-    searches: search, slots, per slot the number of units that match it (``reach``), and ``anchor``
+    searches: search, slots, per slot the number of units that match it (``reach``), and the two
+              rarest slots, ``anchor`` and ``runner_up``
+
+    Slots are numbers here, which are quicker to look up than text.
     """
 
     index: TextIndex
@@ -68,14 +71,17 @@ class Matcher:
         """One row per search and unit that matches all its slots."""
         anchored = self.units.selectExpr("*", "explode(map_keys(found)) AS anchor")
         pairs = skew_join(anchored, self.searches, ["anchor"], "inner", spread_by=self.index.id_column)
-        return pairs.where("forall(slots, slot -> found[slot] IS NOT NULL)")
+        # The full test is a generator, since as a filter it would keep the join from being compiled.
+        complete = "explode(IF(forall(slots, slot -> found[slot] IS NOT NULL), array(true), NULL)) AS complete"
+        return pairs.where("found[runner_up] IS NOT NULL").selectExpr("*", complete)
 
 
 def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence: str) -> Matcher:
     """Look up the slots of ``analyze_searches``. ``evidence`` aggregates a slot's postings in a unit."""
-    distinct_slots = searches.selectExpr("explode(slots) AS slot").distinct()
+    distinct_slots = searches.selectExpr("explode(slots) AS slot_text").distinct()
+    slots = materialize(distinct_slots.selectExpr("*", "monotonically_increasing_id() AS slot"), "slots")
     unit_key = [index.id_column, *unit]
-    hits = skew_join(index.postings, _slot_terms(index, distinct_slots), ["term"], "inner", spread_by=index.id_column)
+    hits = skew_join(index.postings, _slot_terms(index, slots), ["term"], "inner", spread_by=index.id_column)
     units = materialize(
         spread(hits, index.id_column)
         .groupBy(*unit_key, "slot")
@@ -85,14 +91,16 @@ def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence
         "matched-slots",
     )
     reach = units.selectExpr("explode(map_keys(found)) AS slot").groupBy("slot").agg(*named(n_units="count(*)"))
-    placed = searches.selectExpr("search", "posexplode(slots) AS (place, slot)").distinct()
+    placed = searches.selectExpr("search", "posexplode(slots) AS (place, slot_text)")
     plans = (
-        skew_join(placed, reach, ["slot"], "left", spread_by="search")
+        skew_join(placed, slots.join(reach, "slot", "left"), ["slot_text"], "inner", spread_by="search")
         .groupBy("search")
-        .agg(*named(parts="sort_array(collect_list(struct(place, slot, coalesce(n_units, 0) AS n_units)))"))
+        .agg(*named(parts="sort_array(collect_set(struct(place, slot, coalesce(n_units, 0) AS n_units)))"))
         .selectExpr("search", "parts.slot AS slots", "parts.n_units AS reach")
         .where("array_min(reach) > 0")
-        .selectExpr("*", "element_at(slots, int(array_position(reach, array_min(reach)))) AS anchor")
+        .selectExpr("*", "sort_array(arrays_zip(reach, slots)).slots AS by_rarity")
+        .selectExpr("*", "by_rarity[0] AS anchor", "by_rarity[least(1, size(slots) - 1)] AS runner_up")
+        .drop("by_rarity")
     )
     return Matcher(index, units, materialize(plans, "search-plans"))
 
@@ -141,13 +149,13 @@ def match_scoped(
 def per_text(results: DataFrame, searches: DataFrame) -> DataFrame:
     """Repeat each search's rows for every ``query_text`` that stands for it."""
     others = [name for name in results.columns if name != "search"]
+    texts = broadcast_if_small(searches.select("search", "query_text"))
     # As the last step of a plan, this join is split by adaptive execution if one search dominates.
-    return results.join(broadcast_if_small(searches.select("search", "query_text")), "search").select("query_text", *others)
+    return results.join(texts, "search").select("query_text", *others)
 
 
-def _slot_terms(index: TextIndex, distinct_slots: DataFrame) -> DataFrame:
-    is_prefix = f"endswith(slot, {literal(bm25.PREFIX_MARK)})"
-    stems = distinct_slots.where(is_prefix).selectExpr("left(slot, length(slot) - 1) AS stem")
-    expanded = terms_starting_with(index.terms, stems)
-    whole = distinct_slots.where(f"NOT {is_prefix}").selectExpr("slot AS term", "slot")
-    return materialize(whole.union(expanded.selectExpr("term", f"stem || {literal(bm25.PREFIX_MARK)}")), "slot-terms")
+def _slot_terms(index: TextIndex, slots: DataFrame) -> DataFrame:
+    is_prefix = f"endswith(slot_text, {literal(bm25.PREFIX_MARK)})"
+    prefixes = slots.where(is_prefix).selectExpr("left(slot_text, length(slot_text) - 1) AS stem", "slot")
+    whole = slots.where(f"NOT {is_prefix}").selectExpr("slot_text AS term", "slot")
+    return materialize(whole.union(terms_starting_with(index.terms, prefixes).select("term", "slot")), "slot-terms")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import literal, named
+from larder.functions.text import squeezed
 from larder.operators.joins import skew_join
 from larder.operators.ranking import top_k, with_position
 from larder.search.index import TextIndex
@@ -54,7 +55,7 @@ def opened_positions(index: TextIndex, requests: DataFrame, opened_column: str)
     """For each request that opened a document, where it stood in the search's whole ranking."""
     opened = requests.select("request_id", "query_text", opened_column).dropna().distinct()
     searches = analyze_searches(opened)
-    scored = bm25_rank(prepare_documents(index, searches)).drop("doc_length")
+    scored = materialize(bm25_rank(prepare_documents(index, searches)).drop("doc_length"), "matches")
     ranked = with_position(scored, ["search"], ["rank", index.id_column])
     ranked = ranked.withColumnRenamed(index.id_column, opened_column)
 
@@ -65,6 +66,25 @@ def opened_positions(index: TextIndex, requests: DataFrame, opened_column: str)
     sizes = needed.where("position = 1").selectExpr("search", "group_size AS n_matches")
     rows = skew_join(clicks, sizes, ["search"], "left", spread_by="request_id")
     rows = skew_join(rows, needed.select(*key, "position"), key, "left", spread_by="request_id")
-    return rows.selectExpr(
-        *opened.columns, "coalesce(n_matches, 0) AS n_matches", "position", "coalesce(1 / position, 0) AS reciprocal_rank"
+    measures = ("coalesce(n_matches, 0) AS n_matches", "position", "coalesce(1 / position, 0) AS reciprocal_rank")
+    return rows.selectExpr(*opened.columns, *measures)
+
+
+def rewrites(requests: DataFrame, opened_column: str) -> DataFrame:
+    """How often a search that opened nothing was directly followed by another text, and that one opened."""
+    asked = requests.selectExpr(
+        "session_id",
+        "requested_at",
+        "request_id",
+        f"{squeezed('query_text')} AS search_key",
+        f"{opened_column} IS NOT NULL AS opened",
+    )
+    # Neighbours meet on their position, since a crawler's session can have any number of requests.
+    in_sessions = asked.where("session_id IS NOT NULL AND search_key <> ''").distinct()
+    ordered = with_position(in_sessions, ["session_id"], ["requested_at", "request_id"])
+    fruitless = ordered.where("NOT opened").selectExpr(
+        "session_id", "position + 1 AS position", "search_key AS from_key"
     )
+    steps = ordered.withColumnRenamed("search_key", "to_key").join(fruitless, ["session_id", "position"])
+    counts = named(n_rewrites="count(*)", n_opened="count_if(opened)")
+    return steps.where("from_key <> to_key").groupBy("from_key", "to_key").agg(*counts)

@@ -6,6 +6,7 @@ record is joined to the positions that its header gives to the wanted names. All
 by one plan, however many there are.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -57,17 +58,23 @@ class Archive:
     def inventory(self) -> DataFrame:
         """For every dump and expected file: presence, columns, size, and whether the dump can be built."""
         counts = self.dump_record.groupBy("file_id").agg(*named(n_large="count(*)"))
-        expected = self.dumps().selectExpr(
-            "dump_name", "loadable", f"explode({array_of(map(file_name, DUMP_TABLES), 'string')}) AS file_name"
+        sized = self.headers.join(counts, "file_id", "left").groupBy("dump_name", "file_name")
+        found = sized.agg(
+            *named(
+                column_names="min_by(column_names, file_id)",
+                n_records="sum(coalesce(array_size(lookup_records), 0) + coalesce(n_large, 0))",
+            )
         )
-        return expected.join(self.headers.join(counts, "file_id", "left"), ["dump_name", "file_name"], "left").select(
+        names = array_of(map(file_name, DUMP_TABLES), "string")
+        expected = self.dumps().selectExpr("dump_name", "loadable", f"explode({names}) AS file_name")
+        return expected.join(found, ["dump_name", "file_name"], "left").select(
             "dump_name",
             "file_name",
             *named(
                 required=one_of("file_name", map(file_name, REQUIRED_TABLES)),
-                present="file_id IS NOT NULL",
+                present="n_records IS NOT NULL",
                 column_names="coalesce(column_names, array())",
-                n_records="coalesce(array_size(lookup_records), 0) + coalesce(n_large, 0)",
+                n_records="coalesce(n_records, 0)",
             ),
             "loadable",
         )
@@ -106,6 +113,22 @@ class Archive:
         """The records that are rejected, and those loaded with an unreadable amount or serving size."""
         return self.checked_records().where("reason IS NOT NULL").select(*FAULT_COLUMNS)
 
+    def column_profile(self) -> DataFrame:
+        """Per column of each file in ``dump_record``: how many accepted records fill it, and with numbers."""
+        accepted = _accepted(self._bound(_with_positions(self.headers, ())))
+        values = accepted.selectExpr("file_id", "fields", "explode(sequence(1, n_columns)) AS column_no").selectExpr(
+            "file_id", "column_no", f"nullif({unquote('get(fields, column_no - 1)')}, '') AS value"
+        )
+        counts = {
+            "n_records": "count(*)",
+            "n_filled": "count(value)",
+            "n_numbers": f"count({parse_number('value')})",
+            "max_length": "coalesce(max(length(value)), 0)",
+        }
+        profile = values.groupBy("file_id", "column_no").agg(*named(**counts)).join(self.headers, "file_id")
+        name = "element_at(column_names, column_no) AS column_name"
+        return profile.selectExpr("dump_name", "file_name", "column_no", name, *counts)
+
     def loadable_dumps(self) -> Dump:
         """All dumps that have their required files, as one ``Dump`` scoped by dump_name."""
         usable = self.dump_file.join(broadcast_if_small(self.dumps().where("loadable")), "dump_name", "semi")
@@ -143,7 +166,7 @@ def _file_columns(table: str) -> Columns:
     return {name: kind for name, kind in DUMP_TABLES[table].items() if name != "row_seq"}
 
 
-def _with_positions(headers: DataFrame, names) -> DataFrame:
+def _with_positions(headers: DataFrame, names: Iterable[str]) -> DataFrame:
     """Per file, ``at_<name>`` is the index of that column among a record's fields, or -1."""
 
     def index(name: str) -> str:

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from larder.functions.csv_records import raw_fields, unquote
 from larder.operators.columns import coerce_types
 from larder.operators.joins import broadcast_if_small
-from larder.schema import Columns, ddl
+from larder.schema import Columns
 from larder.sources import files
 from larder.sources.csv_lines import FILE_PLACE, has_multiline_records, stitched_records
 from larder.sources.tables import small_table
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 # RFC 4180: a quote is escaped by doubling it, a backslash is ordinary text and padding is data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FIELD_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType(), "int": IntegerType()}
 # Room between the row numbers of two parts, since a compressed part can have more rows than bytes.
 _PART_GAP = 2**34
 
@@ -81,10 +83,14 @@ class CsvTable:
         return fields.selectExpr(*wanted.values()).toDF(*wanted)
 
     def _read(self, types: Columns, multi_line: bool) -> DataFrame:
-        reader = self.spark.read.schema(ddl(types) or "c0 string").options(**_DIALECT, multiLine=multi_line)
+        # Spark warns of every part whose header differs from the schema's names, but needs them unique.
+        is_unique = len({name.lower() for name in (*self.header, "_metadata")}) > len(self.header)
+        names = self.header if is_unique else types
+        schema = StructType([StructField(name, _FIELD_TYPES[kind]) for name, kind in zip(names, types.values())])
+        reader = self.spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line)
         # Naming the line end stops the parser from rewriting line breaks inside quotes.
         fields = reader.csv(self.path, lineSep=self.line_end if multi_line else None)
-        return fields.selectExpr("*", "_metadata.file_name", f"{FILE_PLACE} AS place")
+        return fields.selectExpr("*", "_metadata.file_name", FILE_PLACE).toDF(*types, "file_name", "place")
 
     def _text_fields(self) -> DataFrame:
         """Columns c0, c1, ... with each record's file_name and place.

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators.columns import clear_missing, conform_columns
 from larder.operators.joins import skew_join
@@ -88,13 +89,28 @@ class Dump:
         tables = concurrently(spark, *(partial(stage, table) for table in DUMP_TABLES))
         return self.with_tables(**dict(zip(DUMP_TABLES, tables)))
 
+    def without_copies(self) -> "Dump":
+        """A raw dump with only the first of equal food and label records, so that copies do not multiply."""
+
+        def firsts(table: str) -> DataFrame:
+            rows, order = self[table], RECORD_ORDER[table]
+            return rows.groupBy(*rows.drop(order).columns).agg(F.min(order).alias(order))
+
+        return self.with_tables(food=firsts("food"), branded_food=firsts("branded_food"))
+
     def only_foods(self, ids: DataFrame) -> "Dump":
         """This dump cut down to the foods in ``ids``, before anything is joined to them."""
+        return self._filtered(ids, "semi")
+
+    def without_foods(self, ids: DataFrame) -> "Dump":
+        """All of this dump that ``only_foods`` leaves out."""
+        return self._filtered(ids, "anti")
 
+    def _filtered(self, ids: DataFrame, how: str) -> "Dump":
         def load(table: str) -> DataFrame:
             if table == "food_nutrient":
-                return skew_join(self[table], ids, ["fdc_id"], "semi", spread_by="row_seq")
-            return self[table].join(ids, "fdc_id", "semi") if "fdc_id" in DUMP_TABLES[table] else self[table]
+                return skew_join(self[table], ids, ["fdc_id"], how, spread_by="row_seq")
+            return self[table].join(ids, "fdc_id", how) if "fdc_id" in DUMP_TABLES[table] else self[table]
 
         return replace(self, load=load)
 

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -70,12 +70,29 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, overwrite)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent``, which is removed when the process ends."""
+    path = _make_unique_folder(spark, parent)
+    file_system, own_folder = _locate(spark, path)
+    file_system.deleteOnExit(own_folder)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, which is removed when the block ends."""
+    path = _make_unique_folder(spark, parent)
+    file_system, own_folder = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
     path = child(parent, f"larder-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
     return path
 
 

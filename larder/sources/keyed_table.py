@@ -3,7 +3,8 @@
 Changes land all over a large table, so rewriting the touched files would mean rewriting it all.
 Each update is written as a small patch instead, which ``read`` applies with an anti join. A JSON
 file lists the current layers and is replaced last, so an update happens wholly or not at all.
-One writer at a time is assumed.
+A new table is a plain Parquet folder; an updated one must be read through this class. One writer
+at a time is assumed.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.functions.sql import quoted
 from larder.operators.joins import skew_join
 from larder.sources import files
 from larder.sources.tables import parquet_sink
-from larder.workspace import measured
 
 MAX_PATCHES = 16
 # When patches are compacted, they go into the base if they have grown to this share of its rows.
@@ -23,30 +22,24 @@ REBASE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A stored table whose rows are replaced key by key. A key may have any number of rows."""
+    """A stored table whose rows are replaced key by key. A key may have several rows."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self._state = files.read_json(spark, _state_path(folder))
+    def __init__(self, spark: SparkSession, folder: str, state: dict):
+        self.spark, self.folder, self._state = spark, folder, state
 
     @classmethod
-    def create(cls, rows: DataFrame, folder: str, keys: Sequence[str], sort_by: Sequence[str] = (), **properties):
+    def create(
+        cls, rows: DataFrame, folder: str, keys: Sequence[str], sort_by: Sequence[str] = (), **properties
+    ) -> "KeyedTable":
         """Store ``rows`` in place of any earlier table in ``folder``, with JSON ``properties``."""
+        table = cls(rows.sparkSession, folder, {"keys": list(keys), "sort_by": list(sort_by), "properties": {}})
+        table._commit([table._write_layer(rows, 0)], properties, schema=rows.schema.jsonValue())
+        return table
 
-        def write(base: DataFrame) -> None:
-            base.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partitionBy="layer")
-
-        base = rows.selectExpr("*", "false AS _removed", "0 AS layer")
-        _, totals = measured(base.sortWithinPartitions("layer", *sort_by), write, n_rows="count(*)")
-        state = {
-            "keys": list(keys),
-            "sort_by": list(sort_by),
-            "schema": rows.schema.jsonValue(),
-            "layers": [{"number": 0, **totals}],
-            "properties": properties,
-        }
-        files.write_json(rows.sparkSession, _state_path(folder), state)
-        return cls(rows.sparkSession, folder)
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """A stored table. Raises ``FileNotFoundError`` if there is none."""
+        return cls(spark, folder, files.read_json(spark, _state_path(folder)))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -66,26 +59,25 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Later updates do not change the returned DataFrame."""
         base, *patches = self._state["layers"]
-        rows = self._scan([base])
-        if patches:
-            patched = self._scan(patches).select(*self.keys)
-            kept = skew_join(rows, patched, self.keys, "anti", spread_by="*")
-            rows = kept.unionByName(self._newest(patches).where("NOT _removed"))
-        return rows.select(*map(quoted, self._schema().names))
+        rows = self.spark.read.schema(self._schema()).parquet(self._layer_path(base["number"]))
+        if not patches:
+            return rows
+        kept = skew_join(rows, self._patches().select(*self.keys), self.keys, "anti", spread_by="*")
+        return self._newest_patches().where("NOT _removed").drop("_removed", "_layer").unionByName(kept)
 
     def replace(self, rows: DataFrame, clear: DataFrame | None = None, **properties) -> None:
         """Put ``rows`` in place of all stored rows with their keys, and remove the keys in ``clear``."""
-        patch = rows.to(self._schema()).selectExpr("*", "false AS _removed")
+        patch, number = rows.to(self._schema()).selectExpr("*", "false AS _removed"), self._next_number()
         if clear is not None:
             patch = patch.unionByName(clear.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
-        self._commit([*self._state["layers"], self._write_layer(patch)], properties)
+        layer = self._write_layer(patch.selectExpr("*", f"{number} AS _layer"), number)
+        self._commit([*self._state["layers"], layer], properties)
         if len(self._state["layers"]) > MAX_PATCHES:
             self.compact()
 
     def rewrite(self, rows: DataFrame, **properties) -> None:
         """Replace the whole table by ``rows``, which may read from it and have other columns."""
-        base = self._write_layer(rows.selectExpr("*", "false AS _removed"))
-        self._commit([base], properties, schema=rows.schema.jsonValue())
+        self._commit([self._write_layer(rows, self._next_number())], properties, schema=rows.schema.jsonValue())
 
     def compact(self) -> None:
         """Fold the patches into one, or into the base once that is worth rewriting it.
@@ -93,34 +85,32 @@ class KeyedTable:
         The folded layers stay on disk for readers that are still running, until the next ``create``.
         """
         base, *patches = self._state["layers"]
-        if not patches:
-            return
-        if sum(patch["n_rows"] for patch in patches) >= REBASE_SHARE * base["n_rows"]:
+        if sum(patch["n_rows"] for patch in patches) > REBASE_SHARE * base["n_rows"]:
             self.rewrite(self.read())
-        else:
-            self._commit([base, self._write_layer(self._newest(patches).drop("layer"))], {})
+        elif patches:
+            self._commit([base, self._write_layer(self._newest_patches(), self._next_number())], {})
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"]).toNullable()
 
-    def _scan(self, layers: list[dict]) -> DataFrame:
-        schema = self._schema().add("_removed", "boolean").add("layer", "integer")
-        paths = [self._layer_path(layer["number"]) for layer in layers if layer["n_rows"]]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths) if paths else reader.parquet(self.folder).limit(0)
+    def _patches(self) -> DataFrame:
+        schema = self._schema().add("_removed", "boolean").add("_layer", "integer")
+        paths = (self._layer_path(layer["number"]) for layer in self._state["layers"][1:])
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _newest(self, patches: list[dict]) -> DataFrame:
-        rows = self._scan(patches)
-        if len(patches) == 1:
-            return rows
-        marked = rows.selectExpr("*", f"max(layer) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest")
-        return marked.where("layer = _newest").drop("_newest")
+    def _newest_patches(self) -> DataFrame:
+        if len(self._state["layers"]) == 2:
+            return self._patches()
+        marked = self._patches().selectExpr("*", f"max(_layer) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest")
+        return marked.where("_layer = _newest").drop("_newest")
+
+    def _next_number(self) -> int:
+        return self._state["layers"][-1]["number"] + 1
 
     def _layer_path(self, number: int) -> str:
-        return files.child(self.folder, f"layer={number}")
+        return files.child(self.folder, f"_layers/{number}") if number else self.folder
 
-    def _write_layer(self, rows: DataFrame) -> dict:
-        number = self._state["layers"][-1]["number"] + 1
+    def _write_layer(self, rows: DataFrame, number: int) -> dict:
         return {"number": number, "n_rows": parquet_sink(rows, self._layer_path(number), self._state["sort_by"])}
 
     def _commit(self, layers: list[dict], properties: dict, **changed) -> None:

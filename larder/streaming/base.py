@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.sources import files
 from larder.sources.keyed_table import KeyedTable
+from larder.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -24,7 +25,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or else catch up with the source and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.keep_state(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path("progress")).foreachBatch(self.write_batch).start()
+        return writer.option("checkpointLocation", self.path("progress")).foreachBatch(self._run_batch).start()
 
     def keep_state(self, stream: DataFrame) -> DataFrame:
         """The part of the job that remembers earlier batches in Spark's state store."""
@@ -63,4 +64,8 @@ class StreamJob(ABC):
 
     def keyed(self, table: str) -> KeyedTable:
         """One of the job's tables that are updated by key."""
-        return KeyedTable(self.spark, self.path(table))
+        return KeyedTable.open(self.spark, self.path(table))
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)

@@ -27,14 +27,14 @@ class AnswerStream(StreamJob):
         self.index = index
 
     def keep_state(self, stream: DataFrame) -> DataFrame:
-        asked = stream.where("query_text IS NOT NULL")
-        return asked.selectExpr("request_id", "query_text", f"{REQUESTED_PAGE} AS page_no").dropDuplicates(["request_id"])
+        asked = stream.selectExpr("request_id", "query_text", f"{REQUESTED_PAGE} AS page_no")
+        return asked.where("query_text IS NOT NULL").dropDuplicates(["request_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(batch, "requests")
         pages = requested_pages(self.index, requests)
         answers = skew_join(requests, pages, ["query_text", "page_no"], "inner", spread_by="request_id")
-        self.append("answers", answers.select("request_id", "page_no", "position", self.index.id_column, "rank"), batch_id)
+        self.append("answers", answers.select("request_id", *pages.drop("query_text").columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.appended("answers")

@@ -7,8 +7,11 @@ task and never the work before it.
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from larder.functions.sql import named
 from larder.sources import files
 
-_roots: dict[str, str] = {}
+T = TypeVar("T")
+
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under a folder that this run makes and that goes when the run ends."""
-    shared = shared_folder(spark)
-    if shared not in _roots:
-        _roots[shared] = files.make_temporary_folder(spark, shared)
-    return files.child(_roots[shared], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """An unused path inside a folder that this run makes, and that goes when the run or scope ends."""
+    return files.child(_scope_folder.get() or _run_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables made in this block only until it ends, as a long-lived process must."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        previous = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(previous)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -44,7 +58,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def measured[T](df: DataFrame, write: Callable[[DataFrame], T], **aggregates: str) -> tuple[T, dict]:
+def measured(df: DataFrame, write: Callable[[DataFrame], T], **aggregates: str) -> tuple[T, dict]:
     """Run ``write(df)`` and compute SQL ``aggregates`` over the written rows in the same pass."""
     observation = Observation()
     result = write(df.observe(observation, *named(**aggregates)))
@@ -62,5 +76,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. If one fails, the others still end before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = files.folder_until_exit(spark, shared)
+    return _run_folders[shared]

@@ -24,12 +24,14 @@ ARROW_TYPES = {
 HOT_FOOD = 7
 FOOD_IDS = [-(2**63), -5, 0, *range(1, 140), 2**53 + 1, 2**63 - 1]
 BLANKS = [None, "", " ", "\t\xa0", "\N{IDEOGRAPHIC SPACE}"]
-ODD_TEXTS = ["NA", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf\r", '"', '""', " padded ", "#1", "${x}", "it's"]
+ODD_TEXTS = ["NA", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf\r"]
+ODD_TEXTS += ['"', '""', " padded ", "#1", "${x}", "it's"]
 WORDS = [
     *"chicken Chickens soup SOUPS tomato tomatoes straw strawberry whey isolate running runs 2% low-fat AND".split(),
     *"crème brûlée Straße 김치 чай antidisestablishmentarianisms".split(),
     "cre\N{COMBINING GRAVE ACCENT}me",
 ]
+SENTENCES = [None, "", "the thin line that lies", "Ración, einer der Ersten"]
 TYPES = ["branded_food"] * 6 + [" BRAND", "foundation_food", "sr_legacy_food", "FNDDS", "sub sample", "", None]
 AMOUNTS = [None, math.nan, math.inf, 0.0, -0.001, 2.675, 12.5, 0.125, 1e9]
 NUTRIENTS = [
@@ -94,16 +96,15 @@ def _dump(rng: random.Random) -> dict[str, list[tuple]]:
     sizes = [30.0, 30.0, 100.0, 28.35, 40.0, 1.5, 250.0, 0.0, -5.0, math.nan, math.inf, None]
     units = ["g"] * 7 + [" Grams\xa0", "mL", "litre", "fl oz", "GRM", " ", "", None]
     owners = ["Acme", " ACME\t", "Bolt & Sons", *BLANKS[:3]]
-    pairs = [(food, nutrient) for food in [*FOOD_IDS[:-9], 2**63 - 1, 999] for nutrient in range(6) if rng.random() < 0.9]
+    categories = ["1"] * 5 + ["2", "3", "4", "01", "", None]
+    measured = [*FOOD_IDS[:-9], 2**63 - 1, 999]
+    pairs = [(food, nutrient) for food in measured for nutrient in range(6) if rng.random() < 0.9]
     nutrient_ids = [None, 77, 78, *range(LATE_NUTRIENT)]
     pairs += [(rng.choice([None, 998, *FOOD_IDS[:90]]), rng.choice(nutrient_ids)) for _ in range(500)]
     pairs += [(HOT_FOOD, rng.choice(nutrient_ids)) for _ in range(len(pairs) // 2)]
     order = rng.sample([-(2**63), 2**63 - 1, *range(-20, len(pairs) - 22)], len(pairs))
     return {
-        "food": [
-            (i, rng.choice(TYPES), _text(rng), rng.choice(["1"] * 5 + ["2", "3", "4", "01", "", None]), rng.choice(dates))
-            for i in FOOD_IDS
-        ],
+        "food": [(i, rng.choice(TYPES), _text(rng), rng.choice(categories), rng.choice(dates)) for i in FOOD_IDS],
         "branded_food": [
             (i, rng.choice(owners), _text(rng), _text(rng), rng.choice(barcodes), _text(rng), _ingredients(rng))
             + (rng.choice(sizes), rng.choice(units), _text(rng))
@@ -119,7 +120,7 @@ def _dump(rng: random.Random) -> dict[str, list[tuple]]:
         "food_nutrient_derivation": [(1, "A", "Analytical", 1), (2, "", None, 5), (3, "NA", " x ", None)],
         "food_nutrient_source": [(1, "01", "Laboratory")],
         "documents": [
-            *((i, rng.choice([None, "", "the thin line that lies", "Ración, einer der Ersten", _text(rng)])) for i in range(70)),
+            *((i, rng.choice([*SENTENCES, _text(rng)])) for i in range(70)),
             (70, "the " * 30_000 + "entre elles"),
         ],
     }
@@ -127,7 +128,7 @@ def _dump(rng: random.Random) -> dict[str, list[tuple]]:
 
 def _archive(rng: random.Random) -> dict[str, list[tuple]]:
     values = {
-        "fdc_id": ["1", "2", "3", "4", "5", "2.0", "0.3E1", " 4 ", "2.5", "", "9007199254740993", "9223372036854775808"],
+        "fdc_id": ["1", "2", "3", "4", "5", "2.0", "0.3E1", " 4 ", "2.5", "", str(2**53 + 1), str(2**63)],
         "nutrient_id": ["1", "2", "3", "4", ""],
         "id": ["1", "2", "3", "1.0", ""],
         "derivation_id": ["1", "2", ""],
@@ -170,7 +171,8 @@ def _archive(rng: random.Random) -> dict[str, list[tuple]]:
     for dump_name, headers in dumps.items():
         for name, header in headers.items():
             is_large = "fdc_id" in header or not header
-            listed.append((len(listed), dump_name, name, header, None if is_large else [record(header) for _ in range(5)]))
+            held = None if is_large else [record(header) for _ in range(5)]
+            listed.append((len(listed), dump_name, name, header, held))
             size = 120 if name == "food_nutrient.csv" else 10 if is_large else 1
             records += [(listed[-1][0], record(header)) for _ in range(size)]
     rng.shuffle(records)
@@ -198,8 +200,9 @@ def _feeds(rng: random.Random) -> dict[str, list[tuple]]:
         for i in range(200)
     ]
     corrections = [(*change(i), rng.choice([None, 77, *range(LATE_NUTRIENT)]), _amount(rng)) for i in range(300)]
+    food_changes = [(*change(i), rng.choice(TYPES), _text(rng), rng.choice(["1", ""])) for i in range(60)]
     return {
         "search_request": delivered(requests),
-        "food_change": delivered([(*change(i), rng.choice(TYPES), _text(rng), rng.choice(["1", ""])) for i in range(60)]),
+        "food_change": delivered(food_changes),
         "food_nutrient_change": delivered([*corrections, (300, moment(), "upsert", 996, LATE_NUTRIENT, 55.0)]),
     }

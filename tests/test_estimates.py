@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from larder.analytics import completion, structure
+from larder.analytics import clusters, completion, linear_models
 from larder.analytics.similarity import GENERIC_TYPES
 from larder.nutrition.labels import KEY_NUTRIENTS
 from larder.plans import models, reports
@@ -73,7 +73,8 @@ def test_similar_foods_are_the_nearest(spark, data_dir):
     found = frame(models.similar_foods(spark, data_dir)).sort_values(["fdc_id", "position"])
     distances = np.linalg.norm(points.to_numpy()[:, None] - points.to_numpy(), axis=2)
     assert np.allclose(found.distance, np.sort(distances)[:, 1:6].ravel())
-    assert np.allclose(found.distance, distances[points.index.get_indexer(found.fdc_id), points.index.get_indexer(found.neighbor_id)])
+    place_of = points.index.get_indexer
+    assert np.allclose(found.distance, distances[place_of(found.fdc_id), place_of(found.neighbor_id)])
     assert (found.fdc_id != found.neighbor_id).all() and not found.duplicated(["fdc_id", "neighbor_id"]).any()
 
 
@@ -86,7 +87,8 @@ def test_branded_foods_get_their_most_similar_generic_food(spark, data_dir):
     assert [row[0] for row in found] == sorted(types.index[types == "Branded"])
     for fdc_id, generic_id, similarity in found:
         own = words.get(fdc_id, set())
-        options = {i: len(own & theirs) / len(own | theirs) for i, theirs in generic.items() if own & theirs} or {None: 0}
+        options = {i: len(own & theirs) / len(own | theirs) for i, theirs in generic.items() if own & theirs}
+        options = options or {None: 0}
         assert similarity == options[generic_id] == max(options.values())
 
 
@@ -117,7 +119,8 @@ def test_clusters_are_settled_and_numbered_by_their_first_food(spark, data_dir):
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 13])
 def test_clusters_are_never_empty(spark, n_distinct):
-    found = structure.nutrient_clusters(matrix_of(spark, [(0, min(i, n_distinct - 1) / 10, 1, 1, 1) for i in range(300)]))
+    foods = matrix_of(spark, [(0, min(i, n_distinct - 1) / 10, 1, 1, 1) for i in range(300)])
+    found = clusters.nutrient_clusters(foods)
     assert {row.cluster_no for row in found.collect()} == set(range(1, min(n_distinct, 12) + 1))
 
 
@@ -134,7 +137,7 @@ def test_the_map_is_the_principal_components(spark, data_dir):
 
 
 def test_constant_nutrients_leave_the_map_at_its_origin(spark):
-    found = structure.nutrient_map(matrix_of(spark, [(0.1, 0.7, 3, 0, 5)] * 7))
+    found = linear_models.nutrient_map(matrix_of(spark, [(0.1, 0.7, 3, 0, 5)] * 7))
     assert set(rows_of(found.drop("fdc_id"))) == {(0.0, 0.0, None)}
 
 
@@ -152,7 +155,7 @@ def test_energy_factors_are_the_least_squares_fit(spark, data_dir):
 @pytest.mark.parametrize("fat_per_protein", [0, 0.3])
 def test_undetermined_energy_factors_are_null(spark, fat_per_protein):
     foods = matrix_of(spark, [(100, i, fat_per_protein * i, i * i % 7, 0) for i in range(12)])
-    assert rows_of(structure.fit_energy_factors(foods)) == [("Branded", 12, None, None, None, None)]
+    assert rows_of(linear_models.fit_energy_factors(foods)) == [("Branded", 12, None, None, None, None)]
 
 
 def test_held_out_categories_are_mostly_right(spark, medium_dir):
@@ -166,9 +169,8 @@ def test_held_out_categories_are_mostly_right(spark, medium_dir):
 
 
 def test_held_out_categories_are_not_learned(spark):
-    profiles = small_table(
-        spark, fdc_id=[1, 2, 3], description=["soup", "jam", None], ingredients=["", "", None], food_category=["A", "B", None]
-    )
+    texts = {"description": ["soup", "jam", None], "ingredients": ["", "", None]}
+    profiles = small_table(spark, fdc_id=[1, 2, 3], food_category=["A", "B", None], **texts)
     found = completion.predict_categories(profiles, held_out="fdc_id = 2")
     assert rows_of(found) == [(2, "held_out", "B", "A"), (3, "unlabelled", None, "A")]
     assert rows_of(completion.predict_categories(profiles, held_out="true"), "predicted_category") == [(None,)] * 3
@@ -180,28 +182,31 @@ def test_imputed_cells_beat_the_median(spark, medium_dir):
     common, visible = sizes.index[4 * sizes >= cells.fdc_id.nunique()], cells[cells.row_seq % 10 != 0]
     found = frame(models.impute_missing_nutrients(spark, medium_dir))
     every_cell = {(fdc_id, label) for fdc_id in cells.fdc_id.unique() for label in common}
-    assert sorted(zip(found.fdc_id, found.nutrient_col)) == sorted(every_cell - set(zip(visible.fdc_id, visible.nutrient_col)))
+    gaps = every_cell - set(zip(visible.fdc_id, visible.nutrient_col))
+    assert sorted(zip(found.fdc_id, found.nutrient_col)) == sorted(gaps)
     assert found.estimate.between(0, np.inf, inclusive="left").all()
     held_out = found.query("row_role == 'held_out'")
     medians = held_out.nutrient_col.map(visible.groupby("nutrient_col").value.median())
-    ours, baseline = ((np.log1p(guess) - np.log1p(held_out.actual_value)).abs().mean() for guess in (held_out.estimate, medians))
+    actual = np.log1p(held_out.actual_value)
+    ours, baseline = ((np.log1p(guess) - actual).abs().mean() for guess in (held_out.estimate, medians))
     assert ours <= 0.6 * baseline
 
 
 def test_hidden_cells_do_not_inform_estimates(spark):
-    foods = spark.range(40).selectExpr("id AS fdc_id", "IF(id % 2 = 0, 'soup', NULL) AS description", "'A' AS food_category")
+    foods = small_table(spark, fdc_id=range(40), description=["soup", None] * 20, food_category=["A"] * 40)
+    hidden = "fdc_id < 9 OR nutrient_col = 'all hidden'"
 
     def estimates(hidden_value):
-        value = f"IF(fdc_id < 9 OR nutrient_col = 'all hidden', {hidden_value}, double(fdc_id)) AS value"
+        value = f"IF({hidden}, {hidden_value}, double(fdc_id)) AS value"
         cells = foods.selectExpr("fdc_id", "explode(array('', 'all hidden')) AS nutrient_col").selectExpr("*", value)
-        return completion.impute_nutrients(cells, foods, "fdc_id < 9 OR nutrient_col = 'all hidden'").drop("actual_value")
+        return completion.impute_nutrients(cells, foods, hidden).drop("actual_value")
 
     assert_same_rows(estimates(0).dropna(), estimates(1000))
 
 
 def test_field_weights_follow_the_clicks(spark):
     corpus = spark.range(200).selectExpr(
-        "id", "IF(id < 20, 'soup', 'jam') AS name", "IF(id BETWEEN 20 AND 39, 'soup', 'salt') AS made_of", "'x' AS unused"
+        "id", "IF(id < 20, 'soup', 'jam') AS name", "IF(id div 20 = 1, 'soup', 'salt') AS made_of", "'x' AS unused"
     )
     requests = spark.range(300).selectExpr("id AS request_id", "'soup' AS query_text", "id % 22 AS opened")
     index = build_text_index(corpus, "id", ["name", "made_of", "unused"])

@@ -22,7 +22,7 @@ from tests.comparison import plan_of, rows_of
 
 # A made-up dump. Food 1 has two records, the first with a blank name, and two protein values.
 REQUIRED_FILES = {
-    "food.csv": 'description,fdc_id,data_type\n ,1,foundation\n"Soup, ""hot""",1,brand\nMilk,2.0,branded\nUnmeasured,3,\n',
+    "food.csv": 'description,fdc_id,data_type\n ,1,foundation\n"Soup, ""hot""",1,brand\nMilk,2.0,branded\nTea,3,\n',
     "nutrient.csv": "id,name,unit_name,nutrient_nbr,number\n7,Protein,G,x,003\n8,Energy,KCAL,y,\n",
     "food_nutrient.csv": "fdc_id,nutrient_id,amount,derivation_id\n1,7,trace,\n1,7,4,1\n1,7,9,\n2,7,8,\n4,8,50,\n",
 }
@@ -71,7 +71,8 @@ def test_the_store_keeps_file_order_text_and_provenance(spark, built):
         (2, "Milk", "Branded", "0012", "NA", True, None),
         (4, None, "Unknown", None, None, False, None),
     ]
-    assert set(rows_of(store.table(LONG), "nutrient_number", "source_code")) == {(None, None), ("003", None), ("003", "05")}
+    codes = set(rows_of(store.table(LONG), "nutrient_number", "source_code"))
+    assert codes == {(None, None), ("003", None), ("003", "05")}
 
 
 def test_a_lookup_is_pushed_into_the_scan(spark, built):
@@ -140,7 +141,8 @@ def test_a_restart_keeps_finished_stages_and_a_rerun_hides_the_old_volume_matrix
 
     assert rebuild_all(spark, dump_dir, folders, volume_matrix=False) == ["build", "store", "index"]
     store = Store(spark, folders.store)
-    assert rows_of(store.datasets().where("NOT present")) == [(WIDE_ML, False, None, 0, "Protein (G)", "Energy_kcal_canonical")]
+    absent = rows_of(store.datasets().where("NOT present"))
+    assert absent == [(WIDE_ML, False, None, 0, "Protein (G)", "Energy_kcal_canonical")]
     assert store.table(LONG).count() == 8
     assert rows_of(store.table(PROFILES).where("has_100ml"), "fdc_id") == [(2,)]
     with pytest.raises(FileNotFoundError):

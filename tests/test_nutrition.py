@@ -49,7 +49,9 @@ def dump_of(spark, *measurements):
 def test_amounts_get_the_best_basis_that_their_serving_allows(spark):
     types, amounts, sizes, units, texts = zip(*(given for given, _ in SERVINGS))
     ids = range(len(SERVINGS))
-    labels = small_table(spark, fdc_id=ids, serving_size=sizes, serving_size_unit=units, household_serving_fulltext=texts)
+    labels = small_table(
+        spark, fdc_id=ids, serving_size=sizes, serving_size_unit=units, household_serving_fulltext=texts
+    )
     dump = Dump.from_tables(
         spark,
         food=small_table(spark, fdc_id=ids, data_type=types),
@@ -105,12 +107,13 @@ def test_a_profile_takes_each_attribute_from_its_first_non_blank_row(spark):
     )
     long = conform_columns(rows, {"row_seq": "bigint", **LONG_TABLE})
     profiles = build_profiles(long, pivot_per_100g(matrix_rows(dump_of(spark, (1, "protein", "grams", 3.0)))))
-    assert rows_of(profiles.rows, "brand_name", "search_text", "protein_g", "energy_kcal") == [(" Acme ", "z | acme", 3.0, None)]
-    assert (profiles.protein_label, profiles.energy_label) == ("protein (grams)", None)
+    found = rows_of(profiles.rows, "brand_name", "search_text", "protein_g", "energy_kcal")
+    assert found == [(" Acme ", "z | acme", 3.0, None)]
+    assert profiles.labels == {"protein_g": "protein (grams)", "energy_kcal": None}
 
 
 def test_profiles_are_the_same_from_the_tables_and_from_the_long_table(spark, awkward_dir):
     dump = Dump.from_parquet(spark, awkward_dir)
     direct, indirect = food_profiles(dump), build_profiles(build_long(dump), pivot_per_100g(matrix_rows(dump)))
-    assert direct[1:] == indirect[1:]
+    assert direct.labels == indirect.labels
     assert_same_rows(direct.rows, indirect.rows)

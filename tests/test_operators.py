@@ -8,12 +8,12 @@ import pandas as pd
 import pytest
 
 from larder.functions.sql import named
-from larder.operators import neighbors
+from larder.operators import neighbors, ranking
 from larder.operators.columns import conform_columns, select_available
 from larder.operators.components import connected_components
 from larder.operators.correlation import pairwise_correlation
 from larder.operators.joins import skew_join
-from larder.operators.quantiles import median, quantile
+from larder.operators.quantiles import exact_quantiles
 from larder.operators.ranking import keep_first, top_k, with_position
 from larder.operators.set_matching import best_matches
 from larder.sources.tables import small_table
@@ -53,21 +53,28 @@ def test_positions_equal_a_window_without_one_task_per_group(skewed, as_if_large
         "count(*) OVER (PARTITION BY key) AS group_size",
     )
     assert_same_rows(with_position(skewed, ["key"], ["value", "id"]), by_window)
-    assert_same_rows(top_k(skewed, ["key"], ["value", "id"], 1500), by_window.where("position <= 1500").drop("group_size"))
     assert with_position(skewed, [], ["id"]).where("position <> id + 1 OR group_size <> 30000").isEmpty()
 
 
+@pytest.mark.parametrize("k", [1, 40, 1500])
+def test_top_rows_in_one_step_in_two_and_by_position(skewed, as_if_large, monkeypatch, k):
+    monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 100)
+    ranked = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value, id) AS position")
+    assert rows_of(top_k(skewed, ["key"], ["value", "id"], k)) == rows_of(ranked.where(f"position <= {k}"))
+
+
 def test_first_rows_are_cut_before_the_shuffle(skewed):
     firsts = keep_first(skewed, ["key"], ["id"])
     assert "Partial" in plan_of(firsts)
     assert_same_rows(firsts.select("key", "id"), skewed.groupBy("key").agg(*named(id="min(id)")))
 
 
-def test_quantiles_are_exact(skewed, as_if_large):
-    ours = named(q=quantile("value", 0.25), m=median("value"))
-    theirs = named(q="percentile(value, 0.25)", m="median(value)")
-    ordered = with_position(skewed, ["key"], ["value", "id"])
-    assert_same_rows(ordered.groupBy("key").agg(*ours), skewed.groupBy("key").agg(*theirs))
+@pytest.mark.parametrize("value", ["value", "1 + id / 1e12", "(value - 20) * pow(10, id % 601 - 320)"])
+def test_quantiles_are_exact(skewed, as_if_large, value):
+    values = skewed.selectExpr("id", "key", f"{value} AS value")
+    wanted = named(n="count(*)", min="min(value)", max="max(value)", q="percentile(value, 0.25)", m="median(value)")
+    found = exact_quantiles(values, ["key"], "id", q=0.25, m=0.5).drop("mean")
+    assert rows_of(found) == rows_of(values.groupBy("key").agg(*wanted))
 
 
 def test_components_follow_long_chains_and_hubs(spark, as_if_large):
@@ -87,7 +94,8 @@ def test_correlation_survives_outliers_offsets_and_constants(spark, configure):
     table = pd.DataFrame({"": base, "B": base + rng.normal(size=400) + 1e6, "a": 0.1, "é": -base})
     table = table.mask(rng.random(table.shape) < 0.3)
     table.loc[400] = [1e15, None, None, None]
-    rows = spark.createDataFrame([(row.dropna().to_dict(),) for _, row in table.iterrows()], "cells map<string, double>")
+    sparse = [(row.dropna().to_dict(),) for _, row in table.iterrows()]
+    rows = spark.createDataFrame(sparse, "cells map<string, double>")
     found = rows_of(pairwise_correlation(rows, "cells"))
     assert [row[:2] for row in found] == [("", "B"), ("", "a"), ("", "é"), ("B", "a"), ("B", "é"), ("a", "é")]
     for a, b, n, r in found:

@@ -10,7 +10,7 @@ from larder.functions.stemming import stem
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
 from larder.search.index import build_text_index, open_index, save_index
-from larder.search.paging import requested_pages, score_text, top_matches
+from larder.search.paging import requested_pages, score_text
 from larder.search.suggestions import near_words
 from larder.sources.tables import small_table
 from tests.comparison import evaluate, expected, rows_of
@@ -42,8 +42,10 @@ def test_stems_of_worked_cases(spark):
 def test_stems_agree_with_sqlite(spark):
     rng = random.Random(0)
     beginnings = {"".join(rng.choices("aeiouybcdlstwxz1", k=rng.randint(1, 6))) for _ in range(400)}
-    words = sorted({start + suffix + rng.choice(["", "", *SUFFIXES[:7]]) for start in sorted(beginnings) for suffix in SUFFIXES})
-    words = [word for word in words if "yy" not in word]
+    endings = ["", "", *SUFFIXES[:7]]
+    words = {start + suffix + rng.choice(endings) for start in sorted(beginnings) for suffix in SUFFIXES}
+    # Stemmers disagree on whether "yy" is a double consonant; by the paper it never is.
+    words = sorted(word for word in words if "yy" not in word)
     with sqlite_index(["word"], enumerate(words)) as connection:
         connection.execute("CREATE VIRTUAL TABLE stems USING fts5vocab(t, instance)")
         wanted = [term for (term,) in connection.execute("SELECT term FROM stems ORDER BY doc")]

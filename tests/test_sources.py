@@ -95,7 +95,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, m
         keys, cleared = rng.choices(range(8), k=4), rng.sample(range(8), 3)
         table.replace(small_table(spark, value=[step] * 4, key=keys), small_table(spark, key=cleared), step=step)
         model = [row for row in model if row[0] not in keys + cleared] + [(key, step) for key in keys]
-        reopened = KeyedTable(spark, folder)
+        reopened = KeyedTable.open(spark, folder)
         assert (rows_of(reopened.read()), reopened.properties) == (sorted(model), {"step": step})
     assert at_first.count() == n_base_rows
 
@@ -104,7 +104,7 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable.create(spark.range(3), str(tmp_path / "table"), ["id"])
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(9).where("id < 8 OR raise_error('stopped')"))
-    table = KeyedTable(spark, table.folder)
+    table = KeyedTable.open(spark, table.folder)
     table.replace(spark.range(5, 6))
     assert rows_of(table.read()) == [(0,), (1,), (2,), (5,)]
 

@@ -48,7 +48,8 @@ def run_with_crash(spark, awkward_dir, tmp_path):
 
 
 def distinct_requests(data_dir):
-    return {row["request_id"]: row for row in pq.read_table(table_path(data_dir, "search_request")).to_pylist()}.values()
+    deliveries = pq.read_table(table_path(data_dir, "search_request")).to_pylist()
+    return {row["request_id"]: row for row in deliveries}.values()
 
 
 def test_standardized_measurements(spark, awkward_dir, run_with_crash):
@@ -68,7 +69,8 @@ def test_first_measurements(spark, awkward_dir, run_with_crash):
 
 def test_corrections(spark, awkward_dir, run_with_crash):
     job = run_with_crash("food_nutrient_change", CorrectionStream, read_table(spark, awkward_dir, "food_nutrient"))
-    assert_same_rows(job.result().select(*MERGED_MEASUREMENT_COLUMNS), expected("merge_measurement_changes", awkward_dir))
+    merged = job.result().select(*MERGED_MEASUREMENT_COLUMNS)
+    assert_same_rows(merged, expected("merge_measurement_changes", awkward_dir))
     assert {row.reason for row in job.quarantined().collect()} == {"no_fdc_id", "no_nutrient_id", "unknown_change_type"}
 
 
