@@ -1,5 +1,7 @@
 """Reading numbers from text and writing them for people."""
 
+from collections.abc import Iterable
+
 from larder.functions.sql import case, let
 
 _NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
@@ -42,16 +44,17 @@ def parse_integer(text: str, integer_type: str) -> str:
 
 def plain_decimal(number: str) -> str:
     """The shortest decimal that reads back as this positive number, without an exponent."""
-    # Java rounds a double twice on its way to text, so a whole number is formatted as an exact decimal.
-    sources = (f"CAST(try_cast({number} AS bigint) AS decimal(19, 0))", number)
-    attempts = [f"format_string('%.{places}e', {source})" for source in sources for places in (14, 15, 16)]
-    scientific = case({f"try_cast({text} AS double) = {number}": text for text in attempts})
+    # Java rounds a large number twice on its way to text, so it is rounded as an exact decimal instead.
+    rounded = (f"string(round(CAST(bigint({number}) AS decimal(19, 0)), {places}))" for places in range(-4, 1))
+    scientific = _first_exact(number, (f"format_string('%.{places}e', {number})" for places in (14, 15, 16)))
     digits = "trim(TRAILING '0' FROM replace(substring_index(scientific, 'e', 1), '.'))"
     point = "(int(substring_index(scientific, 'e', -1)) + 1)"
     padded = f"concat(repeat('0', 1 - {point}), {digits}, repeat('0', {point} - length({digits})))"
-    # Between these limits a cast already gives the shortest form without an exponent.
     written = case(
-        {f"{number} >= 1e-3 AND {number} < 1e7": f"trim(TRAILING '0' FROM string({number}))"},
+        {
+            f"{number} >= 1e-3 AND {number} < 1e7": f"trim(TRAILING '0' FROM string({number}))",
+            f"{number} >= 1e16 AND {number} < pow(2, 63)": _first_exact(number, rounded),
+        },
         let("scientific", scientific, f"overlay({padded} PLACING '.' FROM greatest({point}, 1) + 1 FOR 0)"),
     )
     return f"trim(TRAILING '.' FROM {written})"
@@ -77,6 +80,10 @@ def fixed_point(number: str, decimals: int) -> str:
     )
 
 
+def _first_exact(number: str, spellings: Iterable[str]) -> str:
+    return case({f"double({text}) = {number}": text for text in spellings})
+
+
 def _whole_digits(size: str) -> str:
     """Every digit before the point: halve until it fits a bigint, then double back in 18-digit limbs."""
     halvings = f"greatest(int(log2({size})) - 57, 0)"
