@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from larder.functions.sql import case, let
 
+_USUAL_INTEGER = r"r'\A-?[0-9]{1,18}(?:\.0*)?\z'"
 _NUMBER = r"r'\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z'"
 _LIMB = 10**18
 
@@ -38,8 +39,9 @@ def parse_integer(text: str, integer_type: str) -> str:
             f"{exact} <> 0 AND {exact} % 1 = 0": f"try_cast({exact} AS {integer_type})",
         }
     )
-    plain = f"try_cast({text} AS {integer_type})"
-    return f"IF(string({plain}) <=> {text}, {plain}, {let('numeral', text, unusual)})"
+    # A cast that fails costs an exception, so it is only tried on text that is known to fit.
+    usual = f"try_cast(substring_index({text}, '.', 1) AS {integer_type})"
+    return f"IF({text} IS NULL OR {text} RLIKE {_USUAL_INTEGER}, {usual}, {let('numeral', text, unusual)})"
 
 
 def plain_decimal(number: str) -> str:

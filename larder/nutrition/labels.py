@@ -66,13 +66,13 @@ def column_names(labels: Iterable[str]) -> dict[str, str]:
 
     Spark and Parquet readers ignore case in names, so a label that would clash gets a number.
     """
-    taken = {name.lower() for name in (*MATRIX_KEYS, CANONICAL_ENERGY)}
+    taken = {_caseless(name) for name in (*MATRIX_KEYS, CANONICAL_ENERGY)}
     names = {}
     for label in sorted(labels):
         base = label or UNLABELLED
         options = (base if number == 1 else f"{base}_{number}" for number in count(1))
-        names[label] = next(name for name in options if name.lower() not in taken)
-        taken.add(names[label].lower())
+        names[label] = next(name for name in options if _caseless(name) not in taken)
+        taken.add(_caseless(names[label]))
     return names
 
 
@@ -83,3 +83,7 @@ def collect_labels(labels: DataFrame) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"There are more than {limit} nutrient labels; raise spark.sql.pivotMaxValues")
     return rows
+
+
+def _caseless(name: str) -> str:
+    return name.upper().casefold()

@@ -20,8 +20,10 @@ from larder.operators.joins import broadcast_if_small, skew_join
 from larder.operators.partitioning import spread
 from larder.search import bm25
 from larder.search.index import TextIndex
-from larder.workspace import materialize
+from larder.workspace import materialize, materialize_measured
 
+# A batch with no more terms than this hands them to the scan, which then skips the other postings.
+MAX_PUSHED_TERMS = 256
 # Terms are found by equality on this many leading characters; the rest is compared afterwards.
 _LOOKUP_LENGTH = 16
 
@@ -81,9 +83,8 @@ def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence
     distinct_slots = searches.selectExpr("explode(slots) AS slot_text").distinct()
     slots = materialize(distinct_slots.selectExpr("*", "monotonically_increasing_id() AS slot"), "slots")
     unit_key = [index.id_column, *unit]
-    hits = skew_join(index.postings, _slot_terms(index, slots), ["term"], "inner", spread_by=index.id_column)
     units = materialize(
-        spread(hits, index.id_column)
+        spread(_postings_by_slot(index, slots), index.id_column)
         .groupBy(*unit_key, "slot")
         .agg(*named(evidence=evidence))
         .groupBy(*unit_key)
@@ -154,8 +155,13 @@ def per_text(results: DataFrame, searches: DataFrame) -> DataFrame:
     return results.join(texts, "search").select("query_text", *others)
 
 
-def _slot_terms(index: TextIndex, slots: DataFrame) -> DataFrame:
+def _postings_by_slot(index: TextIndex, slots: DataFrame) -> DataFrame:
     is_prefix = f"endswith(slot_text, {literal(bm25.PREFIX_MARK)})"
     prefixes = slots.where(is_prefix).selectExpr("left(slot_text, length(slot_text) - 1) AS stem", "slot")
     whole = slots.where(f"NOT {is_prefix}").selectExpr("slot_text AS term", "slot")
-    return materialize(whole.union(terms_starting_with(index.terms, prefixes).select("term", "slot")), "slot-terms")
+    expanded = terms_starting_with(index.terms, prefixes).select("term", "slot")
+    slot_terms, totals = materialize_measured(whole.union(expanded), "slot-terms", n_terms="count(*)")
+    postings = index.postings
+    if totals["n_terms"] <= MAX_PUSHED_TERMS:
+        postings = postings.where(one_of("term", {row.term for row in slot_terms.collect()}))
+    return skew_join(postings, slot_terms, ["term"], "inner", spread_by=index.id_column)

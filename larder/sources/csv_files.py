@@ -26,7 +26,13 @@ from larder.workspace import measured
 log = logging.getLogger(__name__)
 
 # RFC 4180: a quote is escaped by doubling it, a backslash is ordinary text and padding is data.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _FIELD_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType(), "int": IntegerType()}
 # Room between the row numbers of two parts, since a compressed part can have more rows than bytes.
 _PART_GAP = 2**34

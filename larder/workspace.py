@@ -6,6 +6,7 @@ task and never the work before it.
 
 import os
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,7 @@ from larder.sources import files
 
 T = TypeVar("T")
 
+_OBSERVATION_WAIT_SECONDS = 60
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -62,6 +64,12 @@ def measured(df: DataFrame, write: Callable[[DataFrame], T], **aggregates: str)
     """Run ``write(df)`` and compute SQL ``aggregates`` over the written rows in the same pass."""
     observation = Observation()
     result = write(df.observe(observation, *named(**aggregates)))
+    # The figures arrive over Spark's event queue, which drops events when a large job floods it.
+    deadline = time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return result, df.agg(*named(**aggregates)).first().asDict()
+        time.sleep(0.002)
     return result, observation.get
 
 

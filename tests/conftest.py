@@ -12,7 +12,7 @@ from tests.awkward_data import write_awkward_data
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A small session whose time zone is far from UTC, so that dependence on it shows."""
+    """A small session that retries a failed task once. Its time zone is far from UTC on purpose."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
@@ -20,7 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

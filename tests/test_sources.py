@@ -7,9 +7,11 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from larder import workspace
-from larder.sources import keyed_table
+from larder.operators.ranking import with_position
+from larder.sources import files, keyed_table
 from larder.sources.csv_files import CsvTable, csv_scan, csv_sink
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import parquet_scan, parquet_sink, small_table
@@ -22,7 +24,7 @@ TYPES = {"id": "bigint", "text": "string"}
 def hostile_texts(n):
     """Made-up text from the characters that CSV parsers treat specially."""
     rng = random.Random(0)
-    return ODD_TEXTS + ["".join(rng.choices('"",,\n\r\\ \t#aé🍓', k=rng.randint(1, 8))) for _ in range(n)]
+    return ODD_TEXTS + ["".join(rng.choices('"",,\n\r\\ \t#aé🍓\0\x85', k=rng.randint(1, 8))) for _ in range(n)]
 
 
 def write_csv(path, rows, **options):
@@ -109,6 +111,31 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,), (2,), (5,)]
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    flaky = spark.range(3000, numPartitions=3).mapInArrow(fail_first_attempt, "id bigint")
+    assert parquet_sink(flaky, str(tmp_path / "t")) == spark.read.parquet(str(tmp_path / "t")).count() == 3000
+    assert rows_of(with_position(flaky, [], ["id"]), "id", "position") == [(i, i + 1) for i in range(3000)]
+
+
+def test_figures_are_recomputed_if_spark_does_not_report_them(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_OBSERVATION_WAIT_SECONDS", 0)
+    assert workspace.measured(spark.range(4), lambda rows: "unseen", total="sum(id)") == ("unseen", {"total": 6})
+
+
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = workspace.materialize(spark.range(3), "kept")
+    with workspace.scratch_scope(spark):
+        (brief,) = workspace.concurrently(spark, lambda: workspace.materialize(spark.range(3), "brief"))
+        assert brief.count() == 3
+    assert kept.count() == 3
+    assert not any(files.exists(spark, path) for path in brief.inputFiles())
+
+
 def session_on(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
