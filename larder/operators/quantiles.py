@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from larder.functions.sql import named
 from larder.operators.joins import skew_join
 from larder.operators.ranking import with_position
-from larder.workspace import materialize
+from larder.workspace import materialize, materialize_measured
 
+# If some bucket has more rows than this, buckets are ordered across tasks.
+MAX_WINDOW_ROWS = 100_000
 # Never decreases as the value grows, and is about 3 % of the value wide. The logarithm of any
 # double lies within ±750, so the offset keeps negative and positive values apart.
 _BUCKET = "IF(value = 0, 0, int(sign(value)) * int(32 * (ln(abs(value)) + 750)))"
@@ -27,7 +29,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], row_id: str, **plac
     """
     rows = values.selectExpr(f"struct({', '.join(keys)}) AS keys", f"{_BUCKET} AS bucket", "value", row_id)
     whole, so_far = "OVER (PARTITION BY keys)", "OVER (PARTITION BY keys ORDER BY bucket)"
-    buckets = materialize(
+    buckets, sizes = materialize_measured(
         rows.groupBy("keys", "bucket")
         .agg(*named(size="count(*)", lowest="min(value)", highest="max(value)", total="sum(value)"))
         .select(
@@ -42,12 +44,15 @@ def order_statistics(values: DataFrame, keys: Sequence[str], row_id: str, **plac
         )
         .where(" OR ".join(f"{place} - before BETWEEN 1 AND size" for place in places.values())),
         "buckets",
+        largest="coalesce(max(IF(lowest < highest, size, 0)), 0)",
     )
     mixed = buckets.where("lowest < highest").select("keys", "bucket", "before", "n")
-    inside = materialize(skew_join(rows, mixed, ["keys", "bucket"], "inner", spread_by=row_id), "bucket-values")
-    single = with_position(inside, ["bucket", "keys"], ["value", row_id]).selectExpr(
-        "keys", "n", "before + position - 1 AS before", "1L AS size", "value"
-    )
+    inside = skew_join(rows, mixed, ["keys", "bucket"], "inner", spread_by=row_id)
+    if sizes["largest"] <= MAX_WINDOW_ROWS:
+        ordered = inside.selectExpr("*", "row_number() OVER (PARTITION BY bucket, keys ORDER BY value) AS position")
+    else:
+        ordered = with_position(materialize(inside, "bucket-values"), ["bucket", "keys"], ["value", row_id])
+    single = ordered.selectExpr("keys", "n", "before + position - 1 AS before", "1L AS size", "value")
     runs = buckets.selectExpr("*", "IF(lowest = highest, lowest, NULL) AS value").unionByName(single, True)
     picks = {name: f"max(IF({place} - before BETWEEN 1 AND size, value, NULL))" for name, place in places.items()}
     totals = {name: f"max({name})" for name in ("n", "min", "max", "mean")}

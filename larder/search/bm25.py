@@ -4,7 +4,9 @@ A search has one slot per token. A slot is the token's stem; the last one is fol
 matches every term that starts with the stem, so results appear while a word is still being typed.
 """
 
-from larder.functions.sql import let, literal
+from collections.abc import Mapping
+
+from larder.functions.sql import case, let, literal
 from larder.functions.stemming import stem
 from larder.functions.tokens import tokens
 
@@ -20,6 +22,12 @@ def slots(text: str) -> str:
     return let("words", tokens(text), f"transform(words, (token, i) -> concat({stem('token')}, {mark}))")
 
 
+def weighted_tf(field_weights: Mapping[str, float] | None) -> str:
+    """A posting's term frequency times the weight of its field."""
+    weighted = {f"field = {literal(name)}": f"tf * {literal(weight)}" for name, weight in (field_weights or {}).items()}
+    return case(weighted, "tf")
+
+
 def idf(n_matching: str, n_documents: int) -> str:
     """The weight of a slot that ``n_matching`` documents match on its own."""
     odds = f"({literal(n_documents)} - {n_matching} + 0.5D) / ({n_matching} + 0.5D)"

@@ -23,11 +23,13 @@ MAX_STEPS = 12
 # Pulls log weights towards 0, so a field that the clicks say nothing about keeps the weight 1.
 PENALTY = 1.0
 # Stop once a step promises less than this gain in log likelihood per click.
-TOLERANCE = 1e-4
+TOLERANCE = 2e-3
+# Scores saturate, so a long step overshoots. No log weight moves further than this at once.
+LONGEST_STEP = 1.5
 
 
 def learn_field_weights(index: TextIndex, requests: DataFrame, opened_column: str, held_out: str) -> DataFrame:
-    """One row per field with its ``weight``.
+    """One row per field with its ``weight``, for use as an index's ``field_weights``.
 
     Requests for which the SQL condition ``held_out`` holds are not learned from. Their mean negative
     log likelihood is reported with equal and with the learned weights; lower is better.
@@ -136,4 +138,5 @@ def _scoring_step(fit: Row, log_weights: np.ndarray) -> np.ndarray:
     information = np.zeros((size, size))
     information[np.triu_indices(size)] = fit.information
     information += np.triu(information, 1).T + PENALTY * np.eye(size)
-    return np.linalg.solve(information, np.array(fit.gradient) - PENALTY * log_weights)
+    step = np.linalg.solve(information, np.array(fit.gradient) - PENALTY * log_weights)
+    return step / max(1.0, np.abs(step).max() / LONGEST_STEP)

@@ -4,7 +4,7 @@ The postings are sharded by document and sorted by term within each file. A word
 every document therefore spreads over all tasks, and a search for a few terms skips most pages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ class TextIndex:
     postings:  term, id, field, tf, positions, doc_length; one row per occurrence until saved
     documents: id, the fields kept for display, doc_length
     terms:     term; after an update it may also hold terms that no document has any more
+
+    ``field_weights`` says how much an occurrence counts in each field; by default it counts 1.
     """
 
     id_column: str
@@ -38,6 +40,7 @@ class TextIndex:
     terms: DataFrame
     n_documents: int
     n_tokens: int
+    field_weights: Mapping[str, float] | None = None
 
     @property
     def mean_length(self) -> float:
@@ -95,12 +98,12 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
     _publish(index, folder, input_id)
 
 
-def open_index(spark: SparkSession, folder: str) -> TextIndex:
+def open_index(spark: SparkSession, folder: str, field_weights: Mapping[str, float] | None = None) -> TextIndex:
     """A stored index. Raises ``FileNotFoundError`` unless its build has finished."""
     stored = manifest.read_manifest(spark, folder)
     tables = {name: KeyedTable.open(spark, files.child(folder, name)).read() for name in _TABLES}
     totals = {name: stored[name] for name in _TOTALS}
-    return TextIndex(stored["id_column"], tuple(stored["fields"]), **tables, **totals)
+    return TextIndex(stored["id_column"], tuple(stored["fields"]), **tables, **totals, field_weights=field_weights)
 
 
 def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None:

@@ -108,7 +108,7 @@ def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence
 
 def prepare_documents(index: TextIndex, searches: DataFrame) -> Matcher:
     """A matcher over whole documents, whose evidence is the term frequency over all fields."""
-    return prepare(index, searches, ["doc_length"], "sum(tf)")
+    return prepare(index, searches, ["doc_length"], f"sum({bm25.weighted_tf(index.field_weights)})")
 
 
 def match_terms(matcher: Matcher) -> DataFrame:

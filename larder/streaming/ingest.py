@@ -1,6 +1,6 @@
 """A stream of raw CSV records of archived dumps."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from larder.sources import files
 from larder.sources.archive import FAULT_COLUMNS, Archive
 from larder.sources.dump import file_name
 from larder.streaming.base import StreamJob
-from larder.workspace import materialize_measured
+from larder.workspace import concurrently, materialize_measured
 
 OTHER_FILES = "other_files"
 
@@ -35,15 +35,10 @@ class IngestStream(StreamJob):
             "checked-records",
             **{table: f"count_if({condition})" for table, condition in belongs.items()},
         )
-        self.append("quarantine", checked.where("reason IS NOT NULL").select(*FAULT_COLUMNS), batch_id)
+        tables = {"quarantine": checked.where("reason IS NOT NULL").select(*FAULT_COLUMNS)}
         for table in filter(n_records.get, belongs):
-            accepted = checked.where(f"NOT rejected AND {belongs[table]}")
-            if table == OTHER_FILES:
-                values = f"transform(fields, field -> {unquote('field')}) AS fields"
-                rows = accepted.selectExpr("record_seq", "dump_name", "file_name", values)
-            else:
-                rows = archive.typed(accepted, table).selectExpr("*", f"{literal(file_name(table))} AS file_name")
-            self.append(table, rows, batch_id)
+            tables[table] = _loaded(archive, checked.where(f"NOT rejected AND {belongs[table]}"), table)
+        concurrently(self.spark, *(partial(self.append, table, rows, batch_id) for table, rows in tables.items()))
 
     def result(self) -> DataFrame:
         """Per file, how many records were loaded and rejected, counted from the written tables."""
@@ -62,3 +57,10 @@ class IngestStream(StreamJob):
                 n_bad_number="count_if(outcome = 'bad_number')",
             )
         )
+
+
+def _loaded(archive: Archive, accepted: DataFrame, table: str) -> DataFrame:
+    if table == OTHER_FILES:
+        values = f"transform(fields, field -> {unquote('field')}) AS fields"
+        return accepted.selectExpr("record_seq", "dump_name", "file_name", values)
+    return archive.typed(accepted, table).selectExpr("*", f"{literal(file_name(table))} AS file_name")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from larder.functions.sql import named
-from larder.operators import neighbors, ranking
+from larder.operators import neighbors, quantiles, ranking
 from larder.operators.columns import conform_columns, select_available
 from larder.operators.components import connected_components
 from larder.operators.correlation import pairwise_correlation
@@ -70,7 +70,8 @@ def test_first_rows_are_cut_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize("value", ["value", "1 + id / 1e12", "(value - 20) * pow(10, id % 601 - 320)"])
-def test_quantiles_are_exact(skewed, as_if_large, value):
+def test_quantiles_are_exact(skewed, as_if_large, monkeypatch, value):
+    monkeypatch.setattr(quantiles, "MAX_WINDOW_ROWS", 1000)
     values = skewed.selectExpr("id", "key", f"{value} AS value")
     wanted = named(n="count(*)", min="min(value)", max="max(value)", q="percentile(value, 0.25)", m="median(value)")
     found = exact_quantiles(values, ["key"], "id", q=0.25, m=0.5).drop("mean")

@@ -3,6 +3,7 @@
 import random
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 
@@ -10,7 +11,7 @@ from larder.functions.stemming import stem
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
 from larder.search.index import build_text_index, open_index, save_index
-from larder.search.paging import requested_pages, score_text
+from larder.search.paging import requested_pages, score_text, top_matches
 from larder.search.suggestions import near_words
 from larder.sources.tables import small_table
 from tests.comparison import evaluate, expected, rows_of
@@ -91,6 +92,15 @@ def test_deep_pages_of_a_search_with_many_ties(spark, as_if_large):
     assert rows_of(hits, "page_no", "position", "id") == wanted
 
 
+@pytest.mark.parametrize("favoured, best", [("name", 1), ("made_of", 2)])
+def test_field_weights_decide_between_otherwise_equal_matches(spark, favoured, best):
+    corpus = small_table(spark, id=[1, 2], name=["soup", "jam"], made_of=["jam", "soup"])
+    index = replace(build_text_index(corpus, "id", ["name", "made_of"]), field_weights={favoured: 2.5})
+    bulk = top_matches(index, small_table(spark, query_text=["soup"]))
+    assert rows_of(bulk.where("position = 1"), "id") == [(best,)]
+    assert rows_of(bulk, "id", "rank") == rows_of(score_text(index, "soup"))
+
+
 def test_a_rebuild_replaces_the_index_and_refuses_repeated_ids(spark, tmp_path):
     def save(ids, texts):
         save_index(build_text_index(small_table(spark, id=ids, text=texts), "id", ["text"]), str(tmp_path))
