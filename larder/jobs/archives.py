@@ -34,8 +34,8 @@ def unify_archive(archive: Archive, out_dir: str) -> DataFrame:
     path = files.child(out_dir, "long")
     concurrently(
         long.sparkSession,
-        lambda: _per_dump(long).parquet(path),
-        lambda: _per_dump(run_logs(archive)).json(files.child(out_dir, "run_log")),
+        lambda: _write_per_dump(long, path, "parquet"),
+        lambda: _write_per_dump(run_logs(archive), files.child(out_dir, "run_log"), "json"),
     )
     return long.sparkSession.read.schema(long.schema).parquet(path, recursiveFileLookup=True)
 
@@ -93,6 +93,8 @@ def _release_order(archive: Archive) -> DataFrame:
     return releases.select("file_name", "dump_name").distinct().select("dump_name", *around)
 
 
-def _per_dump(rows: DataFrame):
+def _write_per_dump(rows: DataFrame, path: str, file_format: str) -> None:
+    files.require_replaceable(rows.sparkSession, path, own_prefix="dump=")
+    # The folder name is a copy, because a name such as "" or "2024" would not come back from it as it was.
     writer = rows.selectExpr("*", "dump_name AS dump").write.partitionBy("dump")
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="static")

@@ -1,8 +1,8 @@
 """Frequent itemsets by count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996).
 
-Baskets never move. For each size, every task counts the candidates in its own baskets, and only the
-counts are shuffled, so an item that is in every basket is no hot key. Only a frequent set is
-extended, and only by a frequent item, of which there are at most mean basket size / support.
+Equal baskets are counted once. For each size, every task counts the candidates in its own baskets
+and only the counts are shuffled, so an item that is in every basket is no hot key. Only a frequent
+set is extended, and only by a frequent item, of which there are at most mean basket size / support.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import named
 from larder.operators.joins import skew_join
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import spread, use_all_cores
 from larder.workspace import materialize
 
 
@@ -23,9 +23,8 @@ def frequent_itemsets(baskets: DataFrame, id_column: str, min_count: int, max_si
     entries = spread(baskets, id_column).selectExpr(id_column, "explode(basket) AS item")
     counted = entries.groupBy("item").agg(*named(item_count="count(*)")).where(f"item_count >= {min_count}")
     items = materialize(counted.selectExpr("*", "monotonically_increasing_id() AS code"), "frequent-items")
-    coded = skew_join(entries, items, ["item"], "inner", spread_by=id_column).groupBy(id_column)
-    grown = materialize(coded.agg(*named(codes="sort_array(collect_list(code))")), "coded-baskets")
-    grown = grown.selectExpr("*", "posexplode(codes) AS (place_1, code_1)")
+    coded = skew_join(entries, items, ["item"], "inner", spread_by=id_column)
+    grown = _distinct_baskets(coded, id_column).selectExpr("*", "posexplode(codes) AS (place_1, code_1)")
 
     found = [items.selectExpr("array(code) AS codes", "item_count AS n_baskets")]
     for size in range(2, max_size + 1):
@@ -35,12 +34,18 @@ def frequent_itemsets(baskets: DataFrame, id_column: str, min_count: int, max_si
             .selectExpr("*", f"explode(sequence({last} + 1, size(codes) - 1)) AS place_{size}")
             .selectExpr("*", f"codes[place_{size}] AS code_{size}")
         )
-        counts = grown.groupBy(*codes).agg(*named(n_baskets="count(*)"))
+        counts = grown.groupBy(*codes).agg(*named(n_baskets="sum(n_copies)"))
         frequent = materialize(counts.where(f"n_baskets >= {min_count}"), "frequent-sets")
-        grown = skew_join(grown, frequent.select(*codes), codes, "semi", spread_by=id_column)
+        grown = skew_join(grown, frequent.select(*codes), codes, "semi", spread_by="codes")
         found.append(frequent.selectExpr(f"array({', '.join(codes)}) AS codes", "n_baskets"))
 
     members = reduce(DataFrame.union, found).selectExpr("*", "explode(codes) AS code").join(items, "code")
     parts = named(parts="sort_array(collect_list(struct(item, item_count)))")
     sets = members.groupBy("codes", "n_baskets").agg(*parts)
     return sets.selectExpr("parts.item AS members", "parts.item_count AS member_counts", "n_baskets")
+
+
+def _distinct_baskets(coded: DataFrame, id_column: str) -> DataFrame:
+    baskets = coded.groupBy(id_column).agg(*named(codes="sort_array(collect_list(code))"))
+    distinct = baskets.groupBy("codes").agg(*named(n_copies="count(*)"))
+    return materialize(use_all_cores(distinct, "codes"), "coded-baskets")

@@ -44,6 +44,7 @@ def csv_sink(df: DataFrame, path: str, **aggregates: str) -> dict:
     def write(rows: DataFrame) -> None:
         rows.write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path, mode="overwrite")
 
+    files.require_replaceable(df.sparkSession, path)
     return measured(df, write, n_rows="count(*)", **aggregates)[1]
 
 

@@ -4,10 +4,13 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_ENTRIES_CHECKED = 1000
+
 
 class DataFile(NamedTuple):
     """A listed file. ``name`` is URL-encoded, like ``_metadata.file_name`` in a scan."""
@@ -41,6 +44,15 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     return sorted(found)
 
 
+def require_replaceable(spark: SparkSession, path: str, own_prefix: str = "part-") -> None:
+    """Raise ``FileExistsError`` unless ``path`` is unused or an earlier table, so a typo cannot wipe other data."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    for status in islice(entries, _ENTRIES_CHECKED):
+        if not (name := status.getPath().getName()).startswith((own_prefix, "_", ".")):
+            raise FileExistsError(f"{path} is not an earlier output, since it holds {name}")
+
+
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 2**14) -> Iterator[bytes]:
     """A file's bytes from its start, decompressed if its name says so. Stop early to read less."""
     file_system, location = _locate(spark, path)

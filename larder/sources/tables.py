@@ -32,6 +32,7 @@ def parquet_sink(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
 
     Sorting each file lets lookups by those columns skip pages, and needs no shuffle.
     """
+    files.require_replaceable(df.sparkSession, path)
     rows = df.sortWithinPartitions(*sort_by) if sort_by else df
     _, totals = measured(rows, lambda table: table.write.parquet(path, mode="overwrite"), n_rows="count(*)")
     return totals["n_rows"]

@@ -17,6 +17,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        # Most generated code runs only once here, so the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
     }

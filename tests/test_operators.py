@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from larder.operators import neighbors, quantiles, ranking
 from larder.operators.columns import conform_columns, select_available
 from larder.operators.components import connected_components
 from larder.operators.correlation import pairwise_correlation
+from larder.operators.itemsets import frequent_itemsets
 from larder.operators.joins import skew_join
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.ranking import keep_first, top_k, with_position
@@ -88,6 +90,16 @@ def test_components_follow_long_chains_and_hubs(spark, as_if_large):
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 
+def test_itemsets_are_counted_exactly_among_many_copies(spark):
+    rng = random.Random(0)
+    baskets = [sorted(rng.sample("abcdefghijklmn", rng.randint(1, 8))) for _ in range(200)] + [list("acegikxyz")] * 100
+    counts = Counter(members for basket in baskets for size in (1, 2, 3, 4) for members in combinations(basket, size))
+    found = frequent_itemsets(small_table(spark, id=range(300), basket=baskets), "id", min_count=12, max_size=4)
+    assert rows_of(found) == sorted(
+        (list(members), [counts[(item,)] for item in members], n) for members, n in counts.items() if n >= 12
+    )
+
+
 def test_correlation_survives_outliers_offsets_and_constants(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
     rng = np.random.default_rng(0)

@@ -87,6 +87,17 @@ def test_parquet_scans_read_only_the_chosen_columns(spark, tmp_path):
     assert "ReadSchema: struct<b:string>" in plan_of(parquet_scan(spark, str(tmp_path / "t"), ["b", "absent"]))
 
 
+@pytest.mark.parametrize("sink", [csv_sink, parquet_sink])
+def test_a_sink_replaces_an_earlier_table_but_nothing_else(spark, tmp_path, sink):
+    for _ in range(2):
+        sink(spark.range(3), str(tmp_path / "table"))
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sink(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("n_base_rows", [0, 400])
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch, n_base_rows):
     monkeypatch.setattr(keyed_table, "MAX_PATCHES", 3)
