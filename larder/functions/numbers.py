@@ -36,7 +36,8 @@ def parse_integer(text: str, integer_type: str) -> str:
         {
             f"numeral NOT RLIKE {_NUMBER} OR {digits} > 19": "NULL",
             f"{digits} = 0": "0",
-            f"{exact} <> 0 AND {exact} % 1 = 0": f"try_cast({exact} AS {integer_type})",
+            "abs(double(numeral)) NOT BETWEEN 1 AND 1e19": "NULL",
+            f"{exact} % 1 = 0": f"try_cast({exact} AS {integer_type})",
         }
     )
     # A cast that fails costs an exception, so it is only tried on text that is known to fit.

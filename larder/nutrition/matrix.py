@@ -71,9 +71,13 @@ class Matrix:
         label = f"{array_of(self.columns, 'string')}[place] AS nutrient_col"
         return spread.where("value IS NOT NULL").selectExpr(*MATRIX_KEYS, label, "place + 1 AS column_no", "value")
 
-    def filled_labels(self) -> list[str]:
-        """The labels under which some row has a value."""
-        return [row.nutrient_col for row in collect_labels(self.cells().select("nutrient_col").distinct())]
+    def filled(self, labels: Iterable[str]) -> list[str]:
+        """Those of ``labels`` under which some row has a value. Only their columns are read."""
+        names = {f"value_{i}": label for i, label in enumerate(labels)}
+        if not names:
+            return []
+        counts = self.pick(names).selectExpr(*(f"count({name})" for name in names)).first()
+        return [label for label, count in zip(names.values(), counts) if count]
 
     def key_nutrients(self) -> DataFrame:
         """Each food's finite energy, protein, fat, carbohydrate and sodium, under fixed names."""

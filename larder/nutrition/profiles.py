@@ -5,7 +5,7 @@
 once; there a food's rows may disagree, and the first value that is not blank counts.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from larder.nutrition.foods import SCALING_COLUMNS, join_foods
 from larder.nutrition.labels import CANONICAL_ENERGY, ENERGY_RULES, PROTEIN_RULES, by_preference, choose, collect_labels
 from larder.nutrition.matrix import Matrix
 from larder.nutrition.measurements import nutrient_dimension
-from larder.operators.columns import derive
+from larder.operators.columns import derive, select_available
 from larder.operators.joins import skew_join
 from larder.operators.ranking import first_nonblank
 from larder.schema import DISPLAY_FIELDS, PER_100G, PER_100ML, PROFILE_ATTRIBUTES, PROFILE_COLUMNS
@@ -51,11 +51,11 @@ def profile_texts(dump: Dump) -> DataFrame:
     return profile_attributes(dump, "data_type_norm", *DISPLAY_FIELDS, "ingredients").selectExpr("*", _SEARCH_TEXT)
 
 
-def food_profiles(dump: Dump) -> Profiles:
-    """The profiles of a dump with unique keys."""
-    found = label_columns(dump, (*PROTEIN_RULES, *ENERGY_RULES), *PROFILE_ATTRIBUTES)
+def food_profiles(dump: Dump, attributes: Sequence[str] = PROFILE_ATTRIBUTES) -> Profiles:
+    """The profiles of a dump with unique keys. ``attributes`` must include the display fields."""
+    found = label_columns(dump, (*PROTEIN_RULES, *ENERGY_RULES), *attributes)
     metrics = {name: found.chosen(rules) for name, rules in METRIC_RULES.items()}
-    return _finished(derive(without_blanks(found.foods, *PROFILE_ATTRIBUTES), **metrics), found.columns)
+    return _finished(derive(without_blanks(found.foods, *attributes), **metrics), found.columns)
 
 
 def has_volume_basis() -> str:
@@ -122,4 +122,4 @@ def _first_attributes(variants: DataFrame, key: list[str], order: str) -> DataFr
 
 def _finished(rows: DataFrame, labels: Collection[str]) -> Profiles:
     chosen = {name: choose(labels, rules) for name, rules in METRIC_RULES.items()}
-    return Profiles(rows.selectExpr(*PROFILE_COLUMNS[:-1], _SEARCH_TEXT), chosen)
+    return Profiles(select_available(rows.selectExpr("*", _SEARCH_TEXT), PROFILE_COLUMNS), chosen)

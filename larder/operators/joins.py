@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql import one_of
-from larder.operators.partitioning import stored_bytes
+from larder.operators.partitioning import size_setting, stored_bytes, task_count
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
@@ -19,8 +19,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     Spark applies this test to plain tables but not to a join of small tables, whose size it takes
     to be their product. ``lookup`` must not have more rows than it reads; materialize it if it has.
     """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(lookup) <= limit
+    return stored_bytes(lookup) <= size_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -50,5 +49,6 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *
 
 def _frequent_values(rows: DataFrame, expression: str, n: int) -> list[int]:
     """At most ``n`` values, among them all that make up more than one ``n``-th of a sample."""
-    sample = rows.selectExpr(f"{expression} AS key").sample(HOT_KEY_SAMPLE, seed=0)
+    # However large the table, the sample is no more than one task's worth of rows.
+    sample = rows.selectExpr(f"{expression} AS key").sample(min(HOT_KEY_SAMPLE, 1 / task_count(rows)), seed=0)
     return sorted(sample.freqItems(["key"], 1 / n).first()[0])

@@ -1,6 +1,8 @@
 """Sizing and spreading of tables ahead of steps that multiply their rows."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A step that explodes its input gets far less of it per task than a plain scan does.
@@ -10,6 +12,12 @@ _SMALLEST_SPLIT = 4 * 2**20
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB`` or ``-1``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def stored_bytes(df: DataFrame) -> int:
     """The total size of the tables that ``df`` reads, as Spark knows it without running a job.
 

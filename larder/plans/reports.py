@@ -8,6 +8,7 @@ from larder.analytics import distributions, ingredients, products, rankings, sim
 from larder.nutrition.labels import KEY_NUTRIENT_LABELS
 from larder.nutrition.matrix import key_nutrient_matrix
 from larder.nutrition.profiles import food_profiles
+from larder.schema import DISPLAY_FIELDS
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table
 
@@ -16,7 +17,8 @@ def browse_foods(
     spark: SparkSession, data_dir: str, types: Sequence[str] = ("Branded", "Foundation"), min_protein: float = 20.0
 ) -> DataFrame:
     """The foods of the given types with at least ``min_protein`` grams of protein per 100 g."""
-    found = rankings.browse(food_profiles(Dump.from_parquet(spark, data_dir)).rows, types, min_protein)
+    profiles = food_profiles(Dump.from_parquet(spark, data_dir), ("data_type_norm", *DISPLAY_FIELDS))
+    found = rankings.browse(profiles.rows, types, min_protein)
     shown = ("description", "data_type_norm", "food_category", "brand_owner", "protein_g", "energy_kcal")
     return found.select("fdc_id", *shown)
 

@@ -40,5 +40,10 @@ def saturation(doc_length: str, mean_length: float) -> str:
 
 
 def slot_score(weight: str, tf: str, doc_length: str, mean_length: float) -> str:
-    """What one slot adds to a document's score. A rank is minus their sum, so lower is better."""
+    """What one slot adds to a document's score."""
     return f"{weight} * {tf} * {K1 + 1}D / ({tf} + {saturation(doc_length, mean_length)})"
+
+
+def rank(slot_scores: str) -> str:
+    """Minus the sum of an array of scores, so lower is better. Adding in order makes ranks repeat exactly."""
+    return f"-aggregate({slot_scores}, 0D, (total, score) -> total + score)"

@@ -130,8 +130,9 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
 
 def _merged_postings(index: TextIndex) -> DataFrame:
     """One row per term, document and field."""
-    groups = index.postings.groupBy(index.id_column, "doc_length", "field", "term")
-    merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(positions[0]))"))
+    occurrences = index.postings.selectExpr("*", "explode(positions) AS pos")
+    groups = occurrences.groupBy(index.id_column, "doc_length", "field", "term")
+    merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(pos))"))
     return merged.selectExpr(*index.postings.columns)
 
 

@@ -117,11 +117,11 @@ def match_terms(matcher: Matcher) -> DataFrame:
 
 
 def bm25_rank(matcher: Matcher) -> DataFrame:
-    """(search, id, doc_length, rank) for every match. Slots are added in order, so ranks repeat exactly."""
+    """(search, id, doc_length, rank) for every match."""
     index = matcher.index
     score = bm25.slot_score(bm25.idf("n", index.n_documents), "found[slot]", "doc_length", index.mean_length)
-    total = f"aggregate(zip_with(slots, reach, (slot, n) -> {score}), 0D, (total, score) -> total + score)"
-    return matcher.matches().selectExpr("search", index.id_column, "doc_length", f"-{total} AS rank")
+    rank = bm25.rank(f"zip_with(slots, reach, (slot, n) -> {score})")
+    return matcher.matches().selectExpr("search", index.id_column, "doc_length", f"{rank} AS rank")
 
 
 def match_scoped(

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from larder.functions.csv_records import raw_fields, unquote
 from larder.operators.columns import coerce_types
 from larder.operators.joins import broadcast_if_small
+from larder.operators.partitioning import size_setting
 from larder.schema import Columns
 from larder.sources import files
 from larder.sources.csv_lines import FILE_PLACE, has_multiline_records, stitched_records
@@ -106,7 +107,7 @@ class CsvTable:
         split is read line by line instead.
         """
         text = {f"c{i}": "string" for i in range(len(self.header))}
-        split_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        split_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
         whole_files = all(part.size <= split_bytes for part in self.parts)
         if not whole_files and has_multiline_records(self.spark, self.path):
             records = stitched_records(self.spark, self.path)

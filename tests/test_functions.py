@@ -51,7 +51,8 @@ def test_numbers_are_read_strictly(spark):
 def test_integers_are_read_exactly(spark):
     cases = {"71.0": 71, "7.1E1": 71, " +071 ": 71, "7100e-2": 71, "5.": 5, "-0.0": 0, "0e99999999999": 0}
     cases |= {"9007199254740993.0": 2**53 + 1, "-9223372036854775808": -(2**63), "1." + "0" * 50: 1}
-    junk = ["71.5", "71." + "0" * 25 + "1", "1e-30", "9223372036854775808", "1e400", "1e99999999999", "1L", "", None]
+    junk = ["71.5", "71." + "0" * 25 + "1", "9223372036854775808", "1L", "", None]
+    junk += ["1e-30", "1e-99999999", "1e400", "1e99999999999"]
     check(spark, numbers.parse_integer("x", "bigint"), cases | dict.fromkeys(junk))
     check(spark, numbers.parse_integer("x", "int"), {"2147483647": 2**31 - 1, "2147483648": None, "3e9": None})
 

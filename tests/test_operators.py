@@ -14,7 +14,7 @@ from larder.operators.columns import conform_columns, select_available
 from larder.operators.components import connected_components
 from larder.operators.correlation import pairwise_correlation
 from larder.operators.itemsets import frequent_itemsets
-from larder.operators.joins import skew_join
+from larder.operators.joins import fits_broadcast, skew_join
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.ranking import keep_first, top_k, with_position
 from larder.operators.set_matching import best_matches
@@ -41,6 +41,13 @@ def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how):
     assert_same_rows(skew_join(skewed, lookup, ["key"], how, spread_by="id"), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("threshold, fits", [("1MB", True), ("7k", False), ("8000", True), ("-1", False)])
+def test_only_what_fits_the_threshold_is_broadcast(spark, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert fits_broadcast(spark.range(1000)) == fits
+    assert not fits_broadcast(spark.createDataFrame([(1,)], "size_unknown int"))
+
+
 def test_salting_balances_the_tasks(spark, skewed, as_if_large):
     joined = skew_join(skewed, spark.range(500).toDF("key"), ["key"], "left", spread_by="id")
     sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
