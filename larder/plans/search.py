@@ -11,6 +11,8 @@ from larder.nutrition.profiles import food_profiles, profile_attributes, profile
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
 from larder.search import field_weights, index, matching, paging, reports, suggestions
+from larder.search.scoped import match_scoped
+from larder.search.slots import analyze_searches
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table, small_table
 
@@ -35,7 +37,7 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_scores(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAMPLE_SEARCHES) -> DataFrame:
     """Every food that matches one of the texts, with its BM25 rank."""
-    searches = matching.analyze_searches(small_table(spark, query_text=texts))
+    searches = analyze_searches(small_table(spark, query_text=texts))
     scored = matching.bm25_rank(matching.prepare_documents(_index(spark, data_dir), searches))
     return matching.per_text(scored.drop("doc_length"), searches)
 
@@ -62,24 +64,24 @@ def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_in_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged text, the foods named after it and the foods that contain it."""
-    searches = matching.analyze_searches(_requests(spark, data_dir))
-    matches = matching.match_scoped(_index(spark, data_dir), searches, fields=["description", "ingredients"])
+    searches = analyze_searches(_requests(spark, data_dir))
+    matches = match_scoped(_index(spark, data_dir), searches, fields=["description", "ingredients"])
     return matching.per_text(matches.select("search", "field", "fdc_id"), searches)
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged text of several words, the foods in which they stand next to each other."""
-    searches = matching.analyze_searches(_requests(spark, data_dir)).where("size(slots) > 1")
-    per_field = matching.match_scoped(_index(spark, data_dir), searches, phrase=True)
+    searches = analyze_searches(_requests(spark, data_dir)).where("size(slots) > 1")
+    per_field = match_scoped(_index(spark, data_dir), searches, phrase=True)
     totals = named(n_occurrences="sum(n_occurrences)", n_fields="int(count(*))")
     return matching.per_text(per_field.groupBy("search", "fdc_id").agg(*totals), searches)
 
 
 def search_field_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged text, the foods and fields that begin with it."""
-    searches = matching.analyze_searches(_requests(spark, data_dir))
-    matches = matching.match_scoped(_index(spark, data_dir), searches, at_start=True)
-    return matching.per_text(matches.drop("n_occurrences"), searches)
+    searches = analyze_searches(_requests(spark, data_dir))
+    matches = match_scoped(_index(spark, data_dir), searches, at_start=True)
+    return matching.per_text(matches, searches)
 
 
 def search_with_filters(

@@ -15,7 +15,8 @@ from larder.functions.sql import literal, named
 from larder.operators.joins import skew_join
 from larder.search import bm25
 from larder.search.index import TextIndex
-from larder.search.matching import analyze_searches, prepare
+from larder.search.matching import prepare
+from larder.search.slots import analyze_searches
 from larder.sources.tables import small_table
 from larder.workspace import materialize
 
@@ -73,8 +74,7 @@ def _match_patterns(index: TextIndex, requests: DataFrame, opened_column: str, h
     )
     per_field = ", ".join(f"sum(IF(field = {literal(field)}, tf, 0))" for field in index.fields)
     matches = prepare(index, searches, ["doc_length"], f"array({per_field})").matches()
-    idf = bm25.idf("n", index.n_documents)
-    pattern = f"zip_with(slots, reach, (slot, n) -> struct({idf} AS idf, found[slot] AS tf))"
+    pattern = "zip_with(idf, evidence, (weight, counts) -> struct(weight AS idf, counts AS tf))"
     return materialize(
         matches.selectExpr(*key, "doc_length", f"{pattern} AS pattern")
         .join(clicks, key, "left")

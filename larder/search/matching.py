@@ -15,35 +15,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import literal, named, one_of
+from larder.functions.sql import case, named
+from larder.operators.columns import derive
 from larder.operators.joins import broadcast_if_small, skew_join
 from larder.operators.partitioning import spread
 from larder.search import bm25
 from larder.search.index import TextIndex
-from larder.workspace import materialize, materialize_measured
+from larder.search.slots import number_slots, placed_slots, slot_terms
+from larder.workspace import materialize
 
-# A batch with no more terms than this hands them to the scan, which then skips the other postings.
-MAX_PUSHED_TERMS = 256
-# Terms are found by equality on this many leading characters; the rest is compared afterwards.
-_LOOKUP_LENGTH = 16
-
-
-def analyze_searches(requests: DataFrame) -> DataFrame:
-    """One row per distinct non-null ``query_text``, with its ``slots`` and its ``search``.
-
-    ``search`` is equal for texts that differ only in case, accents, punctuation or inflection.
-    """
-    texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
-    analyzed = texts.selectExpr("query_text", f"{bm25.slots('query_text')} AS slots")
-    return materialize(analyzed.selectExpr("*", "array_join(slots, ' ') AS search"), "searches")
-
-
-def terms_starting_with(terms: DataFrame, stems: DataFrame) -> DataFrame:
-    """Each row of ``stems`` with every ``term`` that starts with its ``stem``, found by an equi-join."""
-    lengths = terms.selectExpr("term", f"explode(sequence(1, least(length(term), {_LOOKUP_LENGTH}))) AS n")
-    heads = lengths.selectExpr("term", "left(term, n) AS head")
-    wanted = stems.selectExpr("*", f"left(stem, {_LOOKUP_LENGTH}) AS head")
-    return skew_join(heads, wanted, ["head"], "inner", spread_by="term").where("startswith(term, stem)").drop("head")
+_SHORT_SEARCH = 4
 
 
 @dataclass(frozen=True)
@@ -51,16 +32,41 @@ class Matcher:
     """Searches prepared against an index.
 
     units:    a document or one field of it, and ``found``, a map from matched slots to evidence
-    searches: search, slots, per slot the number of units that match it (``reach``), and the two
-              rarest slots, ``anchor`` and ``runner_up``
-
-    Slots are numbers here, which are quicker to look up than text.
+    searches: search, slots, per slot the number of units that match it (``reach``) and its
+              ``idf``, and the two rarest slots, ``anchor`` and ``runner_up``
     """
 
     index: TextIndex
     units: DataFrame
     searches: DataFrame
 
+    @classmethod
+    def gather(
+        cls, index: TextIndex, placed: DataFrame, slots: DataFrame, hits: DataFrame, unit: Sequence[str], evidence: str
+    ) -> "Matcher":
+        """Build both tables from the searches' slots, their numbers, and the postings that fill them."""
+        unit_key = [index.id_column, *unit]
+        units = materialize(
+            spread(hits, index.id_column)
+            .groupBy(*unit_key, "slot")
+            .agg(*named(evidence=evidence))
+            .groupBy(*unit_key)
+            .agg(*named(found="map_from_entries(collect_list(struct(slot, evidence)))")),
+            "matched-slots",
+        )
+        reach = units.selectExpr("explode(map_keys(found)) AS slot").groupBy("slot").agg(*named(n_units="count(*)"))
+        searches = (
+            skew_join(placed, slots.join(reach, "slot", "left"), slots.columns[:-1], "inner", spread_by="search")
+            .groupBy("search")
+            .agg(*named(parts="sort_array(collect_set(struct(place, slot, coalesce(n_units, 0) AS n_units)))"))
+            .selectExpr("search", "parts.slot AS slots", "parts.n_units AS reach")
+            .where("array_min(reach) > 0")
+            .selectExpr("*", "sort_array(arrays_zip(reach, slots)).slots AS by_rarity")
+            .selectExpr("*", "by_rarity[0] AS anchor", "by_rarity[least(1, size(slots) - 1)] AS runner_up")
+            .selectExpr("* EXCEPT (by_rarity)", f"transform(reach, n -> {bm25.idf('n', index.n_documents)}) AS idf")
+        )
+        return cls(index, units, materialize(searches, "search-plans"))
+
     def only(self, wanted: DataFrame) -> "Matcher":
         """The matcher for those searches that occur in ``wanted``."""
         return replace(self, searches=self.searches.join(wanted, "search", "semi"))
@@ -70,40 +76,30 @@ class Matcher:
         return replace(self, units=self.units.join(broadcast_if_small(documents), self.index.id_column))
 
     def matches(self) -> DataFrame:
-        """One row per search and unit that matches all its slots."""
+        """One row per search and unit that matches all its slots, with the ``evidence`` for each slot."""
         anchored = self.units.selectExpr("*", "explode(map_keys(found)) AS anchor")
         pairs = skew_join(anchored, self.searches, ["anchor"], "inner", spread_by=self.index.id_column)
-        # The full test is a generator, since as a filter it would keep the join from being compiled.
-        complete = "explode(IF(forall(slots, slot -> found[slot] IS NOT NULL), array(true), NULL)) AS complete"
-        return pairs.where("found[runner_up] IS NOT NULL").selectExpr("*", complete)
+        # Spark does not compile loops over arrays, and would copy the whole map into them for every
+        # pair. So short searches are looked up slot by slot, and only long ones take the map along.
+        lookups = [f"found[slots[{place}]]" for place in range(_SHORT_SEARCH)]
+        short = case({f"size(slots) = {n}": f"array({', '.join(lookups[:n])})" for n in range(1, _SHORT_SEARCH + 1)})
+        candidates = derive(
+            pairs.where("runner_up = anchor OR found[runner_up] IS NOT NULL"),
+            looked_up=short,
+            found=f"IF(size(slots) > {_SHORT_SEARCH}, found, NULL)",
+        )
+        per_slot = "coalesce(looked_up, transform(slots, slot -> found[slot]))"
+        complete = f"filter(array({per_slot}), parts -> forall(parts, part -> part IS NOT NULL))"
+        return candidates.selectExpr("* EXCEPT (found, looked_up)", f"explode({complete}) AS evidence")
 
 
 def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence: str) -> Matcher:
     """Look up the slots of ``analyze_searches``. ``evidence`` aggregates a slot's postings in a unit."""
-    distinct_slots = searches.selectExpr("explode(slots) AS slot_text").distinct()
-    slots = materialize(distinct_slots.selectExpr("*", "monotonically_increasing_id() AS slot"), "slots")
-    unit_key = [index.id_column, *unit]
-    units = materialize(
-        spread(_postings_by_slot(index, slots), index.id_column)
-        .groupBy(*unit_key, "slot")
-        .agg(*named(evidence=evidence))
-        .groupBy(*unit_key)
-        .agg(*named(found="map_from_entries(collect_list(struct(slot, evidence)))")),
-        "matched-slots",
-    )
-    reach = units.selectExpr("explode(map_keys(found)) AS slot").groupBy("slot").agg(*named(n_units="count(*)"))
-    placed = searches.selectExpr("search", "posexplode(slots) AS (place, slot_text)")
-    plans = (
-        skew_join(placed, slots.join(reach, "slot", "left"), ["slot_text"], "inner", spread_by="search")
-        .groupBy("search")
-        .agg(*named(parts="sort_array(collect_set(struct(place, slot, coalesce(n_units, 0) AS n_units)))"))
-        .selectExpr("search", "parts.slot AS slots", "parts.n_units AS reach")
-        .where("array_min(reach) > 0")
-        .selectExpr("*", "sort_array(arrays_zip(reach, slots)).slots AS by_rarity")
-        .selectExpr("*", "by_rarity[0] AS anchor", "by_rarity[least(1, size(slots) - 1)] AS runner_up")
-        .drop("by_rarity")
-    )
-    return Matcher(index, units, materialize(plans, "search-plans"))
+    placed = placed_slots(searches)
+    slots = number_slots(placed, "slot_text")
+    terms, postings = slot_terms(index, slots)
+    hits = skew_join(postings, terms, ["term"], "inner", spread_by=index.id_column)
+    return Matcher.gather(index, placed, slots, hits, unit, evidence)
 
 
 def prepare_documents(index: TextIndex, searches: DataFrame) -> Matcher:
@@ -119,49 +115,14 @@ def match_terms(matcher: Matcher) -> DataFrame:
 def bm25_rank(matcher: Matcher) -> DataFrame:
     """(search, id, doc_length, rank) for every match."""
     index = matcher.index
-    score = bm25.slot_score(bm25.idf("n", index.n_documents), "found[slot]", "doc_length", index.mean_length)
-    rank = bm25.rank(f"zip_with(slots, reach, (slot, n) -> {score})")
+    score = bm25.slot_score("weight", "tf", "doc_length", index.mean_length)
+    rank = bm25.rank(f"zip_with(idf, evidence, (weight, tf) -> {score})")
     return matcher.matches().selectExpr("search", index.id_column, "doc_length", f"{rank} AS rank")
 
 
-def match_scoped(
-    index: TextIndex,
-    searches: DataFrame,
-    fields: Sequence[str] | None = None,
-    phrase: bool = False,
-    at_start: bool = False,
-) -> DataFrame:
-    """(search, id, field) for every single field, among ``fields``, in which all slots match.
-
-    With ``phrase`` the slots must follow each other, and with ``at_start`` also open the field.
-    Both add ``n_occurrences``.
-    """
-    if fields is not None:
-        index = replace(index, postings=index.postings.where(one_of("field", fields)))
-    key = ("search", index.id_column, "field")
-    if not (phrase or at_start):
-        return prepare(index, searches, ["field"], "sum(tf)").matches().select(*key)
-    matches = prepare(index, searches, ["field"], "flatten(collect_list(positions))").matches()
-    shifted = "transform(slots, (slot, place) -> transform(found[slot], pos -> pos - place))"
-    starts = f"aggregate({shifted}, {'array(0)' if at_start else 'found[slots[0]]'}, (a, b) -> array_intersect(a, b))"
-    return matches.selectExpr(*key, f"explode(array(size({starts}))) AS n_occurrences").where("n_occurrences > 0")
-
-
 def per_text(results: DataFrame, searches: DataFrame) -> DataFrame:
     """Repeat each search's rows for every ``query_text`` that stands for it."""
     others = [name for name in results.columns if name != "search"]
     texts = broadcast_if_small(searches.select("search", "query_text"))
     # As the last step of a plan, this join is split by adaptive execution if one search dominates.
     return results.join(texts, "search").select("query_text", *others)
-
-
-def _postings_by_slot(index: TextIndex, slots: DataFrame) -> DataFrame:
-    is_prefix = f"endswith(slot_text, {literal(bm25.PREFIX_MARK)})"
-    prefixes = slots.where(is_prefix).selectExpr("left(slot_text, length(slot_text) - 1) AS stem", "slot")
-    whole = slots.where(f"NOT {is_prefix}").selectExpr("slot_text AS term", "slot")
-    expanded = terms_starting_with(index.terms, prefixes).select("term", "slot")
-    slot_terms, totals = materialize_measured(whole.union(expanded), "slot-terms", n_terms="count(*)")
-    postings = index.postings
-    if totals["n_terms"] <= MAX_PUSHED_TERMS:
-        postings = postings.where(one_of("term", {row.term for row in slot_terms.collect()}))
-    return skew_join(postings, slot_terms, ["term"], "inner", spread_by=index.id_column)

@@ -9,8 +9,9 @@ from larder.functions.text import squeezed
 from larder.operators.joins import skew_join
 from larder.operators.ranking import top_k, with_position
 from larder.search.index import TextIndex
-from larder.search.matching import analyze_searches, bm25_rank, match_terms, per_text, prepare_documents
+from larder.search.matching import bm25_rank, match_terms, per_text, prepare_documents
 from larder.search.paging import PAGE_SIZE
+from larder.search.slots import analyze_searches
 from larder.workspace import materialize
 
 

@@ -12,7 +12,7 @@ from larder.operators.joins import skew_join
 from larder.operators.partitioning import spread
 from larder.operators.ranking import keep_first, top_k
 from larder.search.index import stem_vocabulary
-from larder.search.matching import terms_starting_with
+from larder.search.slots import terms_starting_with
 from larder.workspace import materialize
 
 MIN_CHECKED_LENGTH = 4

@@ -4,6 +4,7 @@ import random
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -11,7 +12,10 @@ from larder.functions.stemming import stem
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
 from larder.search.index import build_text_index, open_index, save_index
+from larder.search.matching import per_text
 from larder.search.paging import requested_pages, score_text, top_matches
+from larder.search.scoped import match_scoped
+from larder.search.slots import analyze_searches
 from larder.search.suggestions import near_words
 from larder.sources.tables import small_table
 from tests.comparison import evaluate, expected, rows_of
@@ -92,6 +96,25 @@ def test_deep_pages_of_a_search_with_many_ties(spark, as_if_large):
     assert rows_of(hits, "page_no", "position", "id") == wanted
 
 
+def test_scoped_matches_equal_a_scan_of_the_text(spark):
+    rng = random.Random(0)
+    words = ["b", "bc", "d"]
+    texts = [rng.choices([*words, "x"], k=rng.randint(0, 40)) for _ in range(60)]
+    asked = sorted({" ".join(rng.choices(words, k=rng.randint(1, 7))) for _ in range(150)})
+    index = build_text_index(small_table(spark, id=range(60), text=map(" ".join, texts)), "id", ["text"])
+    searches = analyze_searches(small_table(spark, query_text=asked))
+    anywhere, phrases, starts = [], [], []
+    for query, (i, text) in product(asked, enumerate(texts)):
+        *whole, last = query.split()
+        ends = [p for p, word in enumerate(text) if word.startswith(last)]
+        places = [p - len(whole) for p in ends if p >= len(whole) and text[p - len(whole) : p] == whole]
+        anywhere += [(query, i, "text")] * bool(ends and set(whole) <= set(text))
+        phrases += [(query, i, "text", len(places))] * bool(places and whole)
+        starts += [(query, i, "text")] * (0 in places)
+    for options, wanted in [({}, anywhere), ({"phrase": True}, phrases), ({"at_start": True}, starts)]:
+        assert rows_of(per_text(match_scoped(index, searches, **options), searches)) == wanted
+
+
 @pytest.mark.parametrize("favoured, best", [("name", 1), ("made_of", 2)])
 def test_field_weights_decide_between_otherwise_equal_matches(spark, favoured, best):
     corpus = small_table(spark, id=[1, 2], name=["soup", "jam"], made_of=["jam", "soup"])
