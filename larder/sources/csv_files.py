@@ -37,6 +37,7 @@ _DIALECT = {
 _FIELD_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType(), "int": IntegerType()}
 # Room between the row numbers of two parts, since a compressed part can have more rows than bytes.
 _PART_GAP = 2**34
+_LONGEST_HEADER = 2**22
 
 
 def csv_sink(df: DataFrame, path: str, **aggregates: str) -> dict:
@@ -140,6 +141,8 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
             in_quotes ^= character == '"'
             if character == "\n" and not in_quotes:
                 break
+            if len(line) == _LONGEST_HEADER:
+                raise ValueError(f"The header of {path} does not end; it may have an unclosed quote")
             line.append(character)
     names = next(csv.reader(io.StringIO("".join(line), newline="")), [])
     return names, "\r\n" if line[-1:] == ["\r"] else "\n"

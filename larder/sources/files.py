@@ -3,10 +3,11 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from itertools import islice
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _ENTRIES_CHECKED = 1000
@@ -77,6 +78,10 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
+    with suppress(Py4JJavaError):
+        if file_system.rename(draft, target):
+            return
+    # HDFS and object stores rename onto an existing file only through this second interface.
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, overwrite)

@@ -75,6 +75,17 @@ def test_stray_quotes_do_not_swallow_records(spark, tmp_path, configure):
     assert in_file_order(spark, str(tmp_path / "t.csv")) == [(1, '12" pizza'), (2, "plain"), (3, 'pie 9"'), (4, "a\nb")]
 
 
+def test_a_header_with_an_unclosed_quote_is_an_error(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,"text\n' + "1,x\n" * 2**21)
+    with pytest.raises(ValueError, match="unclosed quote"):
+        CsvTable.open(spark, str(tmp_path / "t.csv"))
+
+
+def test_an_empty_file_has_no_rows(spark, tmp_path):
+    (tmp_path / "t.csv").touch()
+    assert in_file_order(spark, str(tmp_path / "t.csv")) == []
+
+
 def test_parts_are_ordered_by_name_and_may_be_compressed(spark, tmp_path):
     (tmp_path / "a 1.csv.gz").write_bytes(gzip.compress(b"id,text\n" + b"1,x\n" * 500))
     (tmp_path / "b+2%.csv").write_text("id,text\n" + "2,y\n" * 900)
