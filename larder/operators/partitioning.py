@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A step that explodes its input gets far less of it per task than a plain scan does.
 BYTES_PER_TASK = 16 * 2**20
 MAX_TASKS = 2**18
+UNKNOWN_SIZE = 2**63 - 1
 _SMALLEST_SPLIT = 4 * 2**20
-_UNKNOWN_SIZE = 2**63 - 1
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
@@ -30,7 +30,7 @@ def stored_bytes(df: DataFrame) -> int:
 def task_count(df: DataFrame) -> int:
     """Into how many small tasks the data behind ``df`` falls; at least one per core."""
     size = stored_bytes(df)
-    if size >= _UNKNOWN_SIZE:
+    if size >= UNKNOWN_SIZE:
         return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(_cores(df), min(size // BYTES_PER_TASK, MAX_TASKS))
 

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.operators.joins import skew_join
+from larder.operators.joins import fits_broadcast, skew_join
 from larder.sources import files
 from larder.sources.tables import parquet_sink
+from larder.workspace import materialize
 
 MAX_PATCHES = 16
 # When patches are compacted, they go into the base if they have grown to this share of its rows.
@@ -56,14 +57,21 @@ class KeyedTable:
         """Values that were saved together with the rows."""
         return self._state["properties"]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later updates do not change the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those with the keys in ``only``. Later updates do not affect them.
+
+        ``only`` is applied before the patches are, so the rest of a large table is never shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else skew_join(rows, only.select(*self.keys), self.keys, "semi", spread_by="*")
+
         base, *patches = self._state["layers"]
-        rows = self.spark.read.schema(self._schema()).parquet(self._layer_path(base["number"]))
-        if not patches:
-            return rows
-        kept = skew_join(rows, self._patches().select(*self.keys), self.keys, "anti", spread_by="*")
-        return self._newest_patches().where("NOT _removed").drop("_removed", "_layer").unionByName(kept)
+        rows = wanted(self.spark.read.schema(self._schema()).parquet(self._layer_path(base["number"])))
+        if patches:
+            kept = skew_join(rows, self._patched_keys(), self.keys, "anti", spread_by="*")
+            rows = kept.unionByName(wanted(self._newest_patches()).where("NOT _removed").drop("_removed", "_layer"))
+        return rows.to(self._schema())
 
     def replace(self, rows: DataFrame, clear: DataFrame | None = None, **properties) -> None:
         """Put ``rows`` in place of all stored rows with their keys, and remove the keys in ``clear``."""
@@ -98,6 +106,11 @@ class KeyedTable:
         paths = (self._layer_path(layer["number"]) for layer in self._state["layers"][1:])
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _patched_keys(self) -> DataFrame:
+        keys = self._patches().select(*self.keys)
+        # The keys alone may be small enough to broadcast when the patches are not.
+        return keys if fits_broadcast(keys) else materialize(keys.distinct(), "patched-keys")
+
     def _newest_patches(self) -> DataFrame:
         if len(self._state["layers"]) == 2:
             return self._patches()

@@ -6,21 +6,36 @@ from larder.functions.sql import named
 from larder.jobs.corrections import MEASUREMENT_FEED, live_rows
 from larder.nutrition.cells import first_amounts, scale_amounts
 from larder.nutrition.counters import quality_counters
+from larder.nutrition.foods import SCALING_COLUMNS, food_dimension
 from larder.nutrition.measurements import STANDARDIZED_COLUMNS, join_nutrient, nutrient_dimension, standardize
 from larder.operators.columns import clear_missing
-from larder.operators.joins import broadcast_if_small
+from larder.operators.joins import broadcast_if_small, fits_broadcast
+from larder.operators.partitioning import UNKNOWN_SIZE, stored_bytes
 from larder.sources.dump import Dump
 from larder.sources.keyed_table import KeyedTable
 from larder.streaming.base import StreamJob
+from larder.workspace import materialize
+
+# A batch of this size next to the food tables touches too many foods for a filter to pay.
+LARGE_BATCH_SHARE = 0.25
 
 
 class _MeasurementStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dump: Dump):
         super().__init__(spark, folder)
-        self.dump = dump
+        self.dump, self._foods = dump, food_dimension(dump, *SCALING_COLUMNS)
+
+    def _with_its_foods(self, batch: DataFrame) -> tuple[DataFrame, Dump]:
+        """A large dump is cut down to the batch's foods, so that a small batch does not shuffle all of it."""
+        is_large_batch = LARGE_BATCH_SHARE * stored_bytes(self._foods) < stored_bytes(batch) < UNKNOWN_SIZE
+        if is_large_batch or fits_broadcast(self._foods):
+            return batch, self.dump
+        batch = materialize(batch, "batch")
+        return batch, self.dump.only_foods(materialize(batch.select("fdc_id").distinct(), "batch-foods"))
 
     def _dump_of(self, batch: DataFrame) -> Dump:
-        return self.dump.with_tables(food_nutrient=clear_missing(batch))
+        measurements, dump = self._with_its_foods(clear_missing(batch))
+        return dump.with_tables(food_nutrient=measurements)
 
 
 class StandardizeStream(_MeasurementStream):
@@ -65,7 +80,7 @@ class FirstMeasurementStream(_MeasurementStream):
         return first_amounts(clear_missing(stream).join(labels, "nutrient_id", "left").fillna("", ["nutrient_col"]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert("cells", scale_amounts(batch, self.dump), ["fdc_id", "nutrient_col"])
+        self.upsert("cells", scale_amounts(*self._with_its_foods(batch)), ["fdc_id", "nutrient_col"])
 
     def result(self) -> DataFrame:
         return self.keyed("cells").read()

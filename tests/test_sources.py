@@ -121,6 +121,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, m
         model = [row for row in model if row[0] not in keys + cleared] + [(key, step) for key in keys]
         reopened = KeyedTable.open(spark, folder)
         assert (rows_of(reopened.read()), reopened.properties) == (sorted(model), {"step": step})
+    assert rows_of(table.read(only=small_table(spark, key=range(12)))) == sorted(row for row in model if row[0] < 12)
     assert at_first.count() == n_base_rows
 
 

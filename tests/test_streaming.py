@@ -47,6 +47,12 @@ def run_with_crash(spark, awkward_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def as_if_dump_were_large(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("larder.streaming.measurements.LARGE_BATCH_SHARE", 1e9)
+
+
 def distinct_requests(data_dir):
     deliveries = pq.read_table(table_path(data_dir, "search_request")).to_pylist()
     return {row["request_id"]: row for row in deliveries}.values()
@@ -57,12 +63,12 @@ def test_standardized_measurements(spark, awkward_dir, run_with_crash):
     assert_same_rows(stored, expected("long_table", awkward_dir).select(stored.columns))
 
 
-def test_counters(spark, awkward_dir, run_with_crash):
+def test_counters(spark, awkward_dir, as_if_dump_were_large, run_with_crash):
     job = run_with_crash("food_nutrient", CounterStream, Dump.from_parquet(spark, awkward_dir))
     assert_same_rows(job.result(), expected("counters_by_type", awkward_dir))
 
 
-def test_first_measurements(spark, awkward_dir, run_with_crash):
+def test_first_measurements(spark, awkward_dir, as_if_dump_were_large, run_with_crash):
     job = run_with_crash("food_nutrient", FirstMeasurementStream, Dump.from_parquet(spark, awkward_dir))
     assert_same_rows(job.result(), expected("first_measurements", awkward_dir))
 
