@@ -21,6 +21,12 @@ def match_branded_to_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.match_branded_to_generic(profiles)
 
 
+def complete_branded_panels(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """The nutrients that a product's label lacks, taken per 100 g from a closely matching generic food."""
+    matches = match_branded_to_generic(spark, data_dir)
+    return similarity.borrowed_nutrients(Dump.from_parquet(spark, data_dir), matches, min_similarity)
+
+
 def nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foods in twelve nutritional types."""
     return clusters.nutrient_clusters(key_nutrient_matrix(Dump.from_parquet(spark, data_dir)))

@@ -89,19 +89,19 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
     spark, id_column = index.postings.sparkSession, index.id_column
     _require_unique_ids(index)
     manifest.withdraw(spark, folder)
-    concurrently(
+    tables = concurrently(
         spark,
         lambda: KeyedTable.create(_merged_postings(index), files.child(folder, "postings"), [id_column], ["term"]),
         lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column], [id_column]),
         lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"], ["term"]),
     )
-    _publish(index, folder, input_id)
+    _publish(index, tables, folder, input_id)
 
 
 def open_index(spark: SparkSession, folder: str, field_weights: Mapping[str, float] | None = None) -> TextIndex:
     """A stored index. Raises ``FileNotFoundError`` unless its build has finished."""
     stored = manifest.read_manifest(spark, folder)
-    tables = {name: KeyedTable.open(spark, files.child(folder, name)).read() for name in _TABLES}
+    tables = {name: table.read() for name, table in zip(_TABLES, _published_tables(spark, folder, stored))}
     totals = {name: stored[name] for name in _TOTALS}
     return TextIndex(stored["id_column"], tuple(stored["fields"]), **tables, **totals, field_weights=field_weights)
 
@@ -109,12 +109,12 @@ def open_index(spark: SparkSession, folder: str, field_weights: Mapping[str, flo
 def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None:
     """Re-index the documents in ``changed_ids``; ``corpus`` holds those of them that still exist.
 
-    Only their postings are written. An update that was cut short is completed by running it again.
+    Only their postings are written. Readers see the whole update or, if it is cut short, none of it.
     """
     spark = corpus.sparkSession
     stored = manifest.read_manifest(spark, folder)
     id_column = stored["id_column"]
-    postings, documents, terms = (KeyedTable.open(spark, files.child(folder, name)) for name in _TABLES)
+    postings, documents, terms = tables = _published_tables(spark, folder, stored)
     shown = [name for name in documents.read().columns if name not in (id_column, "doc_length")]
     fresh = build_text_index(corpus, id_column, stored["fields"], shown)
     _require_unique_ids(fresh)
@@ -125,7 +125,7 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
         lambda: terms.replace(fresh.terms),
     )
     totals = documents.read().agg(*named(**_TOTALS)).first()
-    _publish(replace(fresh, **totals.asDict()), folder, None)
+    _publish(replace(fresh, **totals.asDict()), tables, folder, None)
 
 
 def _merged_postings(index: TextIndex) -> DataFrame:
@@ -136,9 +136,15 @@ def _merged_postings(index: TextIndex) -> DataFrame:
     return merged.selectExpr(*index.postings.columns)
 
 
-def _publish(index: TextIndex, folder: str, input_id: str | None) -> None:
-    facts = ("id_column", "fields", "n_documents", "n_tokens", "mean_length")
-    manifest.publish(index.postings.sparkSession, folder, input_id, **{name: getattr(index, name) for name in facts})
+def _publish(index: TextIndex, tables: Sequence[KeyedTable], folder: str, input_id: str | None) -> None:
+    """Name the totals and the version of each table that belong together."""
+    facts = {name: getattr(index, name) for name in ("id_column", "fields", *_TOTALS, "mean_length")}
+    versions = {name: table.state for name, table in zip(_TABLES, tables)}
+    manifest.publish(index.postings.sparkSession, folder, input_id, **facts, tables=versions)
+
+
+def _published_tables(spark: SparkSession, folder: str, stored: dict) -> list[KeyedTable]:
+    return [KeyedTable(spark, files.child(folder, name), stored["tables"][name]) for name in _TABLES]
 
 
 def _require_unique_ids(index: TextIndex) -> None:

@@ -49,7 +49,7 @@ def best_among(index: TextIndex, requests: DataFrame, allowed: DataFrame, limit:
     matcher = prepare_documents(index, searches).among(allowed.select(id_column))
     best = top_k(bm25_rank(matcher), ["search"], ["rank", id_column], limit)
     hits = per_text(best.selectExpr("search", "bigint(position) AS position", id_column, "rank"), searches)
-    return skew_join(hits, allowed, [id_column], "inner", spread_by="query_text")
+    return skew_join(materialize(hits, "hits"), allowed, [id_column], "inner", spread_by="query_text")
 
 
 def opened_positions(index: TextIndex, requests: DataFrame, opened_column: str) -> DataFrame:

@@ -92,13 +92,14 @@ class CsvTable:
         return fields.selectExpr(*wanted.values()).toDF(*wanted)
 
     def _read(self, types: Columns, multi_line: bool) -> DataFrame:
-        # Spark warns of every part whose header differs from the schema's names, but needs them unique.
+        # Given unique names, Spark refuses a part whose header differs from the first one's.
         is_unique = len({name.lower() for name in (*self.header, "_metadata")}) > len(self.header)
         names = self.header if is_unique else types
         schema = StructType([StructField(name, _FIELD_TYPES[kind]) for name, kind in zip(names, types.values())])
         reader = self.spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line)
         # Naming the line end stops the parser from rewriting line breaks inside quotes.
-        fields = reader.csv(self.path, lineSep=self.line_end if multi_line else None)
+        line_end = self.line_end if multi_line else None
+        fields = reader.csv(self.path, lineSep=line_end, enforceSchema=not is_unique or len(self.parts) == 1)
         return fields.selectExpr("*", "_metadata.file_name", FILE_PLACE).toDF(*types, "file_name", "place")
 
     def _text_fields(self) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_ENTRIES_CHECKED = 1000
+MAX_INSPECTED_FILES = 1000
 
 
 class DataFile(NamedTuple):
@@ -36,8 +36,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     """The file at ``path``, or the files of the folder there that Spark would read, by name."""
     file_system, location = _locate(spark, path)
-    found = []
-    for status in file_system.listStatus(location):
+    entries, found = file_system.listStatus(location), []
+    if len(entries) > MAX_INSPECTED_FILES:
+        # Asking the JVM about each of very many files is slower than one job that lists them all.
+        listing = spark.read.format("binaryFile").load(path)
+        rows = listing.selectExpr("path", "_metadata.file_name", "length", "unix_millis(modificationTime)").collect()
+        return sorted(DataFile(*row) for row in rows)
+    for status in entries:
         file_path = status.getPath()
         name = file_path.toUri().getRawPath().rpartition("/")[2]
         if not name.startswith(("_", ".")) and status.isFile():
@@ -49,7 +54,7 @@ def require_replaceable(spark: SparkSession, path: str, own_prefix: str = "part-
     """Raise ``FileExistsError`` unless ``path`` is unused or an earlier table, so a typo cannot wipe other data."""
     file_system, location = _locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else ()
-    for status in islice(entries, _ENTRIES_CHECKED):
+    for status in islice(entries, MAX_INSPECTED_FILES):
         if not (name := status.getPath().getName()).startswith((own_prefix, "_", ".")):
             raise FileExistsError(f"{path} is not an earlier output, since it holds {name}")
 

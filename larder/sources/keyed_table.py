@@ -23,10 +23,13 @@ REBASE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A stored table whose rows are replaced key by key. A key may have several rows."""
+    """A stored table whose rows are replaced key by key. A key may have several rows.
+
+    ``state`` describes one version of the table in JSON terms, and is enough to read that version later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, state: dict):
-        self.spark, self.folder, self._state = spark, folder, state
+        self.spark, self.folder, self.state = spark, folder, state
 
     @classmethod
     def create(
@@ -50,12 +53,12 @@ class KeyedTable:
     @property
     def keys(self) -> list[str]:
         """The columns by which rows are replaced. Rows with a null key are never replaced."""
-        return self._state["keys"]
+        return self.state["keys"]
 
     @property
     def properties(self) -> dict:
         """Values that were saved together with the rows."""
-        return self._state["properties"]
+        return self.state["properties"]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those with the keys in ``only``. Later updates do not affect them.
@@ -66,7 +69,7 @@ class KeyedTable:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else skew_join(rows, only.select(*self.keys), self.keys, "semi", spread_by="*")
 
-        base, *patches = self._state["layers"]
+        base, *patches = self.state["layers"]
         rows = wanted(self.spark.read.schema(self._schema()).parquet(self._layer_path(base["number"])))
         if patches:
             kept = skew_join(rows, self._patched_keys(), self.keys, "anti", spread_by="*")
@@ -79,8 +82,8 @@ class KeyedTable:
         if clear is not None:
             patch = patch.unionByName(clear.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
         layer = self._write_layer(patch.selectExpr("*", f"{number} AS _layer"), number)
-        self._commit([*self._state["layers"], layer], properties)
-        if len(self._state["layers"]) > MAX_PATCHES:
+        self._commit([*self.state["layers"], layer], properties)
+        if len(self.state["layers"]) > MAX_PATCHES:
             self.compact()
 
     def rewrite(self, rows: DataFrame, **properties) -> None:
@@ -92,18 +95,18 @@ class KeyedTable:
 
         The folded layers stay on disk for readers that are still running, until the next ``create``.
         """
-        base, *patches = self._state["layers"]
+        base, *patches = self.state["layers"]
         if sum(patch["n_rows"] for patch in patches) > REBASE_SHARE * base["n_rows"]:
             self.rewrite(self.read())
         elif patches:
             self._commit([base, self._write_layer(self._newest_patches(), self._next_number())], {})
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._state["schema"]).toNullable()
+        return StructType.fromJson(self.state["schema"]).toNullable()
 
     def _patches(self) -> DataFrame:
         schema = self._schema().add("_removed", "boolean").add("_layer", "integer")
-        paths = (self._layer_path(layer["number"]) for layer in self._state["layers"][1:])
+        paths = (self._layer_path(layer["number"]) for layer in self.state["layers"][1:])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _patched_keys(self) -> DataFrame:
@@ -112,24 +115,24 @@ class KeyedTable:
         return keys if fits_broadcast(keys) else materialize(keys.distinct(), "patched-keys")
 
     def _newest_patches(self) -> DataFrame:
-        if len(self._state["layers"]) == 2:
+        if len(self.state["layers"]) == 2:
             return self._patches()
         marked = self._patches().selectExpr("*", f"max(_layer) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest")
         return marked.where("_layer = _newest").drop("_newest")
 
     def _next_number(self) -> int:
-        return self._state["layers"][-1]["number"] + 1
+        return self.state["layers"][-1]["number"] + 1
 
     def _layer_path(self, number: int) -> str:
         return files.child(self.folder, f"_layers/{number}") if number else self.folder
 
     def _write_layer(self, rows: DataFrame, number: int) -> dict:
-        return {"number": number, "n_rows": parquet_sink(rows, self._layer_path(number), self._state["sort_by"])}
+        return {"number": number, "n_rows": parquet_sink(rows, self._layer_path(number), self.state["sort_by"])}
 
     def _commit(self, layers: list[dict], properties: dict, **changed) -> None:
-        state = {**self._state, **changed, "layers": layers, "properties": {**self.properties, **properties}}
+        state = {**self.state, **changed, "layers": layers, "properties": {**self.properties, **properties}}
         files.write_json(self.spark, _state_path(self.folder), state)
-        self._state = state
+        self.state = state
 
 
 def _state_path(folder: str) -> str:

@@ -92,6 +92,19 @@ def test_branded_foods_get_their_most_similar_generic_food(spark, data_dir):
         assert similarity == options[generic_id] == max(options.values())
 
 
+def test_panels_are_completed_only_where_a_label_is_silent(spark, small_dir):
+    cells = cells_per_100g(small_dir)[["fdc_id", "nutrient_col", "value"]]
+    matches = frame(models.match_branded_to_generic(spark, small_dir)).query("similarity >= 0.5")
+    offered = matches[matches.fdc_id.isin(cells.fdc_id)].merge(cells.rename(columns={"fdc_id": "generic_id"}))
+    own = set(zip(cells.fdc_id, cells.nutrient_col))
+    wanted = [
+        (row.fdc_id, row.nutrient_col, row.value, row.generic_id, row.similarity)
+        for row in offered.itertuples()
+        if row.value >= 0 and (row.fdc_id, row.nutrient_col) not in own
+    ]
+    assert wanted and rows_of(models.complete_branded_panels(spark, small_dir)) == sorted(wanted)
+
+
 def test_families_hold_everything_reachable(spark, data_dir):
     products = run_sql(data_dir, "SELECT fdc_id, brand_owner, description FROM branded_food JOIN food USING (fdc_id)")
     keys = [(row["fdc_id"], row["barcode"]) for row in expected("product_versions", data_dir).to_pylist()]

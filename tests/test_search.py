@@ -11,7 +11,7 @@ import pytest
 from larder.functions.stemming import stem
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
-from larder.search.index import build_text_index, open_index, save_index
+from larder.search.index import build_text_index, open_index, save_index, update_index
 from larder.search.matching import per_text
 from larder.search.paging import requested_pages, score_text, top_matches
 from larder.search.scoped import match_scoped
@@ -138,6 +138,20 @@ def test_a_rebuild_replaces_the_index_and_refuses_repeated_ids(spark, tmp_path):
     assert score_text(index, "old").isEmpty()
 
 
+def test_an_update_that_is_cut_short_stays_invisible(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, changed = str(tmp_path), small_table(spark, id=[1])
+    save_index(build_text_index(small_table(spark, id=[1, 2], text=["old", "jam"]), "id", ["text"]), folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("larder.search.index._publish", stop)
+        update_index(folder, changed, small_table(spark, id=[1], text=["lost"]))
+    assert rows_of(open_index(spark, folder).postings, "term") == [("jam",), ("old",)]
+    update_index(folder, changed, small_table(spark, id=[1], text=["new"]))
+    assert rows_of(open_index(spark, folder).postings, "term") == [("jam",), ("new",)]
+
+
 def test_near_words_misses_none_at_any_length(spark):
     rng = random.Random(0)
 

@@ -86,7 +86,18 @@ def test_an_empty_file_has_no_rows(spark, tmp_path):
     assert in_file_order(spark, str(tmp_path / "t.csv")) == []
 
 
-def test_parts_are_ordered_by_name_and_may_be_compressed(spark, tmp_path):
+def test_parts_must_share_their_header(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / name, [TYPES, (1, name)], encoding="utf-8-sig", quoting=csv.QUOTE_ALL)
+    assert in_file_order(spark, str(tmp_path)) == [(1, "a.csv"), (1, "b.csv")]
+    write_csv(tmp_path / "c.csv", [("text", "id"), ("c", 2)])
+    with pytest.raises(Exception, match="header does not conform"):
+        in_file_order(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("max_inspected", [1, 1000])
+def test_parts_are_ordered_by_name_and_may_be_compressed(spark, tmp_path, monkeypatch, max_inspected):
+    monkeypatch.setattr(files, "MAX_INSPECTED_FILES", max_inspected)
     (tmp_path / "a 1.csv.gz").write_bytes(gzip.compress(b"id,text\n" + b"1,x\n" * 500))
     (tmp_path / "b+2%.csv").write_text("id,text\n" + "2,y\n" * 900)
     (tmp_path / "c.csv").write_text("id,text\n3,z")
