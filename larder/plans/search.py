@@ -90,7 +90,8 @@ def search_with_filters(
     """For every logged text, its 30 best foods among those of the given types with enough protein."""
     profiles = food_profiles(Dump.from_parquet(spark, data_dir)).rows
     allowed = browse(profiles, types, min_protein).select("fdc_id", "description", "data_type_norm", "protein_g")
-    hits = reports.best_among(search_index.index_profiles(profiles, ()), _requests(spark, data_dir), allowed)
+    foods = index.rereadable(search_index.index_profiles(profiles, ()))
+    hits = reports.best_among(foods, _requests(spark, data_dir), allowed)
     return hits.select("query_text", "position", *allowed.columns, "rank")
 
 
@@ -142,7 +143,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, data_dir: str, shown: tuple[str, ...] = ()) -> index.TextIndex:
-    return search_index.index_profiles(profile_texts(Dump.from_parquet(spark, data_dir)), shown)
+    return index.rereadable(search_index.index_profiles(profile_texts(Dump.from_parquet(spark, data_dir)), shown))
 
 
 def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.sql import literal, named
 from larder.functions.stemming import stem
 from larder.functions.tokens import tokens
-from larder.operators.joins import skew_join
+from larder.operators.joins import fits_broadcast, skew_join
 from larder.operators.partitioning import spread, use_all_cores
 from larder.sources import files, manifest
 from larder.sources.keyed_table import KeyedTable
@@ -84,6 +84,14 @@ def build_text_index(corpus: DataFrame, id_column: str, fields: Sequence[str], s
     return TextIndex(id_column, tuple(fields), postings, analyzed.drop(*arrays), terms, **totals)
 
 
+def rereadable(index: TextIndex) -> TextIndex:
+    """An unsaved index whose postings are cheap to read twice, as a large table of searches does.
+
+    They are written out only if the vocabulary is too large to broadcast, so that they take a shuffle.
+    """
+    return index if fits_broadcast(index.terms) else replace(index, postings=materialize(index.postings, "postings"))
+
+
 def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> None:
     """Store the index in place of any earlier one. Raises ``ValueError`` if an id occurs twice."""
     spark, id_column = index.postings.sparkSession, index.id_column

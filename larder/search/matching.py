@@ -24,6 +24,7 @@ from larder.search.index import TextIndex
 from larder.search.slots import number_slots, placed_slots, slot_terms
 from larder.workspace import materialize
 
+# Nearly all searches have at most this many words.
 _SHORT_SEARCH = 4
 
 
@@ -55,8 +56,9 @@ class Matcher:
             "matched-slots",
         )
         reach = units.selectExpr("explode(map_keys(found)) AS slot").groupBy("slot").agg(*named(n_units="count(*)"))
+        slot_key = slots.drop("slot").columns
         searches = (
-            skew_join(placed, slots.join(reach, "slot", "left"), slots.columns[:-1], "inner", spread_by="search")
+            skew_join(placed, slots.join(reach, "slot", "left"), slot_key, "inner", spread_by="search")
             .groupBy("search")
             .agg(*named(parts="sort_array(collect_set(struct(place, slot, coalesce(n_units, 0) AS n_units)))"))
             .selectExpr("search", "parts.slot AS slots", "parts.n_units AS reach")

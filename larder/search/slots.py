@@ -14,6 +14,7 @@ from larder.workspace import materialize, materialize_measured
 MAX_PUSHED_TERMS = 256
 # Terms are found by equality on this many leading characters; the rest is compared afterwards.
 _LOOKUP_LENGTH = 16
+_LONGEST_KEY = 64
 
 
 class SlotTerms(NamedTuple):
@@ -30,7 +31,10 @@ def analyze_searches(requests: DataFrame) -> DataFrame:
     """
     texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
     analyzed = texts.selectExpr("query_text", f"{bm25.slots('query_text')} AS slots")
-    return materialize(analyzed.selectExpr("*", "array_join(slots, ' ') AS search"), "searches")
+    joined = "array_join(slots, ' ')"
+    # The key travels with every slot and every match, so that of a very long text is its digest.
+    key = f"IF(length({joined}) <= {_LONGEST_KEY}, {joined}, sha2({joined}, 256))"
+    return materialize(analyzed.selectExpr("*", f"{key} AS search"), "searches")
 
 
 def placed_slots(searches: DataFrame) -> DataFrame:

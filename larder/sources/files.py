@@ -10,6 +10,7 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Each file that is looked at from Python costs several calls into the JVM.
 MAX_INSPECTED_FILES = 1000
 
 
@@ -38,7 +39,6 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     file_system, location = _locate(spark, path)
     entries, found = file_system.listStatus(location), []
     if len(entries) > MAX_INSPECTED_FILES:
-        # Asking the JVM about each of very many files is slower than one job that lists them all.
         listing = spark.read.format("binaryFile").load(path)
         rows = listing.selectExpr("path", "_metadata.file_name", "length", "unix_millis(modificationTime)").collect()
         return sorted(DataFile(*row) for row in rows)

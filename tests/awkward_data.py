@@ -193,6 +193,7 @@ def _feeds(rng: random.Random) -> dict[str, list[tuple]]:
 
     texts = ["s", "chicken s", "soup soup", "chikcen", "tomatto", "sop up", "김치치치", "antidisestablishmentarianisn"]
     texts += ["antidisestablishmentar", "xantidisestablishmentarianism", '"soup"', "description:soup", "^chicken"]
+    texts += ["chicken soup " * 9, "chicken soup " * 9 + "s"]
     pages = [None, -1, 0, 1, 1, 1, 2, 3, 400, 2**31 - 1]
     requests = [
         (i, i // 3, moment(), rng.choice([_text(rng), rng.choice(WORDS), rng.choice(texts)]), rng.choice(pages))
