@@ -15,10 +15,10 @@ from larder.search.index import build_text_index, open_index, save_index, update
 from larder.search.matching import per_text
 from larder.search.paging import requested_pages, score_text, top_matches
 from larder.search.scoped import match_scoped
-from larder.search.slots import analyze_searches
+from larder.search.slots import analyze_searches, slot_terms
 from larder.search.suggestions import near_words
 from larder.sources.tables import small_table
-from tests.comparison import evaluate, expected, rows_of
+from tests.comparison import evaluate, expected, plan_of, rows_of
 
 SUFFIXES = """s sses ies ss eed ed ing ated bled izing y ational tional enci anci izer bli alli entli eli ousli ization
     ation ator alism iveness fulness ousness aliti iviti biliti logi icate ative alize iciti ical ful ness al ance ence
@@ -81,6 +81,12 @@ def test_single_pages_join_up_to_the_bulk_ranking(explorer):
     assert [row.fdc_id for row in pages] == ranking
 
 
+def test_a_small_batch_pushes_its_terms_into_the_scan(spark, explorer):
+    _, postings = slot_terms(explorer.index, small_table(spark, slot_text=["chicken", "straw*"]))
+    assert "In(term, [" in plan_of(postings)
+    assert set(rows_of(postings, "term")) == {("chicken",), ("straw",), ("strawberri",)}
+
+
 def test_key_nutrients_by_a_list_of_ids(explorer, small_dir):
     foods = expected("key_nutrient_matrix", small_dir).sort_by("fdc_id").to_pylist()[:3]
     found = explorer.lookup_many([-1, *(food["fdc_id"] for food in foods)])
