@@ -39,7 +39,7 @@ KINDS = {
     "secret": Kind(_ASSIGNMENT + r"""(?:(?<![:\s])|(?=\p{L}{0,255}\d))[^\s"',;]{5,}[\p{L}\p{N}]""", lead=_ASSIGNMENT),
     "email": Kind(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", tail=r"\.\p{L}+"),
     "access_key": Kind(_KEY_PREFIX + r"[A-Za-z0-9][A-Za-z0-9_-]{15,}", lead=_KEY_PREFIX),
-    "card": Kind(r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{4,5})"),
+    "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}"),
     "ip_address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}"),
     "phone": Kind(

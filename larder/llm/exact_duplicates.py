@@ -19,7 +19,7 @@ from larder.operators.joins import skew_join
 from larder.workspace import materialize, materialize_measured
 
 # A run is ordered by digest. The witness, an unrelated hash and the length, verifies each match.
-_ENTRY = np.dtype([("digest", "S32"), ("witness", "i8", 2), ("doc_id", "i8"), ("n_rows", "i8")])
+ENTRY = np.dtype([("digest", "S32"), ("witness", "i8", 2), ("doc_id", "i8"), ("n_rows", "i8")])
 _RUNS = "node bigint, run binary"
 _GROUPS = "digest binary, keep_id bigint, group_size bigint"
 
@@ -79,7 +79,7 @@ def merge_runs(runs: list[np.ndarray]) -> np.ndarray:
 
 
 def _sorted_run(rows: pa.Table) -> np.ndarray:
-    entries = np.ones(len(rows), _ENTRY)
+    entries = np.ones(len(rows), ENTRY)
     entries["digest"] = utf8(rows["digest"].combine_chunks())[0].view("S32")
     entries["witness"] = np.column_stack([rows["check"], rows["n_bytes"]])
     entries["doc_id"] = rows["doc_id"]
@@ -87,7 +87,7 @@ def _sorted_run(rows: pa.Table) -> np.ndarray:
 
 
 def _merged_runs(rows: pa.Table) -> np.ndarray:
-    return merge_runs([np.frombuffer(run.as_buffer(), _ENTRY) for run in rows["run"]])
+    return merge_runs([np.frombuffer(run.as_buffer(), ENTRY) for run in rows["run"]])
 
 
 def _exchange(merge: Callable[[pa.Table], np.ndarray], stride: int, fan_in: int) -> Callable[[pa.Table], pa.Table]:

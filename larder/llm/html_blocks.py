@@ -50,7 +50,9 @@ def page_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     # Outside XML a marked section is a comment, but the parser refuses those that it does not know.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # What is left unread of a page that was cut short is the start of a tag, or else text.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_block()
     return reader.blocks
 

@@ -59,22 +59,25 @@ def document_perplexity(docs: DataFrame, model: LanguageModel, shard_size: int =
 
 
 def perplexity_filter(
-    docs: DataFrame, model: LanguageModel, quantile: float = 0.7, tolerance: float = 10.0
+    docs: DataFrame, model: LanguageModel, quantile: float = 0.7, tolerance: float = 6.0, chance_nats: float = 8.0
 ) -> DataFrame:
-    """``document_perplexity`` with the ``threshold`` of each document's language and whether it is ``kept``.
+    """``document_perplexity`` with each document's ``threshold`` and whether it is ``kept``.
 
-    The threshold is ``tolerance`` times the exact ``quantile`` of the language's perplexities, so a
-    clean corpus loses nothing; a tolerance of 1 keeps just that share. Equal perplexities count
-    once, or a large group of copies would set the quantile. A document at the threshold is kept,
-    and a null language is a language like any other.
+    The threshold is ``tolerance`` times the exact ``quantile`` of the language's perplexities, so that
+    a clean corpus loses nothing. Equal perplexities count once, or a large group of copies would set
+    the quantile. A short text varies more by chance, and its log perplexity may be higher by another
+    ``chance_nats`` over the root of its length. A document at its threshold is kept, and a null
+    language is a language like any other.
     """
     with freeing_shuffles(docs.sparkSession):
         scores = materialize(document_perplexity(docs, model), "perplexity")
     distinct = scores.groupBy("lang", *named(value="perplexity")).agg(*named(doc_id="min(doc_id)"))
     usual = exact_quantiles(materialize(distinct, "distinct-scores"), ["lang"], "doc_id", usual=quantile)
-    thresholds = materialize(usual.selectExpr("struct(lang) AS language", f"{tolerance}D * usual AS threshold"), "limits")
-    judged = skew_join(scores.selectExpr("*", "struct(lang) AS language"), thresholds, ["language"], "inner", spread_by="doc_id")
-    return judged.selectExpr(*scores.columns, "threshold", "perplexity <= threshold AS kept")
+    language = "struct(lang) AS language"
+    languages = materialize(usual.selectExpr(language, "usual"), "languages")
+    threshold = f"{tolerance}D * usual * exp({chance_nats}D / sqrt(n_tokens))"
+    judged = skew_join(scores.selectExpr("*", language), languages, ["language"], "inner", spread_by="doc_id")
+    return judged.selectExpr(*scores.columns, f"{threshold} AS threshold", f"perplexity <= {threshold} AS kept")
 
 
 def _blocks(rows: list[tuple[int, int, int, list[bytes]]]) -> pa.RecordBatch:

@@ -32,6 +32,14 @@ SECRET_SETTING = "spark.larder.surrogates.secret"
 # Anyone can recompute surrogates made with this value. Set the setting above for real data.
 _EXAMPLE_SECRET = "example"
 
+# What ``exact_duplicate_groups`` returns, in DuckDB's SQL.
+EXACT_GROUPS_SQL = """
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+    FROM documents
+    WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Where a tokenizer file is on the machine that submits the job."""
