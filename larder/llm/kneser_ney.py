@@ -6,7 +6,8 @@ one integer, with its last token in the lowest bits.
 
 The model is stored as one weight per n-gram: what seeing it adds to the log probability of backing
 off, plus its own log back-off as the context of the next token. A text's log probability is then
-the plain sum of the weights of its n-grams, so that scoring is a join and a sum.
+the plain sum of the weights of its n-grams, so that scoring is a join and a sum. The weights are
+packed into shards by their last two tokens, so an n-gram shares a shard with all that it backs off to.
 """
 
 import math
@@ -17,12 +18,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import literal, named
-from larder.llm.arrays import offsets_of, ranges, row_sums
+from larder.functions.sql import literal, named, one_of
+from larder.llm.arrays import offsets_of, pack, ranges, row_sums
 from larder.llm.documents import WORD, chunks, coded_words, identified, utf8
-from larder.workspace import freeing_shuffles, materialize, materialize_measured, measured, scratch_folder, scratch_scope
+from larder.workspace import (
+    freeing_shuffles,
+    materialize,
+    materialize_measured,
+    measured,
+    scratch_folder,
+    scratch_scope,
+)
 
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 10**6
@@ -34,6 +43,9 @@ _ENDINGS = (b".", b"!?", b",;:", b"0123456789", b"\"')]", b"#$%&(*+-/<=>@[\\^_`{
 FIRST_WORD = FIRST_SHAPE + (len(_CASES) + 1) * (len(_ENDINGS) + 1)
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
+_COUNTS_OF_COUNTS = {f"n{k}": f"count_if(n = {k})" for k in range(1, 5)}
+_SHARDS = "shard bigint, n_seen bigint, block array<binary>"
+_PRIME = 1_000_003
 
 
 class Ngrams(NamedTuple):
@@ -56,6 +68,10 @@ class Ngrams(NamedTuple):
         """The bits of an n-gram's last ``length`` tokens."""
         return (1 << self.token_bits * length) - 1
 
+    def shard(self, grams: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
+        """The shard that holds the weights of some n-grams."""
+        return grams % (self.mask(2) + 1) % _PRIME % n_shards
+
     def tokens(self, words: pa.Array) -> np.ndarray:
         """The token of each word: its own, or that of its shape."""
         data, offsets = utf8(words)
@@ -81,18 +97,23 @@ class Ngrams(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. Only the parts that the vocabulary bounds are held outside Spark."""
+    """A trained model. Only the weights of single tokens, which the vocabulary bounds, are held outside Spark.
+
+    ``shards`` has one ``block`` per ``shard``: the steps between its sorted n-grams, and their weights.
+    ``traffic`` says how many tokens of the trusted text fell into each shard.
+    """
 
     ngrams: Ngrams
-    # (gram, weight, n_seen) for two tokens or more; n_seen counts occurrences of the longest n-grams only.
-    weights: DataFrame
-    n_weights: int
+    shards: DataFrame
+    traffic: list[int]
     token_weights: np.ndarray
     start_weight: int
     unknown_weight: int
 
 
-def train_kneser_ney(trusted: DataFrame, order: int = 3, vocabulary_size: int = 8000) -> LanguageModel:
+def train_kneser_ney(
+    trusted: DataFrame, order: int = 3, vocabulary_size: int = 8000, shard_size: int = 2**19
+) -> LanguageModel:
     """Estimate a model from all ``trusted`` documents. Repeated rows count as often as they occur.
 
     The vocabulary is the words found in the most documents, and in two at least; ties go by spelling.
@@ -101,24 +122,31 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3, vocabulary_size: int =
     if not 2 <= order <= 63 // (FIRST_WORD + vocabulary_size).bit_length():
         raise ValueError(f"The order must be 2 or more, and {order} tokens of this vocabulary must fit in 63 bits")
     spark = trusted.sparkSession
-    path = scratch_folder(spark, "language-model")
+    shards_path = scratch_folder(spark, "language-model")
     with scratch_scope(spark), freeing_shuffles(spark):
-        texts = identified(materialize(trusted.select("doc_id", "text"), "trusted")).select("text")
-        vocabulary, n_unknown = _vocabulary(texts, vocabulary_size)
-        ngrams = Ngrams(vocabulary, order)
-        partial_counts = texts.mapInArrow(partial(_count_ngrams, ngrams), "gram bigint, n bigint")
-        table = _weights(partial_counts.groupBy("gram").agg(*named(n="sum(n)")), ngrams)
-        _, totals = measured(table, lambda rows: rows.write.parquet(path), n="count(*)")
-    weights = spark.read.schema(table.schema).parquet(path)
-    starts = [sum(START << ngrams.token_bits * i for i in range(length)) for length in range(1, order)]
-    short = weights.where(f"gram <= {ngrams.mask(1)} OR array_contains({literal(starts)}, gram)")
-    known = {row.gram: row.weight for row in short.collect()}
+        counts_path = scratch_folder(spark, "ngrams")
+        with scratch_scope(spark):
+            texts = identified(materialize(trusted.select("doc_id", "text"), "trusted")).select("text")
+            vocabulary, n_unknown = _vocabulary(texts, vocabulary_size)
+            ngrams = Ngrams(vocabulary, order)
+            partial_counts = texts.mapInArrow(partial(_count_ngrams, ngrams), "gram bigint, n bigint")
+            counts = partial_counts.groupBy("gram").agg(*named(n="sum(n)"))
+            _, seen = measured(counts, lambda rows: rows.write.parquet(counts_path), n="count(*)", **_COUNTS_OF_COUNTS)
+        n_shards = seen.pop("n") // shard_size + 1
+        weights = _weights(spark.read.schema(counts.schema).parquet(counts_path), seen, ngrams)
+
+        starts = [sum(START << ngrams.token_bits * i for i in range(length)) for length in range(1, order)]
+        known = dict(weights.where(f"gram <= {ngrams.mask(1)} OR {one_of('gram', starts)}").drop("n_seen").collect())
+        longer = weights.where(f"gram > {ngrams.mask(1)}").withColumn("shard", ngrams.shard(weights["gram"], n_shards))
+        longer.groupBy("shard").applyInArrow(_packed_shard, _SHARDS).write.parquet(shards_path)
+    shards = spark.read.schema(_SHARDS).parquet(shards_path)
+    traffic = dict(shards.select("shard", "n_seen").collect())
     # The empty context backs off to a choice among all tokens.
     uniform = known.get(0, 0) - round(UNITS_PER_NAT * math.log(ngrams.n_tokens))
     return LanguageModel(
         ngrams,
-        weights.where(f"gram > {ngrams.mask(1)}"),
-        totals["n"],
+        shards.drop("n_seen"),
+        [traffic.get(shard, 0) for shard in range(n_shards)],
         np.array([uniform + known.get(token, 0) for token in range(ngrams.mask(1) + 1)]),
         sum(known.get(gram, 0) for gram in starts),
         -round(UNITS_PER_NAT * math.log(n_unknown + 1)),
@@ -150,38 +178,43 @@ def _count_ngrams(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"gram": grams, "n": counts})
 
 
-def _weights(counts: DataFrame, ngrams: Ngrams) -> DataFrame:
-    """No join here can be skewed: a context or a suffix has at most one row per token of the vocabulary."""
-    levels = []
-    for length in range(ngrams.order, 0, -1):
-        counts, seen = materialize_measured(counts, "ngrams", **{f"n{k}": f"count_if(n = {k})" for k in range(1, 5)})
-        level = counts.selectExpr(
-            "gram",
-            "n",
-            f"element_at({literal(discounts(**seen))}, int(least(n, 3))) AS discount",
-            f"shiftright(gram, {ngrams.token_bits}) AS context",
-            f"gram & {ngrams.mask(length - 1)} AS suffix",
-        )
-        levels.append((length, level))
+def _weights(counts: DataFrame, seen: dict, ngrams: Ngrams) -> DataFrame:
+    """(gram, weight, n_seen) for all lengths, from the counts of the longest n-grams and their counts of counts.
+
+    No step here can be skewed: a context or a suffix has at most one row per token of the vocabulary.
+    """
+    context, levels = f"shiftright(gram, {ngrams.token_bits})", [(counts, seen)]
+    for length in range(ngrams.order - 1, 0, -1):
         # A shorter n-gram is counted once for each token that it follows.
-        counts = level.groupBy(*named(gram="suffix")).agg(*named(n="count(*)"))
-
-    parts, shorter = [], None
-    for length, level in reversed(levels):
-        total = "sum(n) OVER (PARTITION BY context)"
-        shares = level.selectExpr(
-            "gram",
-            "suffix",
-            f"{'n' if length == ngrams.order else '0L'} AS n_seen",
-            f"(n - discount) / {total} AS own",
-            f"sum(discount) OVER (PARTITION BY context) / {total} AS backoff",
+        shorter = levels[0][0].groupBy(*named(gram=f"gram & {ngrams.mask(length)}")).agg(*named(n="count(*)"))
+        levels.insert(0, materialize_measured(shorter, "ngrams", **_COUNTS_OF_COUNTS))
+
+    parts, lower = [], counts.sparkSession.range(1).selectExpr("id AS suffix", f"1D / {ngrams.n_tokens} AS lower")
+    for length, (level, seen) in enumerate(levels, 1):
+        discount = f"element_at({literal(discounts(**seen))}, int(least(n, 3)))"
+        backoffs = level.groupBy(*named(gram=context)).agg(*named(weight=f"ln(sum({discount}) / sum(n))"))
+        parts.append(backoffs)
+        # An n-gram's probability is backoff * (lower + surplus). Shuffling first keeps the rows narrow.
+        spared, total = (f"sum({term}) OVER (PARTITION BY context)" for term in (discount, "n"))
+        shares = (
+            level.repartition(F.expr(context))
+            .selectExpr("*", f"{context} AS context")
+            .selectExpr("gram", "n", f"float((n - {discount}) / {spared}) AS surplus", f"{spared} / {total} AS backoff")
+            .join(lower, F.expr(f"gram & {ngrams.mask(length - 1)} = suffix"))
+            .selectExpr("gram", "n", "log1p(surplus / lower) AS weight", "backoff * (lower + surplus) AS probability")
         )
-        if shorter is None:
-            shares = shares.selectExpr("*", f"1D / {ngrams.n_tokens} AS lower")
-        else:
-            shares = shares.join(shorter, "suffix")
-        shorter = shares.selectExpr("gram AS suffix", "own + backoff * lower AS lower")
-        backoffs = level.groupBy(*named(gram="context")).agg(*named(weight="ln(sum(discount) / sum(n))", n_seen="0L"))
-        parts += [shares.selectExpr("gram", "log1p(own / (backoff * lower)) AS weight", "n_seen"), backoffs]
-    sums = named(weight=f"bigint(rint({UNITS_PER_NAT} * sum(weight)))", n_seen="sum(n_seen)")
-    return reduce(DataFrame.unionByName, parts).groupBy("gram").agg(*sums)
+        if length < ngrams.order:
+            shares = materialize(shares.drop("n"), "probabilities")
+            parts.append(shares.drop("probability"))
+            lower = shares.selectExpr("gram AS suffix", "probability AS lower")
+
+    in_units = f"bigint(rint({UNITS_PER_NAT} * weight)) AS weight"
+    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(*named(weight="sum(weight)"))
+    tables = (shares.selectExpr("gram", in_units, "n AS n_seen"), shorter.selectExpr("gram", in_units, "0L AS n_seen"))
+    return reduce(DataFrame.union, (materialize(table, "weights") for table in tables))
+
+
+def _packed_shard(rows: pa.Table) -> pa.Table:
+    order = np.argsort(grams := rows["gram"].to_numpy())
+    block = pack(np.diff(grams[order], prepend=0), rows["weight"].to_numpy()[order])
+    return pa.table({"shard": rows["shard"][:1], "n_seen": [rows["n_seen"].to_numpy().sum()], "block": [block]})

@@ -1,12 +1,10 @@
 """Quality filtering by perplexity under a language model that need not fit on one machine.
 
-The model is split into shards by the last two tokens of its n-grams, so an n-gram shares a shard
-with all that it backs off to. Each task counts its documents' n-grams and sends the counts, packed,
-to their shards, where they are joined with the weights and summed per document. A shard is served
-by as many tasks as its share of the traffic asks for, so a very common word pair is no bottleneck.
+Each task counts its documents' n-grams and sends the counts, packed, to the model's shards, where
+they are joined with the weights and summed per document. A shard is served by as many tasks as its
+share of the traffic asks for, so a very common word pair is no bottleneck.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -15,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import named
+from larder.functions.sql import literal, named
 from larder.llm.arrays import owners, pack, row_sums, run_offsets, unpack
 from larder.llm.documents import chunks, identified
 from larder.llm.kneser_ney import CHUNK_BYTES, UNITS_PER_NAT, LanguageModel, Ngrams
@@ -24,27 +22,25 @@ from larder.operators.partitioning import task_count
 from larder.operators.quantiles import exact_quantiles
 from larder.workspace import freeing_shuffles, materialize
 
-_PRIME = 1_000_000_007
 # What a block holds. Within a task the weights of a shard come before the counts that need them.
 _WEIGHTS, _COUNTS, _TOTALS = range(3)
 _BLOCKS = "shard bigint, n_servers bigint, content bigint, block array<binary>"
 
 
-def document_perplexity(docs: DataFrame, model: LanguageModel, shard_size: int = 2**19) -> DataFrame:
+def document_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``: lang, n_tokens (its words and its end) and perplexity per token.
 
     An empty text is scored by its end alone. Rows that share an id are scored as one document in
     their first language, so exact repeats change nothing but ``n_tokens``.
     """
     texts = identified(docs)
-    n_shards, n_tasks = model.n_weights // shard_size + 1, task_count(texts)
-    weights = model.weights.selectExpr("*", f"(gram & {model.ngrams.mask(2)}) % {_PRIME} % {n_shards} AS shard")
-    traffic = dict(weights.groupBy("shard").sum("n_seen").collect())
-    per_server = max(sum(traffic.values()), 1) / n_tasks
-    servers = [max(1, math.ceil(traffic.get(shard, 0) / per_server)) for shard in range(n_shards)]
-
-    tables = weights.groupBy("shard").applyInArrow(lambda rows: _weight_block(servers, rows), _BLOCKS)
-    counts = texts.mapInArrow(partial(_count_blocks, model._replace(weights=None), servers), _BLOCKS)
+    n_tasks = task_count(texts)
+    per_server = max(sum(model.traffic), 1) / n_tasks
+    servers = [max(1, round(n_tokens / per_server)) for n_tokens in model.traffic]
+
+    n_servers = f"{literal(servers)}[int(shard)] AS n_servers"
+    tables = model.shards.selectExpr("shard", n_servers, f"{_WEIGHTS}L AS content", "block")
+    counts = texts.mapInArrow(partial(_count_blocks, model._replace(shards=None), servers), _BLOCKS)
     sums = (
         tables.selectExpr("*", "explode(sequence(0, n_servers - 1)) AS server")
         .unionByName(counts.selectExpr("*", "spark_partition_id() % n_servers AS server"))
@@ -84,13 +80,9 @@ def _blocks(rows: list[tuple[int, int, int, list[bytes]]]) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "n_servers", "content", "block"])
 
 
-def _weight_block(servers: list[int], rows: pa.Table) -> pa.Table:
-    shard, ordered = rows["shard"][0].as_py(), rows.sort_by("gram")
-    block = pack(np.diff(ordered["gram"].to_numpy(), prepend=0), ordered["weight"].to_numpy())
-    return pa.Table.from_batches([_blocks([(shard, servers[shard], _WEIGHTS, block)])])
-
-
-def _count_blocks(model: LanguageModel, servers: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_blocks(
+    model: LanguageModel, servers: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per chunk, one block with what single tokens give each document, and one of n-gram counts per shard."""
     for chunk in chunks(batches, CHUNK_BYTES):
         doc_ids = chunk["doc_id"].to_numpy()
@@ -102,7 +94,7 @@ def _count_blocks(model: LanguageModel, servers: list[int], batches: Iterator[pa
         distinct, codes = np.unique(grams, return_inverse=True)
         cells, counts = np.unique(codes * len(doc_ids) + owners(offsets), return_counts=True)
         codes, documents = np.divmod(cells, len(doc_ids))
-        homes = (distinct & model.ngrams.mask(2)) % _PRIME % len(servers)
+        homes = model.ngrams.shard(distinct, len(servers))
         shards = homes.astype(np.min_scalar_type(len(servers)))[codes]
         order = np.argsort(shards, kind="stable")
         for first, stop in pairwise(run_offsets(shards[order])):

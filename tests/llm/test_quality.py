@@ -48,7 +48,9 @@ class TextbookModel:
         return (n - off[min(n, 3)] + spared[context] * lower) / totals[context] if totals[context] else lower
 
     def perplexity(self, text):
-        shares = [self.probability(g) / (self.n_unknown + 1 if END < g[-1] < FIRST_WORD else 1) for g in self.grams(text)]
+        shares = [
+            self.probability(g) / (self.n_unknown + 1 if END < g[-1] < FIRST_WORD else 1) for g in self.grams(text)
+        ]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
@@ -64,12 +66,12 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_sharded_scores_equal_the_recursive_definition(spark, order):
-    trained = train_kneser_ney(table(spark, TRUSTED), order, vocabulary_size=120)
+    trained = train_kneser_ney(table(spark, TRUSTED), order, vocabulary_size=120, shard_size=40)
     textbook = TextbookModel(trained.ngrams, TRUSTED)
     for gram in textbook.grams(TRUSTED[0])[:4] + textbook.grams("never SEEN 1"):
         tokens = range(END, END + trained.ngrams.n_tokens)
         assert sum(textbook.probability((*gram[:-1], token)) for token in tokens) == pytest.approx(1)
-    scores = dict(rows_of(document_perplexity(odd_table(spark), trained, shard_size=40), "doc_id", "perplexity"))
+    scores = dict(rows_of(document_perplexity(odd_table(spark), trained), "doc_id", "perplexity"))
     wanted = {doc_id: textbook.perplexity(text) for doc_id, text in identified_texts(odd_rows())}
     assert scores == pytest.approx(wanted, rel=1e-5)
 
@@ -105,7 +107,8 @@ def statistics(text):
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     counts = Counter(windows)
     repeated = {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 STATISTICS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -123,7 +126,9 @@ def test_text_statistics_equal_plain_counting(spark, small_dir):
 
 def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(spark, as_if_large):
     records = {f"fine{i}": (40, i % 5) for i in range(20)} | {"spam": (60, 54), "unlucky": (3, 2), None: (9, 8)}
-    texts = [(host, "too short" if i < n_bad else prose(i, 40)) for host, (n, n_bad) in records.items() for i in range(n)]
+    texts = [
+        (host, "too short" if i < n_bad else prose(i, 40)) for host, (n, n_bad) in records.items() for i in range(n)
+    ]
     judged = host_rule_filter(table(spark, [(i, text, "en", host) for i, (host, text) in enumerate(texts)]))
     kept = Counter(row.host for row in judged.where("kept").collect())
     assert kept == {host: n - n_bad for host, (n, n_bad) in records.items() if host != "spam"}
