@@ -1,6 +1,7 @@
 """One page's visible text as blocks, each with what the markup says about it."""
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -10,7 +11,9 @@ FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
 # HTML elements by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_HIDDEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -30,9 +33,12 @@ _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """The words between two block-level tags. ``is_linked`` if most of them are the text of links."""
+    """The words between two block-level tags.
 
-    tag: str
+    ``slot`` is a hash of the tags and classes around them. ``is_linked`` if most are the text of links.
+    """
+
+    slot: int
     words: list[str]
     role: int
     is_linked: bool
@@ -42,6 +48,7 @@ class _Element(NamedTuple):
     tag: str
     block_tag: str
     role: int
+    slot: int
     is_hidden: bool
 
 
@@ -61,7 +68,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         HTMLParser.__init__(self)
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("", "", UNMARKED, False)], Counter()
+        self._open, self._n_open = [_Element("", "", UNMARKED, 0, False)], Counter()
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -85,7 +92,11 @@ class _BlockReader(HTMLParser):
             or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
             or (not is_block and role == FURNITURE != parent.role)
         )
-        self._open.append(_Element(tag, *((tag, role) if is_block else parent[1:3]), is_hidden))
+        if is_block:
+            slot = zlib.crc32(f"/{tag}.{attributes.get('class')}".encode(), parent.slot)
+            self._open.append(_Element(tag, tag, role, slot, is_hidden))
+        else:
+            self._open.append(_Element(tag, parent.block_tag, parent.role, parent.slot, is_hidden))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -105,7 +116,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._text:
             if words := "".join(self._text).split():
-                self.blocks.append(Block(self._open[-1].block_tag, words, self._open[-1].role, self._linked > 0))
+                self.blocks.append(Block(self._open[-1].slot, words, self._open[-1].role, self._linked > 0))
             self._text, self._linked = [], 0
 
     def _role(self, tag: str, attributes: dict) -> int:

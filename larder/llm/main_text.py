@@ -5,7 +5,8 @@ on many different pages are the host's template; the words that they cover go, a
 stay. Markup then settles what repetition cannot, such as reader comments or a host with one page.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Container, Sequence
 from itertools import compress
 
 import numpy as np
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import named
 from larder.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, sliding, suffix_ranks
-from larder.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
+from larder.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
 from larder.operators.joins import skew_join
 from larder.operators.partitioning import task_count
 from larder.workspace import materialize
 
-# Text is template if it is on this share of a host's pages and on so many of them at least.
+# Text is template if it is on this share of a host's pages and on so many of them at least. In a slot
+# of the layout that mostly holds repeats, such as that of rotating adverts, the number alone is enough.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.15, 2
 # Within a marked article it takes far more, since articles get quoted and reprinted.
 ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 4
@@ -59,8 +61,8 @@ def word_support(pages: Sequence[Sequence[Block]], min_tokens: int) -> tuple[lis
         for block in blocks:
             starts.append(len(tokens) + 1)
             # No word holds a space. The padding lets a short block repeat on its own.
-            tokens += [f" {block.tag}", *block.words, *[" "] * max(1, min_tokens - 1 - len(block.words))]
-        word_places.append(ranges(np.array(starts, int), np.array([len(block.words) for block in blocks], int)))
+            tokens += [f" {block.slot}", *block.words, *[" "] * max(1, min_tokens - 1 - len(block.words))]
+        word_places.append(ranges(np.array(starts, int), _sizes(blocks)))
         identities.append(distinct.setdefault("\n".join(tokens[page_ends[-1] :]), len(distinct)))
         tokens.append(f" page {number}")
         page_ends.append(len(tokens))
@@ -75,31 +77,53 @@ def word_support(pages: Sequence[Sequence[Block]], min_tokens: int) -> tuple[lis
 def _extract(group: pa.Table, min_tokens: int) -> pa.Table:
     pages = [page_blocks(html.as_py()) for html in group["html"]]
     supports, n_pages = word_support(pages, min_tokens)
-    texts, n_repeated, n_marked = zip(*(_unique_runs(*page, n_pages, min_tokens) for page in zip(pages, supports)))
+    rotating, texts, n_repeated, n_marked = _rotating_slots(pages, supports), [], [], []
+    for blocks, support in zip(pages, supports):
+        is_template = _template_words(blocks, support, n_pages, rotating, min_tokens) if blocks else support > 0
+        is_kept = _content_words(blocks, ~is_template)
+        texts.append(" ".join(compress((word for block in blocks for word in block.words), is_kept.tolist())))
+        n_repeated.append(is_template.sum())
+        n_marked.append(len(support) - is_template.sum() - is_kept.sum())
     found = {"text": texts, "n_repeated_words": n_repeated, "n_marked_words": n_marked}
-    return pa.table({"page_id": group["page_id"], "url": group["url"]} | {name: pa.array(found[name]) for name in found})
-
-
-def _unique_runs(blocks: Sequence[Block], support: np.ndarray, n_pages: int, min_tokens: int) -> tuple[str, int, int]:
-    if not blocks:
-        return "", 0, 0
-    sizes = np.array([len(block.words) for block in blocks])
-    offsets, roles = offsets_of(sizes), np.repeat([block.role for block in blocks], sizes)
-    in_article, everywhere = roles == ARTICLE, support >= max(ARTICLE_PAGES, ARTICLE_SHARE * n_pages)
-    # If some pages share this one's longest block, they reprint its story, and template is what more pages have.
-    longest = sizes.argmax()
-    n_reprints = np.median(support[offsets[longest] : offsets[longest + 1]])
-    n_reprints *= n_reprints < ARTICLE_SHARE * n_pages and not in_article.any()
-    is_template = ~in_article & (support >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages, n_reprints + 1))
-    if 2 * (in_article & everywhere).sum() < in_article.sum():
-        is_template |= everywhere
+    return pa.table({"page_id": group["page_id"], "url": group["url"], **found})
+
+
+def _rotating_slots(pages: Sequence[Sequence[Block]], supports: Sequence[np.ndarray]) -> set[int]:
+    blocks, balance = [block for page in pages for block in page], Counter()
+    repeated = row_sums(np.concatenate(supports) >= TEMPLATE_PAGES, offsets_of(_sizes(blocks)))
+    for block, n_repeated in zip(blocks, repeated.tolist()):
+        balance[block.slot] += n_repeated - _BLOCK_SHARE * len(block.words)
+    return {slot for slot, surplus in balance.items() if surplus >= 0}
+
+
+def _template_words(
+    blocks: Sequence[Block], support: np.ndarray, n_pages: int, rotating: Container[int], min_tokens: int
+) -> np.ndarray:
+    sizes = _sizes(blocks)
+    offsets, in_article = offsets_of(sizes), np.repeat([block.role == ARTICLE for block in blocks], sizes)
+    needed = np.repeat([0 if block.slot in rotating else TEMPLATE_SHARE * n_pages for block in blocks], sizes)
+    is_repeat = ~in_article & (support >= np.maximum(needed, TEMPLATE_PAGES))
+    if in_article.any():
+        in_all_articles = in_article & (support >= max(ARTICLE_PAGES, ARTICLE_SHARE * n_pages))
+        is_repeat |= in_all_articles & (2 * in_all_articles.sum() < in_article.sum())
+    else:
+        # Pages that share this one's longest block reprint its story. Template is what more pages have.
+        longest = sizes.argmax()
+        n_reprints = np.median(support[offsets[longest] : offsets[longest + 1]])
+        is_repeat &= (support > n_reprints) | (n_reprints >= ARTICLE_SHARE * n_pages)
 
     # A repeat also covers the words that happen to follow it on several pages; too short a run stays.
-    runs = np.diff(run_offsets(2 * owners(offsets) + is_template))
-    is_whole = np.repeat(row_sums(is_template, offsets) >= _BLOCK_SHARE * sizes, sizes)
-    is_template = is_whole | is_template & np.repeat(runs >= min_tokens, runs)
-
-    is_kept = ~is_template & (in_article | ~np.repeat([block.is_linked for block in blocks], sizes))
-    is_kept &= roles >= roles[is_kept].max(initial=UNMARKED)
-    words = (word for block in blocks for word in block.words)
-    return " ".join(compress(words, is_kept.tolist())), int(is_template.sum()), int((~is_template & ~is_kept).sum())
+    runs = np.diff(run_offsets(2 * owners(offsets) + is_repeat))
+    goes_whole = np.repeat(row_sums(is_repeat, offsets) >= _BLOCK_SHARE * sizes, sizes)
+    return goes_whole | is_repeat & np.repeat(runs >= min_tokens, runs)
+
+
+def _content_words(blocks: Sequence[Block], is_unique: np.ndarray) -> np.ndarray:
+    """Of the unique words, those that the markup marks most strongly. Outside an article, links are a menu."""
+    roles = [FURNITURE if block.is_linked and block.role != ARTICLE else block.role for block in blocks]
+    roles = np.repeat(roles, _sizes(blocks))
+    return is_unique & (roles >= roles[is_unique].max(initial=UNMARKED))
+
+
+def _sizes(blocks: Sequence[Block]) -> np.ndarray:
+    return np.array([len(block.words) for block in blocks], np.int64)

@@ -19,7 +19,9 @@ def story(seed, n_words=40):
 
 
 def texts_of(spark, pages, **settings):
-    rows = [(i, *(page if isinstance(page, tuple) else (f"https://Site.example/{i}", page))) for i, page in enumerate(pages)]
+    rows = [
+        (i, *(page if isinstance(page, tuple) else (f"https://Site.example/{i}", page))) for i, page in enumerate(pages)
+    ]
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     clashing = table.selectExpr("*", "1 AS host", "2 AS slice", "3 AS text", "4 AS n_slices")
     return [text for _, text in rows_of(extract_main_text(clashing, **settings), "page_id", "text")]
@@ -39,6 +41,12 @@ def test_repetition_alone_finds_a_template(spark, as_if_large, settings):
     assert texts_of(spark, pages, **settings) == [f"{story(seed)} {story(-seed - 1000)}" for seed in seeds]
 
 
+def test_a_slot_of_rotating_adverts_goes_while_a_rare_quotation_stays(spark):
+    bodies = [story(i, 80) + f" {story(99, 12)}" * (i < 3) for i in range(60)]
+    pages = [f"<div class=a>{story(500 + i // 2, 10)}</div><div class=b>{body}</div>" for i, body in enumerate(bodies)]
+    assert texts_of(spark, pages) == bodies
+
+
 def test_other_hosts_and_identical_pages_are_no_evidence(spark):
     pages = [(f"http://host{i}.example/", f"<p>{NOTICE}<p>{story(i)}") for i in (0, 1, 2, 2, 2)]
     assert texts_of(spark, pages) == [f"{NOTICE} {story(i)}" for i in (0, 1, 2, 2, 2)]
@@ -53,11 +61,13 @@ MARKUP = {
     None: "",
     "": "",
     "just text &amp; more": "just text & more",
-    "<title>t</title><style>p{}</style><script>a='</p>'</script><!-- c --><p>a<b>b</b>c<br>d\n\t e<p>&lt;f&#x3E;": "abc d e <f>",
+    "<title>t</title><style>p{}</style><script>a='</p>'</script><!-- c -->x": "x",
+    "<p>a<b>b</b>c<br>d\n\t e<p>&lt;f&#x3E;": "abc d e <f>",
     "<header>h</header><nav>n</nav><main><h1>T</h1><form>f</form><p>x</main><aside>s</aside><footer>f": "T x",
     "<p>teaser<article><header><h1>T</h1>by me</header><p><b>x<p>y<div class='share-bar'>s</div>z</article>": "T x y z",
-    "<div class='has-sidebar'><p class=cookieNotice>c<p>x</div><section id=comments><article>c</article></section>": "x",
-    "<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul><p>Some text with <a href=/c>a link</a>.": "Some text with a link.",
+    "<div class='has-sidebar'><p class=cookieNotice>c<p>x</div>": "x",
+    "x<section id=comments><article>c</article></section>": "x",
+    "<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul><p>Text with <a href=/c>a link</a>.": "Text with a link.",
     "<p hidden>h<p style='display: none'>h<p>x <span class=ad>buy</span>y": "x y",
     "</div></p><![oops]><div><p>x</span></div>y<a href='": "x y",
     "<div>" * 20_000 + "deep": "deep",
@@ -70,7 +80,9 @@ def test_markup_of_single_pages(spark):
 
 def test_odd_urls_ids_and_tables(spark):
     assert texts_of(spark, []) == []
-    assert texts_of(spark, [(None, "<p>a"), ("not a url %", "<p>b"), ("", story(1, 80_000))]) == ["a", "b", story(1, 80_000)]
+    assert texts_of(
+        spark, [(None, "<p>a"), ("not a url %", "<p>b"), ("", story(1, 80_000))]
+    ) == ["a", "b", story(1, 80_000)]
     nameless = spark.createDataFrame([(None, None, "x")] * 2, "page_id bigint, url string, html string")
     assert rows_of(extract_main_text(nameless), "page_id", "text") == [(None, "x")] * 2
 
