@@ -9,29 +9,31 @@ sorts first.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sql import quoted
+from larder.functions.sql import named
+from larder.llm.documents import sifted_by_id
 from larder.llm.exact_duplicates import exact_duplicates
 from larder.llm.perplexity import perplexity_filter
 from larder.llm.queries import PIECE_MODEL, corpus_table, rotating_mix, tokenizer_path, trusted_model
 from larder.llm.segmentation import encode_pieces
 from larder.llm.simhash import simhash_duplicates
+from larder.operators.ranking import keep_first
 from larder.workspace import freeing_shuffles, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity is far above their language's. ``sf_dir`` has the trusted text."""
-    return _only(docs, perplexity_filter(docs, trusted_model(spark, sf_dir)).where("kept"))
+    return _kept(docs, perplexity_filter(docs, trusted_model(spark, sf_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each group of identical texts."""
-    return _once(_only(docs, exact_duplicates(docs, keep="largest").where("kept")))
+    return _kept(docs, exact_duplicates(docs, keep="largest"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of fingerprints within two bits."""
     groups = simhash_duplicates(docs, shingle_words=3, max_distance=2)
-    return _once(_only(docs, groups.where("doc_id = component_id")))
+    return _kept(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*map(quoted, docs.columns))
-
-
-def _once(docs: DataFrame) -> DataFrame:
-    """One row per id. After a join on the id this needs no further shuffle."""
-    place = "row_number() OVER (PARTITION BY doc_id ORDER BY text) AS place"
-    return docs.selectExpr("struct(*) AS row", place).where("place = 1").select("row.*")
+def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Apply (doc_id, kept). An id with several verdicts keeps one row. Only texts in question are shuffled."""
+    per_id = verdicts.groupBy("doc_id").agg(*named(kept="bool_or(kept)", n_verdicts="count(*)"))
+    in_question = materialize(per_id.where("NOT kept OR n_verdicts > 1"), "verdicts")
+    likely, safe = sifted_by_id(docs.where("doc_id IS NOT NULL"), in_question)
+    rows = likely.selectExpr("doc_id", "struct(*) AS row").join(in_question.where("NOT kept"), "doc_id", "anti")
+    return keep_first(rows, ["doc_id"], ["row.text"]).select("row.*").union(safe)

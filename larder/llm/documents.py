@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql import named
-from larder.llm.arrays import offsets_of, portions
+from larder.llm.arrays import portions
 from larder.operators.partitioning import split_scan
 
 # A word is whatever lies between ASCII white space.
@@ -37,15 +37,22 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return split_scan(rows.selectExpr("bigint(doc_id) AS doc_id", text, *columns), "doc_id")
 
 
-def with_ids_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """A semi join on ``doc_id`` for a minority of the documents.
+def sifted_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be among ``ids``, and those whose id surely is not, without a shuffle.
 
-    A hashed bit filter of fixed size goes first, so the other texts are not shuffled.
+    Joining only the first part leaves most texts where they are. The test is a hashed bit filter of
+    fixed size, which lets ever more rows through once there are many millions of ids.
     """
     slot, bit = f"pmod(xxhash64(bigint(doc_id)), {_FILTER_ROWS})", "shiftleft(1L, hash(bigint(doc_id)) & 63)"
     bits = ids.groupBy(*named(_filter_slot=slot)).agg(*named(_filter_bits=f"bit_or({bit})"))
     passes = (F.expr(slot) == bits["_filter_slot"]) & (F.expr(bit).bitwiseAND(bits["_filter_bits"]) != 0)
-    return docs.join(F.broadcast(bits), passes, "left_semi").join(ids.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(F.broadcast(bits), passes, "semi"), docs.join(F.broadcast(bits), passes, "anti")
+
+
+def with_ids_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """A semi join on ``doc_id`` for a minority of the documents."""
+    likely, _ = sifted_by_id(docs, ids)
+    return likely.join(ids.select("doc_id"), "doc_id", "semi")
 
 
 def chunks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
