@@ -59,7 +59,8 @@ CASELESS_KINDS = ("email", *NAME_KINDS)
 def person_names(text: str) -> str:
     """The words of all full names and of names after a title, as alternatives for ``mention_pattern``."""
     opening = rf"(?:(?:{'|'.join(TITLES.split())})\.? |(?=(?:{_GIVEN}) \p{{Lu}}))"
-    person = rf"(?=\p{{Lu}}){_BEFORE}{opening}((?:(?:{_GIVEN}) ){{1,2}}{_NAME}|(?!(?:{_GIVEN}) \p{{Lu}}){_NAME}){_AFTER}"
+    full_name, lone_name = f"(?:(?:{_GIVEN}) ){{1,2}}{_NAME}", rf"(?!(?:{_GIVEN}) \p{{Lu}}){_NAME}"
+    person = rf"(?=\p{{Lu}}){_BEFORE}{opening}({full_name}|{lone_name}){_AFTER}"
     words = f"split(array_join(regexp_extract_all({text}, {literal(person)}, 1), ' '), ' ')"
     # A double name must be tried before its first half.
     return f"nullif(array_join(sort_array(array_distinct({words}), false), '|'), '')"
@@ -74,15 +75,19 @@ def mention_pattern(names: str) -> str:
 def kind_of(mention: str) -> str:
     """A mention's kind. It is null for a number that looks like a card's but fails its checksum."""
     digits = f"regexp_replace({mention}, '[ -]', '')"
-    results = {name: literal(name) for name in KINDS | NAME_KINDS} | {"card": f"IF({luhn_sum(digits)} = 0, 'card', NULL)"}
+    results = {name: literal(name) for name in KINDS | NAME_KINDS}
+    results["card"] = f"IF({luhn_sum(digits)} = 0, 'card', NULL)"
     patterns = {name: literal(f"^(?:{kind.pattern})$") for name, kind in (KINDS | NAME_KINDS).items()}
     return case({f"{mention} RLIKE {patterns[name]}": result for name, result in results.items()})
 
 
 def part_of(mention: str, kind: str, group: int) -> str:
     """A mention's lead (1), its identifying core (2) or its tail (3)."""
-    layouts = {name: literal(f"(?s)^({parts.lead})(.+?)({parts.tail})$") for name, parts in (KINDS | NAME_KINDS).items()}
-    return case({f"{kind} = '{name}'": f"regexp_extract({mention}, {layout}, {group})" for name, layout in layouts.items()})
+    extracts = {}
+    for name, (_, lead, tail) in (KINDS | NAME_KINDS).items():
+        layout = literal(f"(?s)^({lead})(.+?)({tail})$")
+        extracts[f"{kind} = {literal(name)}"] = f"regexp_extract({mention}, {layout}, {group})"
+    return case(extracts)
 
 
 def luhn_sum(digits: str) -> str:

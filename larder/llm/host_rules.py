@@ -53,7 +53,9 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     return counted.mapInArrow(_count_words, schema)
 
 
-def beta_prior(n_hosts: int, n_docs: int, n_failed: int, squared_sizes: float, squared_rates: float) -> tuple[float, float]:
+def beta_prior(
+    n_hosts: int, n_docs: int, n_failed: int, squared_sizes: float, squared_rates: float
+) -> tuple[float, float]:
     """The (alpha, beta) of the hosts' true failure rates, by Kleinman's method of moments.
 
     ``squared_sizes`` adds up n² and ``squared_rates`` n·(k/n)² over hosts with k failures in n documents.

@@ -15,6 +15,7 @@ from larder.workspace import materialize, materialize_measured
 
 # Structs compare equal on null fields, so that documents without a source form a source too.
 _KEY = "struct(string(source) AS source) AS key"
+_SIZE = f"bigint(regexp_count(text, {literal(WORD)})) AS size"
 
 
 def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
@@ -53,7 +54,7 @@ class SourceMix:
     ) -> None:
         self._docs = docs
         self._draw = f"shiftrightunsigned(xxhash64(bigint(doc_id), {literal(seed)}), 1) AS draw"
-        sized = identified(docs, _KEY).selectExpr("doc_id", "key", f"bigint(regexp_count(text, {literal(WORD)})) AS size")
+        sized = identified(docs, _KEY).selectExpr("doc_id", "key", _SIZE)
         sizes, totals = materialize_measured(sized, "sizes", n_docs="count(*)")
         self._sizes = sizes.selectExpr("*", self._draw)
         wanted = weights.selectExpr(_KEY, "greatest(nanvl(double(weight), 0), 0) AS weight")

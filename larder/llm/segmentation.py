@@ -79,9 +79,10 @@ def _encode(model: PieceModel, n_best: int, batches: Iterator[pa.RecordBatch]) -
         scores = np.bincount(owners(offsets), word_scores[codes], len(chunk)).astype(np.float64)
 
         alternatives = [[] for _ in range(len(chunk))]
-        for row, chosen, (first, *others) in _searched(trie, words, _least_settled(words, margins, n_best - 1), n_best):
-            ids, bounds = best[places[offsets[row]] :], places[chosen] - places[offsets[row]]
-            alternatives[row] = [(scores[row] - loss, *_patch(ids, bounds.tolist(), first[1], path)) for loss, path in others]
+        for row, chosen, ranked in _searched(trie, words, _least_settled(words, margins, n_best - 1), n_best):
+            start, ((_, first), *others) = places[offsets[row]], ranked
+            patch = partial(_patch, best[start:], (places[chosen] - start).tolist(), first)
+            alternatives[row] = [(scores[row] - loss, *patch(path)) for loss, path in others]
 
         ids = pa.ListArray.from_arrays(places[offsets], spelled.values)
         round_trip = pc.equal(model.decode(ids), chunk["text"].cast(pa.binary()))

@@ -62,8 +62,8 @@ def simhash_links(
         large, found = materialize_measured(sizes, "large-buckets", masks="collect_set(fixed | segment)")
         if masks := set(found["masks"]):
             placed = materialize(skew_join(placed, large, key, "left", spread_by="fingerprint"), "buckets")
-            members = placed.where("count > 0").selectExpr("doc_id", "fingerprint", "fixed | segment AS fixed").distinct()
-            placed = placed.where("count IS NULL")
+            crowded, placed = placed.where("count IS NOT NULL"), placed.where("count IS NULL")
+            members = crowded.selectExpr("doc_id", "fingerprint", "fixed | segment AS fixed").distinct()
         buckets.append(placed.groupBy(key).agg(*named(members="collect_list(struct(doc_id, fingerprint))")))
     candidates = reduce(DataFrame.union, buckets).where("size(members) > 1")
     return candidates.mapInArrow(partial(_links, max_distance, n_segments), "a bigint, b bigint")
@@ -78,8 +78,9 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
     fingerprints = materialize(simhash_fingerprints(docs, shingle_words), "fingerprints")
     classes = materialize(fingerprints.groupBy("fingerprint").agg(*named(doc_id="min(doc_id)")), "classes")
     roots = connected_components(simhash_links(classes, max_distance)).withColumnRenamed("node", "doc_id")
-    components = classes.join(roots, "doc_id", "left").selectExpr("fingerprint", "coalesce(root, doc_id) AS component_id")
-    joined = skew_join(fingerprints, materialize(components, "components"), ["fingerprint"], "inner", spread_by="doc_id")
+    rooted = classes.join(roots, "doc_id", "left")
+    components = materialize(rooted.selectExpr("fingerprint", "coalesce(root, doc_id) AS component_id"), "components")
+    joined = skew_join(fingerprints, components, ["fingerprint"], "inner", spread_by="doc_id")
     return joined.select("doc_id", "fingerprint", "component_id")
 
 

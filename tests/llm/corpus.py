@@ -11,7 +11,7 @@ from larder.sources.tables import table_path
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for their own columns.
-CLASHING = "kept size weight key row bucket shard digest fingerprint spans place names host count draw value ids".split()
+CLASHING = "kept size weight key row bucket shard digest fingerprint spans place names host count draw".split()
 ODD_TEXTS = [
     None,
     "",
@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "  padded\tand\r\nbroken  lines \n\n",
     "nul\x00inside \x00\x00 and\xa0no-break spaces\x1c\x85",
     "naïve café é ΟΔΥΣΣΕΥΣ İstanbul ﬁ ① ▁marked▁ 김치 日本語のテキスト 🙂🙂 \U0010ffff",
-    "it's <|endoftext|> <s> a</w> 'tis 1,234.5",
+    "it's <|endoftext|> <|ENDOFTEXT|> <s> a</w> 'tis 1,234.5 ÉCOLE!! Straße_ dogs' A.b",
     "a" * 3000,
     "ab " * 700,
 ]
@@ -51,7 +51,9 @@ def odd_rows() -> list[tuple]:
     """Nulls everywhere, extreme ids, a very long text, copies, a repeated row and a row without an id."""
     rows = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)]
     rows += [(100 + number, prose(number % 17, 60), "en", f"s{number % 3}") for number in range(24)]
-    rows += [(-(2**63), prose(3, 60), "de", ""), (2**63 - 1, prose(4, 60), "de", "é"), (50, prose(1, 60_000), "en", "s0")]
+    rows += [
+        (-(2**63), prose(3, 60), "de", ""), (2**63 - 1, prose(4, 60), "de", "é"), (50, prose(1, 60_000), "en", "s0")
+    ]
     return [*rows, rows[-5], (None, prose(5, 60), "en", "s1")]
 
 

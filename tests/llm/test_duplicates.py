@@ -21,13 +21,21 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import identified_texts, odd_rows, odd_table, prose, stored_rows, table, words_of
 
 
-@pytest.mark.parametrize("keep, pick, layout", [("smallest", min, {"fan_in": 2, "rows_per_node": 2}), ("largest", max, {})])
+@pytest.mark.parametrize(
+    "keep, pick, layout", [("smallest", min, {"fan_in": 2, "rows_per_node": 2}), ("largest", max, {})]
+)
 def test_exact_groups_equal_grouping_by_text(spark, keep, pick, layout):
     texts, groups = identified_texts(odd_rows()), defaultdict(list)
     for doc_id, text in texts:
         groups[text].append(doc_id)
     wanted = [
-        (doc_id, pick(groups[text]), len(groups[text]), doc_id == pick(groups[text]), hashlib.sha256(text.encode()).hexdigest())
+        (
+            doc_id,
+            pick(groups[text]),
+            len(groups[text]),
+            doc_id == pick(groups[text]),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for doc_id, text in texts
     ]
     assert rows_of(exact_duplicates(odd_table(spark), keep, **layout)) == sorted(wanted)
@@ -86,7 +94,9 @@ def test_no_link_is_lost_in_overfull_buckets(spark, distance, n_segments):
     prints = sorted(prints)
     rows = small_table(spark, doc_id=range(len(prints)), fingerprint=np.array(prints, np.uint64).view(np.int64))
     found = {tuple(sorted(pair)) for pair in simhash_links(rows, distance, n_segments, bucket_size=30).collect()}
-    assert found == {(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= distance}
+    assert found == {
+        (a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= distance
+    }
 
 
 def removals(texts, width):
@@ -114,7 +124,10 @@ def test_removed_bytes_equal_looking_up_every_window(spark, width):
 
 def quoting_texts():
     passage = prose(7, 40)
-    return [f"{prose(i, 12, 10**5)} {passage if i % 3 else passage[i % 50 :][:49 + i % 4]} {prose(-i - 9, 12)}" for i in range(900)]
+    return [
+        f"{prose(i, 12, 10**5)} {passage if i % 3 else passage[i % 50 :][:49 + i % 4]} {prose(-i - 9, 12)}"
+        for i in range(900)
+    ]
 
 
 def test_many_passes_and_a_passage_in_most_documents(spark, as_if_large):
@@ -126,7 +139,9 @@ def test_many_passes_and_a_passage_in_most_documents(spark, as_if_large):
 def test_longer_anchors_break_up_the_edges_of_a_common_passage():
     docs, windows, largest = pa.record_batch({"doc_id": range(900), "text": quoting_texts()}), Windows(50), []
     for _ in windows.anchor_lengths:
-        anchors, counts = np.unique(windows.without_copies(by_anchor([windows.stretches(docs)]))[0].anchor, return_counts=True)
+        anchors, counts = np.unique(
+            windows.without_copies(by_anchor([windows.stretches(docs)]))[0].anchor, return_counts=True
+        )
         largest.append(counts.max())
         windows = Windows(50, (*windows.crowded, anchors[counts > 20]))
     assert largest[0] > 300 and largest[-1] <= 20

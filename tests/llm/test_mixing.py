@@ -24,7 +24,8 @@ from tests.llm.corpus import odd_rows, odd_table, stored_rows, table, words_of
 )
 def test_water_filling(spark, weights, sizes, share, targets):
     sources = small_table(spark, source=range(len(sizes)), weight=weights, source_size=sizes)
-    assert [target for _, target in rows_of(water_fill(sources, share, 3), "source", "target")] == pytest.approx(targets)
+    filled = rows_of(water_fill(sources, share, 3), "source", "target")
+    assert [target for _, target in filled] == pytest.approx(targets)
 
 
 def check_rotating_plan(plan, rows):

@@ -33,7 +33,8 @@ def test_each_stage_makes_its_decision(spark, medium_dir):
     assert sorted(ids[1]) == sorted({row.text: row.doc_id for row in sorted(filtered)}.values())
     assert 5002 in ids[1] and 5002 not in ids[2] and ids[2] <= ids[1]
     assert ids[3].keys() < ids[2].keys() and 1 < max(ids[3].values()) <= 3
-    model, texts = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL)), dict(r[:2] for r in rows)
+    model = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL))
+    texts = dict(row[:2] for row in rows)
     assert ids[4] == ids[3] and all(model.decode(row.ids) == texts[row.doc_id] for row in encoded)
 
 

@@ -99,7 +99,9 @@ def best_scores(model, text, n_best):
 def test_segmentations_are_the_best_and_all_decode(spark, model_file, n_best):
     model = SentencePieceProcessor(model_file=model_file)
     encoded = encode_pieces(odd_table(spark), model_file, n_best)
-    assert rows_of(encoded, "doc_id", "round_trip") == sorted((doc_id, True) for doc_id, _ in identified_texts(odd_rows()))
+    assert rows_of(encoded, "doc_id", "round_trip") == sorted(
+        (doc_id, True) for doc_id, _ in identified_texts(odd_rows())
+    )
     ranked = ranked_segmentations(encoded).distinct().withColumn("text", decode_pieces("ids", model_file)).collect()
     for doc_id, text in identified_texts(odd_rows()):
         paths = sorted((row for row in ranked if row.doc_id == doc_id), key=lambda row: row.rank)
@@ -113,11 +115,14 @@ def test_segmentations_are_the_best_and_all_decode(spark, model_file, n_best):
 def test_decoding_reads_the_ids_of_the_sentencepiece_library(spark, model_file):
     model = SentencePieceProcessor(model_file=model_file)
     lists = [[1, *model.encode(" héllo  wörld ①\n"), 2], None, [], [None, -5, 10**6, 0], [model.piece_to_id("<0xE2>")]]
-    decoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").select(decode_pieces("ids", model_file))
+    decoded = spark.createDataFrame(
+        [(ids,) for ids in lists], "ids array<int>"
+    ).select(decode_pieces("ids", model_file))
     assert [row[0] for row in decoded.collect()] == [" héllo  wörld ①\n", None, "", "", "�"]
 
 
 def test_the_sample_corpus_round_trips(spark, small_dir, model_file):
-    assert rows_of(queries.piece_segmentations(spark, small_dir), "round_trip") == [(True,)] * len(stored_rows(small_dir))
+    encoded = queries.piece_segmentations(spark, small_dir)
+    assert rows_of(encoded, "round_trip") == [(True,)] * len(stored_rows(small_dir))
     assert encode_pieces(table(spark, []), model_file).collect() == []
     assert rows_of(encode_pieces(table(spark, [None]), model_file)) == [(0, [], 0.0, [], True)]
