@@ -1,26 +1,47 @@
-"""Strict RFC 4180 reading of one CSV record held in a column.
+"""RFC 4180 reading of one CSV record or line held in a column.
 
 ``from_csv`` guesses its way through broken quoting and needs one column order for all rows.
-Archived records need neither: bad ones must be told apart, and each file has its own header.
+Raw records allow neither: bad ones must be told apart, and each archived file has its own header.
 """
 
+import re
+
 from larder.functions.sql import case
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED_FIELD}|[^",\r\n]*+)'
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_STRICT_FIELD = rf'(?>{_OPEN_FIELD}"|[^",\r\n]*+)'
+_LENIENT_FIELD = f'(?>{_OPEN_FIELD}"|(?!")[^,]*+)'
+
+# How a line ends: with a whole record, inside a quoted field, or after a fault in its quoting.
+WHOLE, OPEN, BROKEN = range(3)
+
+
+def raw_fields(record: str, lenient: bool = False) -> str:
+    """The record's fields with their quotes still on; null if it is not one valid record.
+
+    If ``lenient``, quotes and carriage returns within a field that does not start with a quote are text.
+    """
+    field = _LENIENT_FIELD if lenient else _STRICT_FIELD
+    is_plain = f"""NOT contains({record}, '"')""" if lenient else rf"""{record} NOT RLIKE r'["\r\n]'"""
+    fields = f"regexp_extract_all(concat(',', {record}), r',({field})', 1)"
+    return case({is_plain: f"split({record}, ',', -1)", _is_record(record, field): fields})
+
 
+def line_ending(line: str, in_quotes: bool) -> str:
+    """How a line ends if it starts a lenient record, or if it continues a quoted field."""
+    text = f"""concat('"', {without_return(line)})""" if in_quotes else without_return(line)
+    endings = {
+        f"""NOT contains({line}, '"')""": OPEN if in_quotes else WHOLE,
+        _is_record(text, _LENIENT_FIELD): WHOLE,
+        rf"{text} RLIKE r'\A(?:{_LENIENT_FIELD},)*+{_OPEN_FIELD}\z'": OPEN,
+    }
+    return f"tinyint({case(endings, BROKEN)})"
 
-def raw_fields(record: str) -> str:
-    """The record's fields with their quotes still on; null if it is not one valid record."""
-    return case(
-        {
-            rf"""{record} NOT RLIKE r'["\r\n]'""": f"split({record}, ',', -1)",
-            rf"{record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'": (
-                f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-            ),
-        }
-    )
+
+def without_return(line: str) -> str:
+    """The line without one carriage return at its end."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def unquote(field: str) -> str:
@@ -33,3 +54,15 @@ def header_names(header_line: str) -> str:
     """The column names in a header, without a byte order mark; none if its quoting is broken."""
     fields = raw_fields(rf"regexp_replace({header_line}, r'\A\x{{FEFF}}', '')")
     return f"coalesce(transform({fields}, name -> {unquote('name')}), array())"
+
+
+def parse_header(line: str) -> list[str]:
+    """``header_names`` for one line that is at hand."""
+    if not re.fullmatch(f"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+", line):
+        return []
+    fields = re.findall(f",({_STRICT_FIELD})", f",{line}")
+    return [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
+
+
+def _is_record(text: str, field: str) -> str:
+    return rf"{text} RLIKE r'\A{field}(?:,{field})*+\z'"

@@ -3,28 +3,22 @@
 A path names one file, or a folder of parts that share their header and are ordered by name.
 """
 
-import codecs
-import csv
-import io
-import logging
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from larder.functions.csv_records import raw_fields, unquote
+from larder.functions.csv_records import header_names, parse_header, raw_fields, unquote, without_return
+from larder.functions.sql import array_of, case, literal, named, quoted
 from larder.operators.columns import coerce_types
-from larder.operators.joins import broadcast_if_small
-from larder.operators.partitioning import size_setting
+from larder.operators.joins import skew_join
 from larder.schema import Columns
 from larder.sources import files
-from larder.sources.csv_lines import FILE_PLACE, has_multiline_records, stitched_records
-from larder.sources.tables import small_table
-from larder.workspace import measured
-
-log = logging.getLogger(__name__)
+from larder.sources.csv_lines import join_pieces, record_texts
+from larder.workspace import materialize, materialize_measured, measured
 
 # RFC 4180: a quote is escaped by doubling it, a backslash is ordinary text and padding is data.
 _DIALECT = {
@@ -35,115 +29,151 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FIELD_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType(), "int": IntegerType()}
-# Room between the row numbers of two parts, since a compressed part can have more rows than bytes.
-_PART_GAP = 2**34
+# A record's place is the number of its part, followed by this many bits for its line.
+_LINE_BITS = 40
 _LONGEST_HEADER = 2**22
+# A row's place in an export: the number of the task that writes it, then 33 bits that count the task's rows.
+EXPORT_PLACE = "monotonically_increasing_id()"
 
 
 def csv_sink(df: DataFrame, path: str, **aggregates: str) -> dict:
     """Write a table in place of the earlier one. Returns ``n_rows`` and further SQL ``aggregates``."""
 
     def write(rows: DataFrame) -> None:
-        rows.write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path, mode="overwrite")
+        rows.write.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=0).csv(path, mode="overwrite")
 
     files.require_replaceable(df.sparkSession, path)
     return measured(df, write, n_rows="count(*)", **aggregates)[1]
 
 
+def scan_export(spark: SparkSession, path: str, types: Columns, place_column: str | None = None) -> DataFrame:
+    """What ``csv_sink`` wrote from columns of these types. It needs no checking, and its parts are task-sized.
+
+    ``place_column`` adds each row's ``EXPORT_PLACE``. Raises ``FileNotFoundError`` if there is nothing.
+    """
+    _require_file(spark, path)
+    schema = StructType([StructField(name, _FIELD_TYPES[kind]) for name, kind in types.items()])
+    # Naming the line end stops the parser from rewriting line breaks inside quotes.
+    rows = spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, lineSep="\n", enforceSchema=False)
+    if not place_column:
+        return rows
+    # One task reads a whole part, but its row numbers run on from the parts that it read before.
+    part = r"bigint(regexp_extract(_metadata.file_name, r'^part-(\d+)', 1)) AS _part"
+    numbered = materialize(rows.selectExpr("*", part, "monotonically_increasing_id() AS _row"), "export")
+    firsts = materialize(numbered.groupBy("_part").agg(*named(_first_row="min(_row)")), "export-parts")
+    placed = skew_join(numbered, firsts, ["_part"], "inner", spread_by="_row")
+    return placed.selectExpr(*map(quoted, types), f"shiftleft(_part, 33) + _row - _first_row AS {place_column}")
+
+
+class LoadedCsv(NamedTuple):
+    """The accepted records of a raw file, and the ``rejects`` as (part, line_no, reason, record_text)."""
+
+    rows: DataFrame
+    rejects: DataFrame
+    n_loaded: int
+    n_rejected: int
+
+
 @dataclass(frozen=True)
 class CsvTable:
-    """CSV files whose header has been read."""
+    """Raw CSV files whose header has been read. A header with broken quoting names no columns."""
 
     spark: SparkSession
     path: str
     parts: list[files.DataFile]
     header: list[str]
-    line_end: str
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CsvTable":
         """List the files and read the header. Raises ``FileNotFoundError`` if there is nothing."""
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"There is no CSV file {path}")
+        _require_file(spark, path)
         parts = files.data_files(spark, path)
         first = next((part for part in parts if part.size), None)
-        return cls(spark, path, parts, *(_read_header(spark, first.path) if first else ([], "\n")))
+        return cls(spark, path, parts, parse_header(_first_line(spark, first.path)) if first else [])
 
-    def scan(self, types: Columns, order_column: str | None = None) -> DataFrame:
-        """Raw data by header name. Absent columns, empty text and unreadable numbers are null.
+    def load(self, types: Columns, order_column: str | None = None) -> LoadedCsv:
+        """Parse the files once into a scratch table. The outcome does not depend on their size or splits.
 
+        Columns are found by header name. Absent ones, empty text and unreadable numbers are null, and
+        empty records are skipped. A record is rejected for ``broken_quoting`` or ``too_many_fields``.
         ``order_column`` adds a number that grows with a record's place in the files.
         """
-        return coerce_types(self._by_name(self._text_fields(), dict.fromkeys(types, "string"), order_column), types)
-
-    def scan_export(self, types: Columns, order_column: str | None = None) -> DataFrame:
-        """What ``csv_sink`` wrote. Its numbers need no checking, and its parts already are task-sized."""
-        by_position = {f"c{i}": types.get(name, "string") for i, name in enumerate(self.header)}
-        return self._by_name(self._read(by_position, multi_line=True), types, order_column)
+        tallies = {
+            "n_loaded": "count_if(_outcome IS NULL)",
+            "n_rejected": "count_if(_outcome <> 'piece')",
+            "n_pieces": "count_if(_outcome = 'piece')",
+            "odd_part": "min(IF(_outcome = 'other_header', _record.part, NULL))",
+        }
 
-    def _by_name(self, fields: DataFrame, types: Columns, order_column: str | None) -> DataFrame:
-        wanted = {
-            name: f"c{self.header.index(name)}" if name in self.header else f"CAST(NULL AS {kind})"
-            for name, kind in types.items()
+        def parse(records: DataFrame) -> tuple[DataFrame, dict]:
+            return materialize_measured(self._parsed(records, types), "csv-records", **tallies)
+
+        results = [parse(record_texts(self.spark, self.path, self.parts))]
+        parsed, totals = results[0]
+        if totals["odd_part"] is not None:
+            raise ValueError(f"The header of {self.parts[totals['odd_part']].path} differs from the first part's")
+        if totals["n_pieces"]:
+            results.append(parse(join_pieces(parsed.where("_outcome = 'piece'").select("_record.*"))))
+        parsed = reduce(DataFrame.union, (rows for rows, _ in results))
+        order = [f"_place AS {order_column}"] if order_column else []
+        rejects = ("_record.part", "_record.line_no", "_outcome AS reason", "_record.text AS record_text")
+        n_loaded, n_rejected = (sum(totals[name] for _, totals in results) for name in ("n_loaded", "n_rejected"))
+        return LoadedCsv(
+            parsed.where("_outcome IS NULL").selectExpr(*map(quoted, types), *order),
+            parsed.where("_outcome <> 'piece'" if n_rejected else "false").selectExpr(*rejects),
+            n_loaded,
+            n_rejected,
+        )
+
+    def _parsed(self, records: DataFrame, types: Columns) -> DataFrame:
+        """The typed columns. A row that is not an accepted record has an ``_outcome`` and keeps its ``_record``."""
+        is_header = f"{header_names('text')} = {array_of(self.header, 'string')}"
+        text = f"IF(crossing IS NULL, {without_return('text')}, text) AS text"
+        split = (
+            records.selectExpr("part", "line_no", text, "crossing")
+            .where(f"crossing IS NOT NULL OR IF(line_no = 1, NOT ({is_header}), text <> '')")
+            .selectExpr("*", f"{raw_fields('text', lenient=True)} AS fields")
+        )
+        outcomes = {
+            "crossing IS NOT NULL": "piece",
+            "line_no = 1": "other_header",
+            "fields IS NULL": "broken_quoting",
+            f"size(fields) > {len(self.header)}": "too_many_fields",
         }
-        if order_column:
-            fields = self._with_part_offset(fields)
-            wanted[order_column] = "part_offset + place"
-        return fields.selectExpr(*wanted.values()).toDF(*wanted)
-
-    def _read(self, types: Columns, multi_line: bool) -> DataFrame:
-        # Given unique names, Spark refuses a part whose header differs from the first one's.
-        is_unique = len({name.lower() for name in (*self.header, "_metadata")}) > len(self.header)
-        names = self.header if is_unique else types
-        schema = StructType([StructField(name, _FIELD_TYPES[kind]) for name, kind in zip(names, types.values())])
-        reader = self.spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line)
-        # Naming the line end stops the parser from rewriting line breaks inside quotes.
-        line_end = self.line_end if multi_line else None
-        fields = reader.csv(self.path, lineSep=line_end, enforceSchema=not is_unique or len(self.parts) == 1)
-        return fields.selectExpr("*", "_metadata.file_name", FILE_PLACE).toDF(*types, "file_name", "place")
-
-    def _text_fields(self) -> DataFrame:
-        """Columns c0, c1, ... with each record's file_name and place.
-
-        Spark gives a whole file to one task when records may span lines, so a file larger than a
-        split is read line by line instead.
-        """
-        text = {f"c{i}": "string" for i in range(len(self.header))}
-        split_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        whole_files = all(part.size <= split_bytes for part in self.parts)
-        if not whole_files and has_multiline_records(self.spark, self.path):
-            records = stitched_records(self.spark, self.path)
-            if records is not None:
-                values = (f"{unquote(f'get(fields, {i})')} AS {name}" for i, name in enumerate(text))
-                split = records.selectExpr("file_name", "place", f"{raw_fields('record')} AS fields")
-                return split.selectExpr(*values, "file_name", "place")
-            log.warning("%s has stray quotes, so each of its files is read by a single task", self.path)
-            whole_files = True
-        return self._read(text, whole_files)
-
-    def _with_part_offset(self, fields: DataFrame) -> DataFrame:
-        if len(self.parts) <= 1:
-            return fields.selectExpr("*", "0L AS part_offset")
-        starts = accumulate((part.size + _PART_GAP for part in self.parts[:-1]), initial=0)
-        offsets = small_table(self.spark, file_name=[part.name for part in self.parts], part_offset=list(starts))
-        return fields.join(broadcast_if_small(offsets), "file_name")
+        outcome = case({condition: literal(name) for condition, name in outcomes.items()})
+        places = {name: self.header.index(name) for name in types if name in self.header}
+        values = {name: unquote(f"get(fields, {places[name]})") if name in places else "string(NULL)" for name in types}
+        bookkeeping = named(
+            _place=f"shiftleft(part, {_LINE_BITS}) + line_no",
+            _outcome=outcome,
+            _record=f"IF({outcome} IS NULL, NULL, struct(part, line_no, text, crossing))",
+        )
+        return coerce_types(split.select(*named(**values), *bookkeeping), types)
 
 
 def csv_scan(spark: SparkSession, path: str, types: Columns) -> DataFrame:
-    """The given columns of a raw CSV file, found by header name and read as the given types."""
-    return CsvTable.open(spark, path).scan(types)
+    """The given columns of a raw CSV file.
+
+    Raises ``ValueError`` at a malformed record, which ``CsvTable.load`` would set aside.
+    """
+    table = CsvTable.open(spark, path)
+    loaded = table.load(types)
+    if loaded.n_rejected:
+        first = loaded.rejects.orderBy("part", "line_no").first()
+        raise ValueError(f"{table.parts[first.part].path}, line {first.line_no}: {first.reason}")
+    return loaded.rows
+
+
+def _require_file(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no CSV file {path}")
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end, from as little of the file as it takes."""
-    line, in_quotes = [], False
+def _first_line(spark: SparkSession, path: str) -> str:
+    start = b""
     with closing(files.read_chunks(spark, path)) as chunks:
-        for character in (c for text in codecs.iterdecode(chunks, "utf-8-sig", "replace") for c in text):
-            in_quotes ^= character == '"'
-            if character == "\n" and not in_quotes:
-                break
-            if len(line) == _LONGEST_HEADER:
-                raise ValueError(f"The header of {path} does not end; it may have an unclosed quote")
-            line.append(character)
-    names = next(csv.reader(io.StringIO("".join(line), newline="")), [])
-    return names, "\r\n" if line[-1:] == ["\r"] else "\n"
+        while b"\n" not in start and (chunk := next(chunks, None)):
+            start += chunk
+            if len(start) > _LONGEST_HEADER:
+                raise ValueError(f"The header of {path} does not end")
+    return start.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8-sig", "replace")

@@ -1,80 +1,176 @@
-"""Reading one large CSV file in parallel although its quoted fields hold line breaks.
+"""Cutting raw CSV files into records, split by split, although quoted fields hold line breaks.
 
-A line break lies inside a field exactly if an odd number of quotes comes before it. Quotes can be
-counted split by split, so no task has to read the file from its start.
+Lines end at LF, and the first line of a file is its header. A line that leaves a quote open is joined
+with those after it, up to the one that closes the record. If the quote never closes, or text follows
+its close, the lines stay apart, so that only the first of them is lost.
+
+All that one line passes to the next is whether a quote is open. A first scan finds out what each
+split does to that state. The second joins lines where they are, and only the lines of a record that
+crosses from one split into the next have to move.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from larder.functions.csv_records import raw_fields
+from larder.functions.csv_records import BROKEN, OPEN, WHOLE, line_ending
 from larder.functions.sql import named
-from larder.workspace import materialize, materialize_measured
+from larder.operators.partitioning import size_setting
+from larder.operators.shipping import ship_with_tasks
+from larder.sources.files import DataFile
+
+ship_with_tasks(__name__)
 
-# Grows with a row's place in its file: a split starts at a byte offset and has fewer rows than bytes.
-FILE_PLACE = "_metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33)"
+# Spark makes no split smaller than the least of these.
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+_EFFECTS = "split string, n_lines bigint, ending bigint, open_after array<boolean>"
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open."""
-    return not _lines(spark, path).where("flips = 1").isEmpty()
+class Split(NamedTuple):
+    """What a task must know about the rest of its file.
+
+    ``head`` and ``tail`` number the records, if any, that reach into and out of the split.
+    """
+
+    part: int
+    lines_before: int = 0
+    head: int | None = None
+    tail: int | None = None
 
 
-def stitched_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The records after the header as (file_name, place, record).
+def record_texts(spark: SparkSession, path: str, parts: Sequence[DataFile]) -> DataFrame:
+    """(part, line_no, text, crossing) for each header and record; lines count from 1 in each part.
 
-    Returns None if the quoting is broken somewhere, because counting quotes then proves nothing.
+    A record that crosses splits comes in pieces with one ``crossing`` number, for ``join_pieces``.
     """
-    in_quotes_before, in_quotes_after = "(flips_so_far - flips) % 2 = 1", "flips_so_far % 2 = 1"
-    closed = f"""concat(IF({in_quotes_before}, '"', ''), line, IF({in_quotes_after}, '"', ''))"""
-    lines, totals = materialize_measured(
-        _with_flips_so_far(_lines(spark, path)),
-        "csv-lines",
-        n_broken=f"count_if(flips_in_file % 2 = 1 OR {raw_fields(_without_line_end(closed))} IS NULL)",
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "concat_ws(':', _metadata.file_name, _metadata.file_block_start, _metadata.file_block_length) AS split",
+        f"{line_ending('value', in_quotes=False)} AS starting",
+        f"{line_ending('value', in_quotes=True)} AS continuing",
+        "value AS text",
     )
-    if totals["n_broken"]:
-        return None
-    is_piece = f"{in_quotes_before} OR {in_quotes_after}"
-    whole = lines.where(f"NOT ({is_piece})").select("file_name", "place", "is_header", "line")
-    joined = (
-        lines.where(is_piece)
-        .groupBy("file_name", *named(record_no="(flips_so_far + 1) div 2"))
-        .agg(
-            *named(
-                place="min(place)",
-                is_header="bool_or(is_header)",
-                line=r"array_join(array_sort(collect_list(struct(place, line))).line, '\n')",
-            )
-        )
-    )
-    records = whole.unionByName(joined.drop("record_no")).where("NOT is_header")
-    return records.selectExpr("file_name", "place", f"{_without_line_end('line')} AS record").where("record <> ''")
+    numbers = {part.name: number for number, part in enumerate(parts)}
+    never_split = min(size_setting(spark, name) for name in _SPLIT_SETTINGS)
+    splits = {f"{part.name}:0:{part.size}": Split(numbers[part.name]) for part in parts}
+    if any(part.size > never_split for part in parts):
+        # This is one small row per split, of which Spark itself keeps a list while it plans the scan.
+        effects = lines.drop("text").mapInArrow(_effects, _EFFECTS)
+        splits = _chain(effects.collect(), numbers)
+    return lines.mapInArrow(partial(_records, splits), "part bigint, line_no bigint, text string, crossing bigint")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split",
-        f"{FILE_PLACE} AS place",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
-    )
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """The records that cross splits, in the form of ``record_texts``."""
+    text = r"array_join(array_sort(collect_list(struct(line_no, text))).text, '\n')"
+    records = pieces.groupBy("part", "crossing").agg(*named(line_no="min(line_no)", text=text))
+    return records.selectExpr("part", "line_no", "text", "bigint(NULL) AS crossing")
 
 
-def _with_flips_so_far(lines: DataFrame) -> DataFrame:
-    per_split = lines.groupBy("file_name", "split").agg(*named(n="sum(flips)"))
-    carried = per_split.selectExpr(
-        "file_name",
-        "split",
-        "sum(n) OVER (PARTITION BY file_name ORDER BY split) - n AS flips_before",
-        "sum(n) OVER (PARTITION BY file_name) AS flips_in_file",
-    )
-    in_split = "OVER (PARTITION BY file_name, split ORDER BY place)"
-    return lines.join(materialize(carried, "csv-splits"), ["file_name", "split"]).selectExpr(
-        "*",
-        f"flips_before + sum(flips) {in_split} AS flips_so_far",
-        f"split = 0 AND row_number() {in_split} = 1 AS is_header",
-    )
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    def slices() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["split"])
+            for split, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                yield split, batch[start:stop]
+
+    for split, group in groupby(slices(), itemgetter(0)):
+        yield split, _with_closed_header(split, (lines for _, lines in group))
+
+
+def _with_closed_header(split: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if _file_and_start(split)[1] == 0:
+        first = next(batches)
+        starting = pa.concat_arrays([pa.array([WHOLE], pa.int8()), first["starting"][1:]])
+        yield first.set_column(1, first.field("starting"), starting)
+    yield from batches
+
+
+def _file_and_start(split: str) -> tuple[str, int]:
+    name, start, _ = split.rsplit(":", 2)
+    return name, int(start)
+
+
+def _effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split: how it ends a quote that is open before it, and whether one is open after it in either case."""
+    for split, group in _by_split(batches):
+        n_lines, ending, is_open = 0, OPEN, np.array([False, True])
+        for lines in group:
+            opens, continuing = lines["starting"].to_numpy() == OPEN, lines["continuing"].to_numpy()
+            if ending == OPEN:
+                ending = int(continuing[np.argmax(continuing != OPEN)])
+            # A line either sets the state, or keeps it, or flips it.
+            setting = np.flatnonzero(opens == ((continuing == OPEN) | (continuing == BROKEN) & opens))
+            if len(setting):
+                is_open[:], opens = False, opens[setting[-1] :]
+            is_open ^= np.logical_xor.reduce(opens)
+            n_lines += len(lines)
+        yield pa.record_batch({"split": [split], "n_lines": [n_lines], "ending": [ending], "open_after": [is_open]})
+
+
+def _chain(effects: Sequence[Row], numbers: Mapping[str, int]) -> dict[str, Split]:
+    splits, ordered = {}, sorted(effects, key=lambda effect: _file_and_start(effect.split))
+    for name, group in groupby(ordered, lambda effect: _file_and_start(effect.split)[0]):
+        lines_before, waiting = 0, []
+        for effect in group:
+            splits[effect.split] = Split(numbers[name], lines_before)
+            is_open = effect.open_after[bool(waiting)]
+            if effect.ending == WHOLE:
+                for before, after in pairwise([*waiting, effect.split]):
+                    splits[before] = splits[before]._replace(tail=lines_before)
+                    splits[after] = splits[after]._replace(head=lines_before)
+            if effect.ending != OPEN:
+                waiting = []
+            if is_open:
+                waiting.append(effect.split)
+            lines_before += effect.n_lines
+    return splits
+
+
+def _records(splits: Mapping[str, Split], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, group in _by_split(batches):
+        if name not in splits:
+            raise RuntimeError(f"The file or its splits changed while {name} was being read; run the job again")
+        split = splits[name]
+        line_no = split.lines_before + 1
+        for texts, n_lines, crossing in _joined_lines(split, group):
+            first_lines = line_no + np.cumsum(n_lines) - n_lines
+            crossings = pa.repeat(pa.scalar(crossing, pa.int64()), len(texts))
+            columns = [np.full(len(texts), split.part), first_lines, texts, crossings]
+            yield pa.record_batch(columns, ["part", "line_no", "text", "crossing"])
+            line_no += n_lines.sum()
+
+
+def _joined_lines(split: Split, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, int | None]]:
+    """A split's records and pieces in order: their texts, their numbers of lines and their crossing."""
 
+    def apart(texts: pa.Array, crossing: int | None = None) -> tuple[pa.Array, np.ndarray, int | None]:
+        return texts, np.ones(len(texts), np.int64), crossing
 
-def _without_line_end(line: str) -> str:
-    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+    in_head, waiting = split.head is not None, []
+    for lines in batches:
+        ends = np.flatnonzero(lines["continuing"].to_numpy() != OPEN)
+        if in_head:
+            stop = ends[0] + 1 if len(ends) else len(lines)
+            yield apart(lines["text"][:stop], split.head)
+            in_head, lines = not len(ends), lines[stop:]
+        elif waiting and not len(ends):
+            waiting.append(lines)
+            continue
+        lines, waiting = pa.concat_batches([*waiting, lines]), []
+        continuing, is_edge = lines["continuing"].to_numpy(), np.ones(len(lines) + 1, bool)
+        opening, ends = np.flatnonzero(lines["starting"].to_numpy() == OPEN), np.flatnonzero(continuing != OPEN)
+        for first, last in zip(opening, np.append(ends, len(lines))[np.searchsorted(ends, opening, "right")]):
+            if is_edge[first] and last == len(lines):
+                is_edge[first + 1 :], waiting = False, [lines[first:]]
+            elif is_edge[first] and continuing[last] == WHOLE:
+                is_edge[first + 1 : last + 1] = False
+        edges = np.flatnonzero(is_edge)
+        yield pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n"), np.diff(edges), None
+    yield from (apart(lines["text"], split.tail) for lines in waiting)

@@ -12,7 +12,7 @@ from larder.operators.columns import clear_missing, conform_columns
 from larder.operators.joins import skew_join
 from larder.schema import DUMP_TABLES, REQUIRED_TABLES
 from larder.sources import files
-from larder.sources.csv_files import CsvTable
+from larder.sources.csv_files import CsvTable, LoadedCsv
 from larder.sources.tables import empty_table, read_table, table_path
 from larder.workspace import concurrently, materialize
 
@@ -24,6 +24,7 @@ RECORD_ORDER = {
     "food_category": "category_seq",
     "branded_food": "branded_seq",
 }
+FOOD_RECORD_ORDER = ("food_seq", "category_seq", "branded_seq")
 # Header names that releases have used for a column, the preferred one first.
 HEADER_NAMES = {"nutrient_nbr": ("number", "nutrient_nbr")}
 
@@ -146,17 +147,24 @@ class CsvDump:
         listing = [tuple(part) for table in self.tables.values() for part in table.parts]
         return hashlib.sha256(repr(listing).encode()).hexdigest()
 
-    def read(self) -> Dump:
-        """The typed tables. Measurements without a ``row_seq`` column are numbered in file order."""
-        return Dump(self._read_table, raw=True)
+    def load(self) -> tuple[Dump, dict[str, LoadedCsv]]:
+        """Parse every file once. Returns the typed tables, and by file name what was accepted and rejected.
 
-    def _read_table(self, table: str) -> DataFrame:
+        Measurements without a ``row_seq`` column are numbered in file order.
+        """
+        loads = dict(zip(self.tables, concurrently(self.spark, *(partial(self._load, name) for name in self.tables))))
+
+        def rows(table: str) -> DataFrame:
+            order = {RECORD_ORDER[table]: "bigint"} if table in RECORD_ORDER else {}
+            return loads[table].rows if table in loads else empty_table(self.spark, DUMP_TABLES[table] | order)
+
+        return Dump(rows, raw=True), {file_name(table): loaded for table, loaded in loads.items()}
+
+    def _load(self, table: str) -> LoadedCsv:
         types, header, order = dict(DUMP_TABLES[table]), self.header(table), RECORD_ORDER.get(table)
-        if table not in self.tables:
-            return empty_table(self.spark, {**types, order: "bigint"} if order else types)
         if "row_seq" in types and "row_seq" not in header:
             del types["row_seq"]
             order = "row_seq"
         found = {next((old for old in HEADER_NAMES.get(name, ()) if old in header), name): name for name in types}
-        rows = self.tables[table].scan({old: types[name] for old, name in found.items()}, order)
-        return rows.withColumnsRenamed(found)
+        loaded = self.tables[table].load({old: types[name] for old, name in found.items()}, order)
+        return loaded._replace(rows=loaded.rows.withColumnsRenamed(found))
