@@ -7,6 +7,7 @@ settles the edges that it happens to hold, which saves most passes when componen
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from larder.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# With Arrow batches of the usual size, a task holds a million edges at most.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between two bigint columns, (node, root) with the lowest node of the component.
@@ -58,10 +62,13 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 
 def _settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by links from each node to the lowest node that they connect it to."""
-    held = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not held:
-        return
+    edges = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    while held := list(islice(edges, _BATCHES_AT_ONCE)):
+        yield _settle(held)
+
+
+def _settle(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Replace some edges by links from each node to the lowest node that they connect it to."""
     nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
     ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
     while ((roots := parent[ends])[0] != roots[1]).any():
@@ -69,4 +76,4 @@ def _settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         while ((higher := parent[parent]) != parent).any():
             parent = higher
     linked = parent != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[linked], "root": nodes[parent[linked]]})
+    return pa.record_batch({"node": nodes[linked], "root": nodes[parent[linked]]})

@@ -14,6 +14,9 @@ from larder.operators.joins import skew_join
 from larder.operators.partitioning import spread, use_all_cores
 from larder.workspace import materialize
 
+# The sets within a longer basket are dealt out over the tasks by their first item.
+_LONG_BASKET = 64
+
 
 def frequent_itemsets(baskets: DataFrame, id_column: str, min_count: int, max_size: int) -> DataFrame:
     """The sets within at least ``min_count`` of the arrays ``basket``, which hold distinct items.
@@ -24,7 +27,9 @@ def frequent_itemsets(baskets: DataFrame, id_column: str, min_count: int, max_si
     counted = entries.groupBy("item").agg(*named(item_count="count(*)")).where(f"item_count >= {min_count}")
     items = materialize(counted.selectExpr("*", "monotonically_increasing_id() AS code"), "frequent-items")
     coded = skew_join(entries, items, ["item"], "inner", spread_by=id_column)
-    grown = _distinct_baskets(coded, id_column).selectExpr("*", "posexplode(codes) AS (place_1, code_1)")
+    started = _distinct_baskets(coded, id_column).selectExpr("*", "posexplode(codes) AS (place_1, code_1)")
+    is_long = f"size(codes) > {_LONG_BASKET}"
+    grown = started.where(f"NOT {is_long}").union(spread(started.where(is_long), "xxhash64(codes, place_1)"))
 
     found = [items.selectExpr("array(code) AS codes", "item_count AS n_baskets")]
     for size in range(2, max_size + 1):

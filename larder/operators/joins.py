@@ -41,14 +41,16 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *
     # Equal values hash alike only if their types are equal too.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})"
-    is_hot = one_of(key_hash, _frequent_values(rows, key_hash, min(MAX_HOT_KEYS, 4 * partitions)))
+    is_hot = one_of(key_hash, hot_values(rows, key_hash, min(MAX_HOT_KEYS, 4 * partitions)))
     dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, expression: str, n: int) -> list[int]:
-    """At most ``n`` values, among them all that make up more than one ``n``-th of a sample."""
+def hot_values(rows: DataFrame, expression: str, n: int) -> list[int]:
+    """The values of a non-null ``expression`` that make up more than one ``n``-th of a sample."""
     # However large the table, the sample is no more than one task's worth of rows.
     sample = rows.selectExpr(f"{expression} AS key").sample(min(HOT_KEY_SAMPLE, 1 / task_count(rows)), seed=0)
-    return sorted(sample.freqItems(["key"], 1 / n).first()[0])
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(n).collect())
+    n_sampled = counts.pop(None, 0)
+    return sorted(key for key, count in counts.items() if count > max(1, n_sampled / n))

@@ -4,7 +4,6 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
-from itertools import islice
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # Each file that is looked at from Python costs several calls into the JVM.
 MAX_INSPECTED_FILES = 1000
+_own_folders: dict[str, tuple] = {}
 
 
 class DataFile(NamedTuple):
@@ -53,10 +53,14 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
 def require_replaceable(spark: SparkSession, path: str, own_prefix: str = "part-") -> None:
     """Raise ``FileExistsError`` unless ``path`` is unused or an earlier table, so a typo cannot wipe other data."""
     file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else ()
-    for status in islice(entries, MAX_INSPECTED_FILES):
-        if not (name := status.getPath().getName()).startswith((own_prefix, "_", ".")):
-            raise FileExistsError(f"{path} is not an earlier output, since it holds {name}")
+    if not file_system.exists(location):
+        return
+    entries = file_system.listStatus(location)
+    own = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{own_prefix},_,.}}*"))
+    if len(own) < len(entries):
+        names = (status.getPath().getName() for status in entries)
+        foreign = next(name for name in names if not name.startswith((own_prefix, "_", ".")))
+        raise FileExistsError(f"{path} is not an earlier output, since it holds {foreign}")
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 2**14) -> Iterator[bytes]:
@@ -95,8 +99,8 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent``, which is removed when the process ends."""
     path = _make_unique_folder(spark, parent)
-    file_system, own_folder = _locate(spark, path)
-    file_system.deleteOnExit(own_folder)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
     return path
 
 
@@ -104,11 +108,26 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder in ``parent``, which is removed when the block ends."""
     path = _make_unique_folder(spark, parent)
-    file_system, own_folder = _locate(spark, path)
+    file_system, location = _locate(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(own_folder, True)
+        file_system.delete(location, True)
+
+
+def own_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent``, which stays unless this process frees it."""
+    path = _make_unique_folder(spark, parent)
+    _own_folders[path] = _locate(spark, path)
+    return path
+
+
+def free_own_folder(path: str) -> bool:
+    """Remove a folder if ``own_folder`` made it in this process, and say whether that was so."""
+    if made := _own_folders.pop(path, None):
+        file_system, location = made
+        file_system.delete(location, True)
+    return bool(made)
 
 
 def _make_unique_folder(spark: SparkSession, parent: str) -> str:

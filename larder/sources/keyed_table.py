@@ -5,6 +5,8 @@ Each update is written as a small patch instead, which ``read`` applies with an
 file lists the current layers and is replaced last, so an update happens wholly or not at all.
 A new table is a plain Parquet folder; an updated one must be read through this class. One writer
 at a time is assumed.
+
+Rows are stored in ranges of their keys, so reading a few keys skips the other files.
 """
 
 from collections.abc import Sequence
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larder.functions.sql import named, one_of, quoted
 from larder.operators.joins import fits_broadcast, skew_join
 from larder.sources import files
 from larder.sources.tables import parquet_sink
@@ -20,6 +23,8 @@ from larder.workspace import materialize
 MAX_PATCHES = 16
 # When patches are compacted, they go into the base if they have grown to this share of its rows.
 REBASE_SHARE = 0.25
+# Up to this many wanted values of the first key are handed to the scan of a large table.
+MAX_PUSHED_KEYS = 1000
 
 
 class KeyedTable:
@@ -35,8 +40,12 @@ class KeyedTable:
     def create(
         cls, rows: DataFrame, folder: str, keys: Sequence[str], sort_by: Sequence[str] = (), **properties
     ) -> "KeyedTable":
-        """Store ``rows`` in place of any earlier table in ``folder``, with JSON ``properties``."""
-        table = cls(rows.sparkSession, folder, {"keys": list(keys), "sort_by": list(sort_by), "properties": {}})
+        """Store ``rows`` in place of any earlier table in ``folder``, with JSON ``properties``.
+
+        They are laid out by ``sort_by``, or else by their keys.
+        """
+        layout = {"keys": list(keys), "sort_by": list(sort_by or keys)}
+        table = cls(rows.sparkSession, folder, {**layout, "layers": [], "superseded": [], "properties": {}})
         table._commit([table._write_layer(rows, 0)], properties, schema=rows.schema.jsonValue())
         return table
 
@@ -65,17 +74,26 @@ class KeyedTable:
 
         ``only`` is applied before the patches are, so the rest of a large table is never shuffled.
         """
+        base, *patches = self.state["layers"]
+        stored = self.spark.read.schema(self._schema()).parquet(self._path(base))
+        pushed = "true" if only is None or fits_broadcast(stored) else self._key_filter(only)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else skew_join(rows, only.select(*self.keys), self.keys, "semi", spread_by="*")
+            if only is None:
+                return rows
+            return skew_join(rows.where(pushed), only.select(*self.keys), self.keys, "semi", spread_by="*")
 
-        base, *patches = self.state["layers"]
-        rows = wanted(self.spark.read.schema(self._schema()).parquet(self._layer_path(base["number"])))
+        rows = wanted(stored)
         if patches:
             kept = skew_join(rows, self._patched_keys(), self.keys, "anti", spread_by="*")
             rows = kept.unionByName(wanted(self._newest_patches()).where("NOT _removed").drop("_removed", "_layer"))
         return rows.to(self._schema())
 
+    def count(self) -> int:
+        """The number of current rows, which takes no job unless there are patches."""
+        base, *patches = self.state["layers"]
+        return self.read().count() if patches else base["n_rows"]
+
     def replace(self, rows: DataFrame, clear: DataFrame | None = None, **properties) -> None:
         """Put ``rows`` in place of all stored rows with their keys, and remove the keys in ``clear``."""
         patch, number = rows.to(self._schema()).selectExpr("*", "false AS _removed"), self._next_number()
@@ -91,23 +109,36 @@ class KeyedTable:
         self._commit([self._write_layer(rows, self._next_number())], properties, schema=rows.schema.jsonValue())
 
     def compact(self) -> None:
-        """Fold the patches into one, or into the base once that is worth rewriting it.
-
-        The folded layers stay on disk for readers that are still running, until the next ``create``.
-        """
+        """Fold the patches into one, or into the base once that is worth rewriting it."""
         base, *patches = self.state["layers"]
         if sum(patch["n_rows"] for patch in patches) > REBASE_SHARE * base["n_rows"]:
             self.rewrite(self.read())
         elif patches:
             self._commit([base, self._write_layer(self._newest_patches(), self._next_number())], {})
 
+    def free_superseded(self) -> list[str]:
+        """Free the layers that later ones have replaced, which ends the reading of older versions.
+
+        Only layers that this process wrote are removed. Returns the paths of the others.
+        """
+        left = [layer for layer in self.state["superseded"] if not files.free_own_folder(self._path(layer))]
+        if left != self.state["superseded"]:
+            self._commit(self.state["layers"], {}, superseded=left)
+        return [self._path(layer) for layer in left]
+
+    def _key_filter(self, only: DataFrame) -> str:
+        key = self.keys[0]
+        if dict(only.dtypes)[key] not in ("bigint", "int", "string"):
+            return "true"
+        values = [row[0] for row in only.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+        return one_of(key, values) if len(values) <= MAX_PUSHED_KEYS else "true"
+
     def _schema(self) -> StructType:
         return StructType.fromJson(self.state["schema"]).toNullable()
 
     def _patches(self) -> DataFrame:
         schema = self._schema().add("_removed", "boolean").add("_layer", "integer")
-        paths = (self._layer_path(layer["number"]) for layer in self.state["layers"][1:])
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self._path, self.state["layers"][1:]))
 
     def _patched_keys(self) -> DataFrame:
         keys = self._patches().select(*self.keys)
@@ -117,20 +148,27 @@ class KeyedTable:
     def _newest_patches(self) -> DataFrame:
         if len(self.state["layers"]) == 2:
             return self._patches()
-        marked = self._patches().selectExpr("*", f"max(_layer) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest")
-        return marked.where("_layer = _newest").drop("_newest")
+        keyed = self._patches().selectExpr("*", f"struct({', '.join(self.keys)}) AS _key")
+        newest = keyed.groupBy("_key").agg(*named(_layer="max(_layer)"))
+        current = skew_join(keyed, newest, ["_key", "_layer"], "semi", spread_by="*")
+        return current.select(*map(quoted, keyed.columns[:-1]))
 
     def _next_number(self) -> int:
         return self.state["layers"][-1]["number"] + 1
 
-    def _layer_path(self, number: int) -> str:
-        return files.child(self.folder, f"_layers/{number}") if number else self.folder
+    def _path(self, layer: dict) -> str:
+        return files.child(self.folder, f"_layers/{layer['name']}") if layer["number"] else self.folder
 
     def _write_layer(self, rows: DataFrame, number: int) -> dict:
-        return {"number": number, "n_rows": parquet_sink(rows, self._layer_path(number), self.state["sort_by"])}
+        layer = {"number": number}
+        if number:
+            layer["name"] = files.own_folder(self.spark, files.child(self.folder, "_layers")).rpartition("/")[2]
+        return {**layer, "n_rows": parquet_sink(rows, self._path(layer), self.state["sort_by"])}
 
     def _commit(self, layers: list[dict], properties: dict, **changed) -> None:
-        state = {**self.state, **changed, "layers": layers, "properties": {**self.properties, **properties}}
+        dropped = [layer for layer in self.state["layers"] if layer["number"] and layer not in layers]
+        state = {**self.state, "layers": layers, "superseded": self.state["superseded"] + dropped, **changed}
+        state["properties"] = {**self.properties, **properties}
         files.write_json(self.spark, _state_path(self.folder), state)
         self.state = state
 

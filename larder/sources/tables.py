@@ -30,10 +30,11 @@ def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None =
 def parquet_sink(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     """Write a table in place of the earlier one and return its number of rows.
 
-    Sorting each file lets lookups by those columns skip pages, and needs no shuffle.
+    With ``sort_by`` each file holds one range of those columns, so a lookup by the first of them skips
+    all other files. The further columns let a very common value span several files.
     """
     files.require_replaceable(df.sparkSession, path)
-    rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+    rows = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
     _, totals = measured(rows, lambda table: table.write.parquet(path, mode="overwrite"), n_rows="count(*)")
     return totals["n_rows"]
 

@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.sources import files
 from larder.sources.keyed_table import KeyedTable
-from larder.workspace import scratch_scope
+from larder.workspace import materialize, scratch_scope
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -22,7 +25,14 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``, or else catch up with the source and stop."""
+        """Run a batch at an interval such as ``"1 minute"``, or else catch up with the source and stop.
+
+        State is never dropped, since nothing may be too late. So it is kept on disk, in RocksDB,
+        unless the session names another state store.
+        """
+        if self.spark.conf.get(_STATE_STORE, None) is None:
+            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+            self.spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.keep_state(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.path("progress")).foreachBatch(self._run_batch).start()
@@ -57,8 +67,10 @@ class StreamJob(ABC):
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Put rows in place of those with the same keys, making the table with the first batch."""
+        # A range layout reads its rows twice, and a stateful step must run only once.
+        rows = materialize(rows, "batch")
         if KeyedTable.exists(self.spark, self.path(table)):
-            self.keyed(table).replace(rows)
+            self.writable(table).replace(rows)
         else:
             KeyedTable.create(rows, self.path(table), keys)
 
@@ -66,6 +78,12 @@ class StreamJob(ABC):
         """One of the job's tables that are updated by key."""
         return KeyedTable.open(self.spark, self.path(table))
 
+    def writable(self, table: str) -> KeyedTable:
+        """``keyed`` for the next batch. What earlier batches superseded is freed, so the table does not grow idly."""
+        opened = self.keyed(table)
+        opened.free_superseded()
+        return opened
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, batch_id)

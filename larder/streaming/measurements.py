@@ -59,7 +59,7 @@ class CounterStream(_MeasurementStream):
         counters = quality_counters(self._dump_of(batch), "data_type_norm")
         if not KeyedTable.exists(self.spark, self.path("counters")):
             KeyedTable.create(counters, self.path("counters"), ["data_type_norm"], batch_id=batch_id)
-        elif (table := self.keyed("counters")).properties["batch_id"] < batch_id:
+        elif (table := self.writable("counters")).properties["batch_id"] < batch_id:
             sums = named(**{name: f"sum({name})" for name in counters.columns[1:]})
             table.rewrite(counters.unionByName(table.read()).groupBy("data_type_norm").agg(*sums), batch_id=batch_id)
 
@@ -98,7 +98,7 @@ class CorrectionStream(StreamJob):
             MEASUREMENT_FEED.store(initial, self.path("measurements"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        MEASUREMENT_FEED.merge(self.keyed("measurements"), batch, self.batch_path("quarantine", batch_id))
+        MEASUREMENT_FEED.merge(self.writable("measurements"), batch, self.batch_path("quarantine", batch_id))
 
     def result(self) -> DataFrame:
         return live_rows(self.keyed("measurements").read())

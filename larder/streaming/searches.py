@@ -1,7 +1,7 @@
 """Streams of search requests, which can arrive days late and more than once.
 
 Every request_id is remembered in the state store without a watermark, since a repeat must be
-recognized however late it comes. Use the RocksDB state store for a long history.
+recognized however late it comes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

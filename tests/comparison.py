@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import sql
@@ -44,6 +45,12 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def files_with(folder: str, column: str, value: int | str) -> int:
+    """How many files of a Parquet table a reader cannot rule out for a value, going by their footers."""
+    fragments = ds.dataset(folder).get_fragments()
+    return sum(bool(fragment.split_by_row_group(ds.field(column) == value)) for fragment in fragments)
+
+
 def assert_same_rows(result: DataFrame | pa.Table, target: DataFrame | pa.Table) -> None:
     """Equal column names and types, and equal rows as often, with doubles equal to nine digits."""
     tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (result, target)]

@@ -14,7 +14,7 @@ from larder.operators.columns import conform_columns, select_available
 from larder.operators.components import connected_components
 from larder.operators.correlation import pairwise_correlation
 from larder.operators.itemsets import frequent_itemsets
-from larder.operators.joins import fits_broadcast, skew_join
+from larder.operators.joins import fits_broadcast, hot_values, skew_join
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.ranking import keep_first, top_k, with_position
 from larder.operators.set_matching import best_matches
@@ -48,6 +48,11 @@ def test_only_what_fits_the_threshold_is_broadcast(spark, configure, threshold,
     assert not fits_broadcast(spark.createDataFrame([(1,)], "size_unknown int"))
 
 
+def test_only_keys_that_are_really_frequent_are_hot(spark):
+    assert hot_values(spark.range(3_000_000), "id", 800) == []
+    assert hot_values(spark.range(3_000_000), "IF(id % 100 = 0, -1, id)", 800) == [-1]
+
+
 def test_salting_balances_the_tasks(spark, skewed, as_if_large):
     joined = skew_join(skewed, spark.range(500).toDF("key"), ["key"], "left", spread_by="id")
     sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
@@ -107,6 +112,12 @@ def test_itemsets_are_counted_exactly_among_many_copies(spark):
     )
 
 
+def test_a_long_basket_is_counted_like_short_ones(spark):
+    baskets = small_table(spark, id=[1, 2, 3], basket=[list(range(70)), list(range(70)), [0, 1]])
+    counts = frequent_itemsets(baskets, "id", min_count=2, max_size=2).groupBy("n_baskets").count()
+    assert rows_of(counts) == [(2, 68 + 70 * 69 // 2 - 1), (3, 3)]
+
+
 def test_correlation_survives_outliers_offsets_and_constants(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
     rng = np.random.default_rng(0)

@@ -8,15 +8,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
 from larder import workspace
+from larder.operators.partitioning import stored_bytes
 from larder.operators.ranking import with_position
 from larder.sources import files, keyed_table
-from larder.sources.csv_files import CsvTable, csv_scan, csv_sink
+from larder.sources.csv_files import CsvTable, csv_scan, csv_sink, scan_export
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import parquet_scan, parquet_sink, small_table
 from tests.awkward_data import ODD_TEXTS
-from tests.comparison import plan_of, rows_of
+from tests.comparison import files_with, plan_of, rows_of
 
 TYPES = {"id": "bigint", "text": "string"}
 
@@ -34,7 +36,8 @@ def write_csv(path, rows, **options):
 
 
 def in_file_order(spark, path):
-    return [tuple(row[:-1]) for row in CsvTable.open(spark, path).scan(TYPES, "place").orderBy("place").collect()]
+    rows = CsvTable.open(spark, path).load(TYPES, "place").rows
+    return [tuple(row[:-1]) for row in rows.orderBy("place").collect()]
 
 
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
@@ -42,7 +45,7 @@ def test_any_text_and_number_survives_an_export(spark, tmp_path):
     values = [(math.inf, 0.1 + 0.2, 5e-324, -1e22, None)[i % 5] for i in range(len(texts) - 1)] + [None]
     table = small_table(spark, first=texts, value=values, last=texts)
     assert csv_sink(table, str(tmp_path / "out"))["n_rows"] == len(texts)
-    assert rows_of(CsvTable.open(spark, str(tmp_path / "out")).scan_export(dict(table.dtypes))) == rows_of(table)
+    assert rows_of(scan_export(spark, str(tmp_path / "out"), dict(table.dtypes))) == rows_of(table)
 
 
 def test_columns_bind_by_name(spark, tmp_path):
@@ -57,7 +60,7 @@ def test_records_may_span_lines_and_splits(spark, tmp_path, configure, split_byt
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     rows = list(enumerate([*hostile_texts(300), "many\nlines" * 200, "last"]))
     options = {"lineterminator": line_end, "encoding": encoding, "quoting": csv.QUOTE_STRINGS}
-    path = write_csv(tmp_path / "t.csv", [["id", "text", "un\nused"], *rows], **options)
+    path = write_csv(tmp_path / "t.csv", [["id", "text", "un,used"], *rows], **options)
     assert in_file_order(spark, path) == rows
 
 
@@ -65,20 +68,93 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 700})
     rows = [(i, f'row, "{i}"') for i in range(400)]
     path = write_csv(tmp_path / "t.csv", [TYPES, *rows])
-    assert csv_scan(spark, path, TYPES).rdd.getNumPartitions() > 5
-    assert in_file_order(spark, path) == rows
+    with open(path, "a") as file:
+        file.write('400,12" pizza\n')
+    assert len(csv_scan(spark, path, TYPES).inputFiles()) > 5
+    assert in_file_order(spark, path) == [*rows, (400, '12" pizza')]
+
+
+def read_by_hand(body, n_columns=2):
+    """The accepted fields and the rejected (line_no, reason, record_text), one character at a time."""
+
+    def record_at(at):
+        fields, state = [""], "start"
+        for end in range(at, len(body) + 1):
+            character = body[end : end + 1]
+            if state == "quoted" and character:
+                state, fields[-1] = ("closed", fields[-1]) if character == '"' else (state, fields[-1] + character)
+            elif character in ("", "\n"):
+                return None if state == "quoted" else (fields, end)
+            elif body[end : end + 2] in ("\r", "\r\n"):
+                continue
+            elif character == ",":
+                fields, state = [*fields, ""], "start"
+            elif character == '"' and state != "plain":
+                state, fields[-1] = "quoted", fields[-1] + '"' * (state == "closed")
+            elif state == "closed":
+                return None
+            else:
+                state, fields[-1] = "plain", fields[-1] + character
+
+    at, accepted, rejected = 0, [], []
+    while at < len(body):
+        fields, end = record_at(at) or (None, (body + "\n").index("\n", at))
+        line_no, text, at = body.count("\n", 0, at) + 2, body[at:end].removesuffix("\r"), end + 1
+        if fields is None or len(fields) > n_columns:
+            rejected.append((line_no, "too_many_fields" if fields else "broken_quoting", text))
+        elif text:
+            accepted.append(tuple(field or None for field in fields + [""] * (n_columns - len(fields))))
+    return accepted, rejected
+
+
+# Deliberately damaged files, made up for the test: header, records, and how many are accepted and rejected.
+DAMAGED = {
+    "quoted return": ("id,text\n", '1,"a\rb"\n' * 40, 40, 0),
+    "windows records": ("id,text\n", "1,x\r\n" * 40, 40, 0),
+    "windows header": ("id,text\r\n", "1,x\n" * 40, 40, 0),
+    "stray quotes": ("id,text\n", '1,12" pizza\n2,plain\n3,pie 9"\n4,"a\nb"\n' * 10, 40, 0),
+    "unclosed quote": ("id,text\n", '1,x\n2,"cut sh\n' + "3,y\n" * 40, 41, 1),
+    "closed by a later record": ("id,text\n", '2,"cut sh\n' + "3,y\n" * 40 + '4,"z"\n5,a,b', 41, 2),
+}
+
+
+@pytest.mark.parametrize("split_bytes", [2**27, 50])
+@pytest.mark.parametrize("name", DAMAGED)
+def test_damaged_files_give_one_outcome_at_every_split_size(spark, tmp_path, configure, name, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    header, body, *counts = DAMAGED[name]
+    (tmp_path / "t.csv").write_bytes((header + body).encode())
+    loaded = CsvTable.open(spark, str(tmp_path / "t.csv")).load(dict.fromkeys(TYPES, "string"), "place")
+    assert [loaded.n_loaded, loaded.n_rejected] == counts
+    accepted = [row[1:] for row in rows_of(loaded.rows, "place", *TYPES)]
+    assert (accepted, rows_of(loaded.rejects.drop("part"))) == read_by_hand(body)
+
+
+@pytest.mark.parametrize("split_bytes, batch_rows, n_characters", [(2**27, 7, 30_000), (400, 3, 5000), (9, 100, 200)])
+def test_random_damage_is_read_as_by_hand(spark, tmp_path, configure, split_bytes, batch_rows, n_characters):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    )
+    body = "".join(random.Random(1).choices('"\n,a\ré', [5, 8, 2, 3, 1, 1], k=n_characters))
+    (tmp_path / "t.csv").write_bytes(f"id,text\n{body}".encode())
+    loaded = CsvTable.open(spark, str(tmp_path / "t.csv")).load(dict.fromkeys(TYPES, "string"), "place")
+    accepted = [row[1:] for row in rows_of(loaded.rows, "place", *TYPES)]
+    assert (accepted, rows_of(loaded.rejects.drop("part"))) == read_by_hand(body)
 
 
-def test_stray_quotes_do_not_swallow_records(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 20})
-    (tmp_path / "t.csv").write_text('id,text\n1,12" pizza\n2,plain\n3,pie 9"\n4,"a\nb"\n')
-    assert in_file_order(spark, str(tmp_path / "t.csv")) == [(1, '12" pizza'), (2, "plain"), (3, 'pie 9"'), (4, "a\nb")]
+def test_a_plain_scan_names_the_first_bad_record(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,text\n1,x\n2,"cut\n3,y\n')
+    with pytest.raises(ValueError, match="t.csv, line 3: broken_quoting"):
+        csv_scan(spark, str(tmp_path / "t.csv"), TYPES)
 
 
-def test_a_header_with_an_unclosed_quote_is_an_error(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('id,"text\n' + "1,x\n" * 2**21)
-    with pytest.raises(ValueError, match="unclosed quote"):
-        CsvTable.open(spark, str(tmp_path / "t.csv"))
+def test_a_broken_header_rejects_every_record_and_an_endless_one_is_an_error(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('id,"text\n1,x\n2,y"\n')
+    rejects = CsvTable.open(spark, str(tmp_path / "broken.csv")).load(TYPES).rejects
+    assert rows_of(rejects, "line_no", "reason") == [(2, "too_many_fields"), (3, "too_many_fields")]
+    (tmp_path / "endless.csv").write_text("id,text\r" + "1,x\r" * 2**21)
+    with pytest.raises(ValueError, match="does not end"):
+        CsvTable.open(spark, str(tmp_path / "endless.csv"))
 
 
 def test_an_empty_file_has_no_rows(spark, tmp_path):
@@ -91,7 +167,7 @@ def test_parts_must_share_their_header(spark, tmp_path):
         write_csv(tmp_path / name, [TYPES, (1, name)], encoding="utf-8-sig", quoting=csv.QUOTE_ALL)
     assert in_file_order(spark, str(tmp_path)) == [(1, "a.csv"), (1, "b.csv")]
     write_csv(tmp_path / "c.csv", [("text", "id"), ("c", 2)])
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="header of .*c.csv differs"):
         in_file_order(spark, str(tmp_path))
 
 
@@ -120,6 +196,34 @@ def test_a_sink_replaces_an_earlier_table_but_nothing_else(spark, tmp_path, sink
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_one_foreign_file_among_thousands_of_parts_is_seen(spark, tmp_path):
+    for name in (*(f"part-{number}" for number in range(5000)), "thesis.txt"):
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        parquet_sink(spark.range(3), str(tmp_path))
+
+
+def test_a_few_keys_are_read_from_a_few_files(spark, tmp_path, as_if_large):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 500, id * 7 % 1000) AS key", "id")
+    table = KeyedTable.create(rows, str(tmp_path / "table"), ["key"], ["key", "id"])
+    assert 1 <= files_with(table.folder, "key", 17) <= 2 < files_with(table.folder, "key", 500)
+    wanted = table.read(only=small_table(spark, key=[17, 18]))
+    assert "In(key, [17,18])" in plan_of(wanted)
+    assert rows_of(wanted) == rows_of(rows.where("key IN (17, 18)"))
+
+
+def test_only_superseded_layers_of_this_process_are_freed(spark, tmp_path, monkeypatch):
+    table = KeyedTable.create(spark.range(3), str(tmp_path / "table"), ["id"])
+    table.rewrite(spark.range(4))
+    monkeypatch.setattr(files, "_own_folders", {})
+    for n_rows in (5, 6, 7):
+        table.rewrite(spark.range(n_rows))
+    (from_earlier_process,) = table.free_superseded()
+    assert spark.read.parquet(from_earlier_process).count() == 4
+    assert len(list((tmp_path / "table" / "_layers").iterdir())) == 2
+    assert KeyedTable.open(spark, table.folder).count() == table.read().count() == 7
+
+
 @pytest.mark.parametrize("n_base_rows", [0, 400])
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch, n_base_rows):
     monkeypatch.setattr(keyed_table, "MAX_PATCHES", 3)
@@ -161,6 +265,15 @@ def test_figures_are_recomputed_if_spark_does_not_report_them(spark, monkeypatch
     assert workspace.measured(spark.range(4), lambda rows: "unseen", total="sum(id)") == ("unseen", {"total": 6})
 
 
+def test_the_private_parts_of_pyspark_that_larder_uses_are_there(spark):
+    observation = Observation()
+    rows = spark.range(4).observe(observation, *workspace.named(n="count(*)"))
+    assert hasattr(observation, "_jo"), "workspace.measured waits through Observation._jo, which PySpark has dropped"
+    assert not observation._jo.future().isCompleted()
+    assert hasattr(rows, "_jdf"), "partitioning.stored_bytes reads DataFrame._jdf, which PySpark has dropped"
+    assert stored_bytes(rows) == 32
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     kept = workspace.materialize(spark.range(3), "kept")
     with workspace.scratch_scope(spark):

@@ -42,6 +42,7 @@ def run_with_crash(spark, awkward_dir, tmp_path):
         query = job.start(stream)
         query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == [1, 2]
+        assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
         return job
 
     return run
