@@ -6,7 +6,7 @@ logged clicks most likely are found by Fisher scoring. Every match of every clic
 part; those that look alike to the model are counted together first.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -20,7 +20,6 @@ from larder.search.slots import analyze_searches
 from larder.sources.tables import small_table
 from larder.workspace import materialize
 
-MAX_STEPS = 12
 # Pulls log weights towards 0, so a field that the clicks say nothing about keeps the weight 1.
 PENALTY = 1.0
 # Stop once a step promises less than this gain in log likelihood per click.
@@ -29,18 +28,22 @@ TOLERANCE = 2e-3
 LONGEST_STEP = 1.5
 
 
-def learn_field_weights(index: TextIndex, requests: DataFrame, opened_column: str, held_out: str) -> DataFrame:
+def learn_field_weights(
+    index: TextIndex, requests: DataFrame, opened_column: str, held_out: str, max_steps: int = 200
+) -> DataFrame:
     """One row per field with its ``weight``, for use as an index's ``field_weights``.
 
     Requests for which the SQL condition ``held_out`` holds are not learned from. Their mean negative
     log likelihood is reported with equal and with the learned weights; lower is better.
+    ``converged`` is false if ``max_steps`` steps, rejected ones included, did not reach the tolerance.
     """
     patterns = _match_patterns(index, requests, opened_column, held_out)
     log_weights = np.zeros(len(index.fields))
     at_start = fit = _evaluate(patterns, index, log_weights)
     step = _scoring_step(fit, log_weights)
-    for _ in range(MAX_STEPS):
-        if step @ (np.array(fit.gradient) - PENALTY * log_weights) <= TOLERANCE * fit.n_training:
+    for n_steps in count():
+        converged = step @ (np.array(fit.gradient) - PENALTY * log_weights) <= TOLERANCE * fit.n_training
+        if converged or n_steps == max_steps:
             break
         trial = _evaluate(patterns, index, log_weights + step)
         if _objective(trial, log_weights + step) < _objective(fit, log_weights):
@@ -56,6 +59,8 @@ def learn_field_weights(index: TextIndex, requests: DataFrame, opened_column: st
             n_held_out_clicks=literal(fit.n_held_out),
             equal_weights_loss=f"try_divide({literal(at_start.held_out_loss)}, {fit.n_held_out})",
             learned_weights_loss=f"try_divide({literal(fit.held_out_loss)}, {fit.n_held_out})",
+            n_steps=literal(n_steps),
+            converged=str(converged),
         ),
     )
 

@@ -1,7 +1,7 @@
 """An inverted index held in tables: postings, documents and terms.
 
-The postings are sharded by document and sorted by term within each file. A word that occurs in
-every document therefore spreads over all tasks, and a search for a few terms skips most pages.
+Stored postings lie in ranges of term and document. A search for a rare word therefore reads one or
+two files, while a word that occurs in every document still spreads over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -94,14 +94,14 @@ def rereadable(index: TextIndex) -> TextIndex:
 
 def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> None:
     """Store the index in place of any earlier one. Raises ``ValueError`` if an id occurs twice."""
-    spark, id_column = index.postings.sparkSession, index.id_column
+    spark, id_column, postings = index.postings.sparkSession, index.id_column, _merged_postings(index)
     _require_unique_ids(index)
     manifest.withdraw(spark, folder)
     tables = concurrently(
         spark,
-        lambda: KeyedTable.create(_merged_postings(index), files.child(folder, "postings"), [id_column], ["term"]),
-        lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column], [id_column]),
-        lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"], ["term"]),
+        lambda: KeyedTable.create(postings, files.child(folder, "postings"), [id_column], ["term", id_column]),
+        lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column]),
+        lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"]),
     )
     _publish(index, tables, folder, input_id)
 
@@ -114,7 +114,7 @@ def open_index(spark: SparkSession, folder: str, field_weights: Mapping[str, flo
     return TextIndex(stored["id_column"], tuple(stored["fields"]), **tables, **totals, field_weights=field_weights)
 
 
-def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None:
+def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame, input_id: str | None = None) -> None:
     """Re-index the documents in ``changed_ids``; ``corpus`` holds those of them that still exist.
 
     Only their postings are written. Readers see the whole update or, if it is cut short, none of it.
@@ -126,6 +126,8 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
     shown = [name for name in documents.read().columns if name not in (id_column, "doc_length")]
     fresh = build_text_index(corpus, id_column, stored["fields"], shown)
     _require_unique_ids(fresh)
+    for table in tables:
+        table.free_superseded()
     concurrently(
         spark,
         lambda: postings.replace(_merged_postings(fresh), clear=changed_ids),
@@ -133,7 +135,7 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame) -> None
         lambda: terms.replace(fresh.terms),
     )
     totals = documents.read().agg(*named(**_TOTALS)).first()
-    _publish(replace(fresh, **totals.asDict()), tables, folder, None)
+    _publish(replace(fresh, **totals.asDict()), tables, folder, input_id)
 
 
 def _merged_postings(index: TextIndex) -> DataFrame:

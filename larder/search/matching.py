@@ -69,10 +69,6 @@ class Matcher:
         )
         return cls(index, units, materialize(searches, "search-plans"))
 
-    def only(self, wanted: DataFrame) -> "Matcher":
-        """The matcher for those searches that occur in ``wanted``."""
-        return replace(self, searches=self.searches.join(wanted, "search", "semi"))
-
     def among(self, documents: DataFrame) -> "Matcher":
         """The matcher over these documents only, whose columns its matches then carry."""
         return replace(self, units=self.units.join(broadcast_if_small(documents), self.index.id_column))
@@ -80,7 +76,10 @@ class Matcher:
     def matches(self) -> DataFrame:
         """One row per search and unit that matches all its slots, with the ``evidence`` for each slot."""
         anchored = self.units.selectExpr("*", "explode(map_keys(found)) AS anchor")
-        pairs = skew_join(anchored, self.searches, ["anchor"], "inner", spread_by=self.index.id_column)
+        return self.completed(skew_join(anchored, self.searches, ["anchor"], "inner", spread_by=self.index.id_column))
+
+    def completed(self, pairs: DataFrame) -> DataFrame:
+        """The ``matches`` among some pairs of a unit and a search."""
         # Spark does not compile loops over arrays, and would copy the whole map into them for every
         # pair. So short searches are looked up slot by slot, and only long ones take the map along.
         lookups = [f"found[slots[{place}]]" for place in range(_SHORT_SEARCH)]
@@ -114,17 +113,16 @@ def match_terms(matcher: Matcher) -> DataFrame:
     return matcher.matches().select("search", matcher.index.id_column)
 
 
-def bm25_rank(matcher: Matcher) -> DataFrame:
-    """(search, id, doc_length, rank) for every match."""
-    index = matcher.index
+def bm25_rank(matcher: Matcher, pairs: DataFrame | None = None, kept: Sequence[str] = ()) -> DataFrame:
+    """(search, id, doc_length, rank) and the columns ``kept`` for every match, or for those among ``pairs``."""
+    index, matches = matcher.index, matcher.matches() if pairs is None else matcher.completed(pairs)
     score = bm25.slot_score("weight", "tf", "doc_length", index.mean_length)
     rank = bm25.rank(f"zip_with(idf, evidence, (weight, tf) -> {score})")
-    return matcher.matches().selectExpr("search", index.id_column, "doc_length", f"{rank} AS rank")
+    return matches.selectExpr("search", index.id_column, "doc_length", f"{rank} AS rank", *kept)
 
 
 def per_text(results: DataFrame, searches: DataFrame) -> DataFrame:
     """Repeat each search's rows for every ``query_text`` that stands for it."""
     others = [name for name in results.columns if name != "search"]
-    texts = broadcast_if_small(searches.select("search", "query_text"))
-    # As the last step of a plan, this join is split by adaptive execution if one search dominates.
-    return results.join(texts, "search").select("query_text", *others)
+    texts = searches.select("search", "query_text")
+    return skew_join(results, texts, ["search"], "inner", spread_by="*").select("query_text", *others)

@@ -1,16 +1,18 @@
 """Reports on a log of search requests: hit counts, facets, filtered rankings and ranking quality."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from larder.functions.sql import literal, named
+from larder.functions.sql import case, literal, named
 from larder.functions.text import squeezed
+from larder.operators.columns import derive
 from larder.operators.joins import skew_join
-from larder.operators.ranking import top_k, with_position
+from larder.operators.ranking import with_position
 from larder.search.index import TextIndex
-from larder.search.matching import bm25_rank, match_terms, per_text, prepare_documents
-from larder.search.paging import PAGE_SIZE
+from larder.search.matching import Matcher, bm25_rank, match_terms, per_text, prepare_documents
+from larder.search.paging import PAGE_SIZE, best_matches
 from larder.search.slots import analyze_searches
 from larder.workspace import materialize
 
@@ -47,8 +49,7 @@ def best_among(index: TextIndex, requests: DataFrame, allowed: DataFrame, limit:
     """
     searches, id_column = analyze_searches(requests), index.id_column
     matcher = prepare_documents(index, searches).among(allowed.select(id_column))
-    best = top_k(bm25_rank(matcher), ["search"], ["rank", id_column], limit)
-    hits = per_text(best.selectExpr("search", "bigint(position) AS position", id_column, "rank"), searches)
+    hits = per_text(best_matches(matcher, limit).select("search", "position", id_column, "rank"), searches)
     return skew_join(materialize(hits, "hits"), allowed, [id_column], "inner", spread_by="query_text")
 
 
@@ -56,17 +57,12 @@ def opened_positions(index: TextIndex, requests: DataFrame, opened_column: str)
     """For each request that opened a document, where it stood in the search's whole ranking."""
     opened = requests.select("request_id", "query_text", opened_column).dropna().distinct()
     searches = analyze_searches(opened)
-    scored = materialize(bm25_rank(prepare_documents(index, searches)).drop("doc_length"), "matches")
-    ranked = with_position(scored, ["search"], ["rank", index.id_column])
-    ranked = ranked.withColumnRenamed(index.id_column, opened_column)
-
     clicks = skew_join(opened, searches.drop("slots"), ["query_text"], "inner", spread_by="request_id")
-    key = ["search", opened_column]
-    clicked = clicks.selectExpr(*key, "true AS clicked").distinct()
-    needed = materialize(ranked.join(clicked, key, "left").where("clicked OR position = 1"), "clicked")
-    sizes = needed.where("position = 1").selectExpr("search", "group_size AS n_matches")
+    clicks = materialize(clicks.selectExpr("*", f"{opened_column} AS clicked_id"), "clicks")
+    clicked = clicks.select("search", "clicked_id").distinct()
+    sizes, positions = _count_ahead(prepare_documents(index, searches), clicked)
     rows = skew_join(clicks, sizes, ["search"], "left", spread_by="request_id")
-    rows = skew_join(rows, needed.select(*key, "position"), key, "left", spread_by="request_id")
+    rows = skew_join(rows, positions, ["search", "clicked_id"], "left", spread_by="request_id")
     measures = ("coalesce(n_matches, 0) AS n_matches", "position", "coalesce(1 / position, 0) AS reciprocal_rank")
     return rows.selectExpr(*opened.columns, *measures)
 
@@ -89,3 +85,35 @@ def rewrites(requests: DataFrame, opened_column: str) -> DataFrame:
     steps = ordered.withColumnRenamed("search_key", "to_key").join(fruitless, ["session_id", "position"])
     counts = named(n_rewrites="count(*)", n_opened="count_if(opened)")
     return steps.where("from_key <> to_key").groupBy("from_key", "to_key").agg(*counts)
+
+
+def _count_ahead(matcher: Matcher, clicked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each search's ``n_matches``, and the ``position`` of each (search, clicked_id) that is a match.
+
+    A position is one more than the number of better matches, so matches are counted and never sorted.
+    All that rank above a search's best click, or below its worst, are one count, and the others one
+    count per rank. Only ties that lie between two clicked ids of their own rank keep a row each.
+    """
+    id_column, level = matcher.index.id_column, ["search", "rank"]
+    pairs = skew_join(clicked.toDF("search", id_column), matcher.units, [id_column], "inner", spread_by="search")
+    pairs = skew_join(pairs, matcher.searches, ["search"], "inner", spread_by=id_column)
+    ids = named(first_id=f"min({id_column})", last_id=f"max({id_column})")
+    levels = materialize(bm25_rank(matcher, pairs).groupBy(level).agg(*ids), "clicked-ranks")
+
+    extremes = levels.groupBy("search").agg(*named(best="min(rank)", worst="max(rank)"))
+    bounded = replace(matcher, searches=matcher.searches.join(extremes, "search", "left"))
+    matches = bm25_rank(bounded, kept=["best", "worst"])
+    coarse = derive(matches, rank=case({"rank < best": "double('-inf')", "rank <= worst": "rank"}, "double('inf')"))
+    tie = f"IF({id_column} BETWEEN first_id AND last_id, {id_column}, NULL)"
+    counts = materialize(
+        skew_join(coarse, levels, level, "left", spread_by=id_column)
+        .groupBy(*level, *named(clicked_id=tie))
+        .agg(*named(n="count(*)", n_lower_ids=f"count_if({id_column} < first_id)")),
+        "match-counts",
+    )
+
+    per_rank = counts.groupBy(level).agg(*named(n="sum(n)", n_lower_ids="sum(n_lower_ids)"))
+    ahead = per_rank.selectExpr(*level, "sum(n) OVER (PARTITION BY search ORDER BY rank) - n + n_lower_ids AS n_ahead")
+    ties = with_position(counts.where("clicked_id IS NOT NULL"), level, ["clicked_id"])
+    positions = ties.join(ahead, level).selectExpr("search", "clicked_id", "n_ahead + position AS position")
+    return counts.groupBy("search").agg(*named(n_matches="sum(n)")), positions

@@ -46,7 +46,7 @@ def near_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every pair of a ``word`` and a vocabulary row within two edits, with its ``distance``.
 
     Pairs meet on a shared signature, so none is missed and no word is compared with all tokens. A
-    pair with several signatures in common is returned as often.
+    pair with several signatures in common is compared once.
     """
     words, vocabulary = spread(words, "word"), spread(vocabulary, "token")
     word_signatures = _deletions(words.where(f"length(word) <= {_SHORT_WORD}"), "word").union(
@@ -57,7 +57,9 @@ def near_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     wanted = materialize(word_signatures, "signatures")
     pairs = skew_join(token_signatures, wanted, ["signature"], "inner", spread_by="token").drop("signature")
-    return pairs.selectExpr("*", f"levenshtein(word, token, {MAX_EDITS}) AS distance").where("distance >= 0")
+    # As an aggregate, the limit keeps Spark from moving the comparison in front of the grouping.
+    compared = pairs.groupBy(pairs.columns).agg(*named(distance=f"levenshtein(word, token, max({MAX_EDITS}))"))
+    return compared.where("distance >= 0")
 
 
 def _deletions(rows: DataFrame, text: str) -> DataFrame:

@@ -11,9 +11,11 @@ import pytest
 from larder.functions.stemming import stem
 from larder.plans.stores import stored_explorer
 from larder.schema import SEARCH_FIELDS
+from larder.search import pruning
 from larder.search.index import build_text_index, open_index, save_index, update_index
-from larder.search.matching import per_text
+from larder.search.matching import bm25_rank, per_text, prepare_documents
 from larder.search.paging import requested_pages, score_text, top_matches
+from larder.search.reports import opened_positions
 from larder.search.scoped import match_scoped
 from larder.search.slots import analyze_searches, slot_terms
 from larder.search.suggestions import near_words
@@ -102,6 +104,38 @@ def test_deep_pages_of_a_search_with_many_ties(spark, as_if_large):
     assert rows_of(hits, "page_no", "position", "id") == wanted
 
 
+def varied_index(spark):
+    """Texts of many lengths, a third of them copies of one."""
+    rng, words = random.Random(0), "soup salt sugar tea rice corn".split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 4)) + ["x"] * rng.randint(0, 40)) for _ in range(4000)]
+    return build_text_index(small_table(spark, id=range(6000), text=texts + ["soup soup"] * 2000), "id", ["text"])
+
+
+def test_pruning_scores_few_pairs_and_keeps_each_search_to_its_own_depth(spark, monkeypatch):
+    depths = {"soup*": 30, "s*": 30, "tea*": 990, "rice corn*": 30, "salt salt s*": 60, "tea rice corn sugar x*": 30}
+    texts = small_table(spark, query_text=[search.rstrip("*") for search in depths])
+    matcher = prepare_documents(varied_index(spark), analyze_searches(texts))
+    wanted = small_table(spark, search=depths, depth=depths.values())
+    unpruned = pruning.contenders(matcher, wanted)
+    monkeypatch.setattr(pruning, "PRUNE_FROM_PAIRS", 0)
+    pruned = pruning.contenders(matcher, wanted)
+    assert pruned.n_pairs < unpruned.n_pairs * 0.7
+    few, every = (rows_of(found.matches, "search", "rank", "id") for found in (pruned, unpruned))
+    for search, depth in depths.items():
+        found, best = ([row for row in rows if row[0] == search][:depth] for rows in (few, every))
+        assert found == best != []
+
+
+def test_opened_positions_equal_places_in_the_sorted_ranking(spark, as_if_large):
+    index = varied_index(spark)
+    clicks = spark.range(300).selectExpr("id AS request_id", "'soup' AS query_text", "id * id % 6100 AS opened")
+    ranking = [doc for _, doc in rows_of(bm25_rank(prepare_documents(index, analyze_searches(clicks))), "rank", "id")]
+    for opened, n_matches, position in rows_of(
+        opened_positions(index, clicks, "opened"), "opened", "n_matches", "position"
+    ):
+        assert (n_matches, position) == (len(ranking), ranking.index(opened) + 1 if opened in ranking else None)
+
+
 def test_scoped_matches_equal_a_scan_of_the_text(spark):
     rng = random.Random(0)
     words = ["b", "bc", "d"]
