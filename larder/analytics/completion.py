@@ -15,8 +15,6 @@ from larder.operators.joins import skew_join
 from larder.operators.partitioning import spread, use_all_cores
 from larder.workspace import materialize, materialize_measured
 
-# Hashing keeps the classifier's size fixed, however large the vocabulary grows.
-HASHED_FEATURES = 2**16
 COMMON_SHARE = 0.25
 # A clue's statistics count this many imaginary foods that vary as much as all foods do.
 PRIOR_FOODS = 2
@@ -24,10 +22,12 @@ PRIOR_FOODS = 2
 SHARPNESS = 4
 
 
-def predict_categories(profiles: DataFrame, held_out: str) -> DataFrame:
+def predict_categories(profiles: DataFrame, held_out: str, n_features: int = 2**16) -> DataFrame:
     """A category for the ``unlabelled`` and ``held_out`` profiles, from descriptions and ingredients.
 
     It uses complement naive Bayes, which unlike the plain kind does not favour large categories.
+    Words and word pairs are hashed into ``n_features`` buckets, and the model holds one number per
+    bucket and category. Rare words blur once they far outnumber the buckets, so raise it with the vocabulary.
     """
     role = f"CASE WHEN food_category IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'held_out' ELSE 'training' END"
     ingredients = f"transform({tokens('ingredients')}, word -> 'has:' || word)"
@@ -37,7 +37,7 @@ def predict_categories(profiles: DataFrame, held_out: str) -> DataFrame:
         "category-clues",
         n_training="count_if(row_role = 'training')",
     )
-    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES).transform(foods)
+    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features).transform(foods)
     training, wanted = hashed.where("row_role = 'training'"), hashed.where("row_role <> 'training'")
     if totals["n_training"]:
         labels = StringIndexer(inputCol="food_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)

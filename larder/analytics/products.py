@@ -12,7 +12,7 @@ from larder.operators.ranking import with_position
 from larder.sources.dump import Dump
 from larder.workspace import materialize
 
-GTIN_DIGITS = 14
+SHORTEST_GTIN, GTIN_DIGITS = 8, 14
 
 
 def labelled_foods(food: DataFrame, branded_food: DataFrame) -> DataFrame:
@@ -22,12 +22,16 @@ def labelled_foods(food: DataFrame, branded_food: DataFrame) -> DataFrame:
 
 
 def barcode_audit(branded_food: DataFrame) -> DataFrame:
-    """Per brand owner, how many of its labels have no barcode, junk, a wrong check digit or a valid one."""
+    """Per brand owner, how many of its labels have no barcode, junk, a wrong check digit or a valid one.
+
+    A barcode needs eight digits at least, leading zeros included.
+    """
     padded = f"lpad(barcode, {GTIN_DIGITS}, '0')"
     weighted = " + ".join(f"{1 if i % 2 else 3} * int(substr({padded}, {i + 1}, 1))" for i in range(GTIN_DIGITS))
+    n_digits = "regexp_count(gtin_upc, '[0-9]')"
     states = {
         "missing": f"{nonblank('gtin_upc')} IS NULL",
-        "malformed": f"barcode IS NULL OR length(barcode) > {GTIN_DIGITS}",
+        "malformed": f"barcode IS NULL OR length(barcode) > {GTIN_DIGITS} OR {n_digits} < {SHORTEST_GTIN}",
         "bad_check_digit": f"({weighted}) % 10 <> 0",
         "valid": "true",
     }

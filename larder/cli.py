@@ -1,4 +1,4 @@
-"""Build the store and index from a raw dump, search them, and run the ready-made queries."""
+"""Build the store and index from a raw dump, correct, search and report on them, and run the ready-made queries."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import plans
+from larder.analytics.store_reports import StoreReports
 from larder.explorer import Explorer
 from larder.jobs.rebuild import Folders, rebuild_all
+from larder.jobs.refresh_store import FEEDS, refresh_store
 from larder.jobs.search_index import build_search_index
-from larder.jobs.store import prepare_store
+from larder.jobs.store import MATRICES, prepare_store
 from larder.jobs.unify import unify_dump
 from larder.nutrition.items import basis_panels, item_headers, nutrient_panels
+from larder.schema import PER_100G
 from larder.search.paging import DEFAULT_LIMIT, PAGE_SIZE
 from larder.session import get_session
+from larder.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,11 +51,20 @@ def _parser() -> argparse.ArgumentParser:
     command(_cards, "root", "text").add_argument("--page", type=int, default=1)
     item = command(_item, "root")
     item.add_argument("fdc_id", type=int)
+    command(_refresh, "root", "feed_dir")
+    browse = command(_browse, "root")
+    browse.add_argument("--types", nargs="+", default=["Branded", "Foundation"])
+    browse.add_argument("--min-protein", type=float, default=20.0)
+    top = command(_top, "root", "label")
+    top.add_argument("--basis", choices=list(MATRICES), default=PER_100G)
+    density, distribution = command(_density, "root"), command(_distribution, "root", "label")
+    correlation = command(_correlation, "root")
+    correlation.add_argument("labels", nargs="*")
     query = command(_query)
     query.add_argument("name", choices=sorted(plans.catalog()), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    for showing in (item, query):
+    for showing in (item, browse, top, density, distribution, correlation, query):
         showing.add_argument("--rows", type=int, default=100, help="how many rows to print")
     return parser
 
@@ -97,6 +110,38 @@ def _item(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(basis_panels(rows).orderBy("position"), args.rows)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply food_change.parquet and food_nutrient_change.parquet of a folder to the store and the index."""
+    folders = Folders.under(args.root)
+    feeds = (read_table(spark, args.feed_dir, name) for name in FEEDS)
+    _show(refresh_store(spark, folders.store, folders.index, *feeds).datasets())
+
+
+def _browse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the foods of some types that have enough protein per 100 g."""
+    _show(_reports(spark, args).browse(args.types, args.min_protein), args.rows)
+
+
+def _top(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the foods richest in one nutrient."""
+    _show(_reports(spark, args).top(args.label, args.basis, args.rows).orderBy("position"), args.rows)
+
+
+def _density(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the foods with the most protein per 100 kcal."""
+    _show(_reports(spark, args).protein_density().orderBy("position"), args.rows)
+
+
+def _distribution(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the quartiles of one nutrient for each food type."""
+    _show(_reports(spark, args).distribution(args.label), args.rows)
+
+
+def _correlation(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the correlations between some nutrients, or between all."""
+    _show(_reports(spark, args).correlation(args.labels or None), args.rows)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = plans.catalog()[args.name](spark, args.data_dir)
@@ -111,5 +156,9 @@ def _explorer(spark: SparkSession, args: argparse.Namespace) -> Explorer:
     return Explorer(spark, folders.store, folders.index)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> StoreReports:
+    return StoreReports(spark, Folders.under(args.root).store)
+
+
 def _show(rows: DataFrame, n: int = 20) -> None:
     rows.show(n, truncate=False)

@@ -1,4 +1,8 @@
-"""Stage 2: the build's CSV files become a Parquet store with profiles, found through its manifest."""
+"""Stage 2: the build's CSV files become a Parquet store with profiles, found through its manifest.
+
+Every dataset is a ``KeyedTable`` in ranges of fdc_id, and the manifest names the version of each that
+readers see. The store also keeps the dump's typed tables, from which corrections are applied.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.nutrition.labels import CANONICAL_ENERGY, PROTEIN_RULES, choose
 from larder.nutrition.matrix import Matrix
 from larder.nutrition.profiles import build_profiles
-from larder.schema import LONG_TABLE
+from larder.operators.columns import select_available
+from larder.schema import DUMP_TABLES, LONG_TABLE, PER_100G, PER_100ML
 from larder.sources import files, manifest
-from larder.sources.csv_files import CsvTable
-from larder.sources.tables import parquet_scan, parquet_sink
-from larder.workspace import concurrently
+from larder.sources.csv_files import scan_export
+from larder.sources.dump import FOOD_RECORD_ORDER, Dump
+from larder.sources.keyed_table import KeyedTable
+from larder.sources.tables import parquet_scan, parquet_sink, table_path
+from larder.workspace import concurrently, materialize_measured, scratch_scope
 
 LONG, WIDE_G, WIDE_ML, PROFILES = DATASETS = ("long", "wide_g", "wide_ml", "search_index")
+MATRICES = {PER_100G: WIDE_G, PER_100ML: WIDE_ML}
 _MANIFEST_SCHEMA = """
     datasets map<string, struct<present: boolean, path: string, n_rows: bigint>>, protein_col string, energy_col string
 """
@@ -33,13 +41,25 @@ class Store:
 
     def table(self, dataset: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A dataset, or those of the given columns that it has."""
-        if not self.has(dataset):
-            raise FileNotFoundError(f"The store {self.folder} has no dataset {dataset}")
-        return parquet_scan(self.spark, self.manifest["datasets"][dataset]["path"], columns)
+        rows = self.keyed(dataset).read()
+        return rows if columns is None else select_available(rows, columns)
 
     def matrix(self, dataset: str) -> Matrix:
         """One of the matrices, with the labels of its columns."""
-        return Matrix(self.table(dataset), self.manifest["datasets"][dataset]["columns"])
+        return Matrix(self.table(dataset), self.keyed(dataset).properties["columns"])
+
+    def keyed(self, dataset: str) -> KeyedTable:
+        """The published version of a dataset."""
+        if not self.has(dataset):
+            raise FileNotFoundError(f"The store {self.folder} has no dataset {dataset}")
+        entry = self.manifest["datasets"][dataset]
+        return KeyedTable(self.spark, entry["path"], entry["version"])
+
+    def dump(self) -> Dump:
+        """The dump that the store was built from, without later corrections."""
+        if not (kept := self.manifest["dump"]):
+            raise FileNotFoundError(f"The store {self.folder} does not keep its dump")
+        return _typed_tables(self.spark, kept["path"], kept["raw"])
 
     def datasets(self) -> DataFrame:
         """The manifest as one row per dataset."""
@@ -49,61 +69,96 @@ class Store:
 
 
 class StoreWriter:
-    """Replaces the store in a folder. Datasets that are not added are absent from the new one."""
+    """Gathers the ``tables`` of a store and publishes them together."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self._datasets = {name: {"present": False, "path": None, "n_rows": 0} for name in DATASETS}
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, KeyedTable], facts: dict):
+        self.spark, self.folder, self.tables, self._facts = spark, folder, tables, facts
+
+    @classmethod
+    def replacing(cls, spark: SparkSession, folder: str, volume_matrix: bool = True) -> "StoreWriter":
+        """Start a new store in place of any earlier one. Datasets that are not added are absent from it."""
         manifest.withdraw(spark, folder)
+        return cls(spark, folder, {}, {"volume_matrix": volume_matrix, "dump": None})
+
+    @classmethod
+    def updating(cls, store: Store) -> "StoreWriter":
+        """Start from a published store, which readers go on seeing until the update is published."""
+        tables = {dataset: store.keyed(dataset) for dataset in DATASETS if store.has(dataset)}
+        facts = {name: store.manifest[name] for name in ("volume_matrix", "dump")}
+        return cls(store.spark, store.folder, tables, facts)
 
-    def add_table(self, dataset: str, rows: DataFrame) -> DataFrame:
+    def add_table(self, dataset: str, rows: DataFrame, **properties) -> DataFrame:
         """Write a dataset, laid out for lookups by fdc_id, and return the stored rows."""
-        path = files.child(self.folder, f"{dataset}.parquet")
-        self._datasets[dataset] = {"present": True, "path": path, "n_rows": parquet_sink(rows, path, ["fdc_id"])}
-        return self.spark.read.schema(rows.schema).parquet(path)
+        layout = [name for name in ("fdc_id", "row_seq") if name in rows.columns]
+        path = table_path(self.folder, dataset)
+        self.tables[dataset] = KeyedTable.create(rows, path, ["fdc_id"], layout, **properties)
+        return self.tables[dataset].read()
 
     def add_matrix(self, dataset: str, matrix: Matrix) -> Matrix:
         """Write a matrix and return the stored one."""
-        stored = self.add_table(dataset, matrix.rows)
-        self._datasets[dataset]["columns"] = matrix.columns
-        return Matrix(stored, matrix.columns)
-
-    def publish(self, input_id: str | None = None) -> Store:
-        """Make the added datasets visible to readers."""
-        labels = self._datasets[WIDE_G].get("columns", {})
-        manifest.publish(
-            self.spark,
-            self.folder,
-            input_id,
-            datasets=self._datasets,
-            protein_col=choose(labels, PROTEIN_RULES),
-            energy_col=labels.get(CANONICAL_ENERGY),
-        )
+        return Matrix(self.add_table(dataset, matrix.rows, columns=matrix.columns), matrix.columns)
+
+    def add_dump(self, dump: Dump) -> None:
+        """Keep the tables that the datasets were made from, so that the store can take corrections."""
+        folder = files.child(self.folder, "tables")
+        concurrently(self.spark, *(partial(parquet_sink, dump[name], table_path(folder, name)) for name in DUMP_TABLES))
+        self._facts["dump"] = {"path": folder, "raw": dump.raw}
+
+    def publish(self, input_id: str | None = None, **facts) -> Store:
+        """Make the tables visible to readers, as they are now."""
+        datasets = {name: {"present": False, "path": None, "n_rows": 0} for name in DATASETS}
+        for name, table in self.tables.items():
+            datasets[name] = {"present": True, "path": table.folder, "n_rows": table.count(), "version": table.state}
+        labels = self.tables[WIDE_G].properties["columns"] if WIDE_G in self.tables else {}
+        chosen = {"protein_col": choose(labels, PROTEIN_RULES), "energy_col": labels.get(CANONICAL_ENERGY)}
+        manifest.publish(self.spark, self.folder, input_id, datasets=datasets, **chosen, **self._facts, **facts)
         return Store(self.spark, self.folder)
 
 
 def prepare_store(spark: SparkSession, build_dir: str, store_dir: str) -> Store:
     """Convert the output of ``unify_dump`` and add the profiles, replacing any earlier store.
 
-    Raises ``FileNotFoundError``, with the earlier store intact, if the long table or the per-100 g
-    matrix is missing. The stored ``row_seq`` is a row's place in the exported long table.
+    The stored long table has its ``row_seq`` from the dump. With the earlier store intact, this raises
+    ``FileNotFoundError`` if the long table or the per-100 g matrix is missing, and ``ValueError`` if
+    the long table no longer has the rows that the build wrote.
     """
     build = manifest.read_manifest(spark, build_dir)
     outputs = build["outputs"]
-    long = CsvTable.open(spark, outputs[LONG]["path"]).scan_export(LONG_TABLE, order_column="row_seq")
-    matrices = {name: Matrix.read_csv(spark, outputs[name]["path"]) for name in (WIDE_G, WIDE_ML) if outputs[name]}
-
-    writer = StoreWriter(spark, store_dir)
-    stored_long, wide_g, *_ = concurrently(
-        spark,
-        partial(writer.add_table, LONG, long),
-        *(partial(writer.add_matrix, name, matrix) for name, matrix in matrices.items()),
-    )
-    writer.add_table(PROFILES, build_profiles(stored_long, wide_g).rows)
+    matrices = {name: Matrix.read_csv(spark, outputs[name]["path"]) for name in MATRICES.values() if outputs[name]}
+    with scratch_scope(spark):
+        long = _long_in_dump_order(spark, outputs)
+        writer = StoreWriter.replacing(spark, store_dir, build["volume_matrix"])
+
+        def add_matrices_and_profiles() -> None:
+            wide_g, *_ = concurrently(spark, *(partial(writer.add_matrix, *named) for named in matrices.items()))
+            writer.add_table(PROFILES, build_profiles(long, wide_g).rows)
+
+        concurrently(
+            spark,
+            lambda: writer.add_table(LONG, long.drop(*FOOD_RECORD_ORDER)),
+            lambda: writer.add_dump(_typed_tables(spark, outputs["tables"]["path"], raw=True)),
+            add_matrices_and_profiles,
+        )
     return writer.publish(build["run_id"])
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Convert one exported long table with its declared types, and return the Parquet table."""
-    parquet_sink(CsvTable.open(spark, csv_path).scan_export(LONG_TABLE), parquet_path)
+    parquet_sink(scan_export(spark, csv_path, LONG_TABLE), parquet_path, ["fdc_id", "nutrient_id", "amount"])
     return parquet_scan(spark, parquet_path)
+
+
+def _typed_tables(spark: SparkSession, folder: str, raw: bool) -> Dump:
+    return Dump(lambda table: parquet_scan(spark, table_path(folder, table)), raw=raw)
+
+
+def _long_in_dump_order(spark: SparkSession, outputs: dict) -> DataFrame:
+    exported = scan_export(spark, outputs[LONG]["path"], LONG_TABLE, place_column="place")
+    order = parquet_scan(spark, outputs["long_order"]["path"]).selectExpr(
+        "place", "struct(fdc_id, nutrient_id) AS expected", "row_seq", *FOOD_RECORD_ORDER
+    )
+    matched = exported.join(order, "place", "left").where("expected <=> struct(fdc_id, nutrient_id)")
+    long, totals = materialize_measured(matched.drop("place", "expected"), "long", n_rows="count(*)")
+    if totals["n_rows"] != outputs[LONG]["n_rows"]:
+        raise ValueError(f"{outputs[LONG]['path']} does not have the rows that the build listed; build it again")
+    return long

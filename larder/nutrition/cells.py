@@ -5,17 +5,18 @@ per food and label, with partial aggregation ahead of the shuffle, and foods are
 A food with a third of all measurements is a few dozen rows by then.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from larder.functions.numbers import is_finite
 from larder.functions.servings import BRANDED, per_100g, per_100ml
-from larder.functions.sql import case, literal, named, one_of
+from larder.functions.sql import array_of, case, literal, named
 from larder.nutrition.foods import SCALING_COLUMNS, join_foods
-from larder.nutrition.labels import LabelRule, by_preference, choose, collect_labels
+from larder.nutrition.labels import LabelRule, choose, collect_labels, passing
 from larder.nutrition.measurements import join_nutrient, nutrient_dimension
+from larder.operators.joins import skew_join
 from larder.operators.ranking import keep_first
 from larder.schema import PER_100G, PER_100ML
 from larder.sources.dump import RECORD_ORDER, Dump
@@ -81,20 +82,25 @@ class LabelColumns(NamedTuple):
         return self.columns.get(choose(self.columns, rules), "double(NULL)")
 
 
-def label_columns(dump: Dump, rules: Sequence[LabelRule], *food_columns: str) -> LabelColumns:
+def label_columns(dump: Dump, rules: Sequence[LabelRule], *food_columns: str, all_foods: bool = True) -> LabelColumns:
     """The few per-100 g columns whose labels pass ``rules``, without building the whole matrix.
 
     ``has_100g`` and ``has_100ml`` tell in which matrix a food has a row. It takes one pass over the
     measurements and one shuffle of a fixed-width row per food. The dump's keys must be unique.
+    Without ``all_foods``, measurements under other labels are dropped first, as if there were none.
     """
-    nutrient_ids = _nutrient_ids(dump, rules)
-    names = {label: f"cell_{i}" for i, label in enumerate(nutrient_ids)}
+    nutrients = passing(nutrient_dimension(dump["nutrient"]), rules).select("nutrient_id", "nutrient_col")
+    labels = sorted(row.nutrient_col for row in collect_labels(nutrients.select("nutrient_col").distinct()))
+    names = {label: f"cell_{number}" for number, label in enumerate(labels, 1)}
+    label_no = f"array_position({array_of(labels, 'string')}, nutrient_col)"
+    numbered = nutrients.selectExpr("nutrient_id", f"{label_no} AS label")
     firsts = {
-        names[label]: f"min_by(amount, IF(amount IS NOT NULL AND {one_of('nutrient_id', ids)}, row_seq, NULL))"
-        for label, ids in nutrient_ids.items()
+        name: f"min_by(amount, IF(amount IS NOT NULL AND label = {number}, row_seq, NULL))"
+        for number, name in enumerate(names.values(), 1)
     }
     measured = dump["food_nutrient"].where("fdc_id IS NOT NULL")
-    amounts = measured.groupBy("fdc_id").agg(*named(has_amount="count(amount) > 0", **firsts))
+    labelled = skew_join(measured, numbered, ["nutrient_id"], "left" if all_foods else "inner", spread_by="row_seq")
+    amounts = labelled.groupBy("fdc_id").agg(*named(has_amount="count(amount) > 0", **firsts))
     foods = join_foods(amounts, dump, *SCALING_COLUMNS, *food_columns).select(
         "fdc_id",
         *food_columns,
@@ -109,12 +115,6 @@ def label_columns(dump: Dump, rules: Sequence[LabelRule], *food_columns: str) ->
     return LabelColumns(stored, {label: name for label, name in names.items() if filled[name]})
 
 
-def _nutrient_ids(dump: Dump, rules: Sequence[LabelRule]) -> Mapping[str, list[int]]:
-    nutrients = collect_labels(nutrient_dimension(dump["nutrient"]).select("nutrient_id", "nutrient_col"))
-    wanted = by_preference({row.nutrient_col for row in nutrients}, rules)
-    return {label: [row.nutrient_id for row in nutrients if row.nutrient_col == label] for label in wanted}
-
-
 def _first_amounts(dump: Dump) -> DataFrame:
     return first_amounts(join_nutrient(dump["food_nutrient"], dump), dump.key("fdc_id"))
 

@@ -6,10 +6,11 @@ values obtained by different methods.
 
 from collections.abc import Callable, Iterable, Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-LabelRule = Callable[[str], bool]
+from larder.functions.sql import literal
 
 CANONICAL_ENERGY = "Energy_kcal_canonical"
 MATRIX_KEYS = ("fdc_id", "description", "data_type_norm")
@@ -25,19 +26,32 @@ KEY_NUTRIENT_LABELS = {
 KEY_NUTRIENTS = ("energy_kcal", *KEY_NUTRIENT_LABELS)
 
 
+class LabelRule(NamedTuple):
+    """A test of a label at hand, and the same test of the column ``nutrient_col``."""
+
+    passes: Callable[[str], bool]
+    condition: str
+
+
 def starts_with(text: str) -> LabelRule:
     """Labels that begin with ``text``, in any case."""
-    return lambda label: label.lower().startswith(text)
+    return LabelRule(lambda label: label.lower().startswith(text), f"startswith(lower(nutrient_col), {literal(text)})")
 
 
 def contains(*texts: str) -> LabelRule:
     """Labels that hold all of ``texts``, in any case."""
-    return lambda label: all(text in label.lower() for text in texts)
+    condition = " AND ".join(f"contains(lower(nutrient_col), {literal(text)})" for text in texts)
+    return LabelRule(lambda label: all(text in label.lower() for text in texts), condition)
 
 
 def exactly(text: str) -> LabelRule:
     """The one label spelled just so."""
-    return lambda label: label == text
+    return LabelRule(lambda label: label == text, f"nutrient_col = {literal(text)}")
+
+
+def passing(labelled: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
+    """The rows whose ``nutrient_col`` passes one of the rules."""
+    return labelled.where(" OR ".join(rule.condition for rule in rules))
 
 
 # How releases spell these nutrients, the preferred spelling first.
@@ -53,7 +67,7 @@ KILOJOULE_RULE = starts_with("energy (kj)")
 def by_preference(labels: Iterable[str], rules: Sequence[LabelRule]) -> list[str]:
     """The labels that pass a rule, by the first rule that they pass and then in code point order."""
     ordered = sorted(labels)
-    return list(dict.fromkeys(label for rule in rules for label in ordered if rule(label)))
+    return list(dict.fromkeys(label for rule in rules for label in ordered if rule.passes(label)))
 
 
 def choose(labels: Iterable[str], rules: Sequence[LabelRule]) -> str | None:

@@ -1,6 +1,6 @@
 """Food-by-nutrient matrices, whose columns are the labels found in the data."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import finite
 from larder.functions.sql import array_of, literal, named, quoted
 from larder.functions.text import nonblank
-from larder.nutrition.cells import label_columns, sparse_rows
+from larder.nutrition.cells import LabelColumns, label_columns, sparse_rows
 from larder.nutrition.labels import (
     CANONICAL_ENERGY,
     ENERGY_RULES,
@@ -22,7 +22,7 @@ from larder.nutrition.labels import (
 )
 from larder.schema import LONG_TABLE, PER_100G, PER_100ML
 from larder.sources import files
-from larder.sources.csv_files import CsvTable, csv_sink
+from larder.sources.csv_files import csv_sink, scan_export
 from larder.sources.dump import Dump
 from larder.workspace import materialize
 
@@ -43,10 +43,9 @@ class Matrix:
     @classmethod
     def read_csv(cls, spark: SparkSession, path: str) -> "Matrix":
         """A matrix written by ``write_csv``."""
-        table = CsvTable.open(spark, path)
         columns = files.read_json(spark, files.child(path, _LABEL_FILE))
         types = {key: LONG_TABLE[key] for key in MATRIX_KEYS} | dict.fromkeys(columns.values(), "double")
-        return cls(table.scan_export(types), columns)
+        return cls(scan_export(spark, path, types), columns)
 
     def write_csv(self, path: str) -> int:
         """Write the matrix, and beside it the labels behind its column names. Returns its row count."""
@@ -71,6 +70,13 @@ class Matrix:
         label = f"{array_of(self.columns, 'string')}[place] AS nutrient_col"
         return spread.where("value IS NOT NULL").selectExpr(*MATRIX_KEYS, label, "place + 1 AS column_no", "value")
 
+    def sparse(self, labels: Iterable[str]) -> DataFrame:
+        """Per food, ``cells``: a map from those of ``labels`` that it has to their values."""
+        names = {f"value_{i}": label for i, label in enumerate(dict.fromkeys(labels))}
+        packed = self.pick(names).selectExpr(f"CAST(array({', '.join(names)}) AS array<double>) AS row_values")
+        cells = f"map_from_arrays({array_of(names.values(), 'string')}, row_values)"
+        return packed.selectExpr(f"map_filter({cells}, (label, value) -> value IS NOT NULL) AS cells")
+
     def filled(self, labels: Iterable[str]) -> list[str]:
         """Those of ``labels`` under which some row has a value. Only their columns are read."""
         names = {f"value_{i}": label for i, label in enumerate(labels)}
@@ -129,13 +135,7 @@ def pivot_per_100ml(rows: DataFrame) -> Matrix:
 def key_nutrients(dump: Dump, *food_columns: str) -> DataFrame:
     """Every measured food with its five key nutrients per 100 g and its non-blank ``food_columns``."""
     found = label_columns(dump, [rule for rules in KEY_NUTRIENT_RULES.values() for rule in rules], *food_columns)
-    return found.foods.select(
-        "fdc_id",
-        *named(**{name: nonblank(name) for name in food_columns}),
-        *named(**{name: finite(found.chosen(rules)) for name, rules in KEY_NUTRIENT_RULES.items()}),
-        "has_100g",
-        "has_100ml",
-    )
+    return _with_key_nutrients(found, KEY_NUTRIENT_RULES, food_columns, "has_100g", "has_100ml")
 
 
 def key_nutrient_matrix(dump: Dump, *food_columns: str) -> DataFrame:
@@ -143,5 +143,19 @@ def key_nutrient_matrix(dump: Dump, *food_columns: str) -> DataFrame:
     return key_nutrients(dump, *food_columns).where("has_100g").drop("has_100g", "has_100ml")
 
 
+def some_key_nutrients(dump: Dump, names: Sequence[str], *food_columns: str) -> DataFrame:
+    """Some columns of ``key_nutrient_matrix``, at least for the foods that have a value in one of them."""
+    rules = [rule for name in names for rule in KEY_NUTRIENT_RULES[name]]
+    return _with_key_nutrients(label_columns(dump, rules, *food_columns, all_foods=False), names, food_columns)
+
+
+def _with_key_nutrients(
+    found: LabelColumns, names: Iterable[str], food_columns: Sequence[str], *more: str
+) -> DataFrame:
+    texts = named(**{name: nonblank(name) for name in food_columns})
+    values = named(**{name: finite(found.chosen(KEY_NUTRIENT_RULES[name])) for name in names})
+    return found.foods.select("fdc_id", *texts, *values, *more)
+
+
 def _on_basis(rows: DataFrame, basis: str) -> DataFrame:
     return rows.where(f"value_basis = {literal(basis)}")

@@ -14,14 +14,22 @@ from larder.functions.sql import array_of, literal, named
 from larder.functions.text import nonblank, search_text
 from larder.nutrition.cells import FOOD_BASIS, first_measurements, label_columns
 from larder.nutrition.foods import SCALING_COLUMNS, join_foods
-from larder.nutrition.labels import CANONICAL_ENERGY, ENERGY_RULES, PROTEIN_RULES, by_preference, choose, collect_labels
+from larder.nutrition.labels import (
+    CANONICAL_ENERGY,
+    ENERGY_RULES,
+    PROTEIN_RULES,
+    by_preference,
+    choose,
+    collect_labels,
+    passing,
+)
 from larder.nutrition.matrix import Matrix
 from larder.nutrition.measurements import nutrient_dimension
 from larder.operators.columns import derive, select_available
 from larder.operators.joins import skew_join
 from larder.operators.ranking import first_nonblank
 from larder.schema import DISPLAY_FIELDS, PER_100G, PER_100ML, PROFILE_ATTRIBUTES, PROFILE_COLUMNS
-from larder.sources.dump import Dump
+from larder.sources.dump import FOOD_RECORD_ORDER, Dump
 from larder.workspace import materialize
 
 METRIC_RULES = {"protein_g": PROTEIN_RULES, "energy_kcal": ENERGY_RULES}
@@ -51,9 +59,12 @@ def profile_texts(dump: Dump) -> DataFrame:
     return profile_attributes(dump, "data_type_norm", *DISPLAY_FIELDS, "ingredients").selectExpr("*", _SEARCH_TEXT)
 
 
-def food_profiles(dump: Dump, attributes: Sequence[str] = PROFILE_ATTRIBUTES) -> Profiles:
-    """The profiles of a dump with unique keys. ``attributes`` must include the display fields."""
-    found = label_columns(dump, (*PROTEIN_RULES, *ENERGY_RULES), *attributes)
+def food_profiles(dump: Dump, attributes: Sequence[str] = PROFILE_ATTRIBUTES, all_foods: bool = True) -> Profiles:
+    """The profiles of a dump with unique keys. ``attributes`` must include the display fields.
+
+    Without ``all_foods`` only protein and energy measurements are read, which is enough for browsing.
+    """
+    found = label_columns(dump, (*PROTEIN_RULES, *ENERGY_RULES), *attributes, all_foods=all_foods)
     metrics = {name: found.chosen(rules) for name, rules in METRIC_RULES.items()}
     return _finished(derive(without_blanks(found.foods, *attributes), **metrics), found.columns)
 
@@ -70,14 +81,16 @@ def join_key_metrics(foods: DataFrame, wide_g: Matrix) -> DataFrame:
 
 
 def build_profiles(long: DataFrame, wide_g: Matrix) -> Profiles:
-    """The profiles of a long table with ``row_seq``."""
+    """The profiles of a long table with ``row_seq``. Its record order columns, if any, break ties."""
+    ties = [name for name in FOOD_RECORD_ORDER if name in long.columns]
     # A food's rows nearly always agree, so hashing them together leaves little to choose from.
     variants = (
         long.where("fdc_id IS NOT NULL")
-        .groupBy("fdc_id", *PROFILE_ATTRIBUTES)
+        .groupBy("fdc_id", *PROFILE_ATTRIBUTES, *ties)
         .agg(*named(row_seq="min(row_seq)", has_100ml=has_volume_basis()))
     )
-    return _finished(join_key_metrics(_first_attributes(variants, ["fdc_id"], "row_seq"), wide_g), wide_g.columns)
+    foods = _first_attributes(variants, ["fdc_id"], f"struct({', '.join(['row_seq', *ties])})")
+    return _finished(join_key_metrics(foods, wide_g), wide_g.columns)
 
 
 def scoped_profiles(dump: Dump) -> DataFrame:
@@ -99,7 +112,8 @@ def scoped_profiles(dump: Dump) -> DataFrame:
 
 def _candidate_cells(dump: Dump) -> tuple[DataFrame, DataFrame]:
     """The per-100 g cells that could be protein or energy, and per dump the labels that win."""
-    labels = nutrient_dimension(dump["nutrient"]).select("nutrient_col").distinct()
+    nutrients = passing(nutrient_dimension(dump["nutrient"]), (*PROTEIN_RULES, *ENERGY_RULES))
+    labels = nutrients.select("nutrient_col").distinct()
     known = [row.nutrient_col for row in collect_labels(labels)]
     preferred = {
         "protein_col": array_of(by_preference(known, PROTEIN_RULES), "string"),

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import distributions, ingredients, products, rankings, similarity
-from larder.nutrition.labels import KEY_NUTRIENT_LABELS
-from larder.nutrition.matrix import key_nutrient_matrix
+from larder.functions.sql import literal
+from larder.nutrition.cells import finite_cells, sparse_rows
+from larder.nutrition.labels import KEY_NUTRIENT_LABELS, exactly
+from larder.nutrition.matrix import some_key_nutrients
 from larder.nutrition.profiles import food_profiles
-from larder.schema import DISPLAY_FIELDS
+from larder.schema import DISPLAY_FIELDS, PER_100G
 from larder.sources.dump import Dump
 from larder.sources.tables import read_table
 
@@ -17,22 +19,21 @@ def browse_foods(
     spark: SparkSession, data_dir: str, types: Sequence[str] = ("Branded", "Foundation"), min_protein: float = 20.0
 ) -> DataFrame:
     """The foods of the given types with at least ``min_protein`` grams of protein per 100 g."""
-    profiles = food_profiles(Dump.from_parquet(spark, data_dir), ("data_type_norm", *DISPLAY_FIELDS))
-    found = rankings.browse(profiles.rows, types, min_protein)
-    shown = ("description", "data_type_norm", "food_category", "brand_owner", "protein_g", "energy_kcal")
-    return found.select("fdc_id", *shown)
+    profiles = food_profiles(Dump.from_parquet(spark, data_dir), ("data_type_norm", *DISPLAY_FIELDS), all_foods=False)
+    return rankings.browse_listing(profiles.rows, types, min_protein)
 
 
 def top_protein_foods(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """The foods richest in protein per 100 g, and those richest per 100 ml."""
-    best = rankings.top_by_nutrient(Dump.from_parquet(spark, data_dir), KEY_NUTRIENT_LABELS["protein_g"], k)
+    cells = finite_cells(Dump.from_parquet(spark, data_dir), "description", "data_type_norm", basis=None)
+    best = rankings.top_by_nutrient(cells.where(exactly(KEY_NUTRIENT_LABELS["protein_g"]).condition), k)
     return best.withColumnRenamed("value", "protein_g")
 
 
 def protein_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """All foods ranked by grams of protein per 100 kcal."""
-    foods = key_nutrient_matrix(Dump.from_parquet(spark, data_dir), "description", "data_type_norm")
-    return rankings.protein_density(foods.select("fdc_id", "description", "data_type_norm", "protein_g", "energy_kcal"))
+    dump, nutrients = Dump.from_parquet(spark, data_dir), ["protein_g", "energy_kcal"]
+    return rankings.protein_density(some_key_nutrients(dump, nutrients, "description", "data_type_norm"))
 
 
 def category_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -42,7 +43,7 @@ def category_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 def sodium_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of sodium per 100 g for each food type, with exact quartiles."""
-    foods = key_nutrient_matrix(Dump.from_parquet(spark, data_dir), "data_type_norm")
+    foods = some_key_nutrients(Dump.from_parquet(spark, data_dir), ["sodium_mg"], "data_type_norm")
     summary = distributions.distribution_by_type(foods, "sodium_mg")
     return summary.withColumnsRenamed({name: f"{name}_mg" for name in summary.columns[2:]})
 
@@ -69,7 +70,8 @@ def approx_nutrient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrient_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation for every pair of nutrients, over the foods that have both."""
-    return similarity.nutrient_correlation(Dump.from_parquet(spark, data_dir))
+    rows = sparse_rows(Dump.from_parquet(spark, data_dir))
+    return similarity.nutrient_correlation(rows.where(f"value_basis = {literal(PER_100G)}"))
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:

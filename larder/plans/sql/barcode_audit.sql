@@ -3,6 +3,7 @@ WITH labels AS (
            ltrim(regexp_replace(gtin_upc, '[\t-\r\x85\pZ-]', '', 'g'), '0') AS digits,
            CASE WHEN regexp_matches(gtin_upc, '[^\t-\r\x85\pZ]') IS NOT TRUE THEN 'missing'
                 WHEN NOT regexp_full_match(digits, '[0-9]{1,14}') THEN 'malformed'
+                WHEN len(regexp_extract_all(gtin_upc, '[0-9]')) < 8 THEN 'malformed'
                 WHEN list_sum([digits[-i]::INTEGER * IF(i % 2 = 0, 3, 1)
                                FOR i IN range(1, length(digits) + 1)]) % 10 = 0
                     THEN 'valid'

@@ -61,7 +61,7 @@ def key_nutrient_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one searchable profile per measured food and return the stored table."""
-    writer = StoreWriter(spark, scratch_folder(spark, "store"))
+    writer = StoreWriter.replacing(spark, scratch_folder(spark, "store"))
     writer.add_table(PROFILES, profiles.food_profiles(Dump.from_parquet(spark, data_dir)).rows)
     return writer.publish().table(PROFILES)
 

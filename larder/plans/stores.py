@@ -1,4 +1,4 @@
-"""Scratch stores for the queries that answer from stored tables."""
+"""Scratch stores for the queries that answer from stored tables. Each table is stored whole."""
 
 from pyspark.sql import SparkSession
 
@@ -6,16 +6,16 @@ from larder.explorer import Explorer
 from larder.jobs.search_index import build_search_index
 from larder.jobs.store import PROFILES, WIDE_G, StoreWriter
 from larder.nutrition.matrix import matrix_rows, pivot_per_100g
-from larder.nutrition.profiles import profile_texts
+from larder.nutrition.profiles import food_profiles
 from larder.schema import PER_100G
 from larder.sources.dump import Dump
 from larder.workspace import concurrently, scratch_folder
 
 
 def stored_explorer(spark: SparkSession, data_dir: str, *, matrix: bool = False, index: bool = False) -> Explorer:
-    """Store the profiles' text, and on request the per-100 g matrix and the full-text index."""
-    dump, writer = Dump.from_parquet(spark, data_dir), StoreWriter(spark, scratch_folder(spark, "store"))
-    steps = [lambda: writer.add_table(PROFILES, profile_texts(dump))]
+    """Store the profiles, and on request the per-100 g matrix and the full-text index."""
+    dump, writer = Dump.from_parquet(spark, data_dir), StoreWriter.replacing(spark, scratch_folder(spark, "store"))
+    steps = [lambda: writer.add_table(PROFILES, food_profiles(dump).rows)]
     if matrix:
         steps.append(lambda: writer.add_matrix(WIDE_G, pivot_per_100g(matrix_rows(dump, PER_100G))))
     concurrently(spark, *steps)

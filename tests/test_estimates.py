@@ -226,3 +226,21 @@ def test_field_weights_follow_the_clicks(spark):
     found = {row.field: row for row in learn_field_weights(index, requests, "opened", "request_id >= 240").collect()}
     assert found["name"].weight > found["unused"].weight == 1 > found["made_of"].weight
     assert found["name"].learned_weights_loss < found["name"].equal_weights_loss == pytest.approx(np.log(40))
+    assert found["name"].converged and found["name"].n_steps > 0
+    assert not learn_field_weights(index, requests, "opened", "request_id >= 240", max_steps=0).first().converged
+
+
+def test_a_large_vocabulary_needs_more_hashed_features(spark):
+    # Each food is described by one of 60,000 words.
+    profiles = spark.range(120_000).selectExpr(
+        "id AS fdc_id",
+        "string(id div 2 % 5) AS food_category",
+        "'w' || id div 2 AS description",
+        "'' AS ingredients",
+    )
+
+    def accuracy(n_features):
+        found = completion.predict_categories(profiles, "fdc_id % 74 = 0", n_features)
+        return found.selectExpr("avg(int(predicted_category = food_category))").first()[0]
+
+    assert accuracy(2**12) < 0.5 < 0.9 < accuracy(2**20)

@@ -1,6 +1,7 @@
 """The three stages from a raw dump to a searchable index, their failures and their restarts."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,14 @@ from larder.jobs.archives import unify_archive
 from larder.jobs.rebuild import Folders, rebuild_all
 from larder.jobs.search_index import build_search_index
 from larder.jobs.store import LONG, PROFILES, WIDE_ML, Store, StoreWriter, prepare_store
+from larder.nutrition.items import basis_panels, nutrient_panels
 from larder.schema import LONG_TABLE
 from larder.search import index as text_index
 from larder.sources import manifest
 from larder.sources.archive import Archive
 from larder.sources.csv_files import CsvTable
 from larder.sources.tables import small_table
-from tests.comparison import plan_of, rows_of
+from tests.comparison import files_with, plan_of, rows_of
 
 # A made-up dump. Food 1 has two records, the first with a blank name, and two protein values.
 REQUIRED_FILES = {
@@ -54,13 +56,54 @@ def built(spark, tmp_path_factory):
 def test_the_build_describes_its_outputs_and_logs_its_run(spark, built):
     folder = Folders.under(built).build
     outputs, log = read_json(folder, "manifest.json")["outputs"], read_json(folder, "run_log.json")
-    assert {name: output["n_rows"] for name, output in outputs.items()} == {"long": 8, "wide_g": 2, "wide_ml": 1}
+    sizes = {"long": 8, "long_order": 8, "wide_g": 2, "wide_ml": 1, "rejects": 0, "tables": 14}
+    assert {name: output["n_rows"] for name, output in outputs.items()} == sizes
     assert CsvTable.open(spark, outputs["long"]["path"]).header == list(LONG_TABLE)
-    assert log["files"]["food.csv"] == {"present": True, "columns": ["description", "fdc_id", "data_type"]}
+    header = ["description", "fdc_id", "data_type"]
+    assert log["files"]["food.csv"] == {"present": True, "columns": header, "n_loaded": 4, "n_rejected": 0}
     assert log["files"]["food_category.csv"] == {"present": False, "columns": []}
     assert [log["counts"][name] for name in ("rows_total", "branded_total", "per100ml_nonnull")] == [8, 4, 1]
-    assert log["counts"]["data_type_norm"]["Unknown"] == 1
     assert log["notes"] == []
+    entries = {row[:2]: row[2:] for row in rows_of(unify.read_run_log(spark, folder))}
+    assert entries["files", "food.csv"] == (None, True, header)
+    assert (entries["counts", "rows_total"][0], entries["data_type_norm", "Unknown"][0]) == (8, 1)
+    raw = {entry: values[0] for (section, entry), values in entries.items() if section == "data_type_raw"}
+    assert raw == {"foundation": 3, "brand": 3, "branded": 1, None: 1}
+
+
+def test_malformed_records_are_set_aside_and_counted(spark, tmp_path):
+    # Deliberately damaged for the test.
+    damaged = {"food_nutrient.csv": 'fdc_id,nutrient_id,amount\n3,7,"1\n3,7,2\n3,8,3,4\n\n3,8,"5"\n'}
+    long = unify.unify_dump(spark, write_dump(tmp_path / "dump", REQUIRED_FILES | damaged), str(tmp_path / "build"))
+    assert rows_of(long, "amount") == [(2,), (5,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "build" / "rejects.parquet"))) == [
+        ("food_nutrient.csv", 0, 2, "broken_quoting", '3,7,"1'),
+        ("food_nutrient.csv", 0, 4, "too_many_fields", "3,8,3,4"),
+    ]
+    logged = read_json(tmp_path / "build", "run_log.json")["files"]["food_nutrient.csv"]
+    assert (logged["n_loaded"], logged["n_rejected"]) == (2, 2)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_store_keeps_the_row_seq_of_the_dump(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rows = [(10 * n, 1 if n % 2 else 100 + n % 700, n) for n in random.Random(0).sample(range(6000), 6000)]
+    contents = {
+        "food_nutrient.csv": "row_seq,fdc_id,amount,nutrient_id\n" + "".join(f"{a},{b},{c},7\n" for a, b, c in rows),
+        "food.csv": "fdc_id,description\n" + "".join(f"{n},soup n{n}\n" for n in range(800)),
+    }
+    folders = Folders.under(str(tmp_path))
+    rebuild_all(spark, write_dump(tmp_path / "dump", REQUIRED_FILES | contents), folders)
+    explorer, own = Explorer(spark, folders.store), sorted((row_seq, n) for row_seq, food, n in rows if food == 1)
+    item, numbered = explorer.lookup_item(1), [(position, *row) for position, row in enumerate(own, 1)]
+    assert rows_of(nutrient_panels(item), "position", "row_seq", "value") == numbered
+    assert rows_of(basis_panels(item), "position", "row_seq", "amount_value_custom") == numbered
+    assert rows_of(explorer.lookup_many([1]), "protein_g") == [(own[0][1],)]
+    if is_large:
+        long, postings = explorer.store.keyed(LONG).folder, f"{folders.index}/postings"
+        assert 1 <= files_with(long, "fdc_id", 300) <= 2 < files_with(long, "fdc_id", 1)
+        assert 1 <= files_with(postings, "term", "n300") <= 2 < files_with(postings, "term", "soup")
 
 
 def test_the_store_keeps_file_order_text_and_provenance(spark, built):
@@ -82,7 +125,7 @@ def test_a_lookup_is_pushed_into_the_scan(spark, built):
 
 
 def test_a_lookup_leaves_out_columns_that_the_store_lacks(spark, tmp_path):
-    writer = StoreWriter(spark, str(tmp_path))
+    writer = StoreWriter.replacing(spark, str(tmp_path))
     writer.add_table(LONG, small_table(spark, nutrient_name=["Iron"], fdc_id=[1], other=[0]))
     assert Explorer(spark, writer.publish().folder).lookup_item(1).columns == ["fdc_id", "nutrient_name"]
 
@@ -92,6 +135,11 @@ def test_the_command_line_searches_and_shows(spark, built, small_dir, capsys):
         (["search", built, "soups"], 'Soup, "hot"'),
         (["cards", built, "so"], "4.00 g"),
         (["item", built, "2"], "per_100ml"),
+        (["browse", built, "--min-protein", "4"], "Soup"),
+        (["top", built, "Protein (G)", "--basis", "per_100ml"], "Milk"),
+        (["density", built], "protein_per_100kcal"),
+        (["distribution", built, "Energy (KCAL)"], "50.0"),
+        (["correlation", built], "label_a"),
         (["query", "type_counts", small_dir], "Branded"),
     ]:
         cli.main(command)

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from larder.nutrition.labels import column_names
-from larder.nutrition.matrix import matrix_rows, pivot_per_100g, pivot_per_100ml
+from larder.nutrition.matrix import key_nutrient_matrix, matrix_rows, pivot_per_100g, pivot_per_100ml
 from larder.nutrition.measurements import build_long, standardize
 from larder.nutrition.profiles import build_profiles, food_profiles
 from larder.operators.columns import conform_columns
@@ -96,6 +96,17 @@ def test_too_many_labels_are_refused(spark, configure):
         pivot_per_100g(matrix_rows(dump_of(spark, (1, "A", "G", 1.0), (1, "B", "G", 1.0))))
 
 
+def test_tables_of_fixed_width_take_any_number_of_nutrients(spark):
+    nutrients = spark.range(30_000).selectExpr(
+        "id", "IF(id % 2 = 0, 'Protein', string(id)) AS name", "'G' AS unit_name"
+    )
+    measurements = small_table(
+        spark, row_seq=[2, 1, 0], fdc_id=[1] * 3, nutrient_id=[0, 29_998, 1], amount=[1.0, 2.0, 3.0]
+    )
+    dump = Dump.from_tables(spark, nutrient=nutrients, food_nutrient=measurements)
+    assert rows_of(key_nutrient_matrix(dump), "protein_g") == rows_of(food_profiles(dump).rows, "protein_g") == [(2,)]
+
+
 def test_there_is_no_volume_matrix_without_volumes_or_when_switched_off(spark, small_dir):
     assert pivot_per_100ml(matrix_rows(dump_of(spark, (1, "A", "G", 1.0)))).columns == {}
     assert wide_per_100ml(spark, small_dir, enabled=False).isEmpty()
