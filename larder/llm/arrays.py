@@ -76,7 +76,7 @@ def pack(*columns: np.ndarray) -> list[bytes]:
     The first bytes of all numbers come first, then the second ones, so that unused high bytes vanish.
     """
     planes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T for column in columns)
-    return [zstandard.compress(plane.tobytes(), 1) for plane in planes]
+    return [zstandard.compress(plane.tobytes()) for plane in planes]
 
 
 def unpack(block: Sequence[bytes], *types: type) -> list[np.ndarray]:

@@ -52,16 +52,21 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 2**
     while strides[0] * fan_out < 2**32:
         strides.insert(0, strides[0] * fan_out)
 
+    # The stretches are about four times as large as the text.
+    n_tasks = 4 * task_count(texts)
+
+    def dealt(blocks: DataFrame, stride: int) -> DataFrame:
+        """A bucket is shared by as many tasks as it will have parts in the end."""
+        share = f"spark_partition_id() % IF(bucket = {_SETTLED}, {n_tasks}, {stride // strides[-1]}) AS share"
+        return blocks.selectExpr("*", share).repartition(n_tasks, "bucket", "share").drop("share")
+
     # The sorts make a repeated task form the same chunks, and so settle the same copies.
     blocks = texts.sortWithinPartitions("doc_id", "text").mapInArrow(partial(_first_pass, windows, strides[0]), _BLOCKS)
-    n_tasks = task_count(texts)
-    for stride, following in pairwise([*strides, None]):
-        share = f"spark_partition_id() % IF(bucket = {_SETTLED}, {n_tasks}, {stride // strides[-1]}) AS share"
-        dealt = blocks.selectExpr("*", share).repartition(n_tasks, "bucket", "share").drop("share")
-        if following is None:
-            sort = partial(_last_passes, windows)
-            return dealt.sortWithinPartitions("bucket").mapInArrow(sort, "doc_id bigint, start int, stop int")
-        blocks = dealt.sortWithinPartitions("bucket", "block").mapInArrow(partial(_next_pass, windows, following), _BLOCKS)
+    for stride, following in pairwise(strides):
+        ordered = dealt(blocks, stride).sortWithinPartitions("bucket", "block")
+        blocks = ordered.mapInArrow(partial(_next_pass, windows, following), _BLOCKS)
+    ordered = dealt(blocks, strides[-1]).sortWithinPartitions("bucket")
+    return ordered.mapInArrow(partial(_last_passes, windows), "doc_id bigint, start int, stop int")
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, **layout: int) -> DataFrame:
@@ -72,9 +77,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, **layout: int
     a character, hence ``kept`` is binary. Rows that share an id count as copies of one document: each
     is returned, without the spans found in any of them. ``layout`` goes to ``repeated_spans``.
     """
-    spans = repeated_spans(docs, min_bytes, **layout).selectExpr("doc_id", "shiftleft(bigint(start), 32) | stop AS span")
+    per_document = repeated_spans(docs, min_bytes, **layout).repartition("doc_id").groupBy("doc_id")
     with freeing_shuffles(docs.sparkSession):
-        cuts = materialize(spans.repartition("doc_id").groupBy("doc_id").agg(*named(spans="collect_list(span)")), "cuts")
+        cuts = materialize(per_document.agg(*named(spans="collect_list(shiftleft(bigint(start), 32) | stop)")), "cuts")
     return identified(docs).join(cuts, "doc_id", "left").mapInArrow(_cut, _RESULT)
 
 
@@ -106,7 +111,7 @@ def _next_pass(windows: Windows, stride: int, batches: Iterator[pa.RecordBatch])
         if bucket == _SETTLED:
             yield from (pa.record_batch({"bucket": [bucket], "block": [block]}) for block in blocks)
         else:
-            yield from _deal(windows, stride, (_unpacked(windows, block) for block in blocks))
+            yield from _deal(windows, stride, map(windows.unpacked, blocks))
 
 
 def _last_passes(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +119,7 @@ def _last_passes(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterato
         if bucket == _SETTLED:
             found = (Spans(*unpack(block, np.int64, np.int32, np.int32)) for block in blocks)
         else:
-            found = _sort_bucket(windows, (_unpacked(windows, block) for block in blocks))
+            found = _sort_bucket(windows, map(windows.unpacked, blocks))
         yield from (pa.record_batch(spans.merged()._asdict()) for spans in found)
 
 
@@ -130,8 +135,9 @@ def _deal(windows: Windows, stride: int, parts: Iterable[Stretches]) -> Iterator
     for stretches, copies in map(windows.without_copies, _gathered(parts)):
         buckets = stretches.anchor.astype(np.int64) // stride
         offsets = run_offsets(buckets)
-        blocks = [pack(*stretches.take(slice(first, stop))) for first, stop in pairwise(offsets)]
-        yield pa.record_batch({"bucket": [*buckets[offsets[:-1]], _SETTLED], "block": [*blocks, pack(*copies.merged())]})
+        blocks = [windows.packed(stretches.take(slice(first, stop))) for first, stop in pairwise(offsets)]
+        blocks.append(pack(*copies.merged()))
+        yield pa.record_batch({"bucket": [*buckets[offsets[:-1]], _SETTLED], "block": blocks})
 
 
 def _gathered(parts: Iterable[Stretches]) -> Iterator[Stretches]:
@@ -153,11 +159,6 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     return ((bucket, (block.as_py() for _, block in group)) for bucket, group in groupby(rows, itemgetter(0)))
 
 
-def _unpacked(windows: Windows, block: list[bytes]) -> Stretches:
-    *columns, text = unpack(block, np.uint32, np.int64, np.int32, np.uint8)
-    return Stretches(*columns, text.reshape(-1, windows.row_bytes))
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 2**21):
         data, offsets = utf8(chunk["text"])

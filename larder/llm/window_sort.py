@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from larder.llm.arrays import GOLDEN, offsets_of, owners, portions, ranges, run_offsets, sliding
+from larder.llm.arrays import GOLDEN, offsets_of, owners, pack, portions, ranges, run_offsets, sliding, unpack
 from larder.llm.documents import binary_array, utf8
 
 _SORTED_AT_ONCE = 2**15
@@ -92,11 +92,23 @@ class Windows(NamedTuple):
         starts = np.repeat(edges[:-1], n_parts) + most * ranges(np.zeros_like(n_parts), n_parts)
         documents, counts = np.repeat(documents, n_parts), np.minimum(np.repeat(stops, n_parts) - starts, most)
         text = sliding_window_view(padded, self.row_bytes)[starts]
-        text *= np.tri(most + 1, self.row_bytes, self.width - 1, np.uint8)[counts]
+        text *= self._is_text(counts)
         text[:, 0] = counts
         within = (starts - offsets[documents]).astype(np.int32)
         return Stretches(anchors[starts], docs["doc_id"].to_numpy()[documents], within, text)
 
+    def packed(self, stretches: Stretches) -> list[bytes]:
+        """Stretches as a block for the shuffle, without their zeros."""
+        counts = stretches.text[:, 0]
+        return pack(*stretches[:-1], counts, stretches.text[self._is_text(counts)])
+
+    def unpacked(self, block: list[bytes]) -> Stretches:
+        """The reverse of ``packed``."""
+        *columns, counts, data = unpack(block, np.uint32, np.int64, np.int32, np.uint8, np.uint8)
+        text = np.zeros((len(counts), self.row_bytes), np.uint8)
+        text[self._is_text(counts)], text[:, 0] = data, counts
+        return Stretches(*columns, text)
+
     def without_copies(self, stretches: Stretches) -> tuple[Stretches, Spans]:
         """Of ordered stretches, those still open, and the spans of those that an earlier document has whole."""
         shared = np.flatnonzero(_in_several_documents(stretches.anchor, stretches.doc_id))
@@ -137,6 +149,12 @@ class Windows(NamedTuple):
         starts = (stretches.start[rows] + columns - 1)[is_later]
         return Spans(doc_ids[is_later], starts, starts + self.width)
 
+    def _is_text(self, counts: np.ndarray) -> np.ndarray:
+        """Which bytes of the rows with so many windows hold text."""
+        layouts = np.tri(self.row_bytes - self.width + 1, self.row_bytes, self.width - 1, bool)
+        layouts[:, 0] = False
+        return layouts[counts]
+
     def _anchors(self, padded: np.ndarray, n_windows: int) -> np.ndarray:
         words = _words(padded, "<u8").copy()
 
