@@ -2,29 +2,32 @@
 
 A folder holds two Parquet tables. ``shards`` has the documents' ids in ascending ``doc_id`` order, one
 row for about a million ids, each with its own Re-Pair grammar in little-endian binary columns.
-``parts`` says where each file of shards starts in the whole stream of ids.
+``parts`` says where each run of shards starts in the whole stream of ids.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from larder.functions.sql import named
 from larder.llm.arrays import offsets_of, portions
-from larder.llm.documents import binary_array, chunks, coded_words, identified
+from larder.llm.documents import binary_array, chunks, identified
 from larder.llm.grammar import Grammar, re_pair
+from larder.llm.text_encoder import TextEncoder
 from larder.operators.joins import broadcast_if_small
 from larder.operators.partitioning import task_count
 from larder.sources.files import child
 
-_CHUNK_BYTES = 40 * 2**20
-_WORDS_PER_CALL = 256
+_CHUNK_BYTES = 12 * 2**20
+# A part holds as much text as this many ordinary tasks read.
+_PART_TASKS = 4
+# A reader holds a whole file at once.
+_SHARDS_PER_FILE = 8
 _SHARDS = (
     "part bigint, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
     "symbol_bytes bigint, alphabet binary, rules binary, lengths binary, sequence binary"
@@ -39,11 +42,14 @@ def write_token_files(
     An empty text is just the end id. Rows that share an id are all written, ordered by their text.
     No document is split between shards.
     """
-    texts = identified(docs)
-    ordered = texts.repartitionByRange(task_count(texts), "doc_id").sortWithinPartitions("doc_id", "text")
+    texts, n_cores = identified(docs), docs.sparkSession.sparkContext.defaultParallelism
+    # A longer task meets fewer new words per byte. Whole waves of tasks keep all cores busy.
+    n_parts = n_cores * math.ceil(task_count(texts) / _PART_TASKS / n_cores)
+    ordered = texts.repartitionByRange(n_parts, "doc_id").sortWithinPartitions("doc_id", "text")
     compress = partial(_compress, Tokenizer.from_file(tokenizer_file).to_str(), end_id, shard_tokens)
     shards = ordered.selectExpr("*", "spark_partition_id() AS part").mapInArrow(compress, _SHARDS)
-    shards.write.option("parquet.enable.dictionary", False).parquet(child(folder, "shards"), compression="none")
+    writer = shards.write.option("parquet.enable.dictionary", False).option("maxRecordsPerFile", _SHARDS_PER_FILE)
+    writer.parquet(child(folder, "shards"), compression="none")
     sizes = _stored_shards(docs.sparkSession, folder).groupBy("part").agg(*named(n_tokens="sum(n_tokens)"))
     starts = sizes.selectExpr("part", "sum(n_tokens) OVER (ORDER BY part) - n_tokens AS part_start")
     starts.write.parquet(child(folder, "parts"))
@@ -51,13 +57,14 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, its ``start`` in the stream, n_tokens, and ``ids`` as little-endian 32-bit integers."""
-    return _placed_shards(spark, folder).mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    shards = _placed_shards(spark, folder)
+    return shards.mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The ids from position ``start`` up to ``stop``, as one (start, ids) row for each shard that holds some."""
-    parts = _parts(spark, folder)
-    first, last = parts.agg(*named(a=f"max(IF(part_start <= {start}, part, 0))", b=f"max(IF(part_start < {stop}, part, 0))")).first()
+    holders = (f"max(IF(part_start <= {position}, part, 0))" for position in (start, stop))
+    first, last = _parts(spark, folder).selectExpr(*holders).first()
     wanted = (
         _placed_shards(spark, folder)
         .where(f"part BETWEEN {first or 0} AND {last or 0}")
@@ -66,37 +73,10 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return wanted.where("first < stop").mapInArrow(_ranges, "start bigint, ids array<bigint>")
 
 
-class _Encoder:
-    """A tokenizer that, where white space only separates words, is run once for each distinct word."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        words = ["It's", "1", "2,", "!", "word", "s"]
-        apart = [token for word in words for token in self._ids(word)]
-        self._by_word = all(self._ids(gap + gap.join(words) + gap) == apart for gap in (*" \t\n\v\f\r", "  "))
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """Lists of ids, which of them make up the texts in order, and the offsets of the texts among those."""
-        if not self._by_word:
-            lists = pa.array((np.array(self._ids(text.as_py()), np.int32) for text in texts), pa.list_(pa.int32()))
-            return lists, np.arange(len(texts)), np.arange(len(texts) + 1)
-        vocabulary, codes, offsets = coded_words(texts)
-        calls = pa.ListArray.from_arrays([*range(0, len(vocabulary), _WORDS_PER_CALL), len(vocabulary)], vocabulary)
-        lines = (f"{words.as_py()}\n" for words in pc.binary_join(calls, "\n"))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), np.int32)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends)), codes, offsets
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _compress(definition: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, written = _Encoder(definition), 0
+def _compress(
+    definition: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encoder, written = TextEncoder(definition), 0
     for chunk in chunks(batches, _CHUNK_BYTES):
         lists, codes, offsets = encoder.encode(chunk["text"])
         n_ids = np.append(lists.value_lengths().to_numpy()[codes], np.int32(0))
