@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import case, let, literal, named, one_of
-from larder.llm.documents import identified
+from larder.llm.documents import identified, sifted_by_id
 from larder.llm.entities import (
     CASELESS_KINDS,
     DIGIT_KINDS,
@@ -58,7 +58,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     found = f"posexplode(regexp_extract_all(text, {mention_pattern('names')}, 0)) AS (place, mention)"
     mentions = rows.selectExpr("doc_id", "text_hash", "names", found).selectExpr("*", f"{kind_of('mention')} AS kind")
     parts = {name: part_of("mention", "kind", group) for group, name in enumerate(("lead", "core", "tail"), 1)}
-    plain = {one_of("kind", DIGIT_KINDS): "regexp_replace(core, '[^0-9]', '')", one_of("kind", CASELESS_KINDS): "lower(core)"}
+    plain = {
+        one_of("kind", DIGIT_KINDS): "regexp_replace(core, '[^0-9]', '')",
+        one_of("kind", CASELESS_KINDS): "lower(core)",
+    }
     return mentions.select("*", *named(**parts)).selectExpr("*", f"{case(plain, 'core')} AS value")
 
 
@@ -82,7 +85,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         seed = f"sha2(concat_ws(':', '{_keyed(secret, 'entities')}', kind, {attempt}, value), 256) AS seed"
         drawn = pending.selectExpr("*", seed).selectExpr("kind", "value", f"{_candidate(attempt)} AS surrogate")
         firsts = drawn.groupBy("kind", "surrogate").agg(*named(value="min(value)"))
-        winners, won = materialize_measured(firsts.join(taken, ["kind", "surrogate"], "anti"), "surrogates", n="count(*)")
+        free = firsts.join(taken, ["kind", "surrogate"], "anti")
+        winners, won = materialize_measured(free, "surrogates", n="count(*)")
         assigned.append(winners)
         taken, n_pending = taken.union(winners.drop("value")), n_pending - won["n"]
         if n_pending:
@@ -102,22 +106,21 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     mentions = materialize(find_mentions(docs), "mentions")
     surrogates = assign_surrogates(mentions, secret)
     replacement = f"coalesce(concat(lead, {_formatted()}, tail), mention) AS replacement"
-    edits = (
+    edits = materialize(
         skew_join(mentions, surrogates, ["kind", "value"], "left", spread_by="doc_id, place")
         .groupBy("doc_id", "text_hash", "names")
-        .agg(*named(edits=f"sort_array(collect_set(struct(place, kind, {replacement})))"))
+        .agg(*named(edits=f"sort_array(collect_set(struct(place, kind, {replacement})))")),
+        "edits",
     )
+    likely, untouched = sifted_by_id(_hashed(docs), edits)
+    rows = likely.join(edits, ["doc_id", "text_hash"], "left").unionByName(untouched, allowMissingColumns=True)
     rewritten = _interleaved(f"split(text, {mention_pattern('names')}, -1)", "edits.replacement")
     kinds = "array_compact(coalesce(edits.kind, array()))"
-    return (
-        _hashed(docs)
-        .join(materialize(edits, "edits"), ["doc_id", "text_hash"], "left")
-        .selectExpr(
-            "doc_id",
-            f"IF(edits IS NULL, text, {rewritten}) AS text",
-            f"bigint(size({kinds})) AS n_replaced",
-            f"sort_array(array_distinct({kinds})) AS kinds",
-        )
+    return rows.selectExpr(
+        "doc_id",
+        f"IF(edits IS NULL, text, {rewritten}) AS text",
+        f"bigint(size({kinds})) AS n_replaced",
+        f"sort_array(array_distinct({kinds})) AS kinds",
     )
 
 
