@@ -1,13 +1,13 @@
 """Quality filtering by perplexity under a language model that need not fit on one machine.
 
 Each task counts its documents' n-grams and sends the counts, packed, to the model's shards, where
-they are joined with the weights and summed per document. A shard is served by as many tasks as its
-share of the traffic asks for, so a very common word pair is no bottleneck.
+they are joined with the weights. The sums per document come back packed as well. A shard is served
+by as many tasks as its share of the traffic asks for, so a very common word pair is no bottleneck.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from larder.workspace import freeing_shuffles, materialize
 # What a block holds. Within a task the weights of a shard come before the counts that need them.
 _WEIGHTS, _COUNTS, _TOTALS = range(3)
 _BLOCKS = "shard bigint, n_servers bigint, content bigint, block array<binary>"
+_ADDED_AT_ONCE = 256
 
 
 def document_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -41,13 +42,14 @@ def document_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_servers = f"{literal(servers)}[int(shard)] AS n_servers"
     tables = model.shards.selectExpr("shard", n_servers, f"{_WEIGHTS}L AS content", "block")
     counts = texts.mapInArrow(partial(_count_blocks, model._replace(shards=None), servers), _BLOCKS)
-    sums = (
-        tables.selectExpr("*", "explode(sequence(0, n_servers - 1)) AS server")
-        .unionByName(counts.selectExpr("*", "spark_partition_id() % n_servers AS server"))
-        .repartition(n_tasks, "shard", "server")
+    answers = (
+        tables.selectExpr("*", "-1 AS origin", "explode(sequence(0, n_servers - 1)) AS server")
+        .unionByName(counts.selectExpr("*", "spark_partition_id() AS origin", "origin % n_servers AS server"))
+        .repartition(4 * n_tasks, "shard", "server")
         .sortWithinPartitions("shard", "server", "content")
-        .mapInArrow(partial(_join_counts, model.ngrams), "doc_id bigint, n_tokens bigint, weight bigint")
+        .mapInArrow(partial(_join_counts, model.ngrams), "origin bigint, block array<binary>")
     )
+    sums = answers.repartition(n_tasks, "origin").mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, weight bigint")
     languages = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS lang")
     perplexity = f"exp(-sum(weight) / sum(n_tokens) / {UNITS_PER_NAT})"
     totals = named(lang="min(lang)", n_tokens="sum(n_tokens)", perplexity=perplexity)
@@ -76,54 +78,68 @@ def perplexity_filter(
     return judged.selectExpr(*scores.columns, f"{threshold} AS threshold", f"perplexity <= {threshold} AS kept")
 
 
-def _blocks(rows: list[tuple[int, int, int, list[bytes]]]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "n_servers", "content", "block"])
-
-
 def _count_blocks(
     model: LanguageModel, servers: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per chunk, one block with what single tokens give each document, and one of n-gram counts per shard."""
     for chunk in chunks(batches, CHUNK_BYTES):
-        doc_ids = chunk["doc_id"].to_numpy()
-        grams, offsets, n_unknown = model.ngrams.of(chunk["text"])
-        own = row_sums(model.token_weights[grams & model.ngrams.mask(1)], offsets)
-        own += model.start_weight + model.unknown_weight * n_unknown
-        rows = [(-1, sum(servers), _TOTALS, pack(doc_ids, np.diff(offsets), own))]
-
-        distinct, codes = np.unique(grams, return_inverse=True)
-        cells, counts = np.unique(codes * len(doc_ids) + owners(offsets), return_counts=True)
-        codes, documents = np.divmod(cells, len(doc_ids))
-        homes = model.ngrams.shard(distinct, len(servers))
-        shards = homes.astype(np.min_scalar_type(len(servers)))[codes]
-        order = np.argsort(shards, kind="stable")
-        for first, stop in pairwise(run_offsets(shards[order])):
-            part, shard = order[first:stop], int(shards[order[first]])
-            runs = run_offsets(codes[part])
-            steps = np.diff(distinct[codes[part[runs[:-1]]]], prepend=0)
-            block = pack(steps, np.diff(runs), doc_ids[documents[part]], counts[part].astype(np.uint32))
-            rows.append((shard, servers[shard], _COUNTS, block))
-        yield _blocks(rows)
+        shards, blocks = zip(*_blocks_of(model, len(servers), chunk))
+        n_servers = [sum(servers), *(servers[shard] for shard in shards[1:])]
+        contents = [_TOTALS, *[_COUNTS] * len(shards[1:])]
+        yield pa.record_batch({"shard": shards, "n_servers": n_servers, "content": contents, "block": blocks})
+
+
+def _blocks_of(model: LanguageModel, n_shards: int, docs: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """First what single tokens give each document, then for each shard the counts of its n-grams."""
+    doc_ids = docs["doc_id"].to_numpy()
+    grams, offsets, n_unknown = model.ngrams.of(docs["text"])
+    own = row_sums(model.token_weights[grams & model.ngrams.mask(1)], offsets)
+    yield -1, pack(doc_ids, np.diff(offsets), own + model.start_weight + model.unknown_weight * n_unknown)
+
+    shards = model.ngrams.shard(grams, n_shards).astype(np.min_scalar_type(n_shards))
+    order, documents = np.argsort(shards, kind="stable"), owners(offsets)
+    for first, stop in pairwise(run_offsets(shards[order])):
+        part = order[first:stop]
+        distinct, codes = np.unique(grams[part], return_inverse=True)
+        cells, counts = np.unique(codes * len(doc_ids) + documents[part], return_counts=True)
+        codes, rows = np.divmod(cells, len(doc_ids))
+        block = pack(np.diff(distinct, prepend=0), np.bincount(codes), doc_ids[rows], counts.astype(np.uint32))
+        yield int(shards[part[0]]), block
 
 
 def _join_counts(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard without weights meets those of an earlier shard, among which none of its n-grams can be."""
     known, weights = np.zeros((2, 1), np.int64)
     for batch in batches:
-        for content, block in zip(batch["content"].to_pylist(), batch["block"]):
+        for content, origin, value in zip(batch["content"].to_pylist(), batch["origin"].to_pylist(), batch["block"]):
+            block = value.as_py()
             if content == _WEIGHTS:
-                steps, weights = unpack(block.as_py(), np.int64, np.int64)
+                steps, weights = unpack(block, np.int64, np.int64)
                 known = np.cumsum(steps)
-            elif content == _TOTALS:
-                yield pa.record_batch(unpack(block.as_py(), *[np.int64] * 3), ["doc_id", "n_tokens", "weight"])
-            else:
-                steps, n_docs, doc_ids, counts = unpack(block.as_py(), np.int64, np.int64, np.int64, np.uint32)
+                continue
+            if content == _COUNTS:
+                steps, n_docs, doc_ids, counts = unpack(block, np.int64, np.int64, np.int64, np.uint32)
                 grams, gains = np.cumsum(steps), 0
                 for length in range(2, ngrams.order + 1):
                     suffixes = grams & ngrams.mask(length)
                     place = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
                     gains = gains + np.where(known[place] == suffixes, weights[place], 0)
-                documents = pa.array(doc_ids).dictionary_encode()
-                sums = np.zeros(len(documents.dictionary), np.int64)
-                np.add.at(sums, documents.indices.to_numpy(), np.repeat(gains, n_docs) * counts)
-                yield pa.record_batch({"doc_id": documents.dictionary, "n_tokens": np.zeros_like(sums), "weight": sums})
+                doc_ids, sums = _per_document(doc_ids, np.repeat(gains, n_docs) * counts)
+                block = pack(doc_ids, np.zeros_like(sums), sums)
+            yield pa.record_batch({"origin": [origin], "block": [block]})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    answers = (unpack(block.as_py(), *[np.int64] * 3) for batch in batches for block in batch["block"])
+    totals = np.zeros((3, 0), np.int64)
+    while some := list(islice(answers, _ADDED_AT_ONCE)):
+        totals = _per_document(*np.concatenate([totals, *some], axis=1))
+    yield pa.record_batch(list(totals), ["doc_id", "n_tokens", "weight"])
+
+
+def _per_document(doc_ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct ids, and the sums of each column for them."""
+    documents = pa.array(doc_ids).dictionary_encode()
+    sums = np.zeros((len(columns), len(documents.dictionary)), np.int64)
+    for total, column in zip(sums, columns):
+        np.add.at(total, documents.indices.to_numpy(), column)
+    return [documents.dictionary.to_numpy(), *sums]
