@@ -3,11 +3,13 @@
 A path names one file, or a folder of parts that share their header and are ordered by name.
 """
 
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -17,9 +19,11 @@ from larder.operators.columns import coerce_types
 from larder.operators.joins import skew_join
 from larder.schema import Columns
 from larder.sources import files
-from larder.sources.csv_lines import join_pieces, record_texts
+from larder.sources.csv_lines import SPLITS_CHANGED, join_pieces, record_texts
 from larder.workspace import materialize, materialize_measured, measured
 
+T = TypeVar("T")
+
 # RFC 4180: a quote is escaped by doubling it, a backslash is ordinary text and padding is data.
 _DIALECT = {
     "header": True,
@@ -32,6 +36,7 @@ _FIELD_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongTy
 # A record's place is the number of its part, followed by this many bits for its line.
 _LINE_BITS = 40
 _LONGEST_HEADER = 2**22
+_ATTEMPTS = 4
 # A row's place in an export: the number of the task that writes it, then 33 bits that count the task's rows.
 EXPORT_PLACE = "monotonically_increasing_id()"
 
@@ -108,7 +113,7 @@ class CsvTable:
         def parse(records: DataFrame) -> tuple[DataFrame, dict]:
             return materialize_measured(self._parsed(records, types), "csv-records", **tallies)
 
-        results = [parse(record_texts(self.spark, self.path, self.parts))]
+        results = [self._with_records(parse)]
         parsed, totals = results[0]
         if totals["odd_part"] is not None:
             raise ValueError(f"The header of {self.parts[totals['odd_part']].path} differs from the first part's")
@@ -125,6 +130,15 @@ class CsvTable:
             n_rejected,
         )
 
+    def _with_records(self, use: Callable[[DataFrame], T]) -> T:
+        """Spark sizes splits by the number of executors, so reading starts again if one comes or goes midway."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                return use(record_texts(self.spark, self.path, self.parts))
+            except PythonException as error:
+                if SPLITS_CHANGED not in str(error) or not attempts_left:
+                    raise
+
     def _parsed(self, records: DataFrame, types: Columns) -> DataFrame:
         """The typed columns. A row that is not an accepted record has an ``_outcome`` and keeps its ``_record``."""
         is_header = f"{header_names('text')} = {array_of(self.header, 'string')}"

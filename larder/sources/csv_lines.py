@@ -28,6 +28,7 @@ from larder.sources.files import DataFile
 
 ship_with_tasks(__name__)
 
+SPLITS_CHANGED = "The file or its splits changed between two scans"
 # Spark makes no split smaller than the least of these.
 _SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _EFFECTS = "split string, n_lines bigint, ending bigint, open_after array<boolean>"
@@ -136,7 +137,7 @@ def _chain(effects: Sequence[Row], numbers: Mapping[str, int]) -> dict[str, Spli
 def _records(splits: Mapping[str, Split], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, group in _by_split(batches):
         if name not in splits:
-            raise RuntimeError(f"The file or its splits changed while {name} was being read; run the job again")
+            raise RuntimeError(f"{SPLITS_CHANGED}: {name}")
         split = splits[name]
         line_no = split.lines_before + 1
         for texts, n_lines, crossing in _joined_lines(split, group):

@@ -6,10 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.columns import conform_columns, select_available
+from larder.operators.joins import fits_broadcast
+from larder.operators.partitioning import stored_bytes
 from larder.schema import INPUT_TABLES, Columns, ddl
 from larder.sources import files
 from larder.workspace import measured
 
+# A sorted table made from less data than this is one file, which saves the scan that samples its ranges.
+_ONE_FILE_BYTES = 2**21
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the input table ``name``."""
@@ -34,7 +39,7 @@ def parquet_sink(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     all other files. The further columns let a very common value span several files.
     """
     files.require_replaceable(df.sparkSession, path)
-    rows = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
+    rows = _in_ranges(df, sort_by) if sort_by else df
     _, totals = measured(rows, lambda table: table.write.parquet(path, mode="overwrite"), n_rows="count(*)")
     return totals["n_rows"]
 
@@ -47,3 +52,8 @@ def empty_table(spark: SparkSession, types: Columns) -> DataFrame:
 def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A table of a few non-empty lists of values. Going through Arrow gives it a known size."""
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def _in_ranges(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    is_small = stored_bytes(df) < _ONE_FILE_BYTES and fits_broadcast(df)
+    return (df.repartition(1) if is_small else df.repartitionByRange(*sort_by)).sortWithinPartitions(*sort_by)

@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from larder import workspace
 from larder.operators.partitioning import stored_bytes
 from larder.operators.ranking import with_position
-from larder.sources import files, keyed_table
+from larder.sources import csv_lines, files, keyed_table
 from larder.sources.csv_files import CsvTable, csv_scan, csv_sink, scan_export
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import parquet_scan, parquet_sink, small_table
@@ -142,6 +142,17 @@ def test_random_damage_is_read_as_by_hand(spark, tmp_path, configure, split_byte
     assert (accepted, rows_of(loaded.rejects.drop("part"))) == read_by_hand(body)
 
 
+def test_reading_starts_again_if_the_splits_change_between_the_scans(spark, tmp_path, configure, monkeypatch):
+    def chain_and_resize(*args, chain=csv_lines._chain):
+        configure({"spark.sql.files.maxPartitionBytes": 300})
+        return chain(*args)
+
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    monkeypatch.setattr(csv_lines, "_chain", chain_and_resize)
+    rows = [(i, "two\nlines") for i in range(50)]
+    assert in_file_order(spark, write_csv(tmp_path / "t.csv", [TYPES, *rows])) == rows
+
+
 def test_a_plain_scan_names_the_first_bad_record(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,text\n1,x\n2,"cut\n3,y\n')
     with pytest.raises(ValueError, match="t.csv, line 3: broken_quoting"):
