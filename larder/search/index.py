@@ -94,12 +94,18 @@ def rereadable(index: TextIndex) -> TextIndex:
 
 def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> None:
     """Store the index in place of any earlier one. Raises ``ValueError`` if an id occurs twice."""
-    spark, id_column, postings = index.postings.sparkSession, index.id_column, _merged_postings(index)
+    spark, id_column = index.postings.sparkSession, index.id_column
+
+    def store_postings() -> KeyedTable:
+        return KeyedTable.create(
+            _merged_postings(index), files.child(folder, "postings"), [id_column], ["term", id_column]
+        )
+
     _require_unique_ids(index)
     manifest.withdraw(spark, folder)
     tables = concurrently(
         spark,
-        lambda: KeyedTable.create(postings, files.child(folder, "postings"), [id_column], ["term", id_column]),
+        store_postings,
         lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column]),
         lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"]),
     )
@@ -139,11 +145,11 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame, input_i
 
 
 def _merged_postings(index: TextIndex) -> DataFrame:
-    """One row per term, document and field."""
+    """One row per term, document and field. They are written out, since a range layout reads them twice."""
     occurrences = index.postings.selectExpr("*", "explode(positions) AS pos")
     groups = occurrences.groupBy(index.id_column, "doc_length", "field", "term")
     merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(pos))"))
-    return merged.selectExpr(*index.postings.columns)
+    return materialize(merged.selectExpr(*index.postings.columns), "postings")
 
 
 def _publish(index: TextIndex, tables: Sequence[KeyedTable], folder: str, input_id: str | None) -> None:
