@@ -35,7 +35,7 @@ from larder.workspace import (
 
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 10**6
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 START, END, FIRST_SHAPE = 1, 2, 3
 # A shape is a word's letter case and the kind of its last character; each may also be none of these.
 _CASES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)
