@@ -22,7 +22,7 @@ from larder.llm.arrays import offsets_of, owners, portions, run_offsets
 from larder.llm.documents import Words, binary_array, chunks, identified, utf8
 from larder.llm.piece_lattice import Lattice, PieceModel, PieceTrie
 
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _LATTICE_BYTES = 2**16
 _ALTERNATIVES = pa.list_(
     pa.struct({"score": pa.float64(), "start": pa.int32(), "stop": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -72,22 +72,26 @@ def _encode(model: PieceModel, n_best: int, batches: Iterator[pa.RecordBatch]) -
     trie = None
     for chunk in chunks(batches, _CHUNK_BYTES):
         trie = trie or PieceTrie(model)
-        vocabulary, codes, offsets = words = _spaced_words(chunk["text"])
-        paths, margins, word_scores = _best_paths(trie, vocabulary)
-        spelled = paths.take(codes)
-        best, places = spelled.values.to_numpy(), spelled.offsets.to_numpy()
-        scores = np.bincount(owners(offsets), word_scores[codes], len(chunk)).astype(np.float64)
-
-        alternatives = [[] for _ in range(len(chunk))]
-        for row, chosen, ranked in _searched(trie, words, _least_settled(words, margins, n_best - 1), n_best):
-            start, ((_, first), *others) = places[offsets[row]], ranked
-            patch = partial(_patch, best[start:], (places[chosen] - start).tolist(), first)
-            alternatives[row] = [(scores[row] - loss, *patch(path)) for loss, path in others]
-
-        ids = pa.ListArray.from_arrays(places[offsets], spelled.values)
-        round_trip = pc.equal(model.decode(ids), chunk["text"].cast(pa.binary()))
-        columns = [chunk["doc_id"], ids, scores, pa.array(alternatives, _ALTERNATIVES), round_trip]
-        yield pa.record_batch(columns, ["doc_id", "ids", "score", "alternatives", "round_trip"])
+        yield _encode_chunk(trie, n_best, chunk)
+
+
+def _encode_chunk(trie: PieceTrie, n_best: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    vocabulary, codes, offsets = words = _spaced_words(chunk["text"])
+    paths, margins, word_scores = _best_paths(trie, vocabulary)
+    spelled = paths.take(codes)
+    best, places = spelled.values.to_numpy(), spelled.offsets.to_numpy()
+    scores = np.bincount(owners(offsets), word_scores[codes], len(chunk)).astype(np.float64)
+
+    alternatives = [[] for _ in range(len(chunk))]
+    for row, chosen, ranked in _searched(trie, words, _least_settled(words, margins, n_best - 1), n_best):
+        start, ((_, first), *others) = places[offsets[row]], ranked
+        patch = partial(_patch, best[start:], (places[chosen] - start).tolist(), first)
+        alternatives[row] = [(scores[row] - loss, *patch(path)) for loss, path in others]
+
+    ids = pa.ListArray.from_arrays(places[offsets], spelled.values)
+    round_trip = pc.equal(trie.model.decode(ids), chunk["text"].cast(pa.binary()))
+    columns = [chunk["doc_id"], ids, scores, pa.array(alternatives, _ALTERNATIVES), round_trip]
+    return pa.record_batch(columns, ["doc_id", "ids", "score", "alternatives", "round_trip"])
 
 
 def _spaced_words(texts: pa.Array) -> Words:
