@@ -117,7 +117,7 @@ def test_pruning_scores_few_pairs_and_keeps_each_search_to_its_own_depth(spark,
     matcher = prepare_documents(varied_index(spark), analyze_searches(texts))
     wanted = small_table(spark, search=depths, depth=depths.values())
     unpruned = pruning.contenders(matcher, wanted)
-    monkeypatch.setattr(pruning, "PRUNE_FROM_PAIRS", 0)
+    monkeypatch.setattr(pruning, "PRUNE_FROM_PAIRS_PER_DOCUMENT", 0)
     pruned = pruning.contenders(matcher, wanted)
     assert pruned.n_pairs < unpruned.n_pairs * 0.7
     few, every = (rows_of(found.matches, "search", "rank", "id") for found in (pruned, unpruned))
