@@ -57,12 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each job in this block as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
