@@ -4,6 +4,9 @@ Every partition sorts its digests into runs. In each round, nodes whose numbers
 exchange runs, and each keeps the digests that have its own value in that digit. This is a binomial
 tree for every range of digests, all side by side, so no root ever sees the whole corpus. A merge
 leaves one entry per text, so a text with any number of copies reaches a node once per run.
+
+Every merge checks a match against a second hash and the length. At the end the texts of all copies
+are compared byte by byte, so no document is dropped on the word of a hash alone.
 """
 
 from collections.abc import Callable
@@ -14,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.llm.arrays import run_offsets
-from larder.llm.documents import binary_array, identified, utf8
+from larder.llm.documents import binary_array, identified, sifted_by_id, utf8
 from larder.operators.joins import skew_join
 from larder.workspace import materialize, materialize_measured
 
 # A run is ordered by digest. The witness, an unrelated hash and the length, verifies each match.
 ENTRY = np.dtype([("digest", "S32"), ("witness", "i8", 2), ("doc_id", "i8"), ("n_rows", "i8")])
+_DIGEST, _CHECK = "unhex(sha2(text, 256)) AS digest", "xxhash64(text) AS check"
 _RUNS = "node bigint, run binary"
 _GROUPS = "digest binary, keep_id bigint, group_size bigint"
 
@@ -32,13 +36,12 @@ def exact_duplicates(
     Null and empty texts are equal. Repeated rows are each counted and returned, and ``kept`` is true
     for all rows with the id that stays. ``fan_in`` nodes exchange runs in a round, and there are as
     many rounds as it takes to give a node no more than about ``rows_per_node``. The job stops rather
-    than merge two texts whose digests agree while their witnesses do not.
+    than merge two different texts whose digests agree.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in 2 or more")
-    hashed = identified(docs).selectExpr(
-        "doc_id", "unhex(sha2(text, 256)) AS digest", "xxhash64(text) AS check", "bigint(octet_length(text)) AS n_bytes"
-    )
+    texts = identified(docs)
+    hashed = texts.selectExpr("doc_id", _DIGEST, _CHECK, "bigint(octet_length(text)) AS n_bytes")
     digests, totals = materialize_measured(hashed, "digests", n_rows="count(*)")
     n_nodes = max(totals["n_rows"] / rows_per_node, docs.sparkSession.sparkContext.defaultParallelism)
     strides = [1]
@@ -53,6 +56,7 @@ def exact_duplicates(
     for stride in strides[1:]:
         runs = runs.groupBy("node").applyInArrow(_exchange(_merged_runs, stride, fan_in), _RUNS)
     groups = materialize(runs.groupBy("node").applyInArrow(_copied_texts, _GROUPS), "copies")
+    _require_equal_texts(texts, skew_join(digests, groups, ["digest"], "semi", spread_by="doc_id"))
 
     keep_id = f"coalesce({flip}keep_id, doc_id)"
     return skew_join(digests.select("doc_id", "digest"), groups, ["digest"], "left", spread_by="doc_id").selectExpr(
@@ -78,6 +82,13 @@ def merge_runs(runs: list[np.ndarray]) -> np.ndarray:
     return merged
 
 
+def _require_equal_texts(texts: DataFrame, copies: DataFrame) -> None:
+    """Only the texts of copies are shuffled, and each of them once per task."""
+    distinct = sifted_by_id(texts, copies)[0].select("text").distinct()
+    if not distinct.selectExpr(_DIGEST).groupBy("digest").count().where("count > 1").isEmpty():
+        raise ValueError("Two different texts have the same digest")
+
+
 def _sorted_run(rows: pa.Table) -> np.ndarray:
     entries = np.ones(len(rows), ENTRY)
     entries["digest"] = utf8(rows["digest"].combine_chunks())[0].view("S32")

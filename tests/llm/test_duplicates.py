@@ -57,6 +57,15 @@ def test_equal_digests_of_different_texts_are_never_merged():
         merge_runs(runs)
 
 
+def test_texts_are_compared_even_if_all_their_hashes_agree(spark, monkeypatch):
+    # These hashes are made up for the test, and collide for texts that differ only in case.
+    monkeypatch.setattr("larder.llm.exact_duplicates._DIGEST", "unhex(sha2(lower(text), 256)) AS digest")
+    monkeypatch.setattr("larder.llm.exact_duplicates._CHECK", "0L AS check")
+    assert exact_duplicates(table(spark, ["same", "same", "else"])).where("kept").count() == 2
+    with pytest.raises(ValueError, match="same digest"):
+        exact_duplicates(table(spark, ["same", "same", "SAME"]))
+
+
 def fingerprint(text):
     words = words_of(text.encode().lower().decode())
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
