@@ -3,106 +3,201 @@
 The pages' token streams are joined and their suffixes ranked. Suffixes with a long common prefix
 on many different pages are the host's template; the words that they cover go, and the unique runs
 stay. Markup then settles what repetition cannot, such as reader comments or a host with one page.
+
+A host may be far too large for a task, so it is dealt into slices. What is common in the host must
+be common in some slice (Savasere et al., 1995): each slice's suffix array proposes its repeats, and
+all slices then count the proposals. Every count that decides anything is thus over the whole host.
 """
 
-from collections import Counter
-from collections.abc import Container, Sequence
-from itertools import compress
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import named
-from larder.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, sliding, suffix_ranks
-from larder.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
+from larder.llm.arrays import offsets_of, owners, row_sums, run_offsets
+from larder.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED
+from larder.llm.page_streams import PARSED, Streams, parse_pages
 from larder.operators.joins import skew_join
-from larder.operators.partitioning import task_count
+from larder.operators.partitioning import split_scan, task_count
 from larder.workspace import materialize
 
-# Text is template if it is on this share of a host's pages and on so many of them at least. In a slot
-# of the layout that mostly holds repeats, such as that of rotating adverts, the number alone is enough.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.15, 2
+# A repeat is on at least so many of a host's pages, and on one in so many.
+REPEAT_PAGES, REPEAT_RARITY = 2, 50
+# A repeat is template if it is on this share of the pages, or in a slot of the layout that mostly
+# holds repeats, such as that of rotating adverts.
+TEMPLATE_SHARE = 0.15
 # Within a marked article it takes far more, since articles get quoted and reprinted.
 ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 4
 # A block goes whole if this much of it is template; the rest is a date, a name or a counter.
 _BLOCK_SHARE = 0.7
+# Slices propose from half the needed share. So a repeat has half its pages reported, and the proposals
+# that reach as many are no more than this number times the tokens of an average page.
+_PROPOSAL_RARITY = 2 * REPEAT_RARITY
+_HOST, _HOST_TYPES = ["host", "n_slices"], "host string, n_slices bigint"
+_SLICE, _SLICE_TYPES = [*_HOST, "slice"], f"{_HOST_TYPES}, slice bigint"
+_EVERY_SLICE = "explode(sequence(0L, n_slices - 1)) AS slice"
 _RESULT = "page_id bigint, url string, text string, n_repeated_words bigint, n_marked_words bigint"
 
+# A step takes the window's width, a slice's pages and the facts sent to that slice, and returns columns.
+Step = Callable[[int, pa.Table, pa.Table], dict]
+
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 8, slice_bytes: int = 2**21) -> DataFrame:
     """Per row of (page_id, url, html): page_id, url and the article's ``text``, with single spaces.
 
     ``n_repeated_words`` counts the words that went as template, and ``n_marked_words`` those that only
-    the markup gave away. A repeat is ``min_tokens`` words long, or a whole block. A host is dealt by
-    hash into slices of about ``slice_bytes``, each of which shows its template in the same proportion.
+    the markup gave away. A repeat is ``min_tokens`` words long, or a whole block. A task holds about
+    ``slice_bytes`` of a host at a time, which affects its memory but never the result.
 
     Every row is returned, also without an id; a null or empty page has an empty text. Pages without
     a readable host count as one host, and identical pages as one page, so repeated rows change nothing.
     """
-    host = "coalesce(lower(try_parse_url(url, 'HOST')), '') AS host"
-    html = "make_valid_utf8(coalesce(html, '')) AS html"
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html, host)
-    # Each page also takes room for its row, however short it is.
-    sizes = rows.groupBy("host").agg(*named(n_slices=f"ceil(sum(octet_length(html) + 200) / {slice_bytes})"))
-    large = materialize(sizes.where("n_slices > 1"), "large-hosts")
-    sliced = skew_join(rows, large, ["host"], "left", spread_by="page_id, url").selectExpr(
-        *rows.columns, "pmod(xxhash64(page_id, url, html), coalesce(n_slices, 1)) AS slice"
-    )
-    groups = sliced.repartition(2 * task_count(pages), "host", "slice").groupBy("host", "slice")
-    return groups.applyInArrow(lambda group: _extract(group, min_tokens), _RESULT)
-
-
-def word_support(pages: Sequence[Sequence[Block]], min_tokens: int) -> tuple[list[np.ndarray], int]:
-    """For each word of each page, on how many distinct pages the widest repeat over it is; and their number."""
-    tokens, word_places, page_ends, identities, distinct = [], [], [0], [], {}
-    for number, blocks in enumerate(pages):
-        starts = []
-        for block in blocks:
-            starts.append(len(tokens) + 1)
-            # No word holds a space. The padding lets a short block repeat on its own.
-            tokens += [f" {block.slot}", *block.words, *[" "] * max(1, min_tokens - 1 - len(block.words))]
-        word_places.append(ranges(np.array(starts, int), _sizes(blocks)))
-        identities.append(distinct.setdefault("\n".join(tokens[page_ends[-1] :]), len(distinct)))
-        tokens.append(f" page {number}")
-        page_ends.append(len(tokens))
-
-    ranks = suffix_ranks(pa.array(tokens, pa.large_string()).dictionary_encode().indices.to_numpy(), min_tokens)
-    sightings = np.sort(ranks << 32 | np.array(identities)[owners(np.array(page_ends))])
-    n_pages = np.bincount(sightings[run_offsets(sightings)[:-1]] >> 32)[ranks]
-    support = sliding(np.maximum, np.concatenate([np.zeros(min_tokens - 1, int), n_pages]), min_tokens)
-    return [support[places] for places in word_places], len(distinct.keys() - {""})
-
-
-def _extract(group: pa.Table, min_tokens: int) -> pa.Table:
-    pages = [page_blocks(html.as_py()) for html in group["html"]]
-    supports, n_pages = word_support(pages, min_tokens)
-    rotating, texts, n_repeated, n_marked = _rotating_slots(pages, supports), [], [], []
-    for blocks, support in zip(pages, supports):
-        is_template = _template_words(blocks, support, n_pages, rotating, min_tokens) if blocks else support > 0
-        is_kept = _content_words(blocks, ~is_template)
-        texts.append(" ".join(compress((word for block in blocks for word in block.words), is_kept.tolist())))
-        n_repeated.append(is_template.sum())
-        n_marked.append(len(support) - is_template.sum() - is_kept.sum())
-    found = {"text": texts, "n_repeated_words": n_repeated, "n_marked_words": n_marked}
-    return pa.table({"page_id": group["page_id"], "url": group["url"], **found})
-
-
-def _rotating_slots(pages: Sequence[Sequence[Block]], supports: Sequence[np.ndarray]) -> set[int]:
-    blocks, balance = [block for page in pages for block in page], Counter()
-    repeated = row_sums(np.concatenate(supports) >= TEMPLATE_PAGES, offsets_of(_sizes(blocks)))
-    for block, n_repeated in zip(blocks, repeated.tolist()):
-        balance[block.slot] += n_repeated - _BLOCK_SHARE * len(block.words)
-    return {slot for slot, surplus in balance.items() if surplus >= 0}
+    slices = _Slices(pages, min_tokens, slice_bytes)
+    proposals = slices.totals(_propose, "window string").where(_is_common("n + unreported"))
+    repeats = slices.totals(_recount, "window string", _to_all(proposals, "window")).where(_is_common("n"))
+    repeats = _to_all(repeats, "window", "n")
+    slots = slices.totals(_weigh_slots, "slot bigint", repeats, sums=("n_words", "n_repeated"))
+    rotating = slots.where(f"{_is_common('n')} AND n_repeated >= {_BLOCK_SHARE} * n_words")
+    return slices.apply(_extract, _RESULT, repeats, _to_all(rotating, "slot"), slices.hosts)
+
+
+class _Slices:
+    """Parsed pages in slices of their hosts. All steps read one shuffle, so each page is parsed once.
+
+    ``hosts`` tells every slice its host's distinct ``host_pages``, and on how many of them a window
+    can be ``unreported`` by the proposals.
+    """
+
+    def __init__(self, pages: DataFrame, width: int, slice_bytes: int) -> None:
+        host = "coalesce(lower(try_parse_url(url, 'HOST')), '') AS host"
+        html = "make_valid_utf8(coalesce(html, '')) AS html"
+        rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html, host)
+        # Each page also takes room for its row, however short it is.
+        sizes = rows.groupBy("host").agg(*named(n_slices=f"ceil(sum(octet_length(html) + 200) / {slice_bytes})"))
+        large = materialize(sizes.where("n_slices > 1"), "large-hosts")
+        sized = skew_join(split_scan(rows, "page_id, url"), large, ["host"], "left", spread_by="page_id, url")
+        dealt = sized.fillna(1, ["n_slices"]).selectExpr(
+            *_HOST, "pmod(xxhash64(page_id, url, html), n_slices) AS slice", "page_id", "url", "html"
+        )
+        parsed = dealt.mapInArrow(partial(_parse, width), f"{_SLICE_TYPES}, page_id bigint, url string, {PARSED}")
+        # With fewer partitions than its default, Spark would shuffle the pages again to meet their facts.
+        n_tasks = max(2 * task_count(pages), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self._width, self._pages = width, parsed.repartition(n_tasks, *_SLICE)
+
+        # A projection by Spark would be pushed below the shuffle, which could then not be shared.
+        digests = self._pages.mapInArrow(_digests, f"{_SLICE_TYPES}, digest binary")
+        # Of identical pages, which stay spread over the slices, only one counts.
+        self._counted = digests.groupBy(*_HOST, "digest").agg(*named(slice="min(slice)"))
+        per_slice = self._counted.groupBy(_SLICE).agg(*named(n="count(*)"))
+        per_host = named(host_pages="sum(n)", unreported=f"sum(n div {_PROPOSAL_RARITY})")
+        self.hosts = _to_all(per_slice.groupBy(_HOST).agg(*per_host), "host_pages", "unreported")
+
+    def apply(self, step: Step, schema: str, *facts: DataFrame) -> DataFrame:
+        """Run a step on every slice, with the rows of ``facts`` that are addressed to it."""
+        width, told = self._width, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        groups = self._pages.groupBy(_SLICE).cogroup(told.groupBy(_SLICE))
+        return groups.applyInArrow(lambda pages, known: pa.table(step(width, pages, known)), schema)
+
+    def totals(self, step: Step, key: str, *facts: DataFrame, sums: tuple[str, ...] = ()) -> DataFrame:
+        """Add up per host the ``n`` and further ``sums`` that a step finds for each ``key`` on distinct pages."""
+        name, sums = key.split()[0], ("n", *sums)
+        schema = ", ".join([_HOST_TYPES, key, *(f"{column} bigint" for column in sums)])
+        parts = self.apply(partial(_on_counted_pages, step), schema, self._counted, *facts)
+        totals = parts.groupBy(*_HOST, name).agg(*named(**{column: f"sum({column})" for column in sums}))
+        # The slice serves as a salt here, so that a large host's keys spread over many tasks.
+        return totals.selectExpr("*", f"pmod(xxhash64({name}), n_slices) AS slice").join(self.hosts, _SLICE)
+
+
+def _is_common(n: str) -> str:
+    return f"{n} >= {REPEAT_PAGES} AND {REPEAT_RARITY} * ({n}) >= host_pages"
+
+
+def _to_all(facts: DataFrame, *columns: str) -> DataFrame:
+    """Address facts about a host to each of its slices."""
+    return facts.selectExpr(*_HOST, *columns, _EVERY_SLICE)
+
+
+def _facts(known: pa.Table, *columns: str) -> list[pa.Array]:
+    """The columns of those facts that have the first of them."""
+    rows = known.filter(known[columns[0]].is_valid())
+    return [rows[name].combine_chunks() for name in columns]
+
+
+def _parse(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept = {name: batch[name] for name in batch.column_names if name != "html"}
+        yield pa.record_batch(kept | parse_pages((html.as_py() for html in batch["html"]), width))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.select([*_SLICE, "digest"]).drop_null() for batch in batches)
+
+
+def _on_counted_pages(step: Step, width: int, pages: pa.Table, known: pa.Table) -> dict:
+    (digests,) = _facts(known, "digest")
+    found = step(width, pages.take(pc.index_in(digests, pages["digest"].combine_chunks())), known)
+    first_row, keyed = np.zeros(len(found["n"]), np.int64), pages if len(pages) else known
+    return {name: keyed[name].take(first_row) for name in _HOST} | found
+
+
+def _propose(width: int, pages: pa.Table, known: pa.Table) -> dict:
+    is_whole_host = pages["n_slices"][:1].to_pylist() == [1]
+    min_pages = max(len(pages) // _PROPOSAL_RARITY + 1, REPEAT_PAGES if is_whole_host else 1)
+    windows, n_pages = Streams(pages, width).repeats(min_pages)
+    return {"window": windows, "n": n_pages}
+
+
+def _recount(width: int, pages: pa.Table, known: pa.Table) -> dict:
+    (windows,) = _facts(known, "window")
+    n_pages = Streams(pages, width).page_counts(windows)
+    return {"window": windows.filter(n_pages > 0), "n": n_pages[n_pages > 0]}
+
+
+def _weigh_slots(width: int, pages: pa.Table, known: pa.Table) -> dict:
+    """Per slot: its number of blocks, their words, and those of them that a repeat covers."""
+    streams = Streams(pages, width)
+    sizes, (slots, numbers) = streams.blocks["n_words"], np.unique(streams.blocks["slot"], return_inverse=True)
+    n_repeated = row_sums(_support(streams, known) >= REPEAT_PAGES, offsets_of(sizes))
+    per_block = {"n": None, "n_words": sizes, "n_repeated": n_repeated}
+    sums = {name: np.bincount(numbers, weights).astype(np.int64) for name, weights in per_block.items()}
+    return {"slot": slots.astype(np.int64), **sums}
+
+
+def _extract(width: int, pages: pa.Table, known: pa.Table) -> dict:
+    streams, n_pages = Streams(pages, width), pc.max(known["host_pages"]).as_py()
+    support, rotates = _support(streams, known), np.isin(streams.blocks["slot"], _facts(known, "slot")[0].to_numpy())
+    is_template, is_kept = np.zeros((2, len(support)), bool)
+    for own_blocks, own_words in zip(pairwise(streams.block_offsets), pairwise(streams.word_offsets)):
+        blocks, words = slice(*own_blocks), slice(*own_words)
+        if len(layout := streams.blocks[blocks]):
+            is_template[words] = _template_words(layout, support[words], n_pages, rotates[blocks], width)
+            is_kept[words] = _content_words(layout, ~is_template[words])
+    return {
+        "page_id": pages["page_id"],
+        "url": pages["url"],
+        "text": streams.texts(is_kept),
+        "n_repeated_words": row_sums(is_template, streams.word_offsets),
+        "n_marked_words": row_sums(~is_template & ~is_kept, streams.word_offsets),
+    }
+
+
+def _support(streams: Streams, known: pa.Table) -> np.ndarray:
+    windows, n_pages = _facts(known, "window", "n")
+    return streams.word_support(windows, n_pages.to_numpy())
 
 
 def _template_words(
-    blocks: Sequence[Block], support: np.ndarray, n_pages: int, rotating: Container[int], min_tokens: int
+    blocks: np.ndarray, support: np.ndarray, n_pages: int, rotates: np.ndarray, min_tokens: int
 ) -> np.ndarray:
-    sizes = _sizes(blocks)
-    offsets, in_article = offsets_of(sizes), np.repeat([block.role == ARTICLE for block in blocks], sizes)
-    needed = np.repeat([0 if block.slot in rotating else TEMPLATE_SHARE * n_pages for block in blocks], sizes)
-    is_repeat = ~in_article & (support >= np.maximum(needed, TEMPLATE_PAGES))
+    sizes = blocks["n_words"]
+    offsets, in_article = offsets_of(sizes), np.repeat(blocks["role"] == ARTICLE, sizes)
+    needed = np.repeat(np.where(rotates, 0, TEMPLATE_SHARE * n_pages), sizes)
+    is_repeat = ~in_article & (support >= np.maximum(needed, REPEAT_PAGES))
     if in_article.any():
         in_all_articles = in_article & (support >= max(ARTICLE_PAGES, ARTICLE_SHARE * n_pages))
         is_repeat |= in_all_articles & (2 * in_all_articles.sum() < in_article.sum())
@@ -118,12 +213,8 @@ def _template_words(
     return goes_whole | is_repeat & np.repeat(runs >= min_tokens, runs)
 
 
-def _content_words(blocks: Sequence[Block], is_unique: np.ndarray) -> np.ndarray:
+def _content_words(blocks: np.ndarray, is_unique: np.ndarray) -> np.ndarray:
     """Of the unique words, those that the markup marks most strongly. Outside an article, links are a menu."""
-    roles = [FURNITURE if block.is_linked and block.role != ARTICLE else block.role for block in blocks]
-    roles = np.repeat(roles, _sizes(blocks))
+    is_menu = blocks["is_linked"] & (blocks["role"] != ARTICLE)
+    roles = np.repeat(np.where(is_menu, FURNITURE, blocks["role"]), blocks["n_words"])
     return is_unique & (roles >= roles[is_unique].max(initial=UNMARKED))
-
-
-def _sizes(blocks: Sequence[Block]) -> np.ndarray:
-    return np.array([len(block.words) for block in blocks], np.int64)

@@ -3,11 +3,13 @@
 import html
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from larder.llm import queries
-from larder.llm.html_blocks import page_blocks
-from larder.llm.main_text import extract_main_text, word_support
+from larder.llm import main_text, queries
+from larder.llm.main_text import extract_main_text
+from larder.llm.page_streams import Streams, parse_pages
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, stored_rows
 
@@ -47,6 +49,30 @@ def test_a_slot_of_rotating_adverts_goes_while_a_rare_quotation_stays(spark):
     assert texts_of(spark, pages) == bodies
 
 
+@pytest.mark.parametrize("slice_bytes", [2**21, 120_000, 4000])
+def test_shares_are_of_the_whole_host_however_it_is_sliced(spark, slice_bytes):
+    # Of 400 distinct pages, 60 are exactly the template's share and 8 exactly that of a repeat.
+    often, rarer = story(7000, 10), story(7001, 10)
+    adverts = [story(8000 + i // 8, 9) if i < 399 else "" for i in range(400)]
+    notes = [often if i < 60 else rarer if i < 119 else story(9000 + i, 10) for i in range(400)]
+    pages = [f"<p class=a>{adverts[i]}<p class=b>{story(i)}<p class=b>{notes[i]}" for i in range(400)]
+    wanted = [f"{adverts[i] * (i >= 392)} {story(i)} {notes[i] * (i >= 60)}".strip() for i in range(400)]
+    found = texts_of(spark, pages + [pages[100]] * 200, min_tokens=11, slice_bytes=slice_bytes)
+    assert found == wanted + [wanted[100]] * 200
+
+
+def test_each_page_is_parsed_once(spark, monkeypatch):
+    n_parsed, parse = spark.sparkContext.accumulator(0), main_text._parse
+
+    def counting_parse(width, batches):
+        for batch in parse(width, batches):
+            n_parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(main_text, "_parse", counting_parse)
+    assert len(texts_of(spark, [unmarked_page(i, i) for i in range(20)], slice_bytes=5000)) == n_parsed.value == 20
+
+
 def test_other_hosts_and_identical_pages_are_no_evidence(spark):
     pages = [(f"http://host{i}.example/", f"<p>{NOTICE}<p>{story(i)}") for i in (0, 1, 2, 2, 2)]
     assert texts_of(spark, pages) == [f"{NOTICE} {story(i)}" for i in (0, 1, 2, 2, 2)]
@@ -89,13 +115,16 @@ def test_odd_urls_ids_and_tables(spark):
 
 def test_support_equals_counting_every_window():
     pages = [re.findall(r"\w+", prose(seed, 60, 3)) for seed in range(12)]
-    supports, n_pages = word_support([page_blocks(" ".join(words)) for words in pages], 5)
+    joined = Streams(pa.table(parse_pages(map(" ".join, pages), 5)), 5)
+    repeats, n_pages = joined.repeats(min_pages=2)
+    assert joined.page_counts(repeats).tolist() == n_pages.tolist()
+    supports = np.split(joined.word_support(repeats, n_pages), joined.word_offsets[1:-1])
     streams = [["<", *words, ">"] for words in pages]
     windows = [[tuple(stream[i : i + 5]) for i in range(len(stream) - 4)] for stream in streams]
     for own, support in zip(windows, supports):
         counts = [sum(window in other for other in windows) for window in own]
         assert support.tolist() == [max(counts[max(i - 4, 0) : i + 1]) for i in range(1, 61)]
-    assert n_pages == 12
+    assert len(supports) == 12
 
 
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
