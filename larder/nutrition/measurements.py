@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from larder.functions.servings import nutrient_label, per_100g, per_100ml
 from larder.functions.sql import case, literal, named, quoted
-from larder.nutrition.foods import FOOD_ATTRIBUTES, SCALING_COLUMNS, join_foods
+from larder.nutrition.foods import FOOD_ATTRIBUTES, SCALING_COLUMNS, food_dimension, join_foods
 from larder.operators.columns import derive
-from larder.operators.joins import skew_join
+from larder.operators.joins import fits_broadcast, skew_join
 from larder.operators.partitioning import split_scan
 from larder.schema import BASIS_COLUMNS, LONG_TABLE, PER_100G, PER_100ML, PER_SERVING
 from larder.sources.dump import RECORD_ORDER, Dump
@@ -32,6 +32,7 @@ PROVENANCE_COLUMNS = ("derivation_id", "derivation_code", "derivation_desc", "so
 _SERVING_COLUMNS = ("serving_size", "serving_size_unit", "household_serving_fulltext")
 # Neighbouring rows mostly share their food, so the wide rows compress best if runs stay together.
 _RUN_OF_ROWS = 1024
+_BY_FOOD = ("fdc_id", "row_seq")
 
 
 def nutrient_dimension(nutrient: DataFrame) -> DataFrame:
@@ -110,9 +111,17 @@ def label_measurements(rows: DataFrame, dump: Dump) -> DataFrame:
     return join_source(join_derivation(join_nutrient(rows, dump), dump), dump)
 
 
-def build_long(dump: Dump, columns: Sequence[str] = ("row_seq", *LONG_TABLE)) -> DataFrame:
-    """The long table, or some of its columns. For a raw dump it ends with the record order columns."""
-    dump = dump.with_tables(food_nutrient=split_scan(dump["food_nutrient"], f"row_seq div {_RUN_OF_ROWS}"))
+def build_long(dump: Dump, columns: Sequence[str] = ("row_seq", *LONG_TABLE), *, presort: bool = False) -> DataFrame:
+    """The long table, or some of its columns. For a raw dump it ends with the record order columns.
+
+    ``presort`` is for callers that go on to order it by (fdc_id, row_seq). If the foods can be broadcast,
+    the measurements are put in ranges while they are narrow, and Spark need not shuffle the wide rows.
+    """
+    if presort and fits_broadcast(food_dimension(dump, *FOOD_ATTRIBUTES)):
+        measurements = dump["food_nutrient"].repartitionByRange(*_BY_FOOD)
+    else:
+        measurements = split_scan(dump["food_nutrient"], f"row_seq div {_RUN_OF_ROWS}")
+    dump = dump.with_tables(food_nutrient=measurements)
     rows = standardize(dump, *(name for name in (*FOOD_ATTRIBUTES, *_SERVING_COLUMNS) if name in columns))
     rows = label_measurements(rows, dump) if set(columns) & set(PROVENANCE_COLUMNS) else join_nutrient(rows, dump)
     order = [name for name in dump.record_order(*RECORD_ORDER) if name in rows.columns]

@@ -15,7 +15,7 @@ from larder.workspace import scratch_folder
 def item_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the long table and fetch from it every measurement of each opened food."""
     writer = StoreWriter.replacing(spark, scratch_folder(spark, "store"))
-    writer.add_table(LONG, build_long(Dump.from_parquet(spark, data_dir)))
+    writer.add_table(LONG, build_long(Dump.from_parquet(spark, data_dir), presort=True))
     return Explorer(spark, writer.publish().folder).lookup_items(_opened(spark, data_dir))
 
 

@@ -55,5 +55,6 @@ def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 
 def _in_ranges(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """Asking for an order, and not for a shuffle, leaves rows that already lie in such ranges where they are."""
     is_small = stored_bytes(df) < _ONE_FILE_BYTES and fits_broadcast(df)
-    return (df.repartition(1) if is_small else df.repartitionByRange(*sort_by)).sortWithinPartitions(*sort_by)
+    return df.repartition(1).sortWithinPartitions(*sort_by) if is_small else df.orderBy(*sort_by)
