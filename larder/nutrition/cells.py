@@ -62,6 +62,7 @@ def sparse_rows(dump: Dump, *food_columns: str) -> DataFrame:
     per_food = (
         _first_amounts(dump)
         .repartition(*dump.key("fdc_id"))
+        .sortWithinPartitions(*dump.key("fdc_id"))
         .groupBy(*dump.key("fdc_id"))
         .agg(*named(amounts="map_from_entries(collect_list(struct(nutrient_col, amount)))"))
     )

@@ -16,6 +16,7 @@ from larder.operators.joins import fits_broadcast, skew_join
 from larder.operators.partitioning import spread, use_all_cores
 from larder.sources import files, manifest
 from larder.sources.keyed_table import KeyedTable
+from larder.sources.tables import in_ranges
 from larder.workspace import concurrently, materialize, materialize_measured
 
 _TABLES = ("postings", "documents", "terms")
@@ -99,7 +100,7 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
     manifest.withdraw(spark, folder)
     tables = concurrently(
         spark,
-        lambda: KeyedTable.create(postings, files.child(folder, "postings"), [id_column], ["term", id_column]),
+        lambda: KeyedTable.create(postings, files.child(folder, "postings"), [id_column], _postings_order(index)),
         lambda: KeyedTable.create(index.documents, files.child(folder, "documents"), [id_column]),
         lambda: KeyedTable.create(index.terms, files.child(folder, "terms"), ["term"]),
     )
@@ -139,13 +140,21 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame, input_i
 
 
 def _merged_postings(index: TextIndex) -> DataFrame:
-    """One row per term, document and field."""
-    occurrences = index.postings.selectExpr("*", "explode(positions) AS pos")
-    groups = occurrences.groupBy(index.id_column, "doc_length", "field", "term")
+    """One row per term, document and field.
+
+    Occurrences are put in their stored order first. Finding the ranges then samples only a cheap scan,
+    and one sort serves both the merge and the files.
+    """
+    order = _postings_order(index)
+    groups = in_ranges(index.postings.selectExpr(*order, "explode(positions) AS pos"), order).groupBy(order)
     merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(pos))"))
     return merged.selectExpr(*index.postings.columns)
 
 
+def _postings_order(index: TextIndex) -> list[str]:
+    return ["term", index.id_column, "doc_length", "field"]
+
+
 def _publish(index: TextIndex, tables: Sequence[KeyedTable], folder: str, input_id: str | None) -> None:
     """Name the totals and the version of each table that belong together."""
     facts = {name: getattr(index, name) for name in ("id_column", "fields", *_TOTALS, "mean_length")}

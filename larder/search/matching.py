@@ -51,6 +51,7 @@ class Matcher:
             spread(hits, index.id_column)
             .groupBy(*unit_key, "slot")
             .agg(*named(evidence=evidence))
+            .sortWithinPartitions(*unit_key)
             .groupBy(*unit_key)
             .agg(*named(found="map_from_entries(collect_list(struct(slot, evidence)))")),
             "matched-slots",

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even if the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are sorted by their groups are aggregated as they pass, and keep their order.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # The jobs share most of their stages, and the default cache of 100 classes forgets them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression multiplies the time to build a plan.

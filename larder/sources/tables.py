@@ -39,7 +39,7 @@ def parquet_sink(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> int:
     all other files. The further columns let a very common value span several files.
     """
     files.require_replaceable(df.sparkSession, path)
-    rows = _in_ranges(df, sort_by) if sort_by else df
+    rows = in_ranges(df, sort_by) if sort_by else df
     _, totals = measured(rows, lambda table: table.write.parquet(path, mode="overwrite"), n_rows="count(*)")
     return totals["n_rows"]
 
@@ -54,7 +54,10 @@ def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-def _in_ranges(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
-    """Asking for an order, and not for a shuffle, leaves rows that already lie in such ranges where they are."""
+def in_ranges(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """The rows in the order and the partitions in which ``parquet_sink`` stores them.
+
+    Asking for an order, and not for a shuffle, leaves rows that already lie in such ranges where they are.
+    """
     is_small = stored_bytes(df) < _ONE_FILE_BYTES and fits_broadcast(df)
     return df.repartition(1).sortWithinPartitions(*sort_by) if is_small else df.orderBy(*sort_by)

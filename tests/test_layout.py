@@ -1,10 +1,11 @@
-"""Storing the long table in ranges of foods."""
+"""Storing the long table and the postings in ranges."""
 
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 
 from larder.nutrition.measurements import build_long
+from larder.search import index
 from larder.sources import tables
 from larder.sources.dump import Dump
 from tests.comparison import plan_of
@@ -24,3 +25,14 @@ def test_presorted_rows_are_stored_in_order_by_one_shuffle(spark, small_dir, tmp
     keys = [tuple(row.values()) for part in parts for row in pq.read_table(part, columns=ORDER).to_pylist()]
     assert len(parts) > 1 and len(keys) == dump["food_nutrient"].where("fdc_id IS NOT NULL").count()
     assert all(before < after for before, after in pairwise(keys))
+
+
+def test_one_sort_serves_the_merge_of_postings_and_their_files(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_ONE_FILE_BYTES", 0)
+    corpus = tables.small_table(spark, id=[2, 1], name=["pea soup, peas", "soup"])
+    built = index.build_text_index(corpus, "id", ["name"])
+    stored = tables.in_ranges(index._merged_postings(built), index._postings_order(built))
+    plan = plan_of(stored)
+    assert plan.count("rangepartitioning") == 1 and "HashAggregate" not in plan
+    postings = [(row.term, row.id, row.tf, row.positions) for row in stored.collect()]
+    assert postings == [("pea", 2, 2, [0, 2]), ("soup", 1, 1, [0]), ("soup", 2, 1, [1])]
