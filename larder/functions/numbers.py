@@ -21,7 +21,7 @@ def finite(number: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite decimal number such as ``.5`` or ``1.5E-2``; null for ``1,5``, ``trace`` or ``inf``."""
-    return f"IF({text} RLIKE {_NUMBER}, {finite(f'try_cast({text} AS double)')}, NULL)"
+    return f"IF({text} <> '' AND {text} RLIKE {_NUMBER}, {finite(f'try_cast({text} AS double)')}, NULL)"
 
 
 def parse_integer(text: str, integer_type: str) -> str:
@@ -42,7 +42,8 @@ def parse_integer(text: str, integer_type: str) -> str:
     )
     # A cast that fails costs an exception, so it is only tried on text that is known to fit.
     usual = f"try_cast(substring_index({text}, '.', 1) AS {integer_type})"
-    return f"IF({text} IS NULL OR {text} RLIKE {_USUAL_INTEGER}, {usual}, {let('numeral', text, unusual)})"
+    shortcuts = {f"{text} IS NULL OR {text} = ''": "NULL", f"{text} RLIKE {_USUAL_INTEGER}": usual}
+    return case(shortcuts, let("numeral", text, unusual))
 
 
 def plain_decimal(number: str) -> str:
