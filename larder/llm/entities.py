@@ -26,10 +26,38 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora"
+# Small words that may stand between the parts of a name.
+PARTICLES = "da de del della der di du la le van von zu"
+# The length of an international bank account number, and the countries whose numbers have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE GI IL",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"\p{XDigit}"
+_GROUP = f"(?::{_HEX}{{1,4}})"
+# The first group of a public, private or link-local IPv6 address, which tells it from code such as "add::face".
+_NETWORK = f"(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}"
+_IBAN = "|".join(
+    rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[opsu]_|sk[_-](?:live_|test_)?|xox[abp]-)"
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -39,8 +67,11 @@ KINDS = {
     "secret": Kind(_ASSIGNMENT + r"""(?:(?<![:\s])|(?=\p{L}{0,255}\d))[^\s"',;]{5,}[\p{L}\p{N}]""", lead=_ASSIGNMENT),
     "email": Kind(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", tail=r"\.\p{L}+"),
     "access_key": Kind(_KEY_PREFIX + r"[A-Za-z0-9][A-Za-z0-9_-]{15,}", lead=_KEY_PREFIX),
+    "bank_account": Kind(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"),
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}"),
     "ip_address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "ipv6_address": Kind(f"{_NETWORK}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})", lead=_NETWORK),
+    "hardware_address": Kind(f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"),
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}"),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\(?\d\)?){6,13}\d",
@@ -52,16 +83,23 @@ NAME_KINDS = {
     "given_name": Kind(_GIVEN),
     "surname": Kind(_NAME, tail="(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ου|ης|ας|sk[ai])?"),
 }
-DIGIT_KINDS = ("card", "social_security", "phone")
-CASELESS_KINDS = ("email", *NAME_KINDS)
+# Numbers whose spaces and punctuation are no part of their value.
+GROUPED_KINDS = ("bank_account", "card", "social_security", "phone")
+HEX_KINDS = ("ipv6_address", "hardware_address")
+CASELESS_KINDS = ("email", *HEX_KINDS, *NAME_KINDS)
 
 
 def person_names(text: str) -> str:
-    """The words of all full names and of names after a title, as alternatives for ``mention_pattern``."""
-    opening = rf"(?:(?:{'|'.join(TITLES.split())})\.? |(?=(?:{_GIVEN}) \p{{Lu}}))"
-    full_name, lone_name = f"(?:(?:{_GIVEN}) ){{1,2}}{_NAME}", rf"(?!(?:{_GIVEN}) \p{{Lu}}){_NAME}"
-    person = rf"(?=\p{{Lu}}){_BEFORE}{opening}({full_name}|{lone_name}){_AFTER}"
-    words = f"split(array_join(regexp_extract_all({text}, {literal(person)}, 1), ' '), ' ')"
+    """The words of all names in a text, as alternatives for ``mention_pattern``.
+
+    A name starts after a title, or with a common given name that a further part follows. It has up to
+    three parts, between which initials and particles are passed over.
+    """
+    further = rf"(?: (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES.split())}) ){{0,2}}(?!{_TITLE}){_NAME}{_AFTER})"
+    opening = f"(?:(?:{_TITLE})++|(?=(?:{_GIVEN}){further}))"
+    person = rf"(?=\p{{Lu}}){_BEFORE}{opening}({_NAME}{_AFTER}{further}{{0,2}})"
+    found = f"array_join(regexp_extract_all({text}, {literal(person)}, 1), ' ')"
+    words = f"regexp_extract_all({found}, {literal(_NAME)}, 0)"
     # A double name must be tried before its first half.
     return f"nullif(array_join(sort_array(array_distinct({words}), false), '|'), '')"
 
@@ -73,10 +111,11 @@ def mention_pattern(names: str) -> str:
 
 
 def kind_of(mention: str) -> str:
-    """A mention's kind. It is null for a number that looks like a card's but fails its checksum."""
+    """A mention's kind. It is null for a number that looks like a card's or an account's but fails its checksum."""
     digits = f"regexp_replace({mention}, '[ -]', '')"
     results = {name: literal(name) for name in KINDS | NAME_KINDS}
     results["card"] = f"IF({luhn_sum(digits)} = 0, 'card', NULL)"
+    results["bank_account"] = f"IF({iban_remainder(digits)} = 1, 'bank_account', NULL)"
     patterns = {name: literal(f"^(?:{kind.pattern})$") for name, kind in (KINDS | NAME_KINDS).items()}
     return case({f"{mention} RLIKE {patterns[name]}": result for name, result in results.items()})
 
@@ -94,3 +133,9 @@ def luhn_sum(digits: str) -> str:
     """The Luhn checksum of a string of digits, which is 0 for a valid number."""
     doubled = "(digit, i) -> IF(i % 2 = 0, int(digit), int(digit) * 2 - IF(digit > '4', 9, 0))"
     return f"aggregate(transform(split(reverse({digits}), ''), {doubled}), 0, (total, term) -> total + term) % 10"
+
+
+def iban_remainder(account: str) -> str:
+    """The checksum of an account number without spaces, which is 1 for a valid number. A to Z count as 10 to 35."""
+    rotated = f"split(concat(substr({account}, 5), left({account}, 4)), '')"
+    return f"aggregate({rotated}, 0, (rest, sign) -> (rest * IF(sign > '9', 100, 10) + int(conv(sign, 36, 10))) % 97)"

@@ -17,8 +17,10 @@ from larder.functions.sql import case, let, literal, named, one_of
 from larder.llm.documents import identified, sifted_by_id
 from larder.llm.entities import (
     CASELESS_KINDS,
-    DIGIT_KINDS,
     GIVEN_NAMES,
+    GROUPED_KINDS,
+    HEX_KINDS,
+    iban_remainder,
     kind_of,
     luhn_sum,
     mention_pattern,
@@ -59,7 +61,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     mentions = rows.selectExpr("doc_id", "text_hash", "names", found).selectExpr("*", f"{kind_of('mention')} AS kind")
     parts = {name: part_of("mention", "kind", group) for group, name in enumerate(("lead", "core", "tail"), 1)}
     plain = {
-        one_of("kind", DIGIT_KINDS): "regexp_replace(core, '[^0-9]', '')",
+        one_of("kind", GROUPED_KINDS): "regexp_replace(core, '[^0-9A-Z]', '')",
         one_of("kind", CASELESS_KINDS): "lower(core)",
     }
     return mentions.select("*", *named(**parts)).selectExpr("*", f"{case(plain, 'core')} AS value")
@@ -96,10 +98,11 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Per row: doc_id, the ``text`` with surrogates, ``n_replaced`` and the ``kinds`` that were replaced.
 
-    It finds e-mail and IPv4 addresses, phone, card and social security numbers, credentials, and names
-    that begin with a common given name or a title. A surrogate keeps its mention's script, case and
-    punctuation; cards keep their network and a valid checksum. Parts of a name that recur in the text
-    are replaced alike. Texts without mentions are unchanged, and repeated rows are each returned.
+    It finds e-mail, IP and hardware addresses, phone, card, bank account and social security numbers,
+    credentials, and names that begin with a common given name or a title. A surrogate keeps its
+    mention's script, case and punctuation; cards keep their network, accounts their country, and both
+    a valid checksum. Parts of a name that recur in the text are replaced alike, and initials stay.
+    Texts without mentions are unchanged, and repeated rows are each returned.
     A key made from ``secret`` shows in Spark's query plans, and found values pass through the
     checkpoint folder, so both need the same protection as the corpus.
     """
@@ -147,6 +150,7 @@ def _candidate(attempt: int) -> str:
     alphabets = {
         "kind = 'phone' AND (i = 0 OR i = length(value) - 7)": "'23456789'",
         "kind = 'secret' AND c RLIKE '[a-f]' AND value RLIKE '^[0-9a-f]+$'": "'abcdef'",
+        f"{one_of('kind', HEX_KINDS)} AND c RLIKE '[a-f]'": "'abcdef'",
         **{f"c RLIKE {literal(pattern)}": literal(alphabet) for pattern, alphabet in _ALPHABETS.items()},
     }
     pick = let("letters", case(alphabets, "c"), "substr(letters, int(pmod(xxhash64(seed, i), length(letters))) + 1, 1)")
@@ -154,10 +158,13 @@ def _candidate(attempt: int) -> str:
     scrambled = f"array_join(transform(split({template}, ''), (c, i) -> {pick}), '')"
     number = f"concat(left(value, 1), substr({scrambled}, 3))"
     card = let("body", number, f"concat(body, (10 - {luhn_sum('body || 0')}) % 10)")
+    unchecked = f"concat(left(value, 2), '00', right({scrambled}, length(value) - 4))"
+    check_digits = f"lpad(string(98 - {iban_remainder('body')}), 2, '0')"
+    account = let("body", unchecked, f"overlay(body PLACING {check_digits} FROM 3)")
     # Addresses are private ones for as long as those are easy to come by.
     network = "pmod(xxhash64(seed), 223) + 1" if n_added else "10"
     address = f"concat_ws('.', {network}, {', '.join(f'pmod(xxhash64(seed, {i}), 254) + 1' for i in range(3))})"
-    return case({"kind = 'card'": card, "kind = 'ip_address'": address}, scrambled)
+    return case({"kind = 'card'": card, "kind = 'bank_account'": account, "kind = 'ip_address'": address}, scrambled)
 
 
 def _formatted() -> str:
@@ -165,9 +172,10 @@ def _formatted() -> str:
     capitalized = "array_join(transform(split(surrogate, '(?<=[-\\\\x27])'), part -> initcap(part)), '')"
     return case(
         {
-            one_of("kind", DIGIT_KINDS): _interleaved("split(core, '[0-9]', -1)", "split(surrogate, '')"),
-            f"NOT {one_of('kind', CASELESS_KINDS)} OR left(core, 1) = left(value, 1)": "surrogate",
+            one_of("kind", GROUPED_KINDS): _interleaved("split(core, '[0-9A-Z]', -1)", "split(surrogate, '')"),
+            f"NOT {one_of('kind', CASELESS_KINDS)} OR core = value": "surrogate",
             "core = upper(core)": "upper(surrogate)",
+            "left(core, 1) = left(value, 1)": "surrogate",
         },
         capitalized,
     )
