@@ -28,11 +28,17 @@ REPEAT_WINDOW = 8
 # The prior counts as at least and at most so many documents.
 PRIOR_STRENGTHS = (2.0, 1000.0)
 _CHUNK_BYTES = 2**19
+_URL_HOST = r"\A\s*[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?(\[[^\]/]+\]|[^/?#:\s]*[^/?#:\s.])"
 _STATISTICS = ("n_symbols", "n_lines", "n_dup_lines", "n_words", "word_chars", "n_repeat_words")
 
 
+def domain_of(origin: str) -> str:
+    """A URL's host in lower case, without ``www``, user or port. Any other text is taken as a host's name."""
+    return f"coalesce(nullif(regexp_extract(lower({origin}), {literal(_URL_HOST)}, 1), ''), {origin})"
+
+
 def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per row: doc_id, host and what the rules look at.
+    """Per row: doc_id, the ``domain_of`` the column ``host``, and what the rules look at.
 
     ``word_chars`` counts the code points in words, and ``n_symbols`` the characters ``#*$%&|<>``.
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one.
@@ -40,7 +46,8 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
     line_counts = let("lines", lines, "array(size(lines), size(lines) - size(array_distinct(lines)))")
-    rows = identified(docs, f"string({quoted(host)}) AS host").selectExpr("*", f"{line_counts} AS line_counts")
+    domain = domain_of(f"string({quoted(host)})")
+    rows = identified(docs, f"{domain} AS host").selectExpr("*", f"{line_counts} AS line_counts")
     counted = rows.selectExpr(
         "doc_id",
         "host",

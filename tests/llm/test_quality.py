@@ -134,6 +134,21 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(s
     assert kept == {host: n - n_bad for host, (n, n_bad) in records.items() if host != "spam"}
 
 
+def test_the_urls_of_one_domain_share_a_record(spark):
+    # Made up for the test.
+    origins = {
+        "a.example": ["https://a.example/x?to=me@b.example", "HTTP://me@WWW.A.example.:8080", "a.example"],
+        "blog.a.example": ["https://blog.a.example#top"],
+        "[2001:db8::1]": ["http://[2001:db8::1]:80/", "http://[2001:db8::1]"],
+        "Books": ["Books"],
+        "file:///x": ["file:///x"],
+    }
+    urls = [url for spellings in origins.values() for url in spellings]
+    docs = table(spark, [(i, prose(i, 40), "en", url) for i, url in enumerate(urls)]).withColumnRenamed("source", "url")
+    records = dict(rows_of(host_rule_filter(docs, host="url"), "host", "host_docs"))
+    assert records == {host: len(spellings) for host, spellings in origins.items()}
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it():
     chance = random.Random(0)
     hosts = [(n := chance.randint(5, 200), chance.binomialvariate(n, chance.betavariate(3, 9))) for _ in range(4000)]
