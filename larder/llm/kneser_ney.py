@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), estimated by Spark jobs.
 
-The vocabulary is closed. A word outside it is modelled by its shape, such as "capitalized, with a
-full stop", and shares that token's probability evenly with all other unknown words. An n-gram is
-one integer, with its last token in the lowest bits.
+Every word that two trusted documents have is a token of its own. Any other word is modelled by its
+shape, such as "capitalized, with a full stop", and shares that token's probability evenly with all
+other unknown words. An n-gram is a column of an array of tokens, the last one first. N-grams travel
+between tasks in sorted and packed blocks, which take a fraction of the room of one row each.
 
 The model is stored as one weight per n-gram: what seeing it adds to the log probability of backing
 off, plus its own log back-off as the context of the next token. A text's log probability is then
@@ -13,16 +14,18 @@ packed into shards by their last two tokens, so an n-gram shares a shard with al
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
-from larder.functions.sql import literal, named, one_of
-from larder.llm.arrays import offsets_of, pack, ranges, row_sums
+from larder.functions.sql import literal, named
+from larder.llm.arrays import GOLDEN, offsets_of, pack, ranges, row_sums, run_offsets, unpack
 from larder.llm.documents import WORD, chunks, coded_words, identified, utf8
 from larder.workspace import (
     freeing_shuffles,
@@ -43,15 +46,24 @@ _ENDINGS = (b".", b"!?", b",;:", b"0123456789", b"\"')]", b"#$%&(*+-/<=>@[\\^_`{
 FIRST_WORD = FIRST_SHAPE + (len(_CASES) + 1) * (len(_ENDINGS) + 1)
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
-_COUNTS_OF_COUNTS = {f"n{k}": f"count_if(n = {k})" for k in range(1, 5)}
-_SHARDS = "shard bigint, n_seen bigint, block array<binary>"
-_PRIME = 1_000_003
+_BLOCKS = "shard bigint, length bigint, is_context boolean, block array<binary>"
+_COUNTS = "block array<binary>, n bigint, n1 bigint, n2 bigint, n3 bigint, n4 bigint"
+_COUNTS_OF_COUNTS = {f"n{k}": f"coalesce(sum(n{k}), 0)" for k in range(1, 5)}
+_SHARDS = "shard bigint, n_seen bigint, start_weight bigint, block array<binary>"
+# About so much text brings a new n-gram, which makes a bucket of counts as large as a shard.
+_NGRAM_BYTES = 8
+# The seed of Spark's xxhash64.
+_HASH_SEED = 42
 
 
 class Ngrams(NamedTuple):
-    """How texts become n-grams."""
+    """How texts become n-grams.
 
-    vocabulary: pa.Array
+    ``vocabulary`` has the sorted 64-bit hashes of the known words, and ``word_tokens`` their tokens.
+    """
+
+    vocabulary: np.ndarray
+    word_tokens: np.ndarray
     order: int
 
     @property
@@ -59,47 +71,37 @@ class Ngrams(NamedTuple):
         """How many tokens can be predicted: the words, the shapes and the end."""
         return FIRST_WORD - END + len(self.vocabulary)
 
-    @property
-    def token_bits(self) -> int:
-        """The width of a token within an n-gram."""
-        return (FIRST_WORD + len(self.vocabulary) - 1).bit_length()
-
-    def mask(self, length: int) -> int:
-        """The bits of an n-gram's last ``length`` tokens."""
-        return (1 << self.token_bits * length) - 1
-
-    def shard(self, grams: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
-        """The shard that holds the weights of some n-grams."""
-        return grams % (self.mask(2) + 1) % _PRIME % n_shards
-
     def tokens(self, words: pa.Array) -> np.ndarray:
         """The token of each word: its own, or that of its shape."""
         data, offsets = utf8(words)
         cases = [test(words).to_numpy(zero_copy_only=False) for test in _CASES]
         endings = [np.isin(data[offsets[1:] - 1], list(ending)) for ending in _ENDINGS]
         case, ending = (np.select(tests, range(len(tests)), len(tests)) for tests in (cases, endings))
-        place = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        return np.where(place >= 0, FIRST_WORD + place, FIRST_SHAPE + case * (len(_ENDINGS) + 1) + ending)
+        tokens = (FIRST_SHAPE + case * (len(_ENDINGS) + 1) + ending).astype(np.int32)
+        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(word, _HASH_SEED) for word in spellings), np.uint64).view(np.int64)
+        places, is_known = find(self.vocabulary, hashes)
+        tokens[is_known] = self.word_tokens[places[is_known]]
+        return tokens
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The longest n-gram at each word and at each text's end, their offsets, and the unknown words per text."""
         words = coded_words(texts)
         tokens, n_words, padding = self.tokens(words.vocabulary)[words.codes], np.diff(words.offsets), self.order - 1
         padded = offsets_of(padding + n_words + 1)
-        stream = np.full(padded[-1], START, np.int64)
+        stream = np.full(padded[-1], START, np.int32)
         stream[ranges(padded[:-1] + padding, n_words)] = tokens
         stream[padded[1:] - 1] = END
-        grams = stream.copy()
-        for back in range(1, self.order):
-            grams[back:] |= stream[:-back] << self.token_bits * back
+        places = np.flatnonzero(stream != START)
+        grams = np.stack([stream[places - back] for back in range(self.order)])
         n_unknown = row_sums(tokens < FIRST_WORD, words.offsets)
-        return grams[stream != START], offsets_of(n_words + 1), n_unknown
+        return grams, offsets_of(n_words + 1), n_unknown
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. Only the weights of single tokens, which the vocabulary bounds, are held outside Spark.
+    """A trained model. Only each word's hash, token and weight, 20 bytes in all, are held outside Spark.
 
-    ``shards`` has one ``block`` per ``shard``: the steps between its sorted n-grams, and their weights.
+    ``shards`` has one ``block`` per ``shard``: its sorted n-grams, filled up with zeros, and their weights.
     ``traffic`` says how many tokens of the trusted text fell into each shard.
     """
 
@@ -111,44 +113,47 @@ class LanguageModel(NamedTuple):
     unknown_weight: int
 
 
-def train_kneser_ney(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = 8000, shard_size: int = 2**19
-) -> LanguageModel:
+def train_kneser_ney(trusted: DataFrame, order: int = 3, *, shard_size: int = 2**19) -> LanguageModel:
     """Estimate a model from all ``trusted`` documents. Repeated rows count as often as they occur.
 
-    The vocabulary is the words found in the most documents, and in two at least; ties go by spelling.
-    Without any trusted text all tokens are equally likely.
+    The vocabulary is all words found in two documents at least; the others teach the model what to
+    expect of unknown words. Without any trusted text all tokens are equally likely.
     """
-    if not 2 <= order <= 63 // (FIRST_WORD + vocabulary_size).bit_length():
-        raise ValueError(f"The order must be 2 or more, and {order} tokens of this vocabulary must fit in 63 bits")
+    if order < 2:
+        raise ValueError("The order must be 2 or more")
     spark = trusted.sparkSession
     shards_path = scratch_folder(spark, "language-model")
     with scratch_scope(spark), freeing_shuffles(spark):
         counts_path = scratch_folder(spark, "ngrams")
         with scratch_scope(spark):
-            texts = identified(materialize(trusted.select("doc_id", "text"), "trusted")).select("text")
-            vocabulary, n_unknown = _vocabulary(texts, vocabulary_size)
-            ngrams = Ngrams(vocabulary, order)
-            partial_counts = texts.mapInArrow(partial(_count_ngrams, ngrams), "gram bigint, n bigint")
-            counts = partial_counts.groupBy("gram").agg(*named(n="sum(n)"))
-            _, seen = measured(counts, lambda rows: rows.write.parquet(counts_path), n="count(*)", **_COUNTS_OF_COUNTS)
-        n_shards = seen.pop("n") // shard_size + 1
-        weights = _weights(spark.read.schema(counts.schema).parquet(counts_path), seen, ngrams)
-
-        starts = [sum(START << ngrams.token_bits * i for i in range(length)) for length in range(1, order)]
-        known = dict(weights.where(f"gram <= {ngrams.mask(1)} OR {one_of('gram', starts)}").drop("n_seen").collect())
-        longer = weights.where(f"gram > {ngrams.mask(1)}").withColumn("shard", ngrams.shard(weights["gram"], n_shards))
-        longer.groupBy("shard").applyInArrow(_packed_shard, _SHARDS).write.parquet(shards_path)
+            docs, size = materialize_measured(trusted.select("doc_id", "text"), "trusted", n="sum(octet_length(text))")
+            texts, n_buckets = identified(docs).select("text"), (size["n"] or 0) // (_NGRAM_BYTES * shard_size) + 1
+            ngrams, n_unknown = _vocabulary(texts, order)
+            count = partial(_count_ngrams, spark.sparkContext.broadcast(ngrams), n_buckets)
+            counts = _added_up(texts.mapInArrow(count, _BLOCKS))
+            _, seen = measured(counts, lambda rows: rows.write.parquet(counts_path), n="sum(n)", **_COUNTS_OF_COUNTS)
+        counts, n_shards = spark.read.schema(_COUNTS).parquet(counts_path), (seen.pop("n") or 0) // shard_size + 1
+
+        shares = []
+        for length in range(order, 1, -1):
+            deal = partial(_deal_shares, discounts(**seen), length == order, n_shards)
+            shares.append(counts.mapInArrow(deal, _BLOCKS))
+            shorter = _added_up(counts.mapInArrow(partial(_count_suffixes, n_buckets), _BLOCKS))
+            counts, seen = materialize_measured(shorter, "ngrams", **_COUNTS_OF_COUNTS)
+        probabilities, backoffs = _single_tokens(counts, discounts(**seen), shares[-1].where("length = 1"), ngrams)
+        shared = spark.sparkContext.broadcast(probabilities)
+        longer = reduce(DataFrame.union, shares).where("length > 1")
+        packed = longer.groupBy("shard").applyInArrow(lambda rows: _packed_shard(rows, shared.value, order), _SHARDS)
+        packed.write.parquet(shards_path)
     shards = spark.read.schema(_SHARDS).parquet(shards_path)
-    traffic = dict(shards.select("shard", "n_seen").collect())
-    # The empty context backs off to a choice among all tokens.
-    uniform = known.get(0, 0) - round(UNITS_PER_NAT * math.log(ngrams.n_tokens))
+    totals = shards.drop("block").collect()
+    traffic = {row.shard: row.n_seen for row in totals}
     return LanguageModel(
         ngrams,
-        shards.drop("n_seen"),
+        shards.select("shard", "block"),
         [traffic.get(shard, 0) for shard in range(n_shards)],
-        np.array([uniform + known.get(token, 0) for token in range(ngrams.mask(1) + 1)]),
-        sum(known.get(gram, 0) for gram in starts),
+        _in_units(np.log(probabilities)) + backoffs,
+        int(backoffs[START]) + sum(row.start_weight for row in totals),
         -round(UNITS_PER_NAT * math.log(n_unknown + 1)),
     )
 
@@ -162,59 +167,170 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
+def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard that holds the weights of some n-grams."""
+    return _hashed(grams[:2], n_shards)
+
+
+def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value belongs among sorted ones, and whether it is there."""
+    places = np.searchsorted(known, values)
+    return places, known.take(places, mode="clip") == values if len(known) else np.zeros(len(values), bool)
+
+
+def distinct_ngrams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the place of each given one among them."""
+    codes = grams[0].astype(np.int64)
+    for tokens in grams[1:] if len(grams) > 1 else grams:
+        keys, codes = np.unique(codes << 32 | tokens, return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return grams.take(examples, axis=1), codes
+
+
+def pack_ngrams(grams: np.ndarray) -> list[bytes]:
+    """Compress sorted n-grams. The first token that differs from the n-gram before is held as a step."""
+    steps, is_same = [], np.ones(grams.shape[1], bool)
+    for tokens in grams:
+        step = np.diff(tokens, prepend=np.int32(0))
+        steps.append(np.where(is_same, step, tokens))
+        is_same &= step == 0
+    return pack(*steps)
+
+
+def unpack_ngrams(block: list[bytes]) -> np.ndarray:
+    """The reverse of ``pack_ngrams``."""
+    grams = np.stack(unpack(block, *[np.int32] * len(block)))
+    differs = np.zeros(grams.shape[1], bool)
+    for steps in grams:
+        sums = np.cumsum(steps, dtype=np.int64)
+        sums -= np.maximum.accumulate((sums - steps) * differs)
+        differs |= steps != 0
+        steps[:] = sums
+    return grams
+
+
+def _vocabulary(texts: DataFrame, order: int) -> tuple[Ngrams, int]:
     words = texts.selectExpr(f"explode(array_distinct(regexp_extract_all(text, {literal(WORD)}, 0))) AS word")
-    top, totals = measured(
-        words.groupBy("word").agg(*named(n_docs="count(*)")),
-        lambda counts: counts.where("n_docs > 1").orderBy(["n_docs", "word"], ascending=[0, 1]).limit(size).collect(),
+    known, totals = measured(
+        words.groupBy(*named(word="xxhash64(word)")).agg(*named(n_docs="count(*)")),
+        lambda counts: materialize(counts.where("n_docs > 1"), "vocabulary"),
         n="count(*)",
     )
-    return pa.array([row.word for row in top], pa.string()), totals["n"] - len(top)
+    hashes, n_docs = (column.to_numpy() for column in known.toArrow().sort_by("word").columns)
+    # Common words get small tokens, which compress best.
+    tokens = np.empty(len(hashes), np.int32)
+    tokens[np.argsort(-n_docs, kind="stable")] = FIRST_WORD + np.arange(len(hashes))
+    return Ngrams(hashes, tokens, order), totals["n"] - len(hashes)
 
 
-def _count_ngrams(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, CHUNK_BYTES):
-        grams, counts = np.unique(ngrams.of(chunk["text"])[0], return_counts=True)
-        yield pa.record_batch({"gram": grams, "n": counts})
+def _hashed(grams: np.ndarray, n_parts: int) -> np.ndarray:
+    hashes = reduce(lambda mixed, tokens: (mixed + tokens.astype(np.uint64)) * GOLDEN, grams, np.uint64(0))
+    return ((hashes >> 32) * n_parts >> 32).astype(np.min_scalar_type(n_parts))
 
 
-def _weights(counts: DataFrame, seen: dict, ngrams: Ngrams) -> DataFrame:
-    """(gram, weight, n_seen) for all lengths, from the counts of the longest n-grams and their counts of counts.
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(UNITS_PER_NAT * nats).astype(np.int64)
 
-    No step here can be skewed: a context or a suffix has at most one row per token of the vocabulary.
-    """
-    context, levels = f"shiftright(gram, {ngrams.token_bits})", [(counts, seen)]
-    for length in range(ngrams.order - 1, 0, -1):
-        # A shorter n-gram is counted once for each token that it follows.
-        shorter = levels[0][0].groupBy(*named(gram=f"gram & {ngrams.mask(length)}")).agg(*named(n="count(*)"))
-        levels.insert(0, materialize_measured(shorter, "ngrams", **_COUNTS_OF_COUNTS))
-
-    parts, lower = [], counts.sparkSession.range(1).selectExpr("id AS suffix", f"1D / {ngrams.n_tokens} AS lower")
-    for length, (level, seen) in enumerate(levels, 1):
-        discount = f"element_at({literal(discounts(**seen))}, int(least(n, 3)))"
-        backoffs = level.groupBy(*named(gram=context)).agg(*named(weight=f"ln(sum({discount}) / sum(n))"))
-        parts.append(backoffs)
-        # An n-gram's probability is backoff * (lower + surplus). Shuffling first keeps the rows narrow.
-        spared, total = (f"sum({term}) OVER (PARTITION BY context)" for term in (discount, "n"))
-        shares = (
-            level.repartition(F.expr(context))
-            .selectExpr("*", f"{context} AS context")
-            .selectExpr("gram", "n", f"float((n - {discount}) / {spared}) AS surplus", f"{spared} / {total} AS backoff")
-            .join(lower, F.expr(f"gram & {ngrams.mask(length - 1)} = suffix"))
-            .selectExpr("gram", "n", "log1p(surplus / lower) AS weight", "backoff * (lower + surplus) AS probability")
-        )
-        if length < ngrams.order:
-            shares = materialize(shares.drop("n"), "probabilities")
-            parts.append(shares.drop("probability"))
-            lower = shares.selectExpr("gram AS suffix", "probability AS lower")
-
-    in_units = f"bigint(rint({UNITS_PER_NAT} * weight)) AS weight"
-    shorter = reduce(DataFrame.union, parts).groupBy("gram").agg(*named(weight="sum(weight)"))
-    tables = (shares.selectExpr("gram", in_units, "n AS n_seen"), shorter.selectExpr("gram", in_units, "0L AS n_seen"))
-    return reduce(DataFrame.union, (materialize(table, "weights") for table in tables))
-
-
-def _packed_shard(rows: pa.Table) -> pa.Table:
-    order = np.argsort(grams := rows["gram"].to_numpy())
-    block = pack(np.diff(grams[order], prepend=0), rows["weight"].to_numpy()[order])
-    return pa.table({"shard": rows["shard"][:1], "n_seen": [rows["n_seen"].to_numpy().sum()], "block": [block]})
+
+def _dealt(shards: np.ndarray, grams: np.ndarray, *columns: np.ndarray, is_context: bool = False) -> pa.RecordBatch:
+    """Sorted n-grams and their columns, as one block for each of their shards."""
+    order, rows = np.argsort(shards, kind="stable"), []
+    for first, stop in pairwise(run_offsets(shards[order])):
+        part = order[first:stop]
+        block = pack_ngrams(grams.take(part, axis=1)) + pack(*(column[part] for column in columns))
+        rows.append({"shard": int(shards[part[0]]), "length": len(grams), "is_context": is_context, "block": block})
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def _gathered(blocks: list[list[bytes]], *types: type) -> list[np.ndarray]:
+    """The n-grams and the columns of one block or more."""
+    parts = ([unpack_ngrams(block[: -len(types)]), *unpack(block[-len(types) :], *types)] for block in blocks)
+    return [np.concatenate(column, axis=-1) for column in zip(*parts)]
+
+
+def _counted(grams: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Counts of n-grams in the buckets of their contexts. Single tokens have none, and are spread evenly."""
+    distinct, codes = distinct_ngrams(grams)
+    return _dealt(_hashed(distinct[1:] if len(grams) > 1 else distinct, n_buckets), distinct, np.bincount(codes))
+
+
+def _count_ngrams(ngrams: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_counted(ngrams.value.of(chunk["text"])[0], n_buckets) for chunk in chunks(batches, CHUNK_BYTES))
+
+
+def _count_suffixes(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shorter n-gram is counted once for each token that it follows."""
+    return (_counted(grams[:-1], n_buckets) for grams, _ in _buckets(batches))
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    return (_gathered([block.as_py()], np.int64) for batch in batches for block in batch["block"])
+
+
+def _added_up(blocks: DataFrame) -> DataFrame:
+    """One block of counts per bucket, with the number of its n-grams and of those seen one to four times."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        grams, parts = _gathered(rows["block"].to_pylist(), np.int64)
+        grams, codes = distinct_ngrams(grams)
+        counts = np.bincount(codes, parts).astype(np.int64)
+        seen = {f"n{k}": [np.count_nonzero(counts == k)] for k in range(1, 5)}
+        return pa.table({"block": [pack_ngrams(grams) + pack(counts)], "n": [len(counts)], **seen})
+
+    return blocks.groupBy("shard").applyInArrow(add_up, _COUNTS)
+
+
+def _deal_shares(
+    discount: list[float], is_longest: bool, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each n-gram's count, surplus and back-off to its shard, and each context's log back-off to its own."""
+    for grams, counts in _buckets(batches):
+        (contexts, codes), taken = distinct_ngrams(grams[1:]), np.take(discount, counts - 1, mode="clip")
+        spared = np.bincount(codes, taken)
+        surplus, backoffs = (counts - taken) / spared[codes], spared / np.bincount(codes, counts)
+        # Nothing backs off to the longest n-grams, so they need no back-offs, and zeros take no room.
+        own = np.zeros(len(codes)) if is_longest else backoffs[codes]
+        yield _dealt(shard_of(grams, n_shards), grams, counts, surplus.astype(np.float32), own.astype(np.float32))
+        yield _dealt(shard_of(contexts, n_shards), contexts, _in_units(np.log(backoffs)), is_context=True)
+
+
+def _single_tokens(
+    counts: DataFrame, discount: list[float], contexts: DataFrame, ngrams: Ngrams
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's probability without a context, and its log back-off as the context of the next."""
+    # The empty context backs off to a choice among all tokens.
+    probabilities = np.full(END + ngrams.n_tokens, 1 / ngrams.n_tokens)
+    backoffs = np.zeros(len(probabilities), np.int64)
+    if blocks := counts.toArrow()["block"].to_pylist():
+        (tokens,), n = _gathered(blocks, np.int64)
+        taken = np.take(discount, n - 1, mode="clip")
+        probabilities *= math.fsum(taken) / n.sum()
+        probabilities[tokens] += (n - taken) / n.sum()
+        (tokens,), weights = _gathered(contexts.toArrow()["block"].to_pylist(), np.int64)
+        backoffs[tokens] = weights
+    return probabilities, backoffs
+
+
+def _shard_weights(rows: pa.Table, probabilities: np.ndarray, order: int) -> Iterator[tuple]:
+    """The n-grams and contexts of a shard, one length at a time, with their weights and their traffic."""
+    for length in range(2, order + 1):
+        level = rows.filter(pc.field("length") == length)
+        if blocks := level.filter(pc.field("is_context"))["block"].to_pylist():
+            yield *_gathered(blocks, np.int64), 0
+        if blocks := level.filter(~pc.field("is_context"))["block"].to_pylist():
+            grams, counts, surplus, backoffs = _gathered(blocks, np.int64, np.float32, np.float32)
+            # The distinct suffixes are just the shard's n-grams of the length before.
+            lower = probabilities[grams[0] if length == 2 else distinct_ngrams(grams[:-1])[1]]
+            yield grams, _in_units(np.log1p(surplus / lower)), counts.sum() if length == order else 0
+            if length < order:
+                probabilities = np.empty(len(lower))
+                probabilities[distinct_ngrams(grams)[1]] = backoffs * (lower + surplus)
+
+
+def _packed_shard(rows: pa.Table, token_probabilities: np.ndarray, order: int) -> pa.Table:
+    parts, terms, traffic = zip(*_shard_weights(rows, token_probabilities, order))
+    grams, codes = distinct_ngrams(np.hstack([np.pad(part, [(0, order - len(part)), (0, 0)]) for part in parts]))
+    weights = np.bincount(codes, np.concatenate(terms)).astype(np.int64)
+    totals = {"n_seen": [sum(traffic)], "start_weight": [weights[grams[0] == START].sum()]}
+    return pa.table({"shard": rows["shard"][:1], **totals, "block": [pack_ngrams(grams) + pack(weights)]})

@@ -11,12 +11,22 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from larder.functions.sql import literal, named
 from larder.llm.arrays import owners, pack, row_sums, run_offsets, unpack
 from larder.llm.documents import chunks, identified
-from larder.llm.kneser_ney import CHUNK_BYTES, UNITS_PER_NAT, LanguageModel, Ngrams
+from larder.llm.kneser_ney import (
+    CHUNK_BYTES,
+    UNITS_PER_NAT,
+    LanguageModel,
+    distinct_ngrams,
+    find,
+    pack_ngrams,
+    shard_of,
+    unpack_ngrams,
+)
 from larder.operators.joins import skew_join
 from larder.operators.partitioning import task_count
 from larder.operators.quantiles import exact_quantiles
@@ -41,13 +51,14 @@ def document_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     n_servers = f"{literal(servers)}[int(shard)] AS n_servers"
     tables = model.shards.selectExpr("shard", n_servers, f"{_WEIGHTS}L AS content", "block")
-    counts = texts.mapInArrow(partial(_count_blocks, model._replace(shards=None), servers), _BLOCKS)
+    shared = docs.sparkSession.sparkContext.broadcast(model._replace(shards=None))
+    counts = texts.mapInArrow(partial(_count_blocks, shared, servers), _BLOCKS)
     answers = (
         tables.selectExpr("*", "-1 AS origin", "explode(sequence(0, n_servers - 1)) AS server")
         .unionByName(counts.selectExpr("*", "spark_partition_id() AS origin", "origin % n_servers AS server"))
         .repartition(4 * n_tasks, "shard", "server")
         .sortWithinPartitions("shard", "server", "content")
-        .mapInArrow(partial(_join_counts, model.ngrams), "origin bigint, block array<binary>")
+        .mapInArrow(partial(_join_counts, model.ngrams.order), "origin bigint, block array<binary>")
     )
     sums = answers.repartition(n_tasks, "origin").mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, weight bigint")
     languages = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS lang")
@@ -78,11 +89,9 @@ def perplexity_filter(
     return judged.selectExpr(*scores.columns, f"{threshold} AS threshold", f"perplexity <= {threshold} AS kept")
 
 
-def _count_blocks(
-    model: LanguageModel, servers: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_blocks(model: Broadcast, servers: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        shards, blocks = zip(*_blocks_of(model, len(servers), chunk))
+        shards, blocks = zip(*_blocks_of(model.value, len(servers), chunk))
         n_servers = [sum(servers), *(servers[shard] for shard in shards[1:])]
         contents = [_TOTALS, *[_COUNTS] * len(shards[1:])]
         yield pa.record_batch({"shard": shards, "n_servers": n_servers, "content": contents, "block": blocks})
@@ -92,42 +101,57 @@ def _blocks_of(model: LanguageModel, n_shards: int, docs: pa.RecordBatch) -> Ite
     """First what single tokens give each document, then for each shard the counts of its n-grams."""
     doc_ids = docs["doc_id"].to_numpy()
     grams, offsets, n_unknown = model.ngrams.of(docs["text"])
-    own = row_sums(model.token_weights[grams & model.ngrams.mask(1)], offsets)
+    own = row_sums(model.token_weights[grams[0]], offsets)
     yield -1, pack(doc_ids, np.diff(offsets), own + model.start_weight + model.unknown_weight * n_unknown)
 
-    shards = model.ngrams.shard(grams, n_shards).astype(np.min_scalar_type(n_shards))
+    shards = shard_of(grams, n_shards)
     order, documents = np.argsort(shards, kind="stable"), owners(offsets)
     for first, stop in pairwise(run_offsets(shards[order])):
         part = order[first:stop]
-        distinct, codes = np.unique(grams[part], return_inverse=True)
+        distinct, codes = distinct_ngrams(grams.take(part, axis=1))
         cells, counts = np.unique(codes * len(doc_ids) + documents[part], return_counts=True)
         codes, rows = np.divmod(cells, len(doc_ids))
-        block = pack(np.diff(distinct, prepend=0), np.bincount(codes), doc_ids[rows], counts.astype(np.uint32))
+        block = pack_ngrams(distinct) + pack(np.bincount(codes), doc_ids[rows], counts.astype(np.uint32))
         yield int(shards[part[0]]), block
 
 
-def _join_counts(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard without weights meets those of an earlier shard, among which none of its n-grams can be."""
-    known, weights = np.zeros((2, 1), np.int64)
+    levels = []
     for batch in batches:
         for content, origin, value in zip(batch["content"].to_pylist(), batch["origin"].to_pylist(), batch["block"]):
             block = value.as_py()
             if content == _WEIGHTS:
-                steps, weights = unpack(block, np.int64, np.int64)
-                known = np.cumsum(steps)
+                levels = list(_trie(unpack_ngrams(block[:order]), *unpack(block[order:], np.int64)))
                 continue
             if content == _COUNTS:
-                steps, n_docs, doc_ids, counts = unpack(block, np.int64, np.int64, np.int64, np.uint32)
-                grams, gains = np.cumsum(steps), 0
-                for length in range(2, ngrams.order + 1):
-                    suffixes = grams & ngrams.mask(length)
-                    place = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
-                    gains = gains + np.where(known[place] == suffixes, weights[place], 0)
+                n_docs, doc_ids, counts = unpack(block[order:], np.int64, np.int64, np.uint32)
+                gains = _gains(levels, unpack_ngrams(block[:order]))
                 doc_ids, sums = _per_document(doc_ids, np.repeat(gains, n_docs) * counts)
                 block = pack(doc_ids, np.zeros_like(sums), sums)
             yield pa.record_batch({"origin": [origin], "block": [block]})
 
 
+def _trie(grams: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their weights for each length from 2. A key is the place of a suffix and the token before it."""
+    places, lengths = grams[0].astype(np.int64), np.count_nonzero(grams, axis=0)
+    for length, tokens in enumerate(grams[1:], 2):
+        offsets = run_offsets(keys := places << 32 | tokens)
+        places, firsts = owners(offsets), offsets[:-1]
+        yield keys[firsts], weights[firsts] * (lengths[firsts] == length)
+
+
+def _gains(levels: list[tuple[np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
+    """For each n-gram, the sum of the weights that a ``_trie`` has for it and its suffixes."""
+    places, gains = grams[0].astype(np.int64), np.zeros(grams.shape[1], np.int64)
+    rows = np.arange(len(gains))
+    for (keys, weights), tokens in zip(levels, grams[1:]):
+        places, is_known = find(keys, places << 32 | tokens[rows])
+        places, rows = places[is_known], rows[is_known]
+        gains[rows] += weights[places]
+    return gains
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     answers = (unpack(block.as_py(), *[np.int64] * 3) for batch in batches for block in batch["block"])
     totals = np.zeros((3, 0), np.int64)

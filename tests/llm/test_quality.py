@@ -56,7 +56,7 @@ class TextbookModel:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_kneser_ney(table(spark, TRUSTED), vocabulary_size=120)
+    return train_kneser_ney(table(spark, TRUSTED))
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -66,7 +66,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_sharded_scores_equal_the_recursive_definition(spark, order):
-    trained = train_kneser_ney(table(spark, TRUSTED), order, vocabulary_size=120, shard_size=40)
+    trained = train_kneser_ney(table(spark, TRUSTED), order, shard_size=40)
     textbook = TextbookModel(trained.ngrams, TRUSTED)
     for gram in textbook.grams(TRUSTED[0])[:4] + textbook.grams("never SEEN 1"):
         tokens = range(END, END + trained.ngrams.n_tokens)
@@ -76,6 +76,21 @@ def test_sharded_scores_equal_the_recursive_definition(spark, order):
     assert scores == pytest.approx(wanted, rel=1e-5)
 
 
+def test_every_word_of_two_documents_has_its_own_counts(spark):
+    # The words are made up for the test. Five of their tokens would not fit in one 64-bit number.
+    common, once = [f"word{i}" for i in range(9000)], " ".join(f"{i}once" for i in range(1000))
+    texts = [" ".join(common)] * 3 + ["a rare zebra", "the rare zebra", f"lonely lonely {once}"]
+    probes = ["rare zebra", "qxzv kjwpf", "lonely kjwpf", " ".join(common[-9:])]
+    for order in (3, 5):
+        trained = train_kneser_ney(table(spark, texts), order)
+        tokens = trained.ngrams.tokens(pa.array([*common, "rare", "zebra"]))
+        assert sorted(tokens) == list(range(FIRST_WORD, FIRST_WORD + 9002))
+        scored = document_perplexity(table(spark, probes), trained)
+        scores = [score for _, score in rows_of(scored, "doc_id", "perplexity")]
+        assert scores[0] < scores[1] == scores[2]
+        assert scores == pytest.approx(list(map(TextbookModel(trained.ngrams, texts).perplexity, probes)), rel=1e-5)
+
+
 def test_each_language_has_its_own_exact_quantile_in_which_copies_count_once(spark, model, as_if_large):
     rows = [(i, prose(i, 80, 400 if i % 2 else 90_000), "en" if i % 2 else None) for i in range(40)]
     rows += [(100 + i, TRUSTED[0], "en") for i in range(60)]
