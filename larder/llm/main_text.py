@@ -7,6 +7,7 @@ stay. Markup then settles what repetition cannot, such as reader comments or a h
 A host may be far too large for a task, so it is dealt into slices. What is common in the host must
 be common in some slice (Savasere et al., 1995): each slice's suffix array proposes its repeats, and
 all slices then count the proposals. Every count that decides anything is thus over the whole host.
+Whole blocks need no proposals: all are counted by their digests, so that even the rarest advert is found.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame
 from larder.functions.sql import named
 from larder.llm.arrays import offsets_of, owners, row_sums, run_offsets
 from larder.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED
-from larder.llm.page_streams import PARSED, Streams, parse_pages
+from larder.llm.page_streams import PARSED, Streams, page_layouts, parse_pages
 from larder.operators.joins import skew_join
 from larder.operators.partitioning import split_scan, task_count
 from larder.workspace import materialize
 
-# A repeat is on at least so many of a host's pages, and on one in so many.
+# A repeat is on at least so many of a host's pages and, unless it is a whole block, on one in so many.
 REPEAT_PAGES, REPEAT_RARITY = 2, 50
 # A repeat is template if it is on this share of the pages, or in a slot of the layout that mostly
 # holds repeats, such as that of rotating adverts.
@@ -61,9 +62,10 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 8, slice_bytes: int =
     proposals = slices.totals(_propose, "window string").where(_is_common("n + unreported"))
     repeats = slices.totals(_recount, "window string", _to_all(proposals, "window")).where(_is_common("n"))
     repeats = _to_all(repeats, "window", "n")
-    slots = slices.totals(_weigh_slots, "slot bigint", repeats, sums=("n_words", "n_repeated"))
-    rotating = slots.where(f"{_is_common('n')} AND n_repeated >= {_BLOCK_SHARE} * n_words")
-    return slices.apply(_extract, _RESULT, repeats, _to_all(rotating, "slot"), slices.hosts)
+    blocks = slices.repeated_blocks()
+    slots = slices.totals(_weigh_slots, "slot bigint", repeats, blocks, sums=("n_words", "n_repeated"))
+    rotating = slots.where(f"n >= {REPEAT_PAGES} AND n_repeated >= {_BLOCK_SHARE} * n_words")
+    return slices.apply(_extract, _RESULT, repeats, blocks, _to_all(rotating, "slot"), slices.hosts)
 
 
 class _Slices:
@@ -112,6 +114,12 @@ class _Slices:
         # The slice serves as a salt here, so that a large host's keys spread over many tasks.
         return totals.selectExpr("*", f"pmod(xxhash64({name}), n_slices) AS slice").join(self.hosts, _SLICE)
 
+    def repeated_blocks(self) -> DataFrame:
+        """Each repeated ``block`` with the number ``n`` of its host's pages that have it, for just their slices."""
+        parts = self.apply(_count_blocks, f"{_SLICE_TYPES}, block bigint, n bigint", self._counted)
+        total = f"sum(n) OVER (PARTITION BY {', '.join(_HOST)}, block) AS n"
+        return parts.selectExpr(*_SLICE, "block", total).where(f"n >= {REPEAT_PAGES}")
+
 
 def _is_common(n: str) -> str:
     return f"{n} >= {REPEAT_PAGES} AND {REPEAT_RARITY} * ({n}) >= host_pages"
@@ -158,6 +166,17 @@ def _recount(width: int, pages: pa.Table, known: pa.Table) -> dict:
     return {"window": windows.filter(n_pages > 0), "n": n_pages[n_pages > 0]}
 
 
+def _count_blocks(width: int, pages: pa.Table, known: pa.Table) -> dict:
+    """The counted pages of each block outside articles. Copies list theirs too, to be told the host's count."""
+    (digests,), (blocks, offsets) = _facts(known, "digest"), page_layouts(pages)
+    counted, is_outside = pc.index_in(digests, pages["digest"].combine_chunks()), blocks["role"] != ARTICLE
+    distinct, numbers = np.unique(blocks["digest"][is_outside], return_inverse=True)
+    sightings = np.unique(owners(offsets)[is_outside] << 32 | numbers)
+    numbers = sightings[np.isin(sightings >> 32, counted.to_numpy())] % 2**32
+    found = {"block": distinct.astype(np.int64), "n": np.bincount(numbers, minlength=len(distinct))}
+    return {name: pages[name].take(np.zeros(len(distinct), np.int64)) for name in _SLICE} | found
+
+
 def _weigh_slots(width: int, pages: pa.Table, known: pa.Table) -> dict:
     """Per slot: its number of blocks, their words, and those of them that a repeat covers."""
     streams = Streams(pages, width)
@@ -187,8 +206,11 @@ def _extract(width: int, pages: pa.Table, known: pa.Table) -> dict:
 
 
 def _support(streams: Streams, known: pa.Table) -> np.ndarray:
-    windows, n_pages = _facts(known, "window", "n")
-    return streams.word_support(windows, n_pages.to_numpy())
+    """For each word, the most pages that share its block or a window over it."""
+    (windows, n_pages), (blocks, block_pages) = _facts(known, "window", "n"), _facts(known, "block", "n")
+    places = pc.index_in(streams.blocks["digest"].astype(np.int64), blocks)
+    of_blocks = np.repeat(block_pages.take(places).fill_null(1).to_numpy(), streams.blocks["n_words"])
+    return np.maximum(streams.word_support(windows, n_pages.to_numpy()), of_blocks)
 
 
 def _template_words(

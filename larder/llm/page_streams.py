@@ -14,9 +14,10 @@ import zstandard
 
 from larder.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, sliding, suffix_ranks
 from larder.llm.documents import binary_array, coded_words, split_words, utf8
-from larder.llm.html_blocks import page_blocks
+from larder.llm.html_blocks import ARTICLE, page_blocks
 
-LAYOUT = np.dtype([("slot", "u4"), ("n_words", "i4"), ("role", "i1"), ("is_linked", "?")])
+# A block's digest is of its slot and its words. Within an article, where no slot rotates, it is 0.
+LAYOUT = np.dtype([("slot", "u4"), ("n_words", "i4"), ("role", "i1"), ("is_linked", "?"), ("digest", "u8")])
 PARSED = "stream binary, layout binary, digest binary"
 # Pages are split into words at this character too, so no word can hold it.
 _MARK = "\x1f"
@@ -26,17 +27,27 @@ def parse_pages(htmls: Iterable[str], width: int) -> dict[str, pa.Array]:
     """Per page: its compressed ``stream``, the ``layout`` of its blocks and, if it has any, the stream's ``digest``."""
     compressor, columns = zstandard.ZstdCompressor(), {"stream": [], "layout": [], "digest": []}
     for blocks in map(page_blocks, htmls):
-        stream = "".join(
+        parts = [
             f"{_MARK}{block.slot} {' '.join(block.words)} " + f"{_MARK} " * max(1, width - 1 - len(block.words))
             for block in blocks
-        ).encode()
-        layout = np.array([(block.slot, len(block.words), block.role, block.is_linked) for block in blocks], LAYOUT)
+        ]
+        rows = [
+            (slot, len(words), role, is_linked, 0 if role == ARTICLE else xxhash.xxh3_64_intdigest(part.encode()))
+            for (slot, words, role, is_linked), part in zip(blocks, parts)
+        ]
+        stream, layout = "".join(parts).encode(), np.array(rows, LAYOUT)
         columns["stream"].append(compressor.compress(stream))
         columns["layout"].append(layout.tobytes())
         columns["digest"].append(xxhash.xxh3_128_digest(stream) if blocks else None)
     return {name: pa.array(values, pa.binary()) for name, values in columns.items()}
 
 
+def page_layouts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of some parsed pages, and where each page starts among them."""
+    layouts, offsets = utf8(pa.array(pages["layout"].to_pylist(), pa.binary()))
+    return layouts.view(LAYOUT), offsets // LAYOUT.itemsize
+
+
 class Streams:
     """The joined streams of some parsed pages. Windows come and go as their tokens with spaces between.
 
@@ -46,8 +57,7 @@ class Streams:
     def __init__(self, pages: pa.Table, width: int) -> None:
         streams = map(zstandard.ZstdDecompressor().decompress, pages["stream"].to_pylist())
         self._width, (self._tokens, self._offsets) = width, split_words(pa.array(list(streams), pa.string()))
-        layouts, layout_offsets = utf8(pa.array(pages["layout"].to_pylist(), pa.binary()))
-        self.blocks, self.block_offsets = layouts.view(LAYOUT), layout_offsets // LAYOUT.itemsize
+        self.blocks, self.block_offsets = page_layouts(pages)
         sizes = self.blocks["n_words"]
         self.word_offsets = offsets_of(sizes)[self.block_offsets]
         self._word_places = ranges(offsets_of(np.maximum(sizes + 2, width))[:-1] + 1, sizes)

@@ -51,16 +51,23 @@ def test_a_slot_of_rotating_adverts_goes_while_a_rare_quotation_stays(spark):
 
 @pytest.mark.parametrize("slice_bytes", [2**21, 120_000, 4000])
 def test_shares_are_of_the_whole_host_however_it_is_sliced(spark, slice_bytes):
-    # Of 400 distinct pages, 60 are exactly the template's share and 8 exactly that of a repeat.
+    # Of 400 distinct pages, 60 are exactly the template's share. The last advert is on 7, the others on 8.
     often, rarer = story(7000, 10), story(7001, 10)
     adverts = [story(8000 + i // 8, 9) if i < 399 else "" for i in range(400)]
     notes = [often if i < 60 else rarer if i < 119 else story(9000 + i, 10) for i in range(400)]
     pages = [f"<p class=a>{adverts[i]}<p class=b>{story(i)}<p class=b>{notes[i]}" for i in range(400)]
-    wanted = [f"{adverts[i] * (i >= 392)} {story(i)} {notes[i] * (i >= 60)}".strip() for i in range(400)]
+    wanted = [f"{story(i)} {notes[i] * (i >= 60)}".strip() for i in range(400)]
     found = texts_of(spark, pages + [pages[100]] * 200, min_tokens=11, slice_bytes=slice_bytes)
     assert found == wanted + [wanted[100]] * 200
 
 
+def test_adverts_on_two_pages_go_from_a_large_host_while_a_reprint_stays(spark):
+    # The last page reprints the first. Their advert is on four pages, and so on more than their story.
+    bodies = [story(i % 149, 30) for i in range(150)]
+    pages = [f"<p class=a>Buy item {i // 2 % 74} today<p class=b>{body}" for i, body in enumerate(bodies)]
+    assert texts_of(spark, pages + pages[:20], slice_bytes=20_000) == bodies + bodies[:20]
+
+
 def test_each_page_is_parsed_once(spark, monkeypatch):
     n_parsed, parse = spark.sparkContext.accumulator(0), main_text._parse
 
