@@ -10,8 +10,6 @@ from larder.llm.arrays import GOLDEN, offsets_of
 MIN_OCCURRENCES = 5
 # A round takes all pairs that are at least this share as frequent as the most frequent one.
 _ROUND_SHARE = 1 / 16
-# The rounds end when one shortens the sequence by less than this share.
-_LEAST_GAIN = 0.02
 _SLOT_BITS = 18
 
 
@@ -47,52 +45,68 @@ class Grammar(NamedTuple):
 def re_pair(ids: np.ndarray) -> Grammar:
     """Replace the most frequent pairs of neighbours by new symbols, round after round.
 
-    Symbols have 16 bits if that leaves room for as many rules as there are different ids.
+    This goes on until no pair has ``MIN_OCCURRENCES``. Symbols have 16 bits until those run out, then 32.
     """
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
     kind = np.dtype("<u2" if len(alphabet) <= 2**15 else "<u4")
     sequence = (np.cumsum(is_used) - 1).astype(kind)[ids]
     rules, lengths = np.zeros((0, 2), kind), np.ones(len(alphabet), np.uint32)
-    while len(sequence) > MIN_OCCURRENCES and (room := np.iinfo(kind).max + 1 - len(lengths)):
+    # A pair never gets more frequent than when it first appears, so a rare one is not counted again.
+    is_open = np.ones(len(sequence), bool)
+    while len(starts := np.flatnonzero(is_open[:-1])):
         # Two neighbouring symbols, read as one number.
-        pairs = np.ndarray(len(sequence) - 1, f"<u{2 * kind.itemsize}", sequence, strides=kind.itemsize).copy()
-        if not len(chosen := _frequent(pairs)[:room]):
+        pairs = np.ndarray(len(sequence) - 1, f"<u{2 * kind.itemsize}", sequence, strides=kind.itemsize).take(starts)
+        frequent, counts = _frequent(pairs)
+        if not len(frequent):
             break
-        places, ranks = _occurrences(pairs, chosen)
+        if not (room := np.iinfo(kind).max + 1 - len(lengths)):
+            kind = np.dtype("<u4")
+            sequence, rules = sequence.astype(kind), rules.astype(kind)
+            continue
+        chosen, slots = frequent[counts >= _ROUND_SHARE * counts[0]][:room], _slots(pairs)
+        is_used = np.zeros(2**_SLOT_BITS, bool)
+        is_used[_slots(frequent)] = True
+        likely = np.flatnonzero(is_used.take(slots))
+        starts = starts.take(likely)
+        places, ranks = _occurrences(starts, pairs.take(likely), slots.take(likely), chosen)
         is_applied = np.bincount(ranks, minlength=len(chosen)) > 0
         added = chosen[is_applied].view(kind).reshape(-1, 2)
         sequence[places] = (len(lengths) + np.cumsum(is_applied) - 1)[ranks]
-        sequence = np.delete(sequence, places + 1)
+        is_open, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
+        is_open[starts] = is_open[places - 1] = True
+        stays[places + 1] = False
+        sequence, is_open = sequence[stays], is_open[stays]
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=np.uint32)])
-        if len(places) < _LEAST_GAIN * len(sequence) and len(places) < len(added) * MIN_OCCURRENCES / _ROUND_SHARE:
-            break
     return Grammar(alphabet, rules, lengths[len(alphabet) :], sequence)
 
 
-def _frequent(pairs: np.ndarray) -> np.ndarray:
-    """The pairs for one round, the most frequent first."""
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are worth a rule and their counts, the most frequent first."""
     distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= max(MIN_OCCURRENCES, _ROUND_SHARE * counts.max()))
-    return distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
+    frequent = np.flatnonzero(counts >= MIN_OCCURRENCES)
+    frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+    return distinct[frequent], counts[frequent]
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(
+    starts: np.ndarray, pairs: np.ndarray, slots: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Places of chosen pairs that do not overlap, and which pair is at each.
 
     Where two overlap, or share a slot of the hash table, the more frequent one wins and the other
     waits for a later round. In a run of one symbol every second place is taken.
     """
-
-    def slots(values: np.ndarray) -> np.ndarray:
-        return (values * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
-
     table = np.full(2**_SLOT_BITS, len(chosen) - 1, np.int32)
-    np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=np.int32))
-    found = table[slots(pairs)]
-    places = np.flatnonzero(chosen.take(found) == pairs)
-    ranks = found[places]
+    np.minimum.at(table, _slots(chosen), np.arange(len(chosen), dtype=np.int32))
+    found = table[slots]
+    matches = np.flatnonzero(chosen.take(found) == pairs)
+    places, ranks = starts[matches], found[matches]
     order = 2 * ranks + (places & 1).astype(np.int32)
     overlaps, is_left_better = np.diff(places) == 1, order[:-1] < order[1:]
     loses = np.zeros(len(places), bool)

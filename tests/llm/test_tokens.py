@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from larder.llm import queries
-from larder.llm.grammar import re_pair
+from larder.llm.grammar import MIN_OCCURRENCES, re_pair
 from larder.llm.segmentation import decode_pieces, encode_pieces, ranked_segmentations
 from larder.llm.token_files import read_token_files, read_token_range, write_token_files
 from tests.comparison import rows_of
@@ -38,6 +38,17 @@ def test_repeats_become_nested_rules(n_kinds):
     assert np.array_equal(grammar.decode(0, len(ids)), ids)
 
 
+@pytest.mark.parametrize("n_noise, n_repeated, symbol_bytes", [(50_000, 40, 2), (0, 90_000, 4)])
+def test_no_frequent_pair_is_left_for_little_gain_or_for_lack_of_symbols(n_noise, n_repeated, symbol_bytes):
+    noise, phrase = np.split(np.random.default_rng(0).integers(0, 30_000, n_noise + n_repeated), [n_noise])
+    ids = np.concatenate([noise, np.tile(phrase, 6)])
+    grammar = re_pair(ids)
+    pairs = grammar.sequence[:-1].astype(np.int64) << 32 | grammar.sequence[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < MIN_OCCURRENCES
+    assert grammar.sequence.itemsize == grammar.rules.itemsize == symbol_bytes
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
 def token_stream(texts, tokenizer_file):
     tokenizer, rows, start = Tokenizer.from_file(tokenizer_file), [], 0
     for doc_id, text in sorted(texts):
