@@ -13,6 +13,7 @@ from larder.nutrition.labels import CANONICAL_ENERGY, PROTEIN_RULES, choose
 from larder.nutrition.matrix import Matrix
 from larder.nutrition.profiles import build_profiles
 from larder.operators.columns import select_available
+from larder.operators.partitioning import turn_count
 from larder.schema import DUMP_TABLES, LONG_TABLE, PER_100G, PER_100ML
 from larder.sources import files, manifest
 from larder.sources.csv_files import scan_export
@@ -144,7 +145,9 @@ def prepare_store(spark: SparkSession, build_dir: str, store_dir: str) -> Store:
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Convert one exported long table with its declared types, and return the Parquet table."""
-    parquet_sink(scan_export(spark, csv_path, LONG_TABLE), parquet_path, ["fdc_id", "nutrient_id", "amount"])
+    with scratch_scope(spark):
+        rows, totals = materialize_measured(scan_export(spark, csv_path, LONG_TABLE), "export", n_rows="count(*)")
+        parquet_sink(rows, parquet_path, ["fdc_id", "nutrient_id", "amount"], turn_count(totals["n_rows"]))
     return parquet_scan(spark, parquet_path)
 
 

@@ -8,7 +8,7 @@ from larder.nutrition.matrix import Matrix
 from larder.schema import PER_100G, PER_100ML
 from larder.sources.csv_files import csv_sink
 from larder.sources.dump import Dump
-from larder.workspace import scratch_folder
+from larder.workspace import freeing_shuffles, scratch_folder
 
 
 def food_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_long_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the long table as CSV, convert the export to Parquet and return that table."""
     export = scratch_folder(spark, "long-csv")
-    csv_sink(measurements.build_long(Dump.from_parquet(spark, data_dir)).drop("row_seq"), export)
+    with freeing_shuffles(spark):
+        csv_sink(measurements.build_long(Dump.from_parquet(spark, data_dir)).drop("row_seq"), export)
     return csv_to_parquet(spark, export, scratch_folder(spark, "long"))
 
 
