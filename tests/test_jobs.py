@@ -203,3 +203,14 @@ def test_every_archived_dump_gets_a_run_log_but_only_loadable_ones_a_table(spark
     assert notes["Zed"] == ["Not built, because it lacks food.csv, nutrient.csv."]
     assert (notes["a/b c=1"], notes["2020-01-01"]) == ([unify.NO_SOURCE_LINK], [])
     assert (tmp_path / "long" / "dump=2020-01-01").exists() and not (tmp_path / "long" / "dump=Zed").exists()
+
+
+def test_a_store_made_in_turns_from_gzipped_files_has_the_builds_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("larder.sources.csv_files.PLAIN_TEXT_BYTES", 0)
+    monkeypatch.setattr("larder.operators.partitioning.ROWS_PER_TURN", 3)
+    monkeypatch.setattr("larder.jobs.store._RUN_OF_ROWS", 2)
+    folders = Folders.under(str(tmp_path))
+    long = unify.unify_dump(spark, write_dump(tmp_path / "dump", REQUIRED_FILES | OPTIONAL_FILES), folders.build)
+    stored = prepare_store(spark, folders.build, folders.store)
+    assert stored.manifest["datasets"][LONG]["n_rows"] == 8
+    assert rows_of(stored.table(LONG), *long.columns) == rows_of(long)
