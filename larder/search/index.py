@@ -21,6 +21,8 @@ from larder.workspace import concurrently, materialize, materialize_measured
 
 _TABLES = ("postings", "documents", "terms")
 _TOTALS = {"n_documents": "count(*)", "n_tokens": "coalesce(sum(doc_length), 0)"}
+# Grouping by document holds a row for nearly every token, so such tasks get this many times less data.
+TOKEN_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class TextIndex:
 
 def tokenize_corpus(corpus: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
     """One row (id, field, pos, token) per token; ``pos`` counts from 0 within the field."""
-    return _occurrences(_with_tokens(corpus, id_column, fields), [id_column], fields)
+    return _occurrences(_with_tokens(spread(corpus, id_column, TOKEN_GROWTH), fields), [id_column], fields)
 
 
 def stem_vocabulary(vocabulary: DataFrame) -> DataFrame:
@@ -69,10 +71,9 @@ def build_text_index(corpus: DataFrame, id_column: str, fields: Sequence[str], s
     """Index the text ``fields`` of a table with unique ids, keeping the columns ``shown`` for display."""
     arrays = [_tokens_of(field) for field in fields]
     length = " + ".join(f"bigint(size({array}))" for array in arrays)
+    tokenized = _with_tokens(use_all_cores(corpus, id_column), fields)
     analyzed, totals = materialize_measured(
-        _with_tokens(corpus, id_column, fields).selectExpr(id_column, *shown, f"{length} AS doc_length", *arrays),
-        "analyzed",
-        **_TOTALS,
+        tokenized.selectExpr(id_column, *shown, f"{length} AS doc_length", *arrays), "analyzed", **_TOTALS
     )
     distinct_tokens = analyzed.selectExpr(f"explode(concat({', '.join(arrays)})) AS token").distinct()
     vocabulary = materialize(stem_vocabulary(distinct_tokens), "vocabulary")
@@ -176,9 +177,9 @@ def _tokens_of(field: str) -> str:
     return f"{field}_tokens"
 
 
-def _with_tokens(corpus: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
+def _with_tokens(corpus: DataFrame, fields: Sequence[str]) -> DataFrame:
     arrays = (f"{tokens(field)} AS {_tokens_of(field)}" for field in fields)
-    return use_all_cores(corpus, id_column).selectExpr("*", *arrays)
+    return corpus.selectExpr("*", *arrays)
 
 
 def _occurrences(analyzed: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:
