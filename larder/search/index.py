@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.functions.sql import literal, named
+from larder.functions.sql import array_of, literal, named
 from larder.functions.stemming import stem
 from larder.functions.tokens import tokens
-from larder.operators.joins import fits_broadcast, skew_join
-from larder.operators.partitioning import spread, use_all_cores
+from larder.operators.joins import common_key_join, fits_broadcast
+from larder.operators.partitioning import ROWS_PER_TASK, spread, tasks_for_rows, use_all_cores
 from larder.sources import files, manifest
 from larder.sources.keyed_table import KeyedTable
-from larder.sources.tables import in_ranges
+from larder.sources.tables import fits_one_file
 from larder.workspace import concurrently, materialize, materialize_measured
 
 _TABLES = ("postings", "documents", "terms")
@@ -75,11 +75,11 @@ def build_text_index(corpus: DataFrame, id_column: str, fields: Sequence[str], s
     analyzed, totals = materialize_measured(
         tokenized.selectExpr(id_column, *shown, f"{length} AS doc_length", *arrays), "analyzed", **_TOTALS
     )
-    distinct_tokens = analyzed.selectExpr(f"explode(concat({', '.join(arrays)})) AS token").distinct()
-    vocabulary = materialize(stem_vocabulary(distinct_tokens), "vocabulary")
+    used = analyzed.selectExpr(f"explode(concat({', '.join(arrays)})) AS token")
+    vocabulary = materialize(stem_vocabulary(used.distinct()), "vocabulary")
     # Documents are shuffled whole, before they are exploded, so grouping their tokens is local.
-    occurrences = _occurrences(spread(analyzed, id_column), [id_column, "doc_length"], fields)
-    postings = skew_join(occurrences, vocabulary, ["token"], "inner", spread_by=id_column).selectExpr(
+    occurrences = _occurrences(spread(analyzed, id_column, TOKEN_GROWTH), [id_column, "doc_length"], fields)
+    postings = common_key_join(occurrences, vocabulary, ["token"], "inner", usage=used).selectExpr(
         "term", id_column, "field", "1L AS tf", "array(pos) AS positions", "doc_length"
     )
     terms = vocabulary.select("term").distinct()
@@ -144,10 +144,20 @@ def _merged_postings(index: TextIndex) -> DataFrame:
     """One row per term, document and field.
 
     Occurrences are put in their stored order first. Finding the ranges then samples only a cheap scan,
-    and one sort serves both the merge and the files.
+    and one sort serves both the merge and the files. Field and position travel as one number, and a
+    range is small enough to be sorted in memory.
     """
-    order = _postings_order(index)
-    groups = in_ranges(index.postings.selectExpr(*order, "explode(positions) AS pos"), order).groupBy(order)
+    order, fields = _postings_order(index), array_of(index.fields, "string")
+    place = f"shiftleft(array_position({fields}, field) - 1, 32) + pos AS place"
+    packed = index.postings.selectExpr(*order, "explode(positions) AS pos").selectExpr(*order[:-1], place)
+    if fits_one_file(packed):
+        ranges = packed.repartition(1)
+    elif index.n_tokens <= ROWS_PER_TASK:
+        ranges = packed.repartitionByRange("term", index.id_column)
+    else:
+        ranges = packed.repartitionByRange(tasks_for_rows(packed, index.n_tokens), "term", index.id_column)
+    unpacked = named(field=f"{fields}[int(shiftright(place, 32))]", pos=f"int(place % {2**32})")
+    groups = ranges.select(*order[:-1], *unpacked).sortWithinPartitions(*order).groupBy(order)
     merged = groups.agg(*named(tf="count(*)", positions="sort_array(collect_list(pos))"))
     return merged.selectExpr(*index.postings.columns)
 

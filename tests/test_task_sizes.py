@@ -16,3 +16,14 @@ def test_tokens_are_counted_in_small_tasks(spark, monkeypatch):
     occurrences = index.tokenize_corpus(corpus, "id", ["name"])
     assert occurrences.rdd.getNumPartitions() == 16
     assert rows_of(index.token_counts(occurrences, "id")) == [("pea", 800, 400), ("soup", 400, 400)]
+
+
+def test_postings_are_sorted_in_ranges_of_a_fixed_size(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(index, "ROWS_PER_TASK", 100)
+    postings = index._merged_postings(index.build_text_index(soups(spark), "id", ["name"]))
+    assert postings.rdd.getNumPartitions() == 13
+    assert {(row.term, row.field, *row.positions) for row in postings.collect()} == {
+        ("pea", "name", 0, 2),
+        ("soup", "name", 1),
+    }
