@@ -20,7 +20,7 @@ from larder.operators.columns import derive
 from larder.operators.joins import broadcast_if_small, skew_join
 from larder.operators.partitioning import spread
 from larder.search import bm25
-from larder.search.index import TextIndex
+from larder.search.index import TOKEN_GROWTH, TextIndex
 from larder.search.slots import number_slots, placed_slots, slot_terms
 from larder.workspace import materialize
 
@@ -48,7 +48,7 @@ class Matcher:
         """Build both tables from the searches' slots, their numbers, and the postings that fill them."""
         unit_key = [index.id_column, *unit]
         units = materialize(
-            spread(hits, index.id_column)
+            spread(hits, index.id_column, TOKEN_GROWTH)
             .groupBy(*unit_key, "slot")
             .agg(*named(evidence=evidence))
             .sortWithinPartitions(*unit_key)
