@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from larder.functions.sql import array_of, literal, named
 from larder.functions.tokens import tokens
 from larder.nutrition.labels import collect_labels
-from larder.operators.joins import skew_join
+from larder.operators.joins import common_key_join
 from larder.operators.partitioning import spread, use_all_cores
 from larder.workspace import materialize, materialize_measured
 
@@ -58,15 +58,15 @@ def impute_nutrients(cells: DataFrame, profiles: DataFrame, held_out: str) -> Da
     foods, n_foods = _foods_with_clues(cells, profiles, held_out)
     variances = _common_labels(foods, n_foods)
     labels = array_of(variances, "string")
-    grid = spread(foods, "fdc_id").selectExpr(
-        "fdc_id", "clues", f"posexplode(transform({labels}, label -> cells[label])) AS (label_no, cell)"
-    )
+    numbered = foods.selectExpr("fdc_id", "clues", f"transform({labels}, label -> cells[label]) AS cells")
+    grid = spread(numbered, "fdc_id").selectExpr("fdc_id", "clues", "posexplode(cells) AS (label_no, cell)")
     model = materialize(_clue_model(grid.where("NOT cell.hidden"), list(variances.values())), "clue-model")
     gaps = grid.where("cell IS NULL OR cell.hidden").selectExpr(
         "fdc_id", "label_no", "cell.value AS actual_value", "explode(clues) AS clue"
     )
+    used = foods.selectExpr("explode(clues) AS clue")
     estimates = (
-        skew_join(gaps, model, ["clue", "label_no"], "left", spread_by="fdc_id")
+        common_key_join(gaps, model, ["clue", "label_no"], "left", usage=used, rows_per_key=max(len(variances), 1))
         .groupBy("fdc_id", "label_no", "actual_value")
         .agg(*named(estimate="expm1(coalesce(sum(trust * mean) / sum(trust), 0))"))
     )
