@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.sql import case, named
 from larder.operators.columns import derive
-from larder.operators.joins import broadcast_if_small, skew_join
+from larder.operators.joins import broadcast_if_small, common_key_join, skew_join
 from larder.operators.partitioning import spread
 from larder.search import bm25
 from larder.search.index import TOKEN_GROWTH, TextIndex
@@ -26,6 +26,8 @@ from larder.workspace import materialize
 
 # Nearly all searches have at most this many words.
 _SHORT_SEARCH = 4
+# A term fills its own slot and at most one for each of its prefixes.
+_SLOTS_PER_TERM = 8
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def prepare(index: TextIndex, searches: DataFrame, unit: Sequence[str], evidence
     placed = placed_slots(searches)
     slots = number_slots(placed, "slot_text")
     terms, postings = slot_terms(index, slots)
-    hits = skew_join(postings, terms, ["term"], "inner", spread_by=index.id_column)
+    hits = common_key_join(postings, terms, ["term"], "inner", rows_per_key=_SLOTS_PER_TERM)
     return Matcher.gather(index, placed, slots, hits, unit, evidence)
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pytest
 from pyspark.sql import SparkSession
@@ -72,6 +73,23 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
     )
 
 
+@pytest.fixture
+def written_by(monkeypatch: pytest.MonkeyPatch) -> Callable[[ModuleType], dict]:
+    """Records by their purpose the steps that a module writes to scratch tables."""
+
+    def watch(module: ModuleType) -> dict:
+        steps, materialize = {}, module.materialize
+
+        def recording(df, purpose):
+            steps[purpose] = df
+            return materialize(df, purpose)
+
+        monkeypatch.setattr(module, "materialize", recording)
+        return steps
+
+    return watch
+
+
 def _sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.001 and sf0.01", pytrace=False)

@@ -5,7 +5,7 @@ from larder.search import matching
 from larder.search.index import build_text_index
 from larder.search.slots import analyze_searches
 from larder.sources.tables import small_table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 def soup_index(spark):
@@ -18,3 +18,10 @@ def test_slots_are_gathered_in_small_tasks(spark, monkeypatch):
     units = matching.prepare(index, searches, ["field"], "sum(tf)").units
     assert len(units.inputFiles()) >= 8
     assert rows_of(units, "id") == [(i,) for i in range(0, 400, 2)]
+
+
+def test_common_terms_meet_their_slots_without_a_shuffle(spark, as_if_large, written_by):
+    written = written_by(matching)
+    matching.prepare_documents(soup_index(spark), analyze_searches(small_table(spark, query_text=["soup"])))
+    steps = plan_of(written["matched-slots"]).split("\n\n")
+    assert any("BroadcastHashJoin" in step and "[term#" in step and "Inner" in step for step in steps[1:])
