@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from larder.functions.sql import literal, named
 from larder.operators.joins import skew_join
+from larder.operators.partitioning import tasks_for_rows
 from larder.search import bm25
 from larder.search.index import TextIndex
 from larder.search.matching import prepare
@@ -26,6 +27,8 @@ PENALTY = 1.0
 TOLERANCE = 2e-3
 # Scores saturate, so a long step overshoots. No log weight moves further than this at once.
 LONGEST_STEP = 1.5
+# A match with its pattern takes as much memory as this many narrow rows.
+_MATCH_WEIGHT = 3
 
 
 def learn_field_weights(
@@ -78,10 +81,12 @@ def _match_patterns(index: TextIndex, requests: DataFrame, opened_column: str, h
         .agg(*named(n_training="count_if(NOT held_out)", n_held_out="count_if(held_out)"))
     )
     per_field = ", ".join(f"sum(IF(field = {literal(field)}, tf, 0))" for field in index.fields)
-    matches = prepare(index, searches, ["doc_length"], f"array({per_field})").matches()
+    matcher = prepare(index, searches, ["doc_length"], f"array({per_field})")
+    matches, most = matcher.matches(), matcher.searches.selectExpr("coalesce(sum(array_min(reach)), 0)").first()[0]
     pattern = "zip_with(idf, evidence, (weight, counts) -> struct(weight AS idf, counts AS tf))"
     return materialize(
         matches.selectExpr(*key, "doc_length", f"{pattern} AS pattern")
+        .repartition(tasks_for_rows(matches, _MATCH_WEIGHT * most), *key)
         .join(clicks, key, "left")
         .fillna(0, ["n_training", "n_held_out"])
         .groupBy("search", "doc_length", "pattern")

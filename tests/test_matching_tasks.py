@@ -1,7 +1,7 @@
 """Matching a table of searches keeps its tasks small and its postings in place."""
 
 from larder.operators import partitioning
-from larder.search import matching
+from larder.search import field_weights, matching
 from larder.search.index import build_text_index
 from larder.search.slots import analyze_searches
 from larder.sources.tables import small_table
@@ -25,3 +25,12 @@ def test_common_terms_meet_their_slots_without_a_shuffle(spark, as_if_large, wri
     matching.prepare_documents(soup_index(spark), analyze_searches(small_table(spark, query_text=["soup"])))
     steps = plan_of(written["matched-slots"]).split("\n\n")
     assert any("BroadcastHashJoin" in step and "[term#" in step and "Inner" in step for step in steps[1:])
+
+
+def test_clicks_meet_matches_in_tasks_of_a_fixed_size(spark, monkeypatch, written_by):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 60)
+    written = written_by(field_weights)
+    requests = small_table(spark, request_id=[1, 2], query_text=["soup", "soup"], opened=[0, 2])
+    patterns = field_weights._match_patterns(soup_index(spark), requests, "opened", "request_id = 2")
+    assert ", 11), REPARTITION_BY_NUM" in plan_of(written["match-patterns"])
+    assert rows_of(patterns, "n_matches", "n_training", "n_held_out") == [(200, 1, 1)]
