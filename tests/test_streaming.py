@@ -74,6 +74,16 @@ def test_first_measurements(spark, awkward_dir, as_if_dump_were_large, run_with_
     assert_same_rows(job.result(), expected("first_measurements", awkward_dir))
 
 
+def test_state_is_written_without_counting_its_rows(spark, awkward_dir, tmp_path):
+    rows = read_table(spark, awkward_dir, "food_nutrient")
+    rows.write.parquet(str(tmp_path / "inbox"))
+    job = FirstMeasurementStream(spark, str(tmp_path / "job"), Dump.from_parquet(spark, awkward_dir))
+    query = job.start(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox")))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal <= 0 < state.numRowsUpdated
+
+
 def test_corrections(spark, awkward_dir, run_with_crash):
     job = run_with_crash("food_nutrient_change", CorrectionStream, read_table(spark, awkward_dir, "food_nutrient"))
     merged = job.result().select(*MERGED_MEASUREMENT_COLUMNS)
