@@ -54,6 +54,8 @@ _SHARDS = "shard bigint, n_seen bigint, start_weight bigint, block array<binary>
 _NGRAM_BYTES = 8
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
+# A large model is built and asked in turns, so that only the traffic of some shards is on disk at a time.
+_SHARDS_PER_TURN, _MAX_TURNS = 4, 3
 
 
 class Ngrams(NamedTuple):
@@ -134,17 +136,21 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3, *, shard_size: int = 2*
             _, seen = measured(counts, lambda rows: rows.write.parquet(counts_path), n="sum(n)", **_COUNTS_OF_COUNTS)
         counts, n_shards = spark.read.schema(_COUNTS).parquet(counts_path), (seen.pop("n") or 0) // shard_size + 1
 
-        shares = []
+        levels = []
         for length in range(order, 1, -1):
-            deal = partial(_deal_shares, discounts(**seen), length == order, n_shards)
-            shares.append(counts.mapInArrow(deal, _BLOCKS))
+            levels.append((counts, partial(_deal_shares, discounts(**seen), length == order, n_shards)))
             shorter = _added_up(counts.mapInArrow(partial(_count_suffixes, n_buckets), _BLOCKS))
             counts, seen = materialize_measured(shorter, "ngrams", **_COUNTS_OF_COUNTS)
-        probabilities, backoffs = _single_tokens(counts, discounts(**seen), shares[-1].where("length = 1"), ngrams)
+
+        def shares(wanted: range) -> list[DataFrame]:
+            return [level.mapInArrow(partial(deal, wanted), _BLOCKS) for level, deal in levels]
+
+        probabilities, backoffs = _single_tokens(counts, discounts(**seen), shares(range(0))[-1], ngrams)
         shared = spark.sparkContext.broadcast(probabilities)
-        longer = reduce(DataFrame.union, shares).where("length > 1")
-        packed = longer.groupBy("shard").applyInArrow(lambda rows: _packed_shard(rows, shared.value, order), _SHARDS)
-        packed.write.parquet(shards_path)
+        for turn in shard_turns(n_shards):
+            longer = reduce(DataFrame.union, shares(turn)).where("length > 1").groupBy("shard")
+            packed = longer.applyInArrow(lambda rows: _packed_shard(rows, shared.value, order), _SHARDS)
+            packed.write.parquet(shards_path, mode="append")
     shards = spark.read.schema(_SHARDS).parquet(shards_path)
     totals = shards.drop("block").collect()
     traffic = {row.shard: row.n_seen for row in totals}
@@ -172,6 +178,19 @@ def shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
     return _hashed(grams[:2], n_shards)
 
 
+def shard_turns(n_shards: int) -> list[range]:
+    """All shards, in the groups that are worked on one after the other."""
+    n_turns = min(math.ceil(n_shards / _SHARDS_PER_TURN), _MAX_TURNS)
+    return [range(*ends) for ends in pairwise(n_shards * turn // n_turns for turn in range(n_turns + 1))]
+
+
+def by_shard(shards: np.ndarray, wanted: range) -> Iterator[np.ndarray]:
+    """For each of the ``wanted`` shards that occurs, its places in order."""
+    places = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+    places = places[np.argsort(shards[places], kind="stable")]
+    return (places[first:stop] for first, stop in pairwise(run_offsets(shards[places])))
+
+
 def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value belongs among sorted ones, and whether it is there."""
     places = np.searchsorted(known, values)
@@ -233,14 +252,15 @@ def _in_units(nats: np.ndarray) -> np.ndarray:
     return np.rint(UNITS_PER_NAT * nats).astype(np.int64)
 
 
-def _dealt(shards: np.ndarray, grams: np.ndarray, *columns: np.ndarray, is_context: bool = False) -> pa.RecordBatch:
-    """Sorted n-grams and their columns, as one block for each of their shards."""
-    order, rows = np.argsort(shards, kind="stable"), []
-    for first, stop in pairwise(run_offsets(shards[order])):
-        part = order[first:stop]
+def _dealt(
+    shards: np.ndarray, wanted: range, grams: np.ndarray, *columns: np.ndarray, is_context: bool = False
+) -> list[dict]:
+    """Sorted n-grams and their columns, as one block for each of their ``wanted`` shards."""
+    rows = []
+    for part in by_shard(shards, wanted):
         block = pack_ngrams(grams.take(part, axis=1)) + pack(*(column[part] for column in columns))
         rows.append({"shard": int(shards[part[0]]), "length": len(grams), "is_context": is_context, "block": block})
-    return pa.RecordBatch.from_pylist(rows)
+    return rows
 
 
 def _gathered(blocks: list[list[bytes]], *types: type) -> list[np.ndarray]:
@@ -252,7 +272,8 @@ def _gathered(blocks: list[list[bytes]], *types: type) -> list[np.ndarray]:
 def _counted(grams: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Counts of n-grams in the buckets of their contexts. Single tokens have none, and are spread evenly."""
     distinct, codes = distinct_ngrams(grams)
-    return _dealt(_hashed(distinct[1:] if len(grams) > 1 else distinct, n_buckets), distinct, np.bincount(codes))
+    buckets = _hashed(distinct[1:] if len(grams) > 1 else distinct, n_buckets)
+    return pa.RecordBatch.from_pylist(_dealt(buckets, range(n_buckets), distinct, np.bincount(codes)))
 
 
 def _count_ngrams(ngrams: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,17 +303,24 @@ def _added_up(blocks: DataFrame) -> DataFrame:
 
 
 def _deal_shares(
-    discount: list[float], is_longest: bool, n_shards: int, batches: Iterator[pa.RecordBatch]
+    discount: list[float], is_longest: bool, n_shards: int, wanted: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each n-gram's count, surplus and back-off to its shard, and each context's log back-off to its own."""
+    """Send each n-gram's count, surplus and back-off to its shard, and each context's log back-off to its own.
+
+    Only the ``wanted`` shards are served. Contexts of one token belong to no shard and are always sent.
+    """
     for grams, counts in _buckets(batches):
         (contexts, codes), taken = distinct_ngrams(grams[1:]), np.take(discount, counts - 1, mode="clip")
         spared = np.bincount(codes, taken)
         surplus, backoffs = (counts - taken) / spared[codes], spared / np.bincount(codes, counts)
         # Nothing backs off to the longest n-grams, so they need no back-offs, and zeros take no room.
         own = np.zeros(len(codes)) if is_longest else backoffs[codes]
-        yield _dealt(shard_of(grams, n_shards), grams, counts, surplus.astype(np.float32), own.astype(np.float32))
-        yield _dealt(shard_of(contexts, n_shards), contexts, _in_units(np.log(backoffs)), is_context=True)
+        columns = counts, surplus.astype(np.float32), own.astype(np.float32)
+        rows = _dealt(shard_of(grams, n_shards), wanted, grams, *columns)
+        served = wanted if len(contexts) > 1 else range(n_shards)
+        rows += _dealt(shard_of(contexts, n_shards), served, contexts, _in_units(np.log(backoffs)), is_context=True)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _single_tokens(

@@ -3,11 +3,13 @@
 Each task counts its documents' n-grams and sends the counts, packed, to the model's shards, where
 they are joined with the weights. The sums per document come back packed as well. A shard is served
 by as many tasks as its share of the traffic asks for, so a very common word pair is no bottleneck.
+The shards of a large model are asked in turns, so that only a part of the counts is on disk at a time.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,18 @@ from larder.llm.kneser_ney import (
     CHUNK_BYTES,
     UNITS_PER_NAT,
     LanguageModel,
+    by_shard,
     distinct_ngrams,
     find,
     pack_ngrams,
     shard_of,
+    shard_turns,
     unpack_ngrams,
 )
 from larder.operators.joins import skew_join
 from larder.operators.partitioning import task_count
 from larder.operators.quantiles import exact_quantiles
-from larder.workspace import freeing_shuffles, materialize
+from larder.workspace import freeing_shuffles, materialize, materialize_in_turns
 
 # What a block holds. Within a task the weights of a shard come before the counts that need them.
 _WEIGHTS, _COUNTS, _TOTALS = range(3)
@@ -52,15 +56,22 @@ def document_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_servers = f"{literal(servers)}[int(shard)] AS n_servers"
     tables = model.shards.selectExpr("shard", n_servers, f"{_WEIGHTS}L AS content", "block")
     shared = docs.sparkSession.sparkContext.broadcast(model._replace(shards=None))
-    counts = texts.mapInArrow(partial(_count_blocks, shared, servers), _BLOCKS)
-    answers = (
-        tables.selectExpr("*", "-1 AS origin", "explode(sequence(0, n_servers - 1)) AS server")
-        .unionByName(counts.selectExpr("*", "spark_partition_id() AS origin", "origin % n_servers AS server"))
-        .repartition(4 * n_tasks, "shard", "server")
-        .sortWithinPartitions("shard", "server", "content")
-        .mapInArrow(partial(_join_counts, model.ngrams.order), "origin bigint, block array<binary>")
-    )
-    sums = answers.repartition(n_tasks, "origin").mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, weight bigint")
+
+    def sums_over(wanted: range) -> DataFrame:
+        counts = texts.mapInArrow(partial(_count_blocks, shared, servers, wanted), _BLOCKS)
+        return (
+            tables.where(f"shard >= {wanted.start} AND shard < {wanted.stop}")
+            .selectExpr("*", "-1 AS origin", "explode(sequence(0, n_servers - 1)) AS server")
+            .unionByName(counts.selectExpr("*", "spark_partition_id() AS origin", "origin % n_servers AS server"))
+            .repartition(math.ceil(4 * n_tasks * len(wanted) / len(servers)), "shard", "server")
+            .sortWithinPartitions("shard", "server", "content")
+            .mapInArrow(partial(_join_counts, model.ngrams.order), "origin bigint, block array<binary>")
+            .repartition(n_tasks, "origin")
+            .mapInArrow(_add_up, "doc_id bigint, n_tokens bigint, weight bigint")
+        )
+
+    turns = [sums_over(turn) for turn in shard_turns(len(servers))]
+    sums = materialize_in_turns(turns, "weights") if len(turns) > 1 else turns[0]
     languages = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS lang")
     perplexity = f"exp(-sum(weight) / sum(n_tokens) / {UNITS_PER_NAT})"
     totals = named(lang="min(lang)", n_tokens="sum(n_tokens)", perplexity=perplexity)
@@ -89,25 +100,29 @@ def perplexity_filter(
     return judged.selectExpr(*scores.columns, f"{threshold} AS threshold", f"perplexity <= {threshold} AS kept")
 
 
-def _count_blocks(model: Broadcast, servers: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_blocks(
+    model: Broadcast, servers: list[int], wanted: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        shards, blocks = zip(*_blocks_of(model.value, len(servers), chunk))
-        n_servers = [sum(servers), *(servers[shard] for shard in shards[1:])]
-        contents = [_TOTALS, *[_COUNTS] * len(shards[1:])]
-        yield pa.record_batch({"shard": shards, "n_servers": n_servers, "content": contents, "block": blocks})
+        if found := list(_blocks_of(model.value, len(servers), wanted, chunk)):
+            shards, blocks = zip(*found)
+            n_servers = [sum(servers) if shard < 0 else servers[shard] for shard in shards]
+            contents = [_TOTALS if shard < 0 else _COUNTS for shard in shards]
+            yield pa.record_batch({"shard": shards, "n_servers": n_servers, "content": contents, "block": blocks})
 
 
-def _blocks_of(model: LanguageModel, n_shards: int, docs: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """First what single tokens give each document, then for each shard the counts of its n-grams."""
+def _blocks_of(
+    model: LanguageModel, n_shards: int, wanted: range, docs: pa.RecordBatch
+) -> Iterator[tuple[int, list[bytes]]]:
+    """The counts of each wanted shard's n-grams. The first turn adds what single tokens give each document."""
     doc_ids = docs["doc_id"].to_numpy()
     grams, offsets, n_unknown = model.ngrams.of(docs["text"])
-    own = row_sums(model.token_weights[grams[0]], offsets)
-    yield -1, pack(doc_ids, np.diff(offsets), own + model.start_weight + model.unknown_weight * n_unknown)
+    if 0 in wanted:
+        own = row_sums(model.token_weights[grams[0]], offsets)
+        yield -1, pack(doc_ids, np.diff(offsets), own + model.start_weight + model.unknown_weight * n_unknown)
 
-    shards = shard_of(grams, n_shards)
-    order, documents = np.argsort(shards, kind="stable"), owners(offsets)
-    for first, stop in pairwise(run_offsets(shards[order])):
-        part = order[first:stop]
+    shards, documents = shard_of(grams, n_shards), owners(offsets)
+    for part in by_shard(shards, wanted):
         distinct, codes = distinct_ngrams(grams.take(part, axis=1))
         cells, counts = np.unique(codes * len(doc_ids) + documents[part], return_counts=True)
         codes, rows = np.divmod(cells, len(doc_ids))

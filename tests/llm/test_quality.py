@@ -11,7 +11,7 @@ import pytest
 from larder.llm import queries
 from larder.llm.documents import with_ids_among
 from larder.llm.host_rules import beta_prior, host_rule_filter
-from larder.llm.kneser_ney import END, FIRST_WORD, START, discounts, train_kneser_ney
+from larder.llm.kneser_ney import END, FIRST_WORD, START, discounts, shard_turns, train_kneser_ney
 from larder.llm.perplexity import document_perplexity, perplexity_filter
 from tests.comparison import rows_of
 from tests.llm.corpus import identified_texts, odd_rows, odd_table, prose, stored_rows, table, words_of
@@ -76,6 +76,15 @@ def test_sharded_scores_equal_the_recursive_definition(spark, order):
     assert scores == pytest.approx(wanted, rel=1e-5)
 
 
+def test_a_model_in_turns_scores_exactly_like_one_in_a_single_shard(spark, model):
+    sharded = train_kneser_ney(table(spark, TRUSTED), shard_size=400)
+    turns = shard_turns(len(sharded.traffic))
+    assert len(turns) == 3 and [shard for turn in turns for shard in turn] == list(range(len(sharded.traffic)))
+    assert shard_turns(len(model.traffic)) == [range(1)]
+    docs = table(spark, [*TRUSTED[:3], prose(1, 300), "", None])
+    assert rows_of(document_perplexity(docs, sharded)) == rows_of(document_perplexity(docs, model))
+
+
 def test_every_word_of_two_documents_has_its_own_counts(spark):
     # The words are made up for the test. Five of their tokens would not fit in one 64-bit number.
     common, once = [f"word{i}" for i in range(9000)], " ".join(f"{i}once" for i in range(1000))
