@@ -26,7 +26,8 @@ from larder.nutrition.labels import (
 from larder.nutrition.matrix import Matrix
 from larder.nutrition.measurements import nutrient_dimension
 from larder.operators.columns import derive, select_available
-from larder.operators.joins import skew_join
+from larder.operators.joins import fits_broadcast, skew_join
+from larder.operators.partitioning import task_count
 from larder.operators.ranking import first_nonblank
 from larder.schema import DISPLAY_FIELDS, PER_100G, PER_100ML, PROFILE_ATTRIBUTES, PROFILE_COLUMNS
 from larder.sources.dump import FOOD_RECORD_ORDER, Dump
@@ -34,6 +35,8 @@ from larder.workspace import materialize
 
 METRIC_RULES = {"protein_g": PROTEIN_RULES, "energy_kcal": ENERGY_RULES}
 _SEARCH_TEXT = f"{search_text(*DISPLAY_FIELDS)} AS search_text"
+# Label texts take many times their stored size in memory, so tasks that join them get this many times less data.
+_TEXT_GROWTH = 8
 
 
 class Profiles(NamedTuple):
@@ -49,9 +52,14 @@ def without_blanks(foods: DataFrame, *columns: str) -> DataFrame:
 
 
 def profile_attributes(dump: Dump, *columns: str) -> DataFrame:
-    """Some text columns of the profiles, for work that needs no amounts."""
+    """Some text columns of the profiles, for work that needs no amounts. Large tables meet in small tasks."""
     measured = dump["food_nutrient"].select("fdc_id").where("fdc_id IS NOT NULL").distinct()
-    return without_blanks(join_foods(measured, dump, *columns), *columns)
+    foods = join_foods(measured, dump, *columns)
+    if not fits_broadcast(foods):
+        n_tasks = task_count(foods, _TEXT_GROWTH)
+        tables = {name: dump[name].repartition(n_tasks, "fdc_id") for name in ("food", "branded_food")}
+        foods = join_foods(measured.repartition(n_tasks, "fdc_id"), dump.with_tables(**tables), *columns)
+    return without_blanks(foods, *columns)
 
 
 def profile_texts(dump: Dump) -> DataFrame:
