@@ -15,6 +15,7 @@ from larder.functions.stemming import stem
 from larder.functions.tokens import tokens
 from larder.operators.joins import common_key_join, fits_broadcast
 from larder.operators.partitioning import ROWS_PER_TASK, small_splits, spread, tasks_for_rows, use_all_cores
+from larder.session import aggregating_in_order
 from larder.sources import files, manifest
 from larder.sources.keyed_table import KeyedTable
 from larder.sources.tables import fits_one_file
@@ -103,7 +104,7 @@ def save_index(index: TextIndex, folder: str, input_id: str | None = None) -> No
     spark, id_column, postings = index.postings.sparkSession, index.id_column, _merged_postings(index)
     _require_unique_ids(index)
     manifest.withdraw(spark, folder)
-    with small_splits(spark):
+    with small_splits(spark), aggregating_in_order(spark):
         tables = concurrently(
             spark,
             lambda: KeyedTable.create(postings, files.child(folder, "postings"), [id_column], _postings_order(index)),
@@ -135,7 +136,7 @@ def update_index(folder: str, changed_ids: DataFrame, corpus: DataFrame, input_i
     _require_unique_ids(fresh)
     for table in tables:
         table.free_superseded()
-    with small_splits(spark):
+    with small_splits(spark), aggregating_in_order(spark):
         concurrently(
             spark,
             lambda: postings.replace(_merged_postings(fresh), clear=changed_ids),

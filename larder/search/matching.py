@@ -22,6 +22,7 @@ from larder.operators.partitioning import small_splits, spread
 from larder.search import bm25
 from larder.search.index import TOKEN_GROWTH, TextIndex
 from larder.search.slots import number_slots, placed_slots, slot_terms
+from larder.session import aggregating_in_order
 from larder.workspace import materialize
 
 # Nearly all searches have at most this many words.
@@ -57,7 +58,7 @@ class Matcher:
             .groupBy(*unit_key)
             .agg(*named(found="map_from_entries(collect_list(struct(slot, evidence)))"))
         )
-        with small_splits(hits.sparkSession):
+        with small_splits(hits.sparkSession), aggregating_in_order(hits.sparkSession):
             units = materialize(gathered, "matched-slots")
         reach = units.selectExpr("explode(map_keys(found)) AS slot").groupBy("slot").agg(*named(n_units="count(*)"))
         slot_key = slots.drop("slot").columns
