@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.functions.sql import named, one_of, quoted
-from larder.operators.joins import fits_broadcast, skew_join
+from larder.operators.joins import fits_broadcast, skew_join, without_keys
 from larder.sources import files
 from larder.sources.tables import parquet_sink
 from larder.workspace import materialize
@@ -91,7 +91,7 @@ class KeyedTable:
 
         rows = wanted(stored)
         if patches:
-            kept = skew_join(rows, self._patched_keys(), self.keys, "anti", spread_by="*")
+            kept = without_keys(rows, self._patched_keys(), self.keys)
             rows = kept.unionByName(wanted(self._newest_patches()).where("NOT _removed").drop("_removed", "_layer"))
         return rows.to(self._schema())
 
