@@ -4,13 +4,13 @@ Every stage takes (spark, docs, sf_dir) and works on all that the stage before i
 last return their input's columns unchanged, whatever those are called. A null text counts as empty,
 a null language or source is one of its own, rows without an id go, and an empty table stays empty.
 An id names one document: of several rows with the same id, deduplication keeps the one whose text
-sorts first.
+sorts first. The stages that pass texts to Python lower the session's batch sizes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.sql import named
-from larder.llm.documents import sifted_by_id
+from larder.llm.documents import sifted_by_id, use_small_batches
 from larder.llm.exact_duplicates import exact_duplicates
 from larder.llm.perplexity import perplexity_filter
 from larder.llm.queries import PIECE_MODEL, corpus_table, rotating_mix, tokenizer_path, trusted_model
@@ -22,6 +22,7 @@ from larder.workspace import freeing_shuffles, materialize
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity is far above their language's. ``sf_dir`` has the trusted text."""
+    use_small_batches(spark)
     return _kept(docs, perplexity_filter(docs, trusted_model(spark, sf_dir)))
 
 
@@ -32,6 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of fingerprints within two bits."""
+    use_small_batches(spark)
     groups = simhash_duplicates(docs, shingle_words=3, max_distance=2)
     return _kept(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
@@ -43,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its four best SentencePiece segmentations, and check that the best decodes to its text."""
+    use_small_batches(spark)
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL), n_best=4)
 
 
